@@ -20,7 +20,7 @@ _HOUR_WEIGHT = sql.bell(sql.hours_apart("obs_hour", "target_hour"), 5)
 _STATION_HOUR_WEIGHTS = f"""(
     SELECT station, target_hour, sum({_DAY_WEIGHT} * {_HOUR_WEIGHT}) AS weight,
            sum({_DAY_WEIGHT} * {_HOUR_WEIGHT} * value) AS total
-    FROM {_PAST}, (SELECT CAST(range AS INT) AS target_hour FROM range(24)) GROUP BY ALL
+    FROM {_PAST}, {sql.ALL_HOURS} GROUP BY ALL
 )"""
 _PLACE_WEIGHTED_MEAN = f"sum({_PLACE_WEIGHT} * total) / nullif(sum({_PLACE_WEIGHT} * weight), 0)"
 
@@ -144,14 +144,9 @@ def forecast_many_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FORECAST_MANY_TARGETS_SQL = f"""
-WITH weighted AS (
-    SELECT target_id, kernel, target_hour, value,
-           {sql.combined(_PLACE_WEIGHT, sql.bell(sql.days_apart("target_date"), 100), _HOUR_WEIGHT)} AS weight
-    FROM {sql.HISTORY} JOIN {sql.TARGET_DISTANCES} USING (station), {sql.KERNELS}, {sql.TARGET_HOURS}
-    WHERE obs_date < target_date
-)
-SELECT * FROM (SELECT target_id, kernel, target_hour FROM forecast_targets, {sql.KERNELS}, {sql.TARGET_HOURS})
-NATURAL LEFT JOIN (SELECT target_id, kernel, target_hour, {sql.WEIGHTED_MEAN} AS prediction FROM weighted GROUP BY ALL)
+SELECT target_id, kernel, target_hour, prediction
+FROM (SELECT * FROM forecast_targets, {sql.KERNELS}, {sql.TARGET_HOURS})
+NATURAL LEFT JOIN {sql.target_forecasts(sql.CORRECTED_BANDWIDTHS, sql.TARGET_HOURS)}
 """
 
 

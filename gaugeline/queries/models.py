@@ -19,26 +19,12 @@ def _scoring_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]
 
 
 def _errors_sql(settings: str) -> str:
-    """The error of each scored observation under each ``kernel, h_distance, h_date, h_time`` row."""
-    weights = (
-        sql.bell("distance_km", "h_distance"),
-        sql.bell(sql.days_apart("target_date"), "h_date"),
-        sql.bell(sql.hours_apart("obs_hour", "target_hour"), "h_time"),
-    )
+    """The error of each scored observation, under both kernels and each of the settings."""
     return f"""(
-    WITH observed AS (
-        SELECT target_id, obs_hour AS target_hour, temp_c FROM target_observations
-        WHERE obs_hour BETWEEN 0 AND 23 AND isfinite(temp_c)
-    ), terms AS (
-        SELECT *, {sql.combined(*weights)} AS weight
-        FROM {sql.HISTORY} JOIN {sql.TARGET_DISTANCES} USING (station)
-        JOIN (SELECT DISTINCT target_id, target_hour FROM observed) USING (target_id), {settings}
-        WHERE obs_date < target_date
-    ), forecast AS (
-        SELECT kernel, h_distance, h_date, h_time, target_id, target_hour, {sql.WEIGHTED_MEAN} AS prediction
-        FROM terms GROUP BY ALL
-    )
-    SELECT *, prediction - temp_c AS error FROM forecast NATURAL JOIN observed WHERE prediction IS NOT NULL
+    SELECT forecast.*, prediction - temp_c AS error
+    FROM {sql.target_forecasts(settings, sql.ALL_HOURS)} forecast
+    JOIN target_observations seen ON seen.target_id = forecast.target_id AND obs_hour = target_hour
+    WHERE prediction IS NOT NULL AND isfinite(temp_c)
 )"""
 
 
@@ -50,7 +36,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 FORECAST_BACKTEST_SQL = f"""
 SELECT kernel, target_hour AS obs_hour, count(*) AS scored, avg(error) AS bias, avg(abs(error)) AS mae,
        sqrt(avg(error * error)) AS rmse
-FROM {_errors_sql(f"(SELECT *, 500 AS h_distance, 100 AS h_date, 5 AS h_time FROM {sql.KERNELS})")} GROUP BY ALL
+FROM {_errors_sql(sql.CORRECTED_BANDWIDTHS)} GROUP BY ALL
 """
 
 
@@ -61,11 +47,11 @@ def bandwidth_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BANDWIDTH_GRID_SEARCH_SQL = f"""
 WITH settings AS (
-    SELECT * FROM {sql.KERNELS}, unnest([100, 500, 500000]::DOUBLE[]) a(h_distance),
+    SELECT * FROM unnest([100, 500, 500000]::DOUBLE[]) a(h_distance),
                   unnest([10, 30, 100]::DOUBLE[]) b(h_date), unnest([2, 5]::DOUBLE[]) c(h_time)
 ), scores AS (
     SELECT kernel, h_distance, h_date, h_time, sqrt(avg(error * error)) AS rmse
-    FROM settings NATURAL LEFT JOIN {_errors_sql("settings")} GROUP BY ALL
+    FROM (SELECT * FROM {sql.KERNELS}, settings) NATURAL LEFT JOIN {_errors_sql("settings")} GROUP BY ALL
 )
 SELECT *, rmse IS NOT NULL AND row_number() OVER ranking = 1 AS best
 FROM scores WINDOW ranking AS (PARTITION BY kernel ORDER BY rmse NULLS LAST, h_distance, h_date, h_time)

@@ -23,6 +23,8 @@ POSITIONS = f"""(
 MEMBERS = "(SELECT DISTINCT region_name, station FROM region_stations WHERE region_name IS NOT NULL)"
 TARGETS = f"(SELECT * FROM forecast_targets WHERE target_date IS NOT NULL AND {ON_GLOBE})"
 TARGET_HOURS = "(SELECT unnest([0, 4, 6, 8, 10, 12, 14, 16, 18, 20, 22]) AS target_hour)"
+ALL_HOURS = "(SELECT CAST(range AS INT) AS target_hour FROM range(24))"
+CORRECTED_BANDWIDTHS = "(SELECT 500 AS h_distance, 100 AS h_date, 5 AS h_time)"
 KERNELS = "(SELECT unnest(['sum', 'product']) AS kernel)"
 HISTORY = f"""(
     SELECT station, obs_date, obs_hour, value FROM {TEMPERATURE}
@@ -146,3 +148,27 @@ TARGET_DISTANCES = f"""(
            min({km("s.latitude", "s.longitude", "t.latitude", "t.longitude")}) AS distance_km
     FROM {LOCATED} s, {TARGETS} t GROUP BY ALL
 )"""
+
+
+def target_forecasts(settings: str, hours: str) -> str:
+    """Both kernels' predictions for each target with a history, at the hours and bandwidths given."""
+    place, day = bell("distance_km", "h_distance"), bell(days_apart("target_date"), "h_date")
+    hour = bell(hours_apart("obs_hour", "target_hour"), "h_time")
+    return f"""(
+    WITH hourly AS (
+        SELECT target_id, obs_hour, h_distance, h_date, count(*) AS readings, sum(value) AS total,
+               sum(place + day) AS added, sum((place + day) * value) AS added_total,
+               sum(place * day) AS multiplied, sum(place * day * value) AS multiplied_total
+        FROM (
+            SELECT *, {place} AS place, {day} AS day
+            FROM {HISTORY} JOIN {TARGET_DISTANCES} USING (station),
+                 (SELECT DISTINCT h_distance, h_date FROM {settings})
+            WHERE obs_date < target_date
+        ) GROUP BY ALL
+    )
+    SELECT target_id, kernel, target_hour, h_distance, h_date, h_time,
+           CASE kernel WHEN 'sum' THEN sum(added_total + hour * total) / nullif(sum(added + hour * readings), 0)
+                ELSE sum(hour * multiplied_total) / nullif(sum(hour * multiplied), 0) END AS prediction
+    FROM (SELECT *, {hour} AS hour FROM hourly NATURAL JOIN {settings}, {KERNELS}, {hours})
+    GROUP BY target_id, kernel, target_hour, h_distance, h_date, h_time
+)"""
