@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from gaugeline.forecasting.config import CORRECTED, Bandwidths, KernelConfig
 from gaugeline.forecasting.sums import pool, predictions, weigh
-from gaugeline.forecasting.targets import forecast_targets, history_by_target
-from gaugeline.functions.dates import HOURS_PER_DAY, day_distance, hour_distance
+from gaugeline.forecasting.targets import forecast_targets, target_sums
+from gaugeline.functions.dates import HOURS_PER_DAY, hour_distance
 from gaugeline.functions.kernels import KERNELS, Kernel, gaussian
 from gaugeline.functions.numbers import is_finite
 from gaugeline.options import require_positive
 from gaugeline.plans.requests import literal_rows, literal_table
 from gaugeline.plans.skew import spread
+from gaugeline.plans.workspace import checkpoint
 
 _SETTING = list(Bandwidths._fields)
 _SETTING_SCHEMA = ", ".join(f"{name} double" for name in _SETTING)
@@ -41,7 +42,7 @@ def _rmse() -> Column:
 
 
 def _observed_targets(targets: DataFrame, observations: DataFrame) -> DataFrame:
-    return targets.join(observations.select("target_id").distinct(), "target_id")
+    return checkpoint(targets.join(observations.select("target_id").distinct(), "target_id"))
 
 
 def backtest(
@@ -60,33 +61,6 @@ def backtest(
     )
 
 
-def _sums_by_place_bandwidth(
-    temperature: DataFrame, stations: DataFrame, targets: DataFrame, widths: Sequence[float], config: KernelConfig
-) -> DataFrame:
-    """Kernel sums with the place kernel applied, by ``target_id, obs_hour, days_apart, h_distance``.
-
-    This is the only step that reads the history. It leaves at most 24 times 365 rows per target
-    and width, on which any day and hour bandwidths can be tried.
-    """
-    places = {f"place_{index}": width for index, width in enumerate(widths)}
-    days_apart = day_distance(F.col("obs_date"), F.col("target_date"), config.circular).alias("days_apart")
-    history = history_by_target(temperature, stations, targets, config, places)
-    per_width = [
-        F.struct(
-            F.lit(width).alias("h_distance"),
-            F.sum(F.col(place) * F.col("readings")).alias("product_weight"),
-            F.sum(F.col(place) * F.col("total")).alias("product_total"),
-        )
-        for place, width in places.items()
-    ]
-    pooled = history.groupBy("target_id", "obs_hour", days_apart).agg(
-        F.sum("readings").alias("readings"), F.sum("total").alias("total"), F.array(*per_width).alias("widths")
-    )
-    tall = spread(pooled, "target_id", "obs_hour").select("*", F.inline("widths")).drop("widths")
-    # After a single weight, adding and multiplying still come to the same.
-    return tall.withColumns({"sum_weight": F.col("product_weight"), "sum_total": F.col("product_total")})
-
-
 def score_bandwidths(
     temperature: DataFrame,
     stations: DataFrame,
@@ -106,19 +80,14 @@ def score_bandwidths(
     for setting in settings:
         for name, width in setting._asdict().items():
             require_positive(name, width)
-    spark = temperature.sparkSession
-    candidates = literal_table(spark, settings, _SETTING_SCHEMA)
-    day_widths = literal_table(spark, sorted({setting[:2] for setting in settings}), "h_distance double, h_date double")
-    place_widths = sorted({setting.h_distance for setting in settings})
-
-    observed = _observed_targets(targets, observations)
-    sums = _sums_by_place_bandwidth(temperature, stations, observed, place_widths, config)
-    sums = weigh(sums.join(F.broadcast(day_widths), "h_distance"), gaussian(F.col("days_apart"), F.col("h_date")))
-    sums = pool(sums, "target_id", "obs_hour", "h_distance", "h_date")
+    candidates = literal_table(temperature.sparkSession, settings, _SETTING_SCHEMA)
+    widths = [(setting.h_distance, setting.h_date) for setting in settings]
+    sums = target_sums(temperature, stations, _observed_targets(targets, observations), widths, config)
 
     observed_hours = observations.where(F.col("obs_hour").between(0, HOURS_PER_DAY - 1))
     observed_hours = observed_hours.select("target_id", F.col("obs_hour").alias("target_hour")).distinct()
-    sums = sums.join(observed_hours, "target_id").join(F.broadcast(candidates), ["h_distance", "h_date"])
+    sums = spread(sums, "target_id").join(observed_hours, "target_id")
+    sums = sums.join(F.broadcast(candidates), ["h_distance", "h_date"])
     sums = weigh(sums, gaussian(hour_distance(F.col("obs_hour"), F.col("target_hour")), F.col("h_time")))
     forecast_key = ["target_id", "target_hour", *_SETTING]
     forecast = predictions(pool(sums, *forecast_key), forecast_key, kernels)

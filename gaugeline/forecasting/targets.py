@@ -1,46 +1,132 @@
-"""Forecasts for a list of requested places and days, each from its own past."""
+"""Forecasts for a list of requested places and days, each from its own past.
 
-from collections.abc import Mapping, Sequence
+Every target weighs every reading differently, so nothing can be pooled in advance. Instead of
+repeating each reading per target, Spark joins it with its station's distances to a batch of
+targets, and each task reduces its readings to kernel sums with matrix products.
+"""
 
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.defaults import TARGET_HOURS
 from gaugeline.forecasting.config import CORRECTED, KernelConfig
-from gaugeline.forecasting.sums import (
-    at_target_hours,
-    day_kernel,
-    pool,
-    predictions,
-    unweighted,
-    usable_history,
-    weigh,
-)
-from gaugeline.functions.kernels import gaussian
-from gaugeline.operators.readings import history_until
+from gaugeline.forecasting.sums import SUMS, at_target_hours, pool, predictions, usable_history
+from gaugeline.functions.dates import DAYS_PER_YEAR, HOURS_PER_DAY
 from gaugeline.operators.stations import distances_to_targets, usable_targets
+from gaugeline.plans.requests import request_batches
+from gaugeline.plans.skew import lookup_join
+from gaugeline.plans.workspace import checkpoint
+
+TARGETS_PER_SCAN = 64
+
+_KEY = ("target_id", "obs_hour", "h_distance", "h_date")
+_SCHEMA = "target_id bigint, obs_hour int, " + ", ".join(f"{name} double" for name in (*_KEY[2:], *SUMS))
+
+# The task code below travels with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass(frozen=True)
+class _TaskSums:
+    """Reduces one task's readings to kernel sums, for some targets and pairs of place and day bandwidths."""
+
+    target_ids: np.ndarray
+    target_days: np.ndarray
+    h_distances: np.ndarray
+    h_dates: np.ndarray
+    circular: bool
+    include_target_day: bool
 
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # An infinite bandwidth weighs everything by 1. As the last entry of each axis, it yields the
+        # plain sums and each weight on its own, which is what the sum kernel needs.
+        place_widths = np.append(np.unique(self.h_distances), np.inf)
+        day_widths = np.append(np.unique(self.h_dates), np.inf)
+        moments = np.zeros((2, HOURS_PER_DAY, len(self.target_ids), len(place_widths), len(day_widths)))
+        for readings in batches:
+            self._add(moments, readings, place_widths, day_widths)
 
-def history_by_target(
+        # One row for each pair of bandwidths at every hour and target that has readings.
+        hour, target, pair = np.nonzero(moments[0, :, :, -1, -1, None] * np.ones(len(self.h_dates)))
+        place = np.searchsorted(place_widths, self.h_distances[pair])
+        day = np.searchsorted(day_widths, self.h_dates[pair])
+        key = (self.target_ids[target], hour.astype(np.int32), self.h_distances[pair], self.h_dates[pair])
+        plain = moments[:, hour, target, -1, -1]
+        added = moments[:, hour, target, place, -1] + moments[:, hour, target, -1, day]
+        multiplied = moments[:, hour, target, place, day]
+        yield pa.record_batch([*key, *plain, *added, *multiplied], names=[*_KEY, *SUMS])
+
+    def _day_weights(self, days: np.ndarray, day_widths: np.ndarray) -> np.ndarray:
+        """Indexed by day, target and width; zero where the day is not in the target's past."""
+        apart = np.arange(DAYS_PER_YEAR)
+        if self.circular:
+            apart = np.minimum(apart, DAYS_PER_YEAR - apart)
+        weights = np.exp(-((np.append(apart, 0)[:, None] / day_widths) ** 2))
+        weights[-1] = 0
+        lead = self.target_days - days[:, None]
+        in_past = lead >= 0 if self.include_target_day else lead > 0
+        return weights.take(np.where(in_past, lead % DAYS_PER_YEAR, -1), axis=0)
+
+    def _add(
+        self, moments: np.ndarray, readings: pa.RecordBatch, place_widths: np.ndarray, day_widths: np.ndarray
+    ) -> None:
+        """Add to ``moments[0]`` the readings' place weights times day weights, and to ``[1]`` times values."""
+        _, first_rows, station = np.unique(
+            readings["station"].dictionary_encode().indices.to_numpy(), return_index=True, return_inverse=True
+        )
+        distances = readings["distances"].take(first_rows).flatten().to_numpy()
+        place_weights = np.exp(-((distances.reshape(len(first_rows), -1, 1) / place_widths) ** 2))
+        days, day = np.unique(readings["day"].to_numpy(), return_inverse=True)
+        day_weights = self._day_weights(days, day_widths)
+
+        hours, values = readings["obs_hour"].to_numpy(), readings["value"].to_numpy()
+        by_station = np.argsort(station, kind="stable")
+        for hour in np.unique(hours):
+            rows = by_station[hours[by_station] == hour]
+            present, starts = np.unique(station[rows], return_index=True)
+            places = place_weights[present].transpose(1, 2, 0)
+            weights = day_weights.take(day[rows], axis=0)
+            moments[0, hour] += places @ np.add.reduceat(weights, starts).transpose(1, 0, 2)
+            weights *= values[rows, None, None]
+            moments[1, hour] += places @ np.add.reduceat(weights, starts).transpose(1, 0, 2)
+
+
+def target_sums(
     temperature: DataFrame,
     stations: DataFrame,
     targets: DataFrame,
+    widths: Sequence[tuple[float, float]],
     config: KernelConfig,
-    place_weights: Mapping[str, float],
+    targets_per_scan: int = TARGETS_PER_SCAN,
 ) -> DataFrame:
-    """Each usable target's history, as the ``readings`` and ``total`` of every station, day and hour.
+    """Kernel sums by ``target_id, obs_hour, h_distance, h_date``, with the place and day kernels applied.
 
-    ``place_weights`` names a weight column to add for each place bandwidth; these are computed
-    once per station and target, not per reading. Pooling by hour bounds the rows of any one
-    station before the join. The result has a row per target for each of those, and is meant to
-    be aggregated at once, in the tasks that produce it.
+    ``widths`` lists the pairs of place and day bandwidths. One scan of the readings serves all of
+    them, for about ``targets_per_scan`` targets.
     """
-    hourly = usable_history(temperature, config).groupBy("station", "obs_date", "obs_hour")
-    hours = hourly.agg(F.count("*").alias("readings"), F.sum("value").alias("total"))
-    distances = distances_to_targets(stations, usable_targets(targets), config.radius_km, config.swap_axes)
-    weights = (gaussian(F.col("distance_km"), width).alias(name) for name, width in place_weights.items())
-    reach = distances.select("station", "target_id", "target_date", *weights)
-    return history_until(hours.join(reach, "station"), F.col("target_date"), config.include_target_day)
+    h_distances, h_dates = np.array(sorted(set(widths)), dtype=float).T
+    history = usable_history(temperature, config)
+    readings = history.select("station", F.unix_date("obs_date").alias("day"), "obs_hour", "value")
+
+    def sums_for(batch: DataFrame) -> DataFrame:
+        listed = batch.select(F.col("target_id").cast("long"), F.unix_date("target_date")).toArrow().sort_by("target_id")
+        ids, days = (column.to_numpy() for column in listed.columns)
+        reducer = _TaskSums(ids, days, h_distances, h_dates, config.circular, config.include_target_day)
+        by_station = distances_to_targets(stations, batch, config.radius_km, config.swap_axes).groupBy("station")
+        in_order = F.sort_array(F.collect_list(F.struct("target_id", "distance_km")))
+        distances = checkpoint(by_station.agg(in_order["distance_km"].alias("distances")))
+        return lookup_join(readings, distances, ["station"]).mapInArrow(reducer, _SCHEMA)
+
+    batches = request_batches(usable_targets(targets), targets_per_scan)
+    return pool(reduce(DataFrame.unionByName, map(sums_for, batches)), *_KEY)
 
 
 def forecast_targets(
@@ -49,15 +135,14 @@ def forecast_targets(
     targets: DataFrame,
     hours: Sequence[int] = TARGET_HOURS,
     config: KernelConfig = CORRECTED,
+    targets_per_scan: int = TARGETS_PER_SCAN,
 ) -> DataFrame:
-    """``target_id, kernel, target_hour, prediction`` for every request, from one scan of the readings.
+    """``target_id, kernel, target_hour, prediction`` for every request.
 
     ``targets`` has a unique ``target_id``, a ``latitude``, a ``longitude`` and a ``target_date``.
     A request without a usable place, date or history keeps its rows, with null predictions.
     """
-    history = history_by_target(temperature, stations, targets, config, {"place": config.h_distance_km})
-    sums = weigh(unweighted(history, F.col("readings"), F.col("total")), F.col("place"))
-    sums = pool(weigh(sums, day_kernel(F.col("target_date"), config)), "target_id", "obs_hour")
+    sums = target_sums(temperature, stations, targets, [config.bandwidths[:2]], config, targets_per_scan)
     every_target = sums.unionByName(targets.select("target_id"), allowMissingColumns=True)
     labelled = predictions(at_target_hours(every_target, hours, config, "target_id"), ["target_id", "target_hour"])
     return labelled.select("target_id", "kernel", "target_hour", "prediction")

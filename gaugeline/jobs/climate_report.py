@@ -22,6 +22,7 @@ from gaugeline.operators.temperature import (
     yearly_min_with_station,
 )
 from gaugeline.operators.weather import stations_in_bands
+from gaugeline.plans.concurrent import map_concurrently
 from gaugeline.plans.ranking import first_rows_per_group
 from gaugeline.plans.workspace import checkpoint
 from gaugeline.sources.delivery import Delivery
@@ -111,8 +112,11 @@ def climate_results(inputs: ReportInputs, settings: ReportSettings) -> dict[str,
     Each table of readings is scanned once, here and now, into a checkpoint with one row per
     station and month. All results come from those, and a bad line fails before any is written.
     """
-    warmth = checkpoint(_temperature_months(inputs.temperature, settings.warm_threshold))
-    rain = checkpoint(_precipitation_months(inputs.precipitation))
+    months = [
+        _temperature_months(inputs.temperature, settings.warm_threshold),
+        _precipitation_months(inputs.precipitation),
+    ]
+    warmth, rain = map_concurrently(inputs.temperature.sparkSession, checkpoint, months)
     highest, lowest = _one_reading_a_month(warmth, "highest"), _one_reading_a_month(warmth, "lowest")
     wettest, totals = _one_reading_a_month(rain, "wettest_day"), _one_reading_a_month(rain, "total")
     warm_months = within_years(warmth, settings.record_years).where(F.col("warm_readings") > 0)
@@ -149,12 +153,14 @@ def run_climate_report(
     """
     paths = {name: f"{output_folder}/{name}" for name in MEASURES}
     require_absent(spark, *paths.values())
-    written = {}
-    for name, result in climate_results(read_inputs(spark, input_folder, on_bad), settings).items():
-        result = result.drop("station_id").orderBy(*_presentation_order(name, result))
-        write_result(result, paths[name])
-        written[name] = read_result(spark, paths[name], result.schema)
-    return written
+    results = climate_results(read_inputs(spark, input_folder, on_bad), settings)
+
+    def write(name: str) -> DataFrame:
+        result = results[name].drop("station_id")
+        write_result(result.orderBy(*_presentation_order(name, result)), paths[name])
+        return read_result(spark, paths[name], result.schema)
+
+    return dict(zip(results, map_concurrently(spark, write, list(results))))
 
 
 def climate_report_top_rows(

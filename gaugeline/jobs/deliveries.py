@@ -28,35 +28,34 @@ def validate_files(lines: DataFrame, require_time: bool = True, by: Sequence[str
     )
 
 
+def _fingerprinted(rows: DataFrame) -> DataFrame:
+    """Add a hash of the moment. As the leading key, it settles nearly every comparison in Spark's sorts."""
+    return rows.withColumn("fingerprint", F.xxhash64(*_MOMENT))
+
+
 def store_current_values(records: DataFrame, table: StoredTable) -> None:
     """Start a table with one value per station and moment: the one received last, the highest on ties.
 
     A table that has been started is left as it is.
     """
     timed = records.where(is_usable() & is_valid_time(F.col("obs_time")))
-    current = timed.groupBy(*_MOMENT).agg(F.max(F.struct("received_at", "value"))["value"].alias("value"))
-    origin = {"delivery": F.lit(_ARCHIVE_VERSION).cast("long"), "outcome": F.lit("kept")}
-    table.replace(current.withColumns(origin), _ARCHIVE_VERSION)
+    latest = F.max(F.struct("received_at", "value"))["value"].alias("value")
+    current = _fingerprinted(timed).groupBy("fingerprint", *_MOMENT).agg(latest)
+    table.replace(current.drop("fingerprint"), _ARCHIVE_VERSION)
 
 
 def merge_delivery(lines: DataFrame, table: StoredTable, number: int, on_bad: OnBad = "fail") -> None:
     """Upsert a delivery into the table of current values. The last line for a moment wins.
 
-    Deliveries are numbered upward from 1, and one that the table already has is skipped. Only the
-    delivered moments are written, and they take effect together or not at all.
+    Deliveries are numbered upward from 1, and one that the table already has is skipped. The cost
+    follows the size of the delivery, not of the table, and its values take effect together or
+    not at all.
     """
     if number <= _ARCHIVE_VERSION:
         raise ValueError(f"deliveries are numbered from 1, not {number!r}")
     parsed = parse_reading_lines(lines).withColumn("obs_time", F.split_part("raw_line", F.lit(SEPARATOR), F.lit(3)))
     good = good_lines(parsed, [*_MOMENT, "value", "line_id"], on_bad)
-    delivered = good.groupBy(*_MOMENT).agg(F.max_by("value", "line_id").alias("value"))
-    before = F.col("before")
-    stored = table.read().select(*_MOMENT, F.col("value").alias("before"))
-    outcome = F.when(before.isNull(), "inserted").when(before == F.col("value"), "unchanged").otherwise("updated")
-    changes = delivered.join(stored, _MOMENT, "left").select(
-        *_MOMENT, "value", F.lit(number).cast("long").alias("delivery"), outcome.alias("outcome")
-    )
-    table.upsert(changes, _MOMENT, number)
+    table.upsert(good.groupBy(*_MOMENT).agg(F.max_by("value", "line_id").alias("value")), _MOMENT, number)
 
 
 def merge_outcomes(table: StoredTable) -> DataFrame:
@@ -64,5 +63,17 @@ def merge_outcomes(table: StoredTable) -> DataFrame:
 
     That is ``inserted``, ``updated`` or ``unchanged`` for a delivered moment, and ``kept`` for the rest.
     """
-    outcome = F.when(F.col("delivery") == table.version(), F.col("outcome")).otherwise("kept")
-    return table.read().select(*_MOMENT, "value", outcome.alias("outcome"))
+    earlier_version = table.previous_version()
+    if earlier_version is None:
+        return table.read().withColumn("outcome", F.lit("inserted"))
+    before, delivered = F.col("before"), F.col("delivered")
+    both = _fingerprinted(table.read(earlier_version).withColumnRenamed("value", "before")).join(
+        _fingerprinted(table.last_written().withColumnRenamed("value", "delivered")), ["fingerprint", *_MOMENT], "full"
+    )
+    outcome = (
+        F.when(delivered.isNull(), "kept")
+        .when(before.isNull(), "inserted")
+        .when(before == delivered, "unchanged")
+        .otherwise("updated")
+    )
+    return both.select(*_MOMENT, F.coalesce(delivered, before).alias("value"), outcome.alias("outcome"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from gaugeline.functions.dates import year_key
 from gaugeline.operators.features import with_calendar_parts
 from gaugeline.operators.readings import stack_measures
 from gaugeline.operators.weather import station_daily_weather
@@ -13,7 +14,8 @@ def build_readings_store(temperature: DataFrame, precipitation: DataFrame, table
     partitions = ["measure", "year"]
     readings = stack_measures(temperature, precipitation).withColumnRenamed("value", "reading")
     # Rebalancing gives each folder few, large files, and splits a crowded year between tasks.
-    table.replace(with_calendar_parts(readings).hint("rebalance", *partitions), partition_by=partitions)
+    by_folder = readings.select("*", year_key()).hint("rebalance", *partitions).drop("year")
+    table.replace(with_calendar_parts(by_folder), partition_by=partitions)
 
 
 def build_daily_weather(temperature: DataFrame, precipitation: DataFrame, table: StoredTable) -> None:

@@ -3,8 +3,9 @@
 The windows here run over station-days or station-months, so the calendar bounds their size.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from gaugeline.defaults import MEAN_YEARS, WARM_THRESHOLD, Years
 from gaugeline.functions.dates import month_key, year_key
@@ -12,6 +13,7 @@ from gaugeline.functions.numbers import zero_if_tiny
 from gaugeline.operators.readings import filter_at_least, within_years
 from gaugeline.operators.temperature import daily_extremes
 from gaugeline.options import require_positive
+from gaugeline.plans.requests import literal_array, literal_table
 from gaugeline.plans.workspace import checkpoint
 
 
@@ -64,25 +66,35 @@ def network_temperature_series(readings: DataFrame, years: Years = MEAN_YEARS, p
     treats each station-month as a monthly level plus a station offset, and fits the two in turn;
     the raw mean is the level of the first pass.
 
-    There are twelve levels for each of ``years`` whatever the size of the network, so the levels
-    are broadcast and all passes read one shuffle of the station-months.
+    Each station's months are packed into one row, and there are twelve levels for each of ``years``
+    whatever the size of the network. A pass hands the levels to the tasks and collects new ones,
+    without shuffling the stations again.
     """
     require_positive("passes", passes)
-    month = ["year", "month"]
-    means = checkpoint(station_monthly_means(readings, years))
-    raw = means.groupBy(*month).agg(F.count("*").alias("station_count"), F.avg("mean_temp").alias("raw_mean"))
-
-    by_station = means.repartition("station")
-    offset = F.avg(F.col("mean_temp") - F.col("level")).over(Window.partitionBy("station"))
-    level = F.avg(F.col("mean_temp") - F.col("offset")).alias("level")
-    levels = raw.select(*month, F.col("raw_mean").alias("level"))
+    first_year, last_year = years
+    slots = range(12 * (last_year - first_year + 1))
+    slot = ((F.col("year") - first_year) * 12 + F.col("month") - 1).cast("int").alias("slot")
+    by_station = station_monthly_means(readings, years).groupBy("station")
+    stations = checkpoint(by_station.agg(F.collect_list(F.struct(slot, "mean_temp")).alias("months")).drop("station"))
+
+    def fit_levels(offset: Column) -> dict[int, Row]:
+        by_slot = stations.withColumn("offset", offset).select("offset", F.inline("months")).groupBy("slot")
+        level = F.avg(F.col("mean_temp") - F.col("offset")).alias("level")
+        return {row.slot: row for row in by_slot.agg(F.count("*").alias("stations"), level).collect()}
+
+    def fit_offset(fitted: dict[int, Row]) -> Column:
+        levels = literal_array([fitted[slot].level if slot in fitted else None for slot in slots], DoubleType())
+        excess = F.aggregate("months", F.lit(0.0), lambda total, month: total + month.mean_temp - levels[month.slot])
+        return excess / F.size("months")
+
+    raw = adjusted = fit_levels(F.lit(0.0))
     for _ in range(passes - 1):
-        offsets = by_station.join(F.broadcast(levels), month).withColumn("offset", offset)
-        levels = offsets.groupBy(*month).agg(level)
-
-    return raw.join(levels, month).select(
-        *month,
-        "station_count",
-        zero_if_tiny(F.col("raw_mean")).alias("raw_mean"),
-        zero_if_tiny(F.col("level")).alias("adjusted_mean"),
-    )
+        adjusted = fit_levels(fit_offset(adjusted))
+
+    rows = [
+        (first_year + slot // 12, slot % 12 + 1, raw[slot].stations, raw[slot].level, adjusted[slot].level)
+        for slot in sorted(raw)
+    ]
+    schema = "year bigint, month bigint, station_count bigint, raw_mean double, adjusted_mean double"
+    series = literal_table(readings.sparkSession, rows, schema)
+    return series.withColumns({name: zero_if_tiny(F.col(name)) for name in ("raw_mean", "adjusted_mean")})

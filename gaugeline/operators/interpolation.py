@@ -1,9 +1,11 @@
 """Monthly temperatures for places without a station: one point, or a whole map."""
 
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ CELL_DEGREES = 0.5
 _MAP_SCHEMA = "year bigint, month bigint, latitude double, longitude double, observed double, analysed double"
 _WEIGHTS_AT_A_TIME = 2**20
 
+# The task code below travels with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _station_month_sums(readings: DataFrame) -> DataFrame:
     by_month = readings.groupBy("station", year_key(), month_key())
@@ -44,44 +49,42 @@ def distance_weighted_monthly_mean(
     )
 
 
-def _month_analysis(cells: np.ndarray, bandwidths_km: Sequence[float]) -> Callable[[pa.Table], pa.Table]:
-    """A function from one month's observed cells to its map.
+def _centres(cells: pa.Table) -> np.ndarray:
+    """Each cell as the single number ``latitude + longitude * 1j``, which can be sorted and searched."""
+    return cells["latitude"].to_numpy() + cells["longitude"].to_numpy() * 1j
 
-    ``cells`` holds each centre as ``latitude + longitude * 1j``, sorted. The function refers to
-    nothing else in this package, so executors do not need it installed.
-    """
-    latitudes, longitudes = np.radians(cells.real), np.radians(cells.imag)
-
-    def distances_km(block: np.ndarray, seen: np.ndarray) -> np.ndarray:
-        north = np.sin((latitudes[block, None] - latitudes[seen]) / 2) ** 2
-        east = np.sin((longitudes[block, None] - longitudes[seen]) / 2) ** 2
-        haversine = north + np.cos(latitudes[block, None]) * np.cos(latitudes[seen]) * east
-        return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(haversine.clip(0, 1)))
-
-    def analyse(month: pa.Table) -> pa.Table:
-        seen = np.searchsorted(cells, month["latitude"].to_numpy() + month["longitude"].to_numpy() * 1j)
-        observed = np.full(len(cells), np.nan)
-        observed[seen] = month["observed"].to_numpy()
-        analysed = np.zeros(len(cells))
-        blocks = np.array_split(np.arange(len(cells)), 1 + len(cells) * len(seen) // _WEIGHTS_AT_A_TIME)
-        for bandwidth in bandwidths_km:
-            residuals = observed[seen] - analysed[seen]
-            for block in blocks:
-                weights = np.exp(-((distances_km(block, seen) / bandwidth) ** 2))
-                total = weights.sum(axis=1)
-                analysed[block] += (weights * residuals).sum(axis=1) / np.where(total > 0, total, 1)
-        return pa.table(
-            {
-                "year": pa.repeat(month["year"][0], len(cells)),
-                "month": pa.repeat(month["month"][0], len(cells)),
-                "latitude": cells.real,
-                "longitude": cells.imag,
-                "observed": pa.array(observed, mask=np.isnan(observed)),
-                "analysed": analysed,
-            }
-        )
-
-    return analyse
+
+def _distances_km(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The matrix of haversine distances between two lists of centres."""
+    first, second = first[:, None] * (np.pi / 180), second * (np.pi / 180)
+    half = (second - first) / 2
+    haversine = np.sin(half.real) ** 2 + np.cos(first.real) * np.cos(second.real) * np.sin(half.imag) ** 2
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(haversine.clip(0, 1)))
+
+
+def _analyse_month(month: pa.Table, cells: np.ndarray, bandwidths_km: Sequence[float]) -> pa.Table:
+    """The map of all the sorted ``cells``, from those that were observed in one month."""
+    seen = np.searchsorted(cells, _centres(month))
+    observed = np.full(len(cells), np.nan)
+    observed[seen] = month["observed"].to_numpy()
+    analysed = np.zeros(len(cells))
+    blocks = np.array_split(np.arange(len(cells)), 1 + len(cells) * len(seen) // _WEIGHTS_AT_A_TIME)
+    for bandwidth in bandwidths_km:
+        residuals = observed[seen] - analysed[seen]
+        for block in blocks:
+            weights = np.exp(-((_distances_km(cells[block], cells[seen]) / bandwidth) ** 2))
+            total = weights.sum(axis=1)
+            analysed[block] += weights @ residuals / np.where(total > 0, total, 1)
+    return pa.table(
+        {
+            "year": pa.repeat(month["year"][0], len(cells)),
+            "month": pa.repeat(month["month"][0], len(cells)),
+            "latitude": cells.real,
+            "longitude": cells.imag,
+            "observed": pa.array(observed, mask=np.isnan(observed)),
+            "analysed": analysed,
+        }
+    )
 
 
 def monthly_temperature_map(
@@ -105,13 +108,12 @@ def monthly_temperature_map(
         return ((F.floor(F.col(name) / CELL_DEGREES) + 0.5) * CELL_DEGREES).alias(name)
 
     placed = station_positions(stations).select("station", centre("latitude"), centre("longitude"))
-    centres = placed.select("latitude", "longitude").distinct().toArrow()
-    cells = np.sort(centres["latitude"].to_numpy() + centres["longitude"].to_numpy() * 1j)
+    cells = np.sort(_centres(placed.select("latitude", "longitude").distinct().toArrow()))
 
     sums = _station_month_sums(within_years(temperature, years)).join(placed, "station")
     cell_months = sums.groupBy("year", "month", "latitude", "longitude").agg(
         (F.sum("total") / F.sum("readings")).alias("observed")
     )
     months = spread(cell_months, "year", "month").groupBy("year", "month")
-    analysed = months.applyInArrow(_month_analysis(cells, tuple(bandwidths_km)), _MAP_SCHEMA)
+    analysed = months.applyInArrow(lambda month: _analyse_month(month, cells, bandwidths_km), _MAP_SCHEMA)
     return analysed.withColumns({name: zero_if_tiny(F.col(name)) for name in ("observed", "analysed")})

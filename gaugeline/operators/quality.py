@@ -11,6 +11,30 @@ from gaugeline.functions.numbers import is_finite, zero_if_tiny
 from gaugeline.functions.parsing import is_valid_time, parse_hour
 from gaugeline.operators.readings import is_usable
 from gaugeline.options import require_positive
+from gaugeline.plans.skew import lookup_join
+from gaugeline.plans.workspace import checkpoint
+
+# Observed days are kept as bits of a positive 64-bit number, this many to a block.
+_BLOCK_DAYS = 63
+
+
+def _observed_blocks(records: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The coverage figures of each block of days. A series' unusable rows fall in a null ``block``."""
+    day = F.when(is_usable(), F.unix_date("obs_date"))
+    offset = F.pmod(day, F.lit(_BLOCK_DAYS))
+    blocks = records.groupBy(*series, F.date_from_unix_date(day - offset).alias("block")).agg(
+        F.count("*").alias("rows"), F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), offset)).alias("bits")
+    )
+    # In binary, the block reads from its last observed day back to its start.
+    digits = F.bin("bits")
+    observed_span = F.rtrim(digits, F.lit("0"))
+    return blocks.withColumns(
+        {
+            "first_day": F.date_add("block", F.length(digits) - F.length(observed_span)),
+            "last_day": F.date_add("block", F.length(digits) - 1),
+            "inner_gap": F.array_max(F.transform(F.split(observed_span, "1"), F.length)),
+        }
+    )
 
 
 def station_coverage(records: DataFrame, stations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -19,19 +43,16 @@ def station_coverage(records: DataFrame, stations: DataFrame, by: Sequence[str]
     ``longest_gap`` is the longest run of days without a usable row between two days with one.
     """
     series = [*by, "station"]
-    day = F.col("day")
-    # A station's unusable rows all fall under one null day.
-    named = records.where(F.col("station").isNotNull())
-    days = named.groupBy(*series, F.when(is_usable(), F.col("obs_date")).alias("day")).count()
-    previous_day = F.lag(day).over(Window.partitionBy("station", *by).orderBy(day))
-    by_series = days.withColumn("gap", F.datediff(day, previous_day) - 1).groupBy(*series)
+    blocks = _observed_blocks(records.where(F.col("station").isNotNull()), series)
+    previous_day = F.lag("last_day").over(Window.partitionBy("station", *by).orderBy("block"))
+    by_series = blocks.withColumn("outer_gap", F.datediff("first_day", previous_day) - 1).groupBy(*series)
     coverage = by_series.agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(day.isNull(), 0).otherwise(F.col("count"))).alias("usable_rows"),
-        F.min(day).alias("first_day"),
-        F.max(day).alias("last_day"),
-        F.count(day).alias("observed_days"),
-        F.coalesce(F.max("gap"), F.lit(0)).cast("long").alias("longest_gap"),
+        F.sum("rows").alias("row_count"),
+        F.sum(F.when(F.col("block").isNull(), 0).otherwise(F.col("rows"))).alias("usable_rows"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.sum(F.coalesce(F.bit_count("bits"), F.lit(0))).alias("observed_days"),
+        F.max(F.greatest("inner_gap", "outer_gap", F.lit(0))).cast("long").alias("longest_gap"),
     )
     known = stations.select("station").distinct().withColumn("known", F.lit(True))
     registered = F.col("known").isNotNull().alias("registered")
@@ -42,21 +63,23 @@ def repeated_readings(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The moments that a station reported more than once, with their ``copies`` and their values.
 
     ``latest_value`` is the one received last, the highest on ties. Times compare as text.
+
+    Repeats are rare, so a count of 64-bit fingerprints first rules out most records. The rest are
+    compared in full, which also weeds out any fingerprints that merely collide.
     """
-    moment = ["obs_date", "station", "obs_time", *by]
-    timed = records.where(is_usable() & F.col("obs_time").isNotNull())
-    values = timed.groupBy(*moment, "value").agg(
-        F.count("*").alias("copies"), F.max("received_at").alias("received_at")
+    moment = [*by, "station", "obs_date", "obs_time"]
+    timed = records.where(is_usable() & F.col("obs_time").isNotNull()).withColumn("fingerprint", F.xxhash64(*moment))
+    suspects = checkpoint(timed.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
+    by_value = lookup_join(timed, suspects, ["fingerprint"], "left_semi").groupBy(*moment, "value")
+    values = by_value.agg(F.count("*").alias("copies"), F.max("received_at").alias("received_at"))
+    moments = values.groupBy(*moment).agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("distinct_values"),
+        F.min("value").alias("low_value"),
+        F.max("value").alias("high_value"),
+        F.max(F.struct("received_at", "value"))["value"].alias("latest_value"),
     )
-    figures = {
-        "copies": F.sum("copies"),
-        "distinct_values": F.count("*"),
-        "low_value": F.min("value"),
-        "high_value": F.max("value"),
-        "latest_value": F.max(F.struct("received_at", "value"))["value"],
-    }
-    moments = values.groupBy(*moment).agg(*(figure.alias(name) for name, figure in figures.items()))
-    return moments.where(F.col("copies") > 1).select(*by, "station", "obs_date", "obs_time", *figures)
+    return moments.where(F.col("copies") > 1)
 
 
 def fill_missing_values(
@@ -67,24 +90,26 @@ def fill_missing_values(
     The donors are the station's own readings up to ``reach_days`` before or after, weighted by
     Gaussian kernels over days and over the hour of the day. Without donors the estimate is null.
 
-    Donors are pooled by hour first, so a gap meets at most 24 rows for each day in its reach.
+    Only the days within reach of a gap are kept as donors. They are pooled by hour, so a gap meets
+    at most 24 rows for each day in its reach.
     """
     require_positive("h_date", h_date)
     require_positive("h_time", h_time)
-    hour = ["station", "obs_date", "obs_hour"]
+    hour, donor_day = ["station", "obs_date", "obs_hour"], ["station", "donor_date"]
     timed = records.dropna(subset=["station", "obs_date"]).where(is_valid_time(F.col("obs_time")))
     timed = timed.withColumn("obs_hour", parse_hour(F.col("obs_time")))
     has_value = F.coalesce(is_finite(F.col("value")), F.lit(False))
 
     # An hour has 3,600 valid times, which bounds the set.
-    gaps = timed.where(~has_value).groupBy(*hour).agg(F.collect_set("obs_time").alias("times"))
-    donors = (
-        timed.where(has_value)
-        .groupBy("station", F.col("obs_date").alias("donor_date"), F.col("obs_hour").alias("donor_hour"))
-        .agg(F.count("*").alias("readings"), F.sum("value").alias("total"))
-    )
+    gaps = checkpoint(timed.where(~has_value).groupBy(*hour).agg(F.collect_set("obs_time").alias("times")))
     days_apart = F.explode(F.sequence(F.lit(-reach_days), F.lit(reach_days))).alias("days_apart")
     reach = gaps.select(*hour, days_apart).withColumn("donor_date", F.date_add("obs_date", "days_apart"))
+    readings = timed.where(has_value).select(*hour, "value").toDF(*donor_day, "donor_hour", "value")
+    in_reach = lookup_join(readings, reach.select(*donor_day).distinct(), donor_day, "left_semi")
+    donors = in_reach.groupBy(*donor_day, "donor_hour").agg(
+        F.count("*").alias("readings"), F.sum("value").alias("total")
+    )
+
     hours_apart = hour_distance(F.col("obs_hour"), F.col("donor_hour"))
     weight = gaussian(F.col("days_apart"), h_date) * gaussian(hours_apart, h_time)
     estimate = F.try_divide(F.sum(weight * F.col("total")), F.sum(weight * F.col("readings")))

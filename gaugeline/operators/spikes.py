@@ -1,65 +1,109 @@
-"""Sigma clipping: remove sensor spikes from each station's readings of each calendar month."""
+"""Sigma clipping: remove sensor spikes from each station's readings of each calendar month.
 
-from pyspark.sql import Column, DataFrame, Window
+The readings are first tallied by value. A sensor has a limited resolution, so even the busiest
+station then has only a few hundred rows per month, and all passes run on one array per group.
+Groups with more distinct values than a task should hold stay spread over the cluster instead.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.dates import month_key
 from gaugeline.functions.numbers import zero_if_tiny
 from gaugeline.options import require_positive
-from gaugeline.plans.skew import hot_keys
+from gaugeline.plans.skew import lookup_join
 from gaugeline.plans.workspace import checkpoint
 
-# Groups up to this size are cheap for one task, whatever their share of the table.
-TASK_ROWS = 100_000
+MAX_ARRAY_VALUES = 50_000
 
 _GROUP = ["station", "month"]
+_TEMPERATURES = ["min_temp", "max_temp", "mean_temp"]
 # Keeps a reading that lies exactly on the limit, wherever rounding puts the limit.
 _SLACK = 1e-9
 
 
-def _kept_value() -> Column:
-    """The reading's value, or null once a pass has removed it."""
-    return F.when(F.col("removed_in").isNull(), F.col("value"))
+def _is_spike(value: Column, mean: Column, variance: Column, sigmas: float) -> Column:
+    return F.abs(value - mean) > sigmas * F.sqrt(variance) + _SLACK
 
 
-def _mark_spikes(rows: DataFrame, number: int, sigmas: float) -> DataFrame:
-    """Run pass ``number`` over rows that carry their group's current ``mean`` and ``deviation``."""
-    is_spike = F.abs(F.col("value") - F.col("mean")) > sigmas * F.col("deviation") + _SLACK
-    return rows.select(*_GROUP, "value", F.coalesce("removed_in", F.when(is_spike, number)).alias("removed_in"))
+def _array_count(tallies: Column) -> Column:
+    return F.aggregate(tallies, F.lit(0).cast("long"), lambda count, tally: count + tally["count"])
 
 
-def _clip_in_windows(rows: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    """For groups that suit one task: all passes share one shuffle."""
-    group, kept = Window.partitionBy(*_GROUP), _kept_value()
-    moments = {"mean": F.avg(kept).over(group), "deviation": F.stddev_pop(kept).over(group)}
-    for number in range(1, max_passes + 1):
-        rows = _mark_spikes(rows.withColumns(moments), number, sigmas)
-    return rows
+def _with_array_mean(tallies: Column, term: Callable[[Column], Column], then: Callable[[Column], Column]) -> Column:
+    """``then(mean)``, where the mean of ``term(value)`` over the tallied readings is computed only once."""
 
+    def add(sums: Column, tally: Column) -> Column:
+        return F.array(sums[0] + term(tally["value"]) * tally["count"], sums[1] + tally["count"])
 
-def _clip_in_place(rows: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    """For the few hot groups: their rows stay spread out, and each pass broadcasts one row per group."""
-    rows, kept = checkpoint(rows), _kept_value()
-    for number in range(1, max_passes + 1):
-        moments = rows.groupBy(*_GROUP).agg(F.avg(kept).alias("mean"), F.stddev_pop(kept).alias("deviation"))
-        rows = _mark_spikes(rows.join(F.broadcast(checkpoint(moments)), _GROUP), number, sigmas)
-    return rows
+    return F.aggregate(tallies, F.lit([0.0, 0.0]), add, lambda sums: then(F.try_divide(sums[0], sums[1])))
+
+
+def _clip_as_arrays(tallies: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
+    def survivors(left: Column) -> Column:
+        def given_mean(mean: Column) -> Column:
+            return _with_array_mean(
+                left,
+                lambda value: F.pow(value - mean, 2),
+                lambda variance: F.filter(left, lambda tally: ~_is_spike(tally["value"], mean, variance, sigmas)),
+            )
+
+        return _with_array_mean(left, lambda value: value, given_mean)
+
+    def state(left: Column, size_before: Column, passes: Column) -> Column:
+        return F.struct(left.alias("left"), size_before.alias("size_before"), passes.alias("passes"))
 
+    def has_shrunk(last: Column) -> Column:
+        return F.size(last["left"]) < last["size_before"]
 
-def _summary(clipped: DataFrame) -> DataFrame:
-    kept = _kept_value()
-    return clipped.groupBy(*_GROUP).agg(
-        F.count(kept).alias("kept"),
-        F.count("removed_in").alias("removed"),
+    def next_pass(last: Column, number: Column) -> Column:
+        after = state(survivors(last["left"]), F.size(last["left"]), number)
+        return F.when((number == 1) | has_shrunk(last), after).otherwise(last)
+
+    groups = tallies.groupBy(*_GROUP).agg(
+        F.collect_list(F.struct("value", "count")).alias("tallies"), F.sum("count").alias("readings")
+    )
+    numbers = F.sequence(F.lit(1), F.lit(max_passes))
+    ended = groups.withColumn("end", F.aggregate(numbers, state(F.col("tallies"), F.lit(0), F.lit(0)), next_pass))
+    end = F.col("end")
+    return ended.select(
+        *_GROUP,
+        _array_count(end["left"]).alias("kept"),
+        (F.col("readings") - _array_count(end["left"])).alias("removed"),
+        F.when(has_shrunk(end), end["passes"]).otherwise(end["passes"] - 1).alias("passes"),
+        F.array_min(end["left"]["value"]).alias("min_temp"),
+        F.array_max(end["left"]["value"]).alias("max_temp"),
+        _with_array_mean(end["left"], lambda value: value, lambda mean: mean).alias("mean_temp"),
+    )
+
+
+def _clip_as_rows(tallies: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
+    value, is_kept = F.col("value"), F.col("removed_in").isNull()
+    kept_count = F.when(is_kept, F.col("count")).otherwise(0)
+
+    def kept_mean(term: Column) -> Column:
+        return F.try_divide(F.sum(F.when(is_kept, term * F.col("count"))), F.sum(kept_count))
+
+    rows = tallies.withColumn("removed_in", F.lit(None).cast("int"))
+    for number in range(1, max_passes + 1):
+        for name, term in {"mean": value, "variance": F.pow(value - F.col("mean"), 2)}.items():
+            rows = lookup_join(rows, checkpoint(rows.groupBy(*_GROUP).agg(kept_mean(term).alias(name))), _GROUP)
+        removed_now = F.when(_is_spike(value, F.col("mean"), F.col("variance"), sigmas), number)
+        rows = checkpoint(rows.select(*tallies.columns, F.coalesce("removed_in", removed_now).alias("removed_in")))
+    return rows.groupBy(*_GROUP).agg(
+        F.sum(kept_count).alias("kept"),
+        F.sum(F.col("count") - kept_count).alias("removed"),
         F.coalesce(F.max("removed_in"), F.lit(0)).alias("passes"),
-        zero_if_tiny(F.min(kept)).alias("min_temp"),
-        zero_if_tiny(F.max(kept)).alias("max_temp"),
-        zero_if_tiny(F.avg(kept)).alias("mean_temp"),
+        F.min(F.when(is_kept, value)).alias("min_temp"),
+        F.max(F.when(is_kept, value)).alias("max_temp"),
+        kept_mean(value).alias("mean_temp"),
     )
 
 
 def clip_spikes(
-    readings: DataFrame, sigmas: float = 3.0, max_passes: int = 5, task_rows: int = TASK_ROWS
+    readings: DataFrame, sigmas: float = 3.0, max_passes: int = 5, max_array_values: int = MAX_ARRAY_VALUES
 ) -> DataFrame:
     """``station, month, kept, removed, passes, min_temp, max_temp, mean_temp``, all years together.
 
@@ -68,10 +112,14 @@ def clip_spikes(
     what is left.
     """
     require_positive("sigmas", sigmas)
-    rows = readings.select("station", month_key(), "value", F.lit(None).cast("int").alias("removed_in"))
-    hot = hot_keys(rows, _GROUP, min_rows=task_rows)
-    if hot.isEmpty():
-        return _summary(_clip_in_windows(rows, sigmas, max_passes))
-    ordinary = _clip_in_windows(rows.join(F.broadcast(hot), _GROUP, "left_anti"), sigmas, max_passes)
-    crowded = _clip_in_place(rows.join(F.broadcast(hot), _GROUP, "left_semi"), sigmas, max_passes)
-    return _summary(ordinary).unionByName(_summary(crowded))
+    require_positive("max_passes", max_passes)
+    tallies = checkpoint(readings.groupBy("station", month_key(), "value").count())
+    wide = tallies.groupBy(*_GROUP).agg((F.count("*") > max_array_values).alias("wide")).where("wide")
+    if wide.isEmpty():
+        clipped = _clip_as_arrays(tallies, sigmas, max_passes)
+    else:
+        marked = lookup_join(tallies, checkpoint(wide), _GROUP, "left")
+        clipped = _clip_as_arrays(marked.where(F.col("wide").isNull()), sigmas, max_passes).unionByName(
+            _clip_as_rows(marked.where("wide").drop("wide"), sigmas, max_passes)
+        )
+    return clipped.withColumns({name: zero_if_tiny(F.col(name)) for name in _TEMPERATURES})

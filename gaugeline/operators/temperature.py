@@ -53,30 +53,45 @@ def yearly_records(readings: DataFrame, years: Years | None = RECORD_YEARS) -> D
     )
 
 
-def _yearly_with_station(readings: DataFrame, kind: str, years: Years | None, pick: Pick) -> DataFrame:
-    require_choice("pick", pick, ("extreme", "first"))
-    holder = F.min_by("station", F.struct(F.col("value") * _SIGNS[kind], "station"))
-    station = holder if pick == "extreme" else F.min("station")
-    extreme = F.max("value") if kind == "max" else F.min("value")
-    by_year = within_years(readings, years).groupBy(year_key())
-    return by_year.agg(station.alias("station_id"), extreme.alias(f"yearly{kind}"))
-
-
-def yearly_max_with_station(
+def yearly_extremes_with_station(
     readings: DataFrame, years: Years | None = RECORD_YEARS, pick: Pick = "extreme"
 ) -> DataFrame:
-    """``year, station_id, yearlymax``.
+    """``kind, year, station_id, value``: each year's ``"max"`` and ``"min"``, with a station.
 
     With ``pick="extreme"`` the station is the smallest id that measured the value. With
     ``"first"`` it is the smallest id that reported at all that year.
+
+    Spark must sort rows to choose among ids, so the readings are first reduced to station-years.
     """
+    require_choice("pick", pick, ("extreme", "first"))
+
+    def best(kind: str) -> Column:
+        record = F.min(F.struct(F.col(kind) * _SIGNS[kind], "station", F.col(kind).alias("value")))
+        station = record["station"] if pick == "extreme" else F.min("station")
+        return F.struct(station.alias("station_id"), record["value"].alias("value")).alias(kind)
+
+    by_station = within_years(readings, years).groupBy(year_key(), "station")
+    station_years = by_station.agg(F.max("value").alias("max"), F.min("value").alias("min"))
+    records = station_years.groupBy("year").agg(*map(best, _SIGNS))
+    return records.unpivot("year", list(_SIGNS), "kind", "record").select("kind", "year", "record.*")
+
+
+def _yearly_with_station(readings: DataFrame, kind: str, years: Years | None, pick: Pick) -> DataFrame:
+    records = yearly_extremes_with_station(readings, years, pick).where(F.col("kind") == kind)
+    return records.select("year", "station_id", F.col("value").alias(f"yearly{kind}"))
+
+
+def yearly_max_with_station(
+    readings: DataFrame, years: Years | None = RECORD_YEARS, pick: Pick = "extreme"
+) -> DataFrame:
+    """``year, station_id, yearlymax``; see :func:`yearly_extremes_with_station`."""
     return _yearly_with_station(readings, "max", years, pick)
 
 
 def yearly_min_with_station(
     readings: DataFrame, years: Years | None = RECORD_YEARS, pick: Pick = "extreme"
 ) -> DataFrame:
-    """``year, station_id, yearlymin``; see :func:`yearly_max_with_station`."""
+    """``year, station_id, yearlymin``; see :func:`yearly_extremes_with_station`."""
     return _yearly_with_station(readings, "min", years, pick)
 
 

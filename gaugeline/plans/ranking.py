@@ -5,7 +5,9 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from gaugeline.plans.requests import literal_array
 from gaugeline.plans.workspace import checkpoint
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
@@ -24,7 +26,7 @@ def with_sort_position(ordered: DataFrame, name: str = "sort_pos") -> DataFrame:
     sizes = dict(numbered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     row_in_partition = F.col(name).bitwiseAND(2**_ROW_BITS - 1)
-    return numbered.withColumn(name, F.lit(list(starts))[partition] + row_in_partition)
+    return numbered.withColumn(name, literal_array(list(starts), LongType())[partition] + row_in_partition)
 
 
 def first_rows_per_group(

@@ -7,16 +7,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 REQUESTS_PER_BATCH = 10_000
 
 
+def literal_array(values: Sequence, element_type: DataType) -> Column:
+    """An array constant. It reaches the JVM as one string, where ``lit`` makes a call per element."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type), {"mode": "FAILFAST"})
+
+
 def literal_rows(rows: Iterable[Sequence], schema: str) -> Column:
     """A generator that yields the given rows of numbers or text for every input row."""
     struct = StructType.fromDDL(schema)
-    document = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
-    return F.inline(F.from_json(F.lit(document), ArrayType(struct), {"mode": "FAILFAST"}))
+    return F.inline(literal_array([dict(zip(struct.names, row, strict=True)) for row in rows], struct))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -24,21 +28,24 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(literal_rows(rows, schema))
 
 
-def repeat_per_request(
-    rows: DataFrame, requests: DataFrame, batch_size: int = REQUESTS_PER_BATCH
-) -> DataFrame:
+def request_batches(requests: DataFrame, size: int) -> list[DataFrame]:
+    """Count distinct requests and split them by hash into batches of about ``size``, at least one."""
+    batches = max(1, math.ceil(requests.count() / size))
+    batch = F.pmod(F.xxhash64(*requests.columns), F.lit(batches))
+    return [requests.where(batch == number) for number in range(batches)]
+
+
+def repeat_per_request(rows: DataFrame, requests: DataFrame, batch_size: int = REQUESTS_PER_BATCH) -> DataFrame:
     """Repeat each row once per request, with the request's columns added.
 
     A Gaussian never reaches zero, so an exact forecast has one term for every station. The
-    requests, which must be distinct and narrow, are counted and packed into arrays of about
-    ``batch_size``. Each task unpacks an array beside its own rows, so ``rows`` is not shuffled;
-    it is read once per batch.
+    requests, which must be distinct and narrow, are packed into arrays of about ``batch_size``.
+    Each task unpacks an array beside its own rows, so ``rows`` is not shuffled; it is read once
+    per batch.
     """
-    batches = max(1, math.ceil(requests.count() / batch_size))
-    batch = F.pmod(F.xxhash64(*requests.columns), F.lit(batches))
 
-    def with_batch(number: int) -> DataFrame:
-        packed = requests.where(batch == number).agg(F.collect_list(F.struct(*requests.columns)))
-        return rows.withColumn("_requests", packed.scalar()).select(*rows.columns, F.inline("_requests"))
+    def with_batch(batch: DataFrame) -> DataFrame:
+        packed = batch.agg(F.collect_list(F.struct(*batch.columns))).scalar()
+        return rows.withColumn("_requests", packed).select(*rows.columns, F.inline("_requests"))
 
-    return reduce(DataFrame.unionByName, map(with_batch, range(batches)))
+    return reduce(DataFrame.unionByName, map(with_batch, request_batches(requests, batch_size)))

@@ -5,23 +5,28 @@ which the calendar allows any one station only so many. What is here serves the
 must join row by row.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType
+from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, StructField
 
 from gaugeline.options import require_choice
-from gaugeline.plans.workspace import checkpoint
+from gaugeline.plans.requests import literal_table
 
 JoinType = Literal["inner", "left", "left_semi"]
 
 _JOIN_TYPES = ("inner", "left", "left_semi")
-_FIELD_BYTES = 8
+_FIXED_WIDTH = (NumericType, DateType, BooleanType)
+_WORD_BYTES = 8
+
 # Slices are placed by hash, so they must be smaller than a partition for the load to even out.
 _SLICES_PER_PARTITION = 4
+_BUCKETS_PER_SLICE = 16
+_MAX_BUCKETS = 2**18
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -43,46 +48,56 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def _field_bytes(field: StructField) -> Column:
+    value, data_type = F.col(field.name), field.dataType
+    if isinstance(data_type, _FIXED_WIDTH):
+        return F.lit(_WORD_BYTES)
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, _FIXED_WIDTH):
+        content = F.array_size(value) * _WORD_BYTES
+    else:
+        content = F.octet_length(value.cast("string"))
+    return F.coalesce(content, F.lit(0)) + _WORD_BYTES
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure ``df``, uncompressed, against ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = _broadcast_limit(df.sparkSession)
-    if limit <= 0:
-        return False
-    row_bytes = F.lit(_FIELD_BYTES * (len(df.columns) + 1))
-    for field in df.schema:
-        if not isinstance(field.dataType, (NumericType, DateType, BooleanType)):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    row_bytes = sum(map(_field_bytes, df.schema), F.lit(_WORD_BYTES))
+    return limit > 0 and (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = 1) -> DataFrame:
-    """The keys with more rows than one task should get, and the ``slices`` that each needs.
+def _with_slice_counts(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add to both sides the number of ``_slices`` into which each row's key must be cut.
 
-    A hot key holds more than a quarter of an average shuffle partition, so there are fewer than
-    four of them per partition however large ``df`` is. That makes the result safe to broadcast.
+    Facts are counted by hash bucket and not by key, so the count needs no shuffle to speak of
+    however many keys there are. At most one bucket in 16 can be hot, which bounds the broadcast.
     """
-    counts = checkpoint(df.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
-    slice_rows = max(min_rows, total / (_SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)))
-    rows = F.col("_rows")
-    return counts.where(rows > slice_rows).select(*keys, F.ceil(rows / slice_rows).alias("slices"))
+    spark = facts.sparkSession
+    buckets = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION * _BUCKETS_PER_SLICE, _MAX_BUCKETS)
+    keys = (F.col(name).try_cast(facts.schema[name].dataType) for name in on)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    counts = dict(facts.groupBy(bucket).count().collect())
+    slice_rows = max(1, sum(counts.values()) * _BUCKETS_PER_SLICE / buckets)
+    hot = [(number, math.ceil(rows / slice_rows)) for number, rows in counts.items() if rows > slice_rows]
+    slices = F.broadcast(literal_table(spark, hot, "_bucket bigint, _slices bigint"))
+
+    def annotated(side: DataFrame) -> DataFrame:
+        return side.join(slices, bucket == F.col("_bucket"), "left").drop("_bucket").fillna({"_slices": 1})
+
+    return annotated(facts), annotated(lookup)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
-    """A shuffle join that cuts each hot key of ``facts`` into slices.
+    """A shuffle join that cuts the hot keys of ``facts`` into slices, and copies their lookup rows to each.
 
-    Only the lookup rows of hot keys are copied, once per slice. A fact's slice follows from its
-    content and its input partition, so identical rows are parted too and a retried task repeats
-    its choices.
+    A fact's slice follows from its content and its input partition, so identical rows are parted
+    too, and a retried task repeats its choices.
     """
     require_choice("how", how, _JOIN_TYPES)
-    hot = F.broadcast(hot_keys(facts, on).withColumnRenamed("slices", "_slices"))
-    slices = F.coalesce("_slices", F.lit(1))
-    fact_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), slices)
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    left = facts.join(hot, list(on), "left").withColumn("_slice", fact_slice).drop("_slices")
-    right = lookup.join(hot, list(on), "left").withColumn("_slice", every_slice).drop("_slices")
-    return left.join(right, [*on, "_slice"], how).drop("_slice")
+    left, right = _with_slice_counts(facts, lookup, on)
+    left = left.withColumn("_slice", F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_slices"))
+    right = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    return left.drop("_slices").join(right.drop("_slices"), [*on, "_slice"], how).drop("_slice")
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:

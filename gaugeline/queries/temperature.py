@@ -63,9 +63,8 @@ ORDER BY yearlymin DESC, year
 
 def yearly_extremes_with_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's highest and lowest temperature, with the station that measured it."""
-    records = temperature.yearly_records(Archive(spark, data_dir).temperature())
-    named = records.select("kind", "year", "station_id", F.col("value").alias("temp_c"))
-    return named.orderBy("kind", F.desc("temp_c"), "year")
+    records = temperature.yearly_extremes_with_station(Archive(spark, data_dir).temperature())
+    return records.withColumnRenamed("value", "temp_c").orderBy("kind", F.desc("temp_c"), "year")
 
 
 YEARLY_RECORDS = f"""(

@@ -1,11 +1,12 @@
 """A delivery folder, and how to restore one from the lines that the archive keeps of it."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.plans.concurrent import map_concurrently
 from gaugeline.sources.archive import Archive
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -78,9 +79,12 @@ _PARTS = {
 }
 
 
-def restore_delivery(archive: Archive, folder: str, parts: Iterable[str] = tuple(_PARTS)) -> Delivery:
+def restore_delivery(archive: Archive, folder: str, parts: Sequence[str] = tuple(_PARTS)) -> Delivery:
     """Write the archived lines of the given parts back out as text files under ``folder``."""
-    for part in parts:
-        table, restore = _PARTS[part]
-        restore(archive.table(table), f"{folder}/{part}")
+
+    def restore(part: str) -> None:
+        table, write = _PARTS[part]
+        write(archive.table(table), f"{folder}/{part}")
+
+    map_concurrently(archive.spark, restore, parts)
     return Delivery(folder)

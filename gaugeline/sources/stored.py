@@ -21,6 +21,7 @@ class _Commit:
     """One version of a table: the folders that hold its rows, oldest first, and how to read them."""
 
     version: int
+    parent: int | None
     folders: list[str]
     key: list[str]
     schema: dict
@@ -55,9 +56,13 @@ class StoredTable:
         current = self.version()
         return current is not None and current >= version
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        return self._rows(self._require_commit())
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table's current rows, or those that it had at an earlier version."""
+        return self._rows(self._require_commit() if version is None else self._load_commit(version))
+
+    def previous_version(self) -> int | None:
+        """The version before the latest write, or None if that was the first."""
+        return self._require_commit().parent
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write stored."""
@@ -111,11 +116,12 @@ class StoredTable:
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:020d}.json"
 
+    def _load_commit(self, version: int) -> _Commit:
+        return _Commit(**json.loads(files.read_text(self.spark, self._commit_path(version))))
+
     def _last_commit(self) -> _Commit | None:
         version = self.version()
-        if version is None:
-            return None
-        return _Commit(**json.loads(files.read_text(self.spark, self._commit_path(version))))
+        return None if version is None else self._load_commit(version)
 
     def _require_commit(self) -> _Commit:
         commit = self._last_commit()
@@ -132,7 +138,7 @@ class StoredTable:
     ) -> None:
         if version is None:
             version = previous.version + 1 if previous else 0
-        commit = _Commit(version, folders, key, schema.jsonValue())
+        commit = _Commit(version, previous.version if previous else None, folders, key, schema.jsonValue())
         files.publish_text(self.spark, self._commit_path(version), json.dumps(asdict(commit)))
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:

@@ -3,8 +3,6 @@
 A batch is combined before it is shuffled, and touches only the state of its own keys.
 """
 
-import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,9 +63,10 @@ def publish_closed_days(records: DataFrame, job: StreamJob, lateness_days: int =
     clock is wrong, and it would close days that are still in progress.
     """
     plausible = F.datediff("obs_date", F.col("received_at").cast("date")) <= 1
-    # Spark's watermark starts at 1970 and would drop all earlier readings, so time is counted from year 1.
-    day_number = F.datediff("obs_date", F.lit(datetime.date.min.isoformat()).cast("date")).cast("long")
-    timed = records.where(is_usable() & plausible).withColumn("clock", F.timestamp_seconds(day_number * _SECONDS_PER_DAY))
-    by_day = timed.withWatermark("clock", f"{lateness_days} days").groupBy(F.window("clock", "1 day"), "station", "obs_date")
-    closed = by_day.agg(F.max("value").alias("max_day"), F.min("value").alias("min_day")).drop("window")
+    # Spark's watermark starts at 1970 and would drop all earlier readings, so time is counted from year 0.
+    day_number = F.datediff("obs_date", F.make_date(F.lit(0), F.lit(1), F.lit(1))).cast("long")
+    clock = F.timestamp_seconds(day_number * _SECONDS_PER_DAY)
+    timed = records.where(is_usable() & plausible).withColumn("clock", clock)
+    by_day = timed.withWatermark("clock", f"{lateness_days + 1} days").groupBy("clock", "station", "obs_date")
+    closed = by_day.agg(F.max("value").alias("max_day"), F.min("value").alias("min_day")).drop("clock")
     return job.start_stateful(closed, job.result.append, "append")

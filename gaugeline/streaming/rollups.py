@@ -5,7 +5,7 @@ jobs instead append each batch's partial aggregates to a ``partials`` table, and
 that table just the result rows that the batch touched.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,10 @@ from gaugeline.streaming.job import StreamJob
 LATE_ROWS = "late_rows"
 
 _MONTH = ["year", "month"]
+_SemiJoin = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
 
-def _touched_rows(table: StoredTable, group: Sequence[str]) -> DataFrame:
+def _touched_rows(table: StoredTable, group: list[str], semi_join: _SemiJoin) -> DataFrame:
     """All rows of the groups that the table's latest write touched.
 
     The first ``group`` column also becomes a range filter. Where that is a period, Parquet
@@ -36,11 +37,30 @@ def _touched_rows(table: StoredTable, group: Sequence[str]) -> DataFrame:
     touched = table.last_written().select(*group)
     low, high = touched.agg(F.min(group[0]), F.max(group[0])).first()
     in_range = table.read().where(F.col(group[0]).between(F.lit(low), F.lit(high)))
-    return lookup_join(in_range, touched.distinct(), group, "left_semi")
+    return semi_join(in_range, touched.distinct(), group)
+
+
+def _few_groups(rows: DataFrame, groups: DataFrame, on: list[str]) -> DataFrame:
+    """For groups of any size whose number the calendar bounds."""
+    return rows.join(F.broadcast(groups), on, "left_semi")
+
+
+def _small_groups(rows: DataFrame, groups: DataFrame, on: list[str]) -> DataFrame:
+    """For any number of groups whose size the calendar bounds."""
+    return rows.join(groups, on, "left_semi")
+
+
+def _any_groups(rows: DataFrame, groups: DataFrame, on: list[str]) -> DataFrame:
+    return lookup_join(rows, groups, on, "left_semi")
 
 
 def _accumulate(
-    job: StreamJob, batch: DataFrame, number: int, merge: Callable[[DataFrame], DataFrame], group: Sequence[str]
+    job: StreamJob,
+    batch: DataFrame,
+    number: int,
+    merge: Callable[[DataFrame], DataFrame],
+    group: list[str],
+    semi_join: _SemiJoin,
 ) -> DataFrame:
     """Store a batch's partials, and return the merged partials so far of every ``group`` in the batch.
 
@@ -48,7 +68,7 @@ def _accumulate(
     """
     partials = job.table("partials")
     partials.append(merge(batch), number, condense=merge)
-    return partials.read() if number == 0 else merge(_touched_rows(partials, group))
+    return partials.read() if number == 0 else merge(_touched_rows(partials, group, semi_join))
 
 
 def track_monthly_counts(
@@ -63,7 +83,7 @@ def track_monthly_counts(
         return rows.groupBy(*_MONTH, "station").agg(F.sum("readings").alias("readings"))
 
     def handle(batch: DataFrame, number: int) -> None:
-        by_month = _accumulate(job, batch, number, merge, _MONTH).groupBy(*_MONTH)
+        by_month = _accumulate(job, batch, number, merge, _MONTH, _few_groups).groupBy(*_MONTH)
         counts = by_month.agg(F.sum("readings").alias("reading_count"), F.count("*").alias("station_count"))
         job.result.upsert(counts, _MONTH, number)
 
@@ -81,7 +101,7 @@ def track_regional_precipitation(
 
     def handle(batch: DataFrame, number: int) -> None:
         key = ["region_name", *_MONTH]
-        totals = per_region(_accumulate(job, batch, number, merge, _MONTH), region_lists)
+        totals = per_region(_accumulate(job, batch, number, merge, _MONTH, _few_groups), region_lists)
         means = pool_monthly_totals(totals, by=["region_name"]).select(
             *key, "station_count", F.col("mean_prec").alias("avgMonthlyPrecipitation")
         )
@@ -111,7 +131,7 @@ def track_deduplicated_daily_totals(
         # All of a day's late records become one row without a value.
         on_time = (F.when(~late, F.col(name)).alias(name) for name in ("obs_time", "value"))
         marked = batch.select(*day, *on_time, late.cast("int").alias("late_rows"))
-        by_day = _accumulate(job, marked, number, merge, ["obs_date", "station"]).groupBy(*day)
+        by_day = _accumulate(job, marked, number, merge, ["obs_date", "station"], _any_groups).groupBy(*day)
         totals = by_day.agg(
             F.count("value").alias("readings"),
             exact_sum(F.col("value")).alias("daily_prec"),
@@ -143,10 +163,11 @@ def track_stations_in_bands(
         return by_day.agg(exact_sum(F.col("daily_prec")).alias("daily_prec"), F.max("max_temp").alias("max_temp"))
 
     def handle(batch: DataFrame, number: int) -> None:
-        days = _accumulate(job, batch, number, merge, station_year).withColumnRenamed("daily_prec", "max_daily_prec")
+        days = _accumulate(job, batch, number, merge, station_year, _small_groups)
+        by_year = days.withColumnRenamed("daily_prec", "max_daily_prec").groupBy(*station_year)
         yearly = job.table("yearly_maxima")
-        yearly.upsert(days.groupBy(*station_year).agg(*maxima), station_year, number)
-        stations = _touched_rows(yearly, ["station"]).groupBy("station").agg(*maxima)
+        yearly.upsert(by_year.agg(*maxima), station_year, number)
+        stations = _touched_rows(yearly, ["station"], _small_groups).groupBy("station").agg(*maxima)
         job.result.upsert(stations, ["station"], number, remove_where=~in_bands.eqNullSafe(True))
 
     # Temperatures carry no day, so each batch leaves one row of them per station and year.
