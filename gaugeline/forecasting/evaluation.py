@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugeline.forecasting.config import CORRECTED, Bandwidths, KernelConfig
 from gaugeline.forecasting.sums import pool, predictions, weigh
 from gaugeline.forecasting.targets import forecast_targets, target_sums
-from gaugeline.functions.dates import HOURS_PER_DAY, hour_distance
+from gaugeline.functions.dates import ALL_HOURS, HOURS_PER_DAY, hour_distance
 from gaugeline.functions.kernels import KERNELS, Kernel, gaussian
 from gaugeline.functions.numbers import is_finite
 from gaugeline.options import require_positive
@@ -54,10 +54,13 @@ def backtest(
 ) -> DataFrame:
     """``kernel, obs_hour, scored, bias, mae, rmse``. A positive bias means that forecasts ran warm."""
     observed = _observed_targets(targets, observations)
-    forecast = forecast_targets(temperature, stations, observed, range(HOURS_PER_DAY), config)
+    forecast = forecast_targets(temperature, stations, observed, ALL_HOURS, config)
     by_hour = _with_errors(forecast, observations).groupBy("kernel", F.col("target_hour").alias("obs_hour"))
     return by_hour.agg(
-        F.sum("copies").alias("scored"), _mean(F.col("error")).alias("bias"), _mean(F.abs("error")).alias("mae"), _rmse()
+        F.sum("copies").alias("scored"),
+        _mean(F.col("error")).alias("bias"),
+        _mean(F.abs("error")).alias("mae"),
+        _rmse(),
     )
 
 

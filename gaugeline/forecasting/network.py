@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gaugeline.defaults import TARGET_DATE
 from gaugeline.forecasting.config import CORRECTED, KernelConfig
 from gaugeline.forecasting.sums import hour_kernel, place_kernel, station_hour_sums
-from gaugeline.functions.dates import HOURS_PER_DAY
+from gaugeline.functions.dates import ALL_HOURS
 from gaugeline.functions.geo import Point, great_circle_km
 from gaugeline.functions.numbers import zero_if_tiny
 from gaugeline.operators.features import expand_target_hours
@@ -184,7 +184,11 @@ def _forecast_requests(
         raise ValueError("forecasts across the network need true geometry, not swap_axes")
     weight, total = F.col("product_weight"), F.col("product_total")
     moments = station_hour_sums(temperature, date, config).select(
-        "station", "obs_hour", weight.alias("weight"), total.alias("total"), (F.try_divide(total, weight) * total).alias("squares")
+        "station",
+        "obs_hour",
+        weight.alias("weight"),
+        total.alias("total"),
+        (F.try_divide(total, weight) * total).alias("squares"),
     )
     history = checkpoint(moments.join(positions, "station"))
 
@@ -236,6 +240,6 @@ def leave_one_station_out(
     observed = checkpoint(by_hour.agg(zero_if_tiny(F.avg("value")).alias("observed")))
     requests = observed.select(*_REQUEST, F.lit(True).alias("hold_out"))
     forecast = _forecast_requests(
-        temperature, station_positions(stations), requests, date, range(HOURS_PER_DAY), config, tolerance, exact_forecasts
+        temperature, station_positions(stations), requests, date, ALL_HOURS, config, tolerance, exact_forecasts
     )
     return observed.join(forecast, _REQUEST).withColumnRenamed("target_hour", "obs_hour")

@@ -55,7 +55,8 @@ class LinearModel:
 
     def prediction(self) -> Column:
         """The model as a column expression."""
-        parts = (F.lit(self.coefficients[name]).cast("double") * F.expr(self.terms[name]) for name in sorted(self.terms))
+        terms = sorted(self.terms.items())
+        parts = (F.lit(self.coefficients[name]).cast("double") * F.expr(expression) for name, expression in terms)
         return sum(parts, F.lit(0.0))
 
     def table(self, spark: SparkSession) -> DataFrame:

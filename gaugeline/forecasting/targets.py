@@ -1,13 +1,12 @@
 """Forecasts for a list of requested places and days, each from its own past.
 
 Every target weighs every reading differently, so nothing can be pooled in advance. Instead of
-repeating each reading per target, Spark joins it with its station's distances to a batch of
-targets, and each task reduces its readings to kernel sums with matrix products.
+repeating each reading per target, Spark joins it with its station's position, and each task
+reduces its readings to the kernel sums of a batch of targets with matrix products.
 """
 
 import sys
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -20,83 +19,102 @@ from gaugeline.defaults import TARGET_HOURS
 from gaugeline.forecasting.config import CORRECTED, KernelConfig
 from gaugeline.forecasting.sums import SUMS, at_target_hours, pool, predictions, usable_history
 from gaugeline.functions.dates import DAYS_PER_YEAR, HOURS_PER_DAY
-from gaugeline.operators.stations import distances_to_targets, usable_targets
-from gaugeline.plans.requests import request_batches
+from gaugeline.functions.geo import Point, great_circle_km
+from gaugeline.functions.matrices import distance_matrix_km
+from gaugeline.operators.stations import located_stations, usable_targets
+from gaugeline.plans.requests import repeat_per_request, request_batches
 from gaugeline.plans.skew import lookup_join
 from gaugeline.plans.workspace import checkpoint
 
 TARGETS_PER_SCAN = 64
 
+_ROWS_PER_PRODUCT = 200
 _KEY = ("target_id", "obs_hour", "h_distance", "h_date")
 _SCHEMA = "target_id bigint, obs_hour int, " + ", ".join(f"{name} double" for name in (*_KEY[2:], *SUMS))
 
-# The task code below travels with the job, so executors do not need this package installed.
+# Task code travels with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@dataclass(frozen=True)
 class _TaskSums:
     """Reduces one task's readings to kernel sums, for some targets and pairs of place and day bandwidths."""
 
-    target_ids: np.ndarray
-    target_days: np.ndarray
-    h_distances: np.ndarray
-    h_dates: np.ndarray
-    circular: bool
-    include_target_day: bool
+    def __init__(self, targets: pa.Table, widths: Sequence[tuple[float, float]], config: KernelConfig):
+        self.axes = ("longitude", "latitude") if config.swap_axes else ("latitude", "longitude")
+        self.radius_km = config.radius_km
+        self.min_lead = 0 if config.include_target_day else 1
+        self.ids = targets["target_id"].to_numpy().astype(np.int64)
+        self.days = targets["target_date"].cast(pa.int32()).to_numpy()
+        self.places = np.column_stack([targets[f"target_{axis}"] for axis in self.axes])
+        self.h_distances, self.h_dates = np.array(sorted(set(widths)), dtype=float).T
+
+        # An infinite bandwidth weighs everything by 1. As the last of each list, it yields the plain
+        # sums and each weight on its own, which is what the sum kernel needs.
+        self.place_widths = np.append(np.unique(self.h_distances), np.inf)
+        self.day_widths = np.append(np.unique(self.h_dates), np.inf)
+
+        # By days apart and width. A last row of zeros serves the days that are not in a target's past.
+        apart = np.arange(DAYS_PER_YEAR)
+        apart = np.minimum(apart, DAYS_PER_YEAR - apart) if config.circular else apart
+        self.day_kernel = np.pad(np.exp(-((apart[:, None] / self.day_widths) ** 2)), ((0, 1), (0, 0)))
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # An infinite bandwidth weighs everything by 1. As the last entry of each axis, it yields the
-        # plain sums and each weight on its own, which is what the sum kernel needs.
-        place_widths = np.append(np.unique(self.h_distances), np.inf)
-        day_widths = np.append(np.unique(self.h_dates), np.inf)
-        moments = np.zeros((2, HOURS_PER_DAY, len(self.target_ids), len(place_widths), len(day_widths)))
+        # moments[0] sums place weight times day weight, and moments[1] the same times the value.
+        moments = np.zeros((2, HOURS_PER_DAY, len(self.ids), len(self.place_widths), len(self.day_widths)))
         for readings in batches:
-            self._add(moments, readings, place_widths, day_widths)
-
-        # One row for each pair of bandwidths at every hour and target that has readings.
+            place_weights, station = self._place_weights(readings)
+            station_hours, group = np.unique(
+                station * HOURS_PER_DAY + readings["obs_hour"].to_numpy(), return_inverse=True
+            )
+            day_sums = self._day_sums(readings, group)
+            stations, hours = np.divmod(station_hours, HOURS_PER_DAY)
+            for hour in np.unique(hours):
+                places = place_weights[stations[hours == hour]].transpose(1, 2, 0)
+                moments[:, hour] += places @ day_sums[:, hours == hour].transpose(0, 2, 1, 3)
+        yield self._as_sums(moments)
+
+    def _place_weights(self, readings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The weights by distinct station, target and width, and each reading's index into them."""
+        codes = readings["station"].dictionary_encode().indices.to_numpy()
+        _, first_rows, station = np.unique(codes, return_index=True, return_inverse=True)
+        sites = readings["sites"].take(first_rows)
+        coordinates = np.column_stack([sites.flatten().field(axis) for axis in self.axes])
+        from_sites = distance_matrix_km(coordinates, self.places, self.radius_km)
+        nearest = np.minimum.reduceat(from_sites, sites.offsets.to_numpy()[:-1])
+        return np.exp(-((nearest[:, :, None] / self.place_widths) ** 2)), station
+
+    def _day_sums(self, readings: pa.RecordBatch, group: np.ndarray) -> np.ndarray:
+        """The day weights, and the values times them, each summed by group, target and width."""
+        days, day = np.unique(readings["obs_date"].cast(pa.int32()).to_numpy(), return_inverse=True)
+        lead = self.days - days[:, None]
+        apart = np.where(lead >= self.min_lead, lead % DAYS_PER_YEAR, -1)
+        weights, values = self.day_kernel.take(apart, axis=0).reshape(len(days), -1), readings["value"].to_numpy()
+        sums = np.zeros((2, group.max() + 1, weights.shape[1]))
+        # A short run of sorted rows spans few groups, so a small matrix product does the summing.
+        for rows in np.array_split(np.argsort(group), 1 + len(group) // _ROWS_PER_PRODUCT):
+            spanned = np.arange(group[rows[0]], group[rows[-1]] + 1)
+            member = group[rows] == spanned[:, None]
+            sums[:, spanned] += np.stack([member, member * values[rows]]) @ weights.take(day[rows], axis=0)
+        return sums.reshape(*sums.shape[:2], len(self.ids), len(self.day_widths))
+
+    def _as_sums(self, moments: np.ndarray) -> pa.RecordBatch:
+        """One row for each pair of bandwidths, at every hour and target that has readings."""
         hour, target, pair = np.nonzero(moments[0, :, :, -1, -1, None] * np.ones(len(self.h_dates)))
-        place = np.searchsorted(place_widths, self.h_distances[pair])
-        day = np.searchsorted(day_widths, self.h_dates[pair])
-        key = (self.target_ids[target], hour.astype(np.int32), self.h_distances[pair], self.h_dates[pair])
+        place = np.searchsorted(self.place_widths, self.h_distances[pair])
+        day = np.searchsorted(self.day_widths, self.h_dates[pair])
+        key = (self.ids[target], hour.astype(np.int32), self.h_distances[pair], self.h_dates[pair])
         plain = moments[:, hour, target, -1, -1]
         added = moments[:, hour, target, place, -1] + moments[:, hour, target, -1, day]
         multiplied = moments[:, hour, target, place, day]
-        yield pa.record_batch([*key, *plain, *added, *multiplied], names=[*_KEY, *SUMS])
+        return pa.record_batch([*key, *plain, *added, *multiplied], names=[*_KEY, *SUMS])
 
-    def _day_weights(self, days: np.ndarray, day_widths: np.ndarray) -> np.ndarray:
-        """Indexed by day, target and width; zero where the day is not in the target's past."""
-        apart = np.arange(DAYS_PER_YEAR)
-        if self.circular:
-            apart = np.minimum(apart, DAYS_PER_YEAR - apart)
-        weights = np.exp(-((np.append(apart, 0)[:, None] / day_widths) ** 2))
-        weights[-1] = 0
-        lead = self.target_days - days[:, None]
-        in_past = lead >= 0 if self.include_target_day else lead > 0
-        return weights.take(np.where(in_past, lead % DAYS_PER_YEAR, -1), axis=0)
-
-    def _add(
-        self, moments: np.ndarray, readings: pa.RecordBatch, place_widths: np.ndarray, day_widths: np.ndarray
-    ) -> None:
-        """Add to ``moments[0]`` the readings' place weights times day weights, and to ``[1]`` times values."""
-        _, first_rows, station = np.unique(
-            readings["station"].dictionary_encode().indices.to_numpy(), return_index=True, return_inverse=True
-        )
-        distances = readings["distances"].take(first_rows).flatten().to_numpy()
-        place_weights = np.exp(-((distances.reshape(len(first_rows), -1, 1) / place_widths) ** 2))
-        days, day = np.unique(readings["day"].to_numpy(), return_inverse=True)
-        day_weights = self._day_weights(days, day_widths)
-
-        hours, values = readings["obs_hour"].to_numpy(), readings["value"].to_numpy()
-        by_station = np.argsort(station, kind="stable")
-        for hour in np.unique(hours):
-            rows = by_station[hours[by_station] == hour]
-            present, starts = np.unique(station[rows], return_index=True)
-            places = place_weights[present].transpose(1, 2, 0)
-            weights = day_weights.take(day[rows], axis=0)
-            moments[0, hour] += places @ np.add.reduceat(weights, starts).transpose(1, 0, 2)
-            weights *= values[rows, None, None]
-            moments[1, hour] += places @ np.add.reduceat(weights, starts).transpose(1, 0, 2)
+
+def _nearest_sites(stations: DataFrame, targets: DataFrame, config: KernelConfig) -> DataFrame:
+    """``station, sites``: those of a station's positions that are nearest to a target, so one per target at most."""
+    sites = repeat_per_request(located_stations(stations).select("station", "latitude", "longitude"), targets)
+    distance = great_circle_km(Point.columns(), Point.columns("target_"), config.radius_km, config.swap_axes)
+    site = F.min_by(F.struct("latitude", "longitude"), distance).alias("site")
+    return sites.groupBy("station", "target_id").agg(site).groupBy("station").agg(F.collect_set("site").alias("sites"))
 
 
 def target_sums(
@@ -112,18 +130,11 @@ def target_sums(
     ``widths`` lists the pairs of place and day bandwidths. One scan of the readings serves all of
     them, for about ``targets_per_scan`` targets.
     """
-    h_distances, h_dates = np.array(sorted(set(widths)), dtype=float).T
-    history = usable_history(temperature, config)
-    readings = history.select("station", F.unix_date("obs_date").alias("day"), "obs_hour", "value")
+    readings = usable_history(temperature, config).select("station", "obs_date", "obs_hour", "value")
 
     def sums_for(batch: DataFrame) -> DataFrame:
-        listed = batch.select(F.col("target_id").cast("long"), F.unix_date("target_date")).toArrow().sort_by("target_id")
-        ids, days = (column.to_numpy() for column in listed.columns)
-        reducer = _TaskSums(ids, days, h_distances, h_dates, config.circular, config.include_target_day)
-        by_station = distances_to_targets(stations, batch, config.radius_km, config.swap_axes).groupBy("station")
-        in_order = F.sort_array(F.collect_list(F.struct("target_id", "distance_km")))
-        distances = checkpoint(by_station.agg(in_order["distance_km"].alias("distances")))
-        return lookup_join(readings, distances, ["station"]).mapInArrow(reducer, _SCHEMA)
+        located = lookup_join(readings, checkpoint(_nearest_sites(stations, batch, config)), ["station"])
+        return located.mapInArrow(_TaskSums(batch.toArrow(), widths, config), _SCHEMA)
 
     batches = request_batches(usable_targets(targets), targets_per_scan)
     return pool(reduce(DataFrame.unionByName, map(sums_for, batches)), *_KEY)

@@ -1 +1 @@
-"""Column expressions, all built from Spark's own functions so that they run in generated code."""
+"""Formulas: column expressions built from Spark's own functions, and one NumPy counterpart."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 DAYS_PER_YEAR = 365
 HOURS_PER_DAY = 24
+ALL_HOURS = range(HOURS_PER_DAY)
 
 
 def year_key(date: str = "obs_date") -> Column:

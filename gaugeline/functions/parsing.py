@@ -7,13 +7,13 @@ Spark's casts alone are too generous for delivered files: they take ``2014-06``
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeline.functions.dates import HOURS_PER_DAY
+from gaugeline.functions.dates import ALL_HOURS
 from gaugeline.functions.numbers import is_finite
 
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIME = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_FULL_HOURS = [f"{hour:02d}:00:00" for hour in range(HOURS_PER_DAY)]
+_FULL_HOURS = [f"{hour:02d}:00:00" for hour in ALL_HOURS]
 
 
 def parse_date(text: Column) -> Column:

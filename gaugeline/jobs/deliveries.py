@@ -28,11 +28,6 @@ def validate_files(lines: DataFrame, require_time: bool = True, by: Sequence[str
     )
 
 
-def _fingerprinted(rows: DataFrame) -> DataFrame:
-    """Add a hash of the moment. As the leading key, it settles nearly every comparison in Spark's sorts."""
-    return rows.withColumn("fingerprint", F.xxhash64(*_MOMENT))
-
-
 def store_current_values(records: DataFrame, table: StoredTable) -> None:
     """Start a table with one value per station and moment: the one received last, the highest on ties.
 
@@ -40,8 +35,7 @@ def store_current_values(records: DataFrame, table: StoredTable) -> None:
     """
     timed = records.where(is_usable() & is_valid_time(F.col("obs_time")))
     latest = F.max(F.struct("received_at", "value"))["value"].alias("value")
-    current = _fingerprinted(timed).groupBy("fingerprint", *_MOMENT).agg(latest)
-    table.replace(current.drop("fingerprint"), _ARCHIVE_VERSION)
+    table.replace(timed.groupBy(*_MOMENT).agg(latest), _ARCHIVE_VERSION)
 
 
 def merge_delivery(lines: DataFrame, table: StoredTable, number: int, on_bad: OnBad = "fail") -> None:
@@ -67,9 +61,8 @@ def merge_outcomes(table: StoredTable) -> DataFrame:
     if earlier_version is None:
         return table.read().withColumn("outcome", F.lit("inserted"))
     before, delivered = F.col("before"), F.col("delivered")
-    both = _fingerprinted(table.read(earlier_version).withColumnRenamed("value", "before")).join(
-        _fingerprinted(table.last_written().withColumnRenamed("value", "delivered")), ["fingerprint", *_MOMENT], "full"
-    )
+    stored = table.read(earlier_version).withColumnRenamed("value", "before")
+    both = stored.join(table.last_written().withColumnRenamed("value", "delivered"), _MOMENT, "full")
     outcome = (
         F.when(delivered.isNull(), "kept")
         .when(before.isNull(), "inserted")

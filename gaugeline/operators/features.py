@@ -10,14 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.dates import (
-    HOURS_PER_DAY,
-    day_distance,
-    hour_distance,
-    month_key,
-    period_label,
-    year_key,
-)
+from gaugeline.functions.dates import ALL_HOURS, day_distance, hour_distance, month_key, period_label, year_key
 from gaugeline.functions.kernels import Kernel, combine_weights, gaussian
 from gaugeline.functions.numbers import Rounding, rounded_ratio
 from gaugeline.options import require_positive
@@ -66,7 +59,7 @@ def with_combined_weight(
 
 def checked_hours(hours: Sequence[int]) -> list[int]:
     """The distinct hours in order; raises ``ValueError`` if there are none or one is not from 0 to 23."""
-    if not hours or not set(hours) <= set(range(HOURS_PER_DAY)):
+    if not hours or not set(hours) <= set(ALL_HOURS):
         raise ValueError(f"hours must be one or more of 0 to 23, not {hours!r}")
     return sorted(set(hours))
 

@@ -9,8 +9,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.defaults import EARTH_RADIUS_KM, MEAN_YEARS, Years
+from gaugeline.defaults import MEAN_YEARS, Years
 from gaugeline.functions.dates import month_key, year_key
+from gaugeline.functions.matrices import distance_matrix_km
 from gaugeline.functions.numbers import zero_if_tiny
 from gaugeline.operators.features import with_gaussian_weight
 from gaugeline.operators.readings import within_years
@@ -24,7 +25,7 @@ CELL_DEGREES = 0.5
 _MAP_SCHEMA = "year bigint, month bigint, latitude double, longitude double, observed double, analysed double"
 _WEIGHTS_AT_A_TIME = 2**20
 
-# The task code below travels with the job, so executors do not need this package installed.
+# Task code travels with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -50,21 +51,13 @@ def distance_weighted_monthly_mean(
 
 
 def _centres(cells: pa.Table) -> np.ndarray:
-    """Each cell as the single number ``latitude + longitude * 1j``, which can be sorted and searched."""
-    return cells["latitude"].to_numpy() + cells["longitude"].to_numpy() * 1j
-
-
-def _distances_km(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The matrix of haversine distances between two lists of centres."""
-    first, second = first[:, None] * (np.pi / 180), second * (np.pi / 180)
-    half = (second - first) / 2
-    haversine = np.sin(half.real) ** 2 + np.cos(first.real) * np.cos(second.real) * np.sin(half.imag) ** 2
-    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(haversine.clip(0, 1)))
+    return np.column_stack([cells["latitude"], cells["longitude"]])
 
 
 def _analyse_month(month: pa.Table, cells: np.ndarray, bandwidths_km: Sequence[float]) -> pa.Table:
     """The map of all the sorted ``cells``, from those that were observed in one month."""
-    seen = np.searchsorted(cells, _centres(month))
+    # As complex numbers, centres sort by latitude and then longitude.
+    seen = np.searchsorted(cells @ (1, 1j), _centres(month) @ (1, 1j))
     observed = np.full(len(cells), np.nan)
     observed[seen] = month["observed"].to_numpy()
     analysed = np.zeros(len(cells))
@@ -72,15 +65,15 @@ def _analyse_month(month: pa.Table, cells: np.ndarray, bandwidths_km: Sequence[f
     for bandwidth in bandwidths_km:
         residuals = observed[seen] - analysed[seen]
         for block in blocks:
-            weights = np.exp(-((_distances_km(cells[block], cells[seen]) / bandwidth) ** 2))
+            weights = np.exp(-((distance_matrix_km(cells[block], cells[seen]) / bandwidth) ** 2))
             total = weights.sum(axis=1)
             analysed[block] += weights @ residuals / np.where(total > 0, total, 1)
     return pa.table(
         {
             "year": pa.repeat(month["year"][0], len(cells)),
             "month": pa.repeat(month["month"][0], len(cells)),
-            "latitude": cells.real,
-            "longitude": cells.imag,
+            "latitude": cells[:, 0],
+            "longitude": cells[:, 1],
             "observed": pa.array(observed, mask=np.isnan(observed)),
             "analysed": analysed,
         }
@@ -108,7 +101,8 @@ def monthly_temperature_map(
         return ((F.floor(F.col(name) / CELL_DEGREES) + 0.5) * CELL_DEGREES).alias(name)
 
     placed = station_positions(stations).select("station", centre("latitude"), centre("longitude"))
-    cells = np.sort(_centres(placed.select("latitude", "longitude").distinct().toArrow()))
+    occupied = placed.select("latitude", "longitude").distinct().toArrow()
+    cells = _centres(occupied.sort_by([("latitude", "ascending"), ("longitude", "ascending")]))
 
     sums = _station_month_sums(within_years(temperature, years)).join(placed, "station")
     cell_months = sums.groupBy("year", "month", "latitude", "longitude").agg(

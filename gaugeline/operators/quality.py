@@ -96,15 +96,15 @@ def fill_missing_values(
     require_positive("h_date", h_date)
     require_positive("h_time", h_time)
     hour, donor_day = ["station", "obs_date", "obs_hour"], ["station", "donor_date"]
-    timed = records.dropna(subset=["station", "obs_date"]).where(is_valid_time(F.col("obs_time")))
-    timed = timed.withColumn("obs_hour", parse_hour(F.col("obs_time")))
+    dated = records.dropna(subset=["station", "obs_date"]).withColumn("obs_hour", parse_hour(F.col("obs_time")))
+    has_time = is_valid_time(F.col("obs_time"))
     has_value = F.coalesce(is_finite(F.col("value")), F.lit(False))
 
     # An hour has 3,600 valid times, which bounds the set.
-    gaps = checkpoint(timed.where(~has_value).groupBy(*hour).agg(F.collect_set("obs_time").alias("times")))
+    gaps = checkpoint(dated.where(~has_value & has_time).groupBy(*hour).agg(F.collect_set("obs_time").alias("times")))
     days_apart = F.explode(F.sequence(F.lit(-reach_days), F.lit(reach_days))).alias("days_apart")
     reach = gaps.select(*hour, days_apart).withColumn("donor_date", F.date_add("obs_date", "days_apart"))
-    readings = timed.where(has_value).select(*hour, "value").toDF(*donor_day, "donor_hour", "value")
+    readings = dated.where(has_value & has_time).select(*hour, "value").toDF(*donor_day, "donor_hour", "value")
     in_reach = lookup_join(readings, reach.select(*donor_day).distinct(), donor_day, "left_semi")
     donors = in_reach.groupBy(*donor_day, "donor_hour").agg(
         F.count("*").alias("readings"), F.sum("value").alias("total")

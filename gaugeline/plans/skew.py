@@ -23,10 +23,12 @@ _JOIN_TYPES = ("inner", "left", "left_semi")
 _FIXED_WIDTH = (NumericType, DateType, BooleanType)
 _WORD_BYTES = 8
 
-# Slices are placed by hash, so they must be smaller than a partition for the load to even out.
-_SLICES_PER_PARTITION = 4
-_BUCKETS_PER_SLICE = 16
+_BUCKETS_PER_PARTITION = 64
 _MAX_BUCKETS = 2**18
+# In average buckets: the size from which a bucket is hot, and the size of its slices. Slices are
+# placed by hash, so they must be much smaller than a partition for the load to even out.
+_HOT_SIZE = 16
+_SLICE_SIZE = 2
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -73,12 +75,13 @@ def _with_slice_counts(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -
     however many keys there are. At most one bucket in 16 can be hot, which bounds the broadcast.
     """
     spark = facts.sparkSession
-    buckets = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION * _BUCKETS_PER_SLICE, _MAX_BUCKETS)
+    buckets = min(shuffle_partitions(spark) * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
     keys = (F.col(name).try_cast(facts.schema[name].dataType) for name in on)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
     counts = dict(facts.groupBy(bucket).count().collect())
-    slice_rows = max(1, sum(counts.values()) * _BUCKETS_PER_SLICE / buckets)
-    hot = [(number, math.ceil(rows / slice_rows)) for number, rows in counts.items() if rows > slice_rows]
+    average = max(1, sum(counts.values()) / buckets)
+    sizes = {number: rows / average for number, rows in counts.items()}
+    hot = [(number, math.ceil(size / _SLICE_SIZE)) for number, size in sizes.items() if size > _HOT_SIZE]
     slices = F.broadcast(literal_table(spark, hot, "_bucket bigint, _slices bigint"))
 
     def annotated(side: DataFrame) -> DataFrame:

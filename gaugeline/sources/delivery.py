@@ -67,8 +67,9 @@ def _restore_register(lines: DataFrame, path: str) -> None:
 
 
 def _restore_region_lists(lines: DataFrame, path: str) -> None:
-    by_region = lines.select(F.url_encode("region_name").alias("region"), "raw_line")
-    by_region.write.partitionBy("region").text(path)
+    """Any line may open a region's file, so a blank line, which lists ignore, shields each byte-order mark."""
+    content = F.regexp_replace("raw_line", f"^(?={_BYTE_ORDER_MARK})", "\n")
+    lines.select(F.url_encode("region_name").alias("region"), content).write.partitionBy("region").text(path)
 
 
 _PARTS = {

@@ -1,5 +1,7 @@
 """Results as folders of ``;``-separated text without a header, which read back unchanged."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,4 +29,6 @@ def write_forecast(df: DataFrame, path: str, mode: str = "errorifexists") -> Non
 
 def read_result(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what either writer wrote, in no particular order. A damaged line fails the job."""
-    return spark.read.schema(schema).options(**_FORMAT, multiLine=True, mode="FAILFAST").csv(path)
+    # By default a quoted empty string would be read as null. An unquoted empty field is null in any case.
+    options = {**_FORMAT, "nullValue": uuid.uuid4().hex, "multiLine": True, "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**options).csv(path)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.plans.requests import literal_table
 from gaugeline.sources.lines import (
     READING_SCHEMA,
     REGISTER_SCHEMA,
@@ -80,6 +81,9 @@ def read_region_lists(spark: SparkSession, folder: str) -> DataFrame:
 
     A name may be URL-encoded, which keeps non-ASCII letters out of paths.
     """
-    lines = spark.read.schema("raw_line string, region string").text(folder)
+    schema = "raw_line string, region string"
+    lines = spark.read.schema(schema).text(folder)
+    if not lines.inputFiles():
+        lines = literal_table(spark, [], schema)
     region_name = F.url_decode(F.coalesce("region", F.lit("")))
     return parse_station_list_lines(lines.select(region_name.alias("region_name"), "raw_line"))
