@@ -6,4 +6,11 @@ present and the value is finite; the hour is null where the time of day could no
 :func:`gaugeline.operators.readings.as_readings` turns any table into that shape.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task code travels with each job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,13 +5,11 @@ repeating each reading per target, Spark joins it with its station's position, a
 reduces its readings to the kernel sums of a batch of targets with matrix products.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +30,6 @@ _ROWS_PER_PRODUCT = 200
 _KEY = ("target_id", "obs_hour", "h_distance", "h_date")
 _SCHEMA = "target_id bigint, obs_hour int, " + ", ".join(f"{name} double" for name in (*_KEY[2:], *SUMS))
 
-# Task code travels with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 class _TaskSums:
     """Reduces one task's readings to kernel sums, for some targets and pairs of place and day bandwidths."""

@@ -1,15 +1,9 @@
 """The NumPy form of the great-circle distance, for the tasks that work on matrices."""
 
-import sys
-
 import numpy as np
-from pyspark import cloudpickle
 
 from gaugeline.defaults import EARTH_RADIUS_KM
 
-# Task code travels with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def distance_matrix_km(first: np.ndarray, second: np.ndarray, radius_km: float = EARTH_RADIUS_KM) -> np.ndarray:
     """The haversine distances between two arrays of ``latitude, longitude`` rows."""

@@ -1,11 +1,9 @@
 """Monthly temperatures for places without a station: one point, or a whole map."""
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +23,6 @@ CELL_DEGREES = 0.5
 _MAP_SCHEMA = "year bigint, month bigint, latitude double, longitude double, observed double, analysed double"
 _WEIGHTS_AT_A_TIME = 2**20
 
-# Task code travels with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _station_month_sums(readings: DataFrame) -> DataFrame:
     by_month = readings.groupBy("station", year_key(), month_key())

@@ -18,7 +18,8 @@ def spark() -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_session("local[*]", settings)
+    # A task gets a second attempt, as it would on a cluster.
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
