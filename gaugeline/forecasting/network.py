@@ -7,7 +7,7 @@ cubic Lagrange weights, as in the black-box multipole method of Fong and Darve (
 of nodes depends on the area and the bandwidth, not on the stations.
 
 Every prediction comes with an estimate of its error. Those that miss the tolerance, typically at
-a remote station, are redone: exactly if they are few, and on a finer lattice first if they are many.
+a remote station, are redone exactly. Where that would be costly, a finer lattice is tried first.
 """
 
 import datetime
@@ -32,8 +32,8 @@ from gaugeline.plans.requests import repeat_per_request
 from gaugeline.plans.skew import lookup_join, spread
 from gaugeline.plans.workspace import checkpoint
 
-# Up to this many forecasts are cheaper to compute exactly than on a finer lattice.
-EXACT_FORECASTS = 2_000
+# Up to this many terms, meaning forecasts times station-hours, are cheaper than a finer lattice.
+EXACT_TERMS = 50_000_000
 
 _REQUEST = ["station", "target_hour"]
 _NODE = ["row", "column"]
@@ -159,7 +159,7 @@ def _exact_forecast(history: DataFrame, requests: DataFrame, config: KernelConfi
         "total",
     )
     terms = (
-        repeat_per_request(sources, requests)
+        repeat_per_request(spread(sources, "source_station"), requests)
         .where(~F.col("hold_out") | (F.col("station") != F.col("source_station")))
         .withColumn("distance_km", great_circle_km(Point.columns(), Point.columns("source_"), config.radius_km))
     )
@@ -176,7 +176,7 @@ def _forecast_requests(
     hours: Sequence[int],
     config: KernelConfig,
     tolerance: float,
-    exact_forecasts: int,
+    exact_terms: int,
 ) -> DataFrame:
     """``station, target_hour, prediction`` for ``station, target_hour, hold_out`` rows with a position."""
     require_positive("tolerance", tolerance)
@@ -200,7 +200,7 @@ def _forecast_requests(
         finished.append(estimates.where(close_enough).select(*_REQUEST, "prediction"))
         pending = estimates.where(~close_enough).select(*pending.columns)
         remaining = pending.count()
-        if remaining <= exact_forecasts:
+        if remaining == 0 or remaining * history.count() <= exact_terms:
             break
     if remaining:
         finished.append(_exact_forecast(history, pending, config))
@@ -214,12 +214,12 @@ def forecast_all_sites(
     hour: int = 12,
     config: KernelConfig = CORRECTED,
     tolerance: float = 0.05,
-    exact_forecasts: int = EXACT_FORECASTS,
+    exact_terms: int = EXACT_TERMS,
 ) -> DataFrame:
     """``station, prediction`` at every located station, within ``tolerance`` degrees of the exact forecast."""
     positions = station_positions(stations)
     requests = positions.select("station", F.lit(hour).alias("target_hour"), F.lit(False).alias("hold_out"))
-    forecast = _forecast_requests(temperature, positions, requests, date, [hour], config, tolerance, exact_forecasts)
+    forecast = _forecast_requests(temperature, positions, requests, date, [hour], config, tolerance, exact_terms)
     return forecast.drop("target_hour")
 
 
@@ -229,7 +229,7 @@ def leave_one_station_out(
     date: datetime.date = TARGET_DATE,
     config: KernelConfig = CORRECTED,
     tolerance: float = 0.05,
-    exact_forecasts: int = EXACT_FORECASTS,
+    exact_terms: int = EXACT_TERMS,
 ) -> DataFrame:
     """``station, obs_hour, observed, prediction``: one day's readings, predicted from the other stations.
 
@@ -240,6 +240,6 @@ def leave_one_station_out(
     observed = checkpoint(by_hour.agg(zero_if_tiny(F.avg("value")).alias("observed")))
     requests = observed.select(*_REQUEST, F.lit(True).alias("hold_out"))
     forecast = _forecast_requests(
-        temperature, station_positions(stations), requests, date, ALL_HOURS, config, tolerance, exact_forecasts
+        temperature, station_positions(stations), requests, date, ALL_HOURS, config, tolerance, exact_terms
     )
     return observed.join(forecast, _REQUEST).withColumnRenamed("target_hour", "obs_hour")

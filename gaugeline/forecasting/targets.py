@@ -17,10 +17,9 @@ from gaugeline.defaults import TARGET_HOURS
 from gaugeline.forecasting.config import CORRECTED, KernelConfig
 from gaugeline.forecasting.sums import SUMS, at_target_hours, pool, predictions, usable_history
 from gaugeline.functions.dates import DAYS_PER_YEAR, HOURS_PER_DAY
-from gaugeline.functions.geo import Point, great_circle_km
 from gaugeline.functions.matrices import distance_matrix_km
-from gaugeline.operators.stations import located_stations, usable_targets
-from gaugeline.plans.requests import repeat_per_request, request_batches
+from gaugeline.operators.stations import site_distances, usable_targets
+from gaugeline.plans.requests import request_batches
 from gaugeline.plans.skew import lookup_join
 from gaugeline.plans.workspace import checkpoint
 
@@ -106,9 +105,8 @@ class _TaskSums:
 
 def _nearest_sites(stations: DataFrame, targets: DataFrame, config: KernelConfig) -> DataFrame:
     """``station, sites``: those of a station's positions that are nearest to a target, so one per target at most."""
-    sites = repeat_per_request(located_stations(stations).select("station", "latitude", "longitude"), targets)
-    distance = great_circle_km(Point.columns(), Point.columns("target_"), config.radius_km, config.swap_axes)
-    site = F.min_by(F.struct("latitude", "longitude"), distance).alias("site")
+    sites = site_distances(stations, targets, config.radius_km, config.swap_axes)
+    site = F.min_by(F.struct("latitude", "longitude"), "distance_km").alias("site")
     return sites.groupBy("station", "target_id").agg(site).groupBy("station").agg(F.collect_set("site").alias("sites"))
 
 

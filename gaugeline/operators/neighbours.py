@@ -9,7 +9,7 @@ from gaugeline.operators.readings import history_until
 from gaugeline.operators.stations import distances_to_targets, station_positions, usable_targets
 from gaugeline.operators.temperature import daily_extremes
 from gaugeline.plans.ranking import first_rows_per_group
-from gaugeline.plans.skew import lookup_join
+from gaugeline.plans.skew import broadcast_if_small, lookup_join
 from gaugeline.plans.workspace import checkpoint
 
 _SPOT = ["latitude", "longitude"]
@@ -100,9 +100,8 @@ def nearest_neighbour_check(temperature: DataFrame, stations: DataFrame) -> Data
     pairs = checkpoint(nearest_neighbours(reporting))
     maxima = daily_extremes(temperature).drop("min_day")
     # Many stations can share one neighbour; the date in the key spreads them over the tasks.
-    both = maxima.join(pairs, "station").join(
-        maxima.toDF("neighbour", "obs_date", "neighbour_max"), ["neighbour", "obs_date"]
-    )
+    theirs = maxima.toDF("neighbour", "obs_date", "neighbour_max").hint("merge")
+    both = maxima.join(broadcast_if_small(pairs), "station").join(theirs, ["neighbour", "obs_date"])
     compared = both.groupBy("station").agg(
         F.count("*").alias("shared_days"),
         zero_if_tiny(F.avg(F.col("max_day") - F.col("neighbour_max"))).alias("mean_difference"),

@@ -10,7 +10,7 @@ from gaugeline.defaults import EARTH_RADIUS_KM
 from gaugeline.functions.geo import Point, great_circle_km, is_on_globe
 from gaugeline.options import require_place
 from gaugeline.plans.requests import repeat_per_request
-from gaugeline.plans.skew import lookup_join
+from gaugeline.plans.skew import lookup_join, spread
 
 
 def located_stations(stations: DataFrame) -> DataFrame:
@@ -37,17 +37,25 @@ def station_distances(
     return located_stations(stations).groupBy("station").agg(F.min(distance).alias("distance_km"))
 
 
-def distances_to_targets(
+def site_distances(
     stations: DataFrame, targets: DataFrame, radius_km: float = EARTH_RADIUS_KM, swap_axes: bool = False
 ) -> DataFrame:
-    """:func:`station_distances` for every row of a short list, whose columns are kept.
+    """The ``distance_km`` from each distinct ``station, latitude, longitude`` to each row of a short list.
 
-    ``targets`` has distinct rows, each with a ``target_latitude`` and a ``target_longitude``.
+    ``targets`` has distinct rows with a ``target_latitude`` and a ``target_longitude``; its columns are kept.
     """
-    sites = located_stations(stations).select("station", "latitude", "longitude")
+    site = ["station", "latitude", "longitude"]
+    sites = spread(located_stations(stations).select(*site).distinct(), *site)
     distance = great_circle_km(Point.columns(), Point.columns("target_"), radius_km, swap_axes)
-    per_target = repeat_per_request(sites, targets).groupBy("station", *targets.columns)
-    return per_target.agg(F.min(distance).alias("distance_km"))
+    return repeat_per_request(sites, targets).withColumn("distance_km", distance)
+
+
+def distances_to_targets(
+    stations: DataFrame, targets: DataFrame, radius_km: float = EARTH_RADIUS_KM, swap_axes: bool = False
+) -> DataFrame:
+    """The smallest of :func:`site_distances` per station and target."""
+    per_target = site_distances(stations, targets, radius_km, swap_axes).groupBy("station", *targets.columns)
+    return per_target.agg(F.min("distance_km").alias("distance_km"))
 
 
 def usable_targets(targets: DataFrame) -> DataFrame:

@@ -68,6 +68,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return limit > 0 and (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark one side of a join without skew for a broadcast if it fits, and for a sort-merge join if not."""
+    return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")
+
+
 def _with_slice_counts(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add to both sides the number of ``_slices`` into which each row's key must be cut.
 

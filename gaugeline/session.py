@@ -8,6 +8,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Readings compress to a few bytes each, so even a megabyte of them is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Jobs with many similar stages would otherwise compile the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line behind every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

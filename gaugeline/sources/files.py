@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -24,16 +26,26 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
         raise FileExistsError(f"will not overwrite {', '.join(taken)}")
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the files and folders that match a glob pattern, in order."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    return file_system.globStatus(location) or ()
+
+
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern, in order."""
+    return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
 
 
-def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
+def last_matching_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The last of :func:`matching_names`, without fetching the others from the JVM."""
-    file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
+    matches = _matches(spark, folder, pattern)
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 

@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,8 @@ from pyspark.sql.types import BooleanType, StructType
 from gaugeline.plans.ranking import first_rows_per_group
 from gaugeline.sources import files
 
+Condense = Callable[[DataFrame], DataFrame]
+
 _REMOVED = "_removed"
 
 
@@ -24,9 +26,14 @@ class _Commit:
     parent: int | None
     folders: list[str]
     key: list[str]
+    partition_by: list[str]
     schema: dict
 
 
+def _without_removed(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.coalesce(_REMOVED, F.lit(False))).drop(_REMOVED)
+
+
 class StoredTable:
     """A table of Parquet folders under ``path``, for one writer at a time.
 
@@ -37,77 +44,67 @@ class StoredTable:
     A write may carry a ``version``, such as a load or micro-batch number. If the table has
     already reached that version the write is skipped, which is what makes a retry count once.
 
-    Appends and upserts write only their own rows. Once ``max_folders`` have gathered, they are
-    rewritten as one.
+    Appends and upserts write only their own rows. Once ``max_folders`` have gathered, the small
+    recent ones are rewritten as one.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_folders: int = 16):
+        if max_folders < 3:
+            raise ValueError(f"max_folders must be at least 3, not {max_folders!r}")
         self.spark = spark
         self.path = path
         self.max_folders = max_folders
 
     def version(self) -> int | None:
         """The last committed version, or None if nothing has been committed."""
-        name = files.last_matching_name(self.spark, f"{self.path}/commits/*.json")
+        name = files.last_matching_name(self.spark, f"{self.path}/commits", "*.json")
         return None if name is None else int(name.removesuffix(".json"))
 
-    def has_version(self, version: int) -> bool:
+    def previous_version(self) -> int | None:
+        """The version before the latest write, or None if that was the first."""
+        return self._load().parent
+
+    def has_version(self, version: int | None) -> bool:
         """True if this version or a later one has been committed."""
-        current = self.version()
+        current = None if version is None else self.version()
         return current is not None and current >= version
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's current rows, or those that it had at an earlier version."""
-        return self._rows(self._require_commit() if version is None else self._load_commit(version))
-
-    def previous_version(self) -> int | None:
-        """The version before the latest write, or None if that was the first."""
-        return self._require_commit().parent
+        commit = self._load(version)
+        return _without_removed(self._combine(commit, commit.folders))
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write stored."""
-        commit = self._require_commit()
-        return self._without_removed(self._scan(commit, commit.folders[-1]))
+        commit = self._load()
+        return _without_removed(self._combine(commit, commit.folders[-1:]))
 
     def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
-        previous = self._last_commit()
-        if self._is_new(previous, version):
-            self._commit(previous, version, [self._write(rows, partition_by)], [], rows.schema)
-
-    def append(
-        self,
-        rows: DataFrame,
-        version: int | None = None,
-        condense: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Add ``rows``. If given, ``condense`` shrinks the earlier rows whenever they are rewritten."""
-        previous = self._last_commit()
-        if self._is_new(previous, version):
-            folders = [*self._earlier_folders(previous, [], rows.schema, condense), self._write(rows)]
-            self._commit(previous, version, folders, [], rows.schema)
+        if not self.has_version(version):
+            self._commit(self._next(version, rows, [], list(partition_by)), rows)
+
+    def append(self, rows: DataFrame, version: int | None = None, condense: Condense | None = None) -> None:
+        """Add ``rows``. If given, ``condense`` shrinks earlier rows whenever they are rewritten."""
+        if not self.has_version(version):
+            self._commit(self._on_top(self._next(version, rows, [], []), condense), rows)
 
     def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        version: int | None = None,
-        remove_where: Column | None = None,
+        self, rows: DataFrame, key: Sequence[str], version: int | None = None, remove_where: Column | None = None
     ) -> None:
         """Store ``rows``, one per ``key``, in place of any stored rows with those keys.
 
         Rows that meet ``remove_where`` take their key out of the table instead.
         """
-        previous = self._last_commit()
-        if self._is_new(previous, version):
+        if not self.has_version(version):
             marked = rows if remove_where is None else rows.withColumn(_REMOVED, remove_where)
-            folders = [*self._earlier_folders(previous, list(key), rows.schema), self._write(marked)]
-            self._commit(previous, version, folders, list(key), rows.schema)
+            self._commit(self._on_top(self._next(version, rows, list(key), [])), marked)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and stopped writes, safe to delete once no job is using them."""
-        in_use = self._require_commit().folders
-        names = files.matching_names(self.spark, f"{self.path}/data/*")
+        """Folders of stopped writes and of all but the last two versions. Delete them only while no job runs."""
+        current = self._load()
+        in_use = {*current.folders, *self._load(current.parent).folders}
+        names = files.matching_names(self.spark, f"{self.path}/data", "*")
         return [self._data_path(name) for name in names if name not in in_use]
 
     def _data_path(self, folder: str) -> str:
@@ -116,72 +113,65 @@ class StoredTable:
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:020d}.json"
 
-    def _load_commit(self, version: int) -> _Commit:
-        return _Commit(**json.loads(files.read_text(self.spark, self._commit_path(version))))
-
-    def _last_commit(self) -> _Commit | None:
-        version = self.version()
-        return None if version is None else self._load_commit(version)
-
-    def _require_commit(self) -> _Commit:
-        commit = self._last_commit()
-        if commit is None:
+    def _load(self, version: int | None = None) -> _Commit:
+        version = self.version() if version is None else version
+        if version is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return commit
-
-    @staticmethod
-    def _is_new(previous: _Commit | None, version: int | None) -> bool:
-        return previous is None or version is None or version > previous.version
+        return _Commit(**json.loads(files.read_text(self.spark, self._commit_path(version))))
 
-    def _commit(
-        self, previous: _Commit | None, version: int | None, folders: list[str], key: list[str], schema: StructType
-    ) -> None:
+    def _next(self, version: int | None, rows: DataFrame, key: list[str], partition_by: list[str]) -> _Commit:
+        """The draft of the next commit, as yet without folders."""
+        parent = self.version()
         if version is None:
-            version = previous.version + 1 if previous else 0
-        commit = _Commit(version, previous.version if previous else None, folders, key, schema.jsonValue())
-        files.publish_text(self.spark, self._commit_path(version), json.dumps(asdict(commit)))
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+            version = 0 if parent is None else parent + 1
+        return _Commit(version, parent, [], key, partition_by, rows.schema.jsonValue())
+
+    def _on_top(self, draft: _Commit, condense: Condense | None = None) -> _Commit:
+        """The draft with the folders of its parent, whose columns and key it must share."""
+        if draft.parent is None:
+            return draft
+        parent = self._load(draft.parent)
+        stored, offered = (StructType.fromJson(commit.schema).simpleString() for commit in (parent, draft))
+        if stored != offered:
+            raise ValueError(f"{self.path} holds {stored}, not {offered}")
+        if parent.key not in ([], draft.key):
+            raise ValueError(f"{self.path} is keyed by {parent.key}, not {draft.key}")
+        folders = parent.folders if len(parent.folders) < self.max_folders else self._rewrite_recent(parent, condense)
+        return replace(draft, folders=folders, partition_by=parent.partition_by)
+
+    def _rewrite_recent(self, commit: _Commit, condense: Condense | None) -> list[str]:
+        """Merge the newest folders, back to the oldest that is no larger than all after it together.
+
+        Large old folders are thus left alone until as much again has been written.
+        """
+        sizes = [files.size_in_bytes(self.spark, self._data_path(folder)) for folder in commit.folders]
+        outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        start = min(next(outgrown, len(sizes)), len(sizes) - 2)
+        rows = self._combine(commit, commit.folders[start:])
+        if start == 0 or not commit.key:
+            rows = _without_removed(rows)
+        return [*commit.folders[:start], self._write(condense(rows) if condense else rows, commit)]
+
+    def _write(self, rows: DataFrame, commit: _Commit) -> str:
         folder = uuid.uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet(self._data_path(folder))
+        rows.write.partitionBy(*commit.partition_by).parquet(self._data_path(folder))
         return folder
 
-    def _earlier_folders(
-        self,
-        previous: _Commit | None,
-        key: list[str],
-        schema: StructType,
-        condense: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> list[str]:
-        """The folders that the next commit builds on, rewritten as one if there are too many."""
-        if previous is None:
-            return []
-        stored_columns = StructType.fromJson(previous.schema).simpleString()
-        if stored_columns != schema.simpleString():
-            raise ValueError(f"{self.path} holds {stored_columns}, not {schema.simpleString()}")
-        if previous.key not in ([], key):
-            raise ValueError(f"{self.path} is keyed by {previous.key}, not {key}")
-        if len(previous.folders) < self.max_folders:
-            return previous.folders
-        rows = self._rows(previous)
-        return [self._write(condense(rows) if condense else rows)]
-
-    def _scan(self, commit: _Commit, folder: str) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add(_REMOVED, BooleanType())
-        return self.spark.read.schema(schema).parquet(self._data_path(folder)).select(*schema.names)
+    def _commit(self, draft: _Commit, rows: DataFrame) -> None:
+        commit = replace(draft, folders=[*draft.folders, self._write(rows, draft)])
+        files.publish_text(self.spark, self._commit_path(commit.version), json.dumps(asdict(commit)))
 
-    @staticmethod
-    def _without_removed(rows: DataFrame) -> DataFrame:
-        return rows.where(~F.coalesce(_REMOVED, F.lit(False))).drop(_REMOVED)
-
-    def _rows(self, commit: _Commit) -> DataFrame:
-        base, *later = (self._scan(commit, folder) for folder in commit.folders)
+    def _combine(self, commit: _Commit, folders: list[str]) -> DataFrame:
+        """The rows of some folders, with only the newest of each key. Removals are still marked."""
+        schema = StructType.fromJson(commit.schema).add(_REMOVED, BooleanType())
+        reader = self.spark.read.schema(schema)
+        base, *later = (reader.parquet(self._data_path(folder)).select(*schema.names) for folder in folders)
         if not (commit.key and later):
-            return self._without_removed(reduce(DataFrame.unionByName, later, base))
+            return reduce(DataFrame.unionByName, later, base)
         aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(later)))
         changes = reduce(DataFrame.unionByName, aged)
         # The base is usually far larger than the changes, and an anti join can leave it unshuffled.
         untouched = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in commit.key], "left_anti")
         if len(later) > 1:
             changes = first_rows_per_group(changes, commit.key, ["_age"], k=1, name="_rank")
-        return self._without_removed(untouched.unionByName(changes.select(*base.columns)))
+        return untouched.unionByName(changes.select(*base.columns))

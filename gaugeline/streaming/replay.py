@@ -11,18 +11,21 @@ from gaugeline.sources.archive import Archive
 
 REPLAY_BATCHES = 3
 
+_FILES_PER_BATCH = 3
+
 
 def replay(archive: Archive, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """An archive table as a stream of about ``batches`` micro-batches, in no particular order.
 
-    A table with enough files is streamed where it lies. One with fewer is first cut into smaller
-    files in the shared folder, because a file cannot be divided between batches.
+    A table with several files per batch is streamed where it lies. One with fewer is first cut
+    into smaller files in the shared folder, because a file cannot be divided between batches.
     """
     spark, table, path = archive.spark, archive.table(name), archive.path(name)
     files = len(table.inputFiles())
-    if files < max(batches, 2):
+    if files < batches * _FILES_PER_BATCH:
         path = fresh_folder(spark, f"replay-{name}")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        rows_per_file = math.ceil(table.count() / (batches * _FILES_PER_BATCH))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
 

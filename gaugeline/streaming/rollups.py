@@ -34,10 +34,11 @@ def _touched_rows(table: StoredTable, group: list[str], semi_join: _SemiJoin) ->
     The first ``group`` column also becomes a range filter. Where that is a period, Parquet
     statistics let the scan skip the files of other periods.
     """
+    if table.previous_version() is None:
+        return table.read()
     touched = table.last_written().select(*group)
-    low, high = touched.agg(F.min(group[0]), F.max(group[0])).first()
-    in_range = table.read().where(F.col(group[0]).between(F.lit(low), F.lit(high)))
-    return semi_join(in_range, touched.distinct(), group)
+    low, high = (touched.agg(bound(group[0])).scalar() for bound in (F.min, F.max))
+    return semi_join(table.read().where(F.col(group[0]).between(low, high)), touched.distinct(), group)
 
 
 def _few_groups(rows: DataFrame, groups: DataFrame, on: list[str]) -> DataFrame:
@@ -67,8 +68,8 @@ def _accumulate(
     ``merge`` is an aggregate whose output has the columns of its input, so it can be applied again.
     """
     partials = job.table("partials")
-    partials.append(merge(batch), number, condense=merge)
-    return partials.read() if number == 0 else merge(_touched_rows(partials, group, semi_join))
+    partials.append(merge(batch), number, condense=lambda rows: merge(rows).orderBy(*group, "station"))
+    return merge(_touched_rows(partials, group, semi_join))
 
 
 def track_monthly_counts(

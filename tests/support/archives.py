@@ -19,6 +19,7 @@ EDGE_DAYS = [
     *("1949-12-31", "1959-12-31", "1969-12-31", "1992-12-31", "2000-02-29", "2012-02-29", "2013-07-10"),
     *("2013-12-31", "2014-03-29", "2014-07-10", "2014-12-31", "2016-12-31"),
 ]
+FAR_DAYS = ["0001-01-01", "1582-10-10", "9999-12-31"]
 TIMES = ["00:00:00", "06:00:00", "06:59:59", "12:00:00", "18:30:00", "23:59:59"]
 BAD_TIMES = [None, "", "24:00:00", "6:00", "06:00:60", " 06:00:00", "06:00:00\n"]
 BAD_VALUES = [None, math.nan, math.inf, -math.inf]
@@ -76,6 +77,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     temperature.append(("48213", day("2014-07-09"), "12:00:00", 999.9, None, None, received))
     temperature.append(("48213", day("1950-07-09"), "12:00:00", -0.0, None, None, received))
     precipitation += [("edge", day("2014-06-30"), "12:00:00", 0.1, None, None, received)] * 1000
+    for records in (temperature, precipitation):
+        records += [("98", day(date), "12:00:00", 1.0, None, None, received) for date in FAR_DAYS]
     places = [(58.0, 15.0), (58.0, 15.0), (58.0, 15.0), (55.9, 12.7166), (90.0, 0.0), (10.0, 179.99), (10.0, -180.0)]
     places += [(-55.9, -167.2834), (60.5, 16.0)] + [(rng.uniform(55, 69), rng.uniform(11, 24)) for _ in range(7)]
     stations = [(station, "name", rng.choice([None, math.nan, 120.0]), *place) for station, place in zip(IDS, places)]

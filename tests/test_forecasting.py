@@ -138,10 +138,10 @@ class TestAcrossTheNetwork:
         exact = predict(history, self.REGISTER, self.POSITIONS[station], TARGET_DATE, hour, CORRECTED, "product")
         assert prediction == (None if exact is None else pytest.approx(exact, abs=tolerance)), station
 
-    @pytest.mark.parametrize(("tolerance", "exact_forecasts"), [(0.05, 2000), (0.001, 0)])
-    def test_every_site_is_within_the_tolerance(self, spark, tolerance, exact_forecasts):
+    @pytest.mark.parametrize(("tolerance", "exact_terms"), [(0.05, network.EXACT_TERMS), (0.001, 0)])
+    def test_every_site_is_within_the_tolerance(self, spark, tolerance, exact_terms):
         tables = readings(spark, self.HISTORY), frame(spark, self.REGISTER, STATIONS)
-        sites = network.forecast_all_sites(*tables, tolerance=tolerance, exact_forecasts=exact_forecasts)
+        sites = network.forecast_all_sites(*tables, tolerance=tolerance, exact_terms=exact_terms)
         forecast = dict(sites.collect())
         assert forecast.keys() == self.POSITIONS.keys()
         for station, prediction in forecast.items():

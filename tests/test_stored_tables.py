@@ -42,6 +42,15 @@ def test_appended_rows_are_condensed_but_the_last_write_stays_apart(table, pairs
     assert rows_of(table.last_written()) == [("a", 1)]
 
 
+def test_small_changes_never_rewrite_a_large_base(spark, table, pairs):
+    table.replace(spark.range(50_000).selectExpr("CAST(id AS STRING) AS key", "id AS value"))
+    base_files = set(table.read().inputFiles())
+    for key in "01234":
+        table.upsert(pairs((key, -1)), ["key"], remove_where=F.col("value") < 0)
+    assert base_files < set(table.read().inputFiles())
+    assert tuple(table.read().agg(F.count("*"), F.min("value")).first()) == (49_995, 5)
+
+
 def test_a_version_is_written_once(table, pairs):
     for version in (1, 1, 0):
         table.append(pairs(("a", version)), version)

@@ -169,7 +169,7 @@ def test_a_day_is_published_once_when_it_closes_even_before_1970(job, inbox):
 def test_a_replay_has_several_batches_and_streams_a_large_table_in_place(spark, sample_archive, tmp_path):
     sample = Archive(spark, sample_archive)
     in_parts = Archive(spark, str(tmp_path))
-    sample.table("temperature_lines").repartition(6).write.parquet(in_parts.path("temperature_lines"))
+    sample.table("temperature_lines").repartition(12).write.parquet(in_parts.path("temperature_lines"))
     for number, archive in enumerate((sample, in_parts)):
         job = StreamJob(spark, str(tmp_path / f"job-{number}"))
         sources = replay(archive, "temperature_lines").select("_metadata.file_path")
