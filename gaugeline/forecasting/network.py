@@ -192,7 +192,7 @@ def _forecast_requests(
     )
     history = checkpoint(moments.join(positions, "station"))
 
-    pending = _own_history(history, requests.join(positions, "station"), config)
+    pending = checkpoint(_own_history(history, requests.join(positions, "station"), config))
     finished = []
     for lattice in _LATTICES:
         estimates = checkpoint(_lattice_forecast(history, pending, hours, lattice, config))

@@ -24,13 +24,12 @@ from gaugeline.forecasting.sums import (
     weigh,
 )
 from gaugeline.functions.dates import DAYS_PER_YEAR, day_distance
-from gaugeline.functions.geo import Point, great_circle_km
 from gaugeline.functions.kernels import gaussian
 from gaugeline.operators.features import checked_hours
-from gaugeline.operators.stations import distances_to_targets, located_stations
+from gaugeline.operators.stations import with_distance_to_targets
 from gaugeline.options import require_place, require_positive
 from gaugeline.plans.requests import repeat_per_request
-from gaugeline.plans.skew import lookup_join, spread
+from gaugeline.plans.skew import lookup_join
 
 
 @dataclass(frozen=True)
@@ -86,29 +85,6 @@ def _blend(rows: DataFrame, weight: Column, targets: DataFrame, hours: Sequence[
     return tall.withColumn("target_hour", F.col("target_hour").cast("int"))
 
 
-def _with_distance_to_points(
-    profiles: DataFrame, stations: DataFrame, points: DataFrame, config: KernelConfig
-) -> DataFrame:
-    """Repeat each station's row per point, with the ``distance_km`` from its nearest register row.
-
-    Choosing the nearest row takes a shuffle of stations times points. Most stations never moved,
-    have nothing to choose from, and are spared it.
-    """
-    position = F.struct("latitude", "longitude")
-    extent = located_stations(stations).groupBy("station").agg(
-        F.min(position).alias("position"), (F.min(position) != F.max(position)).alias("moved")
-    )
-    placed = spread(profiles.join(extent, "station"), "station")
-
-    settled = placed.where(~F.col("moved")).select(*profiles.columns, "position.*")
-    distance = great_circle_km(Point.columns(), Point.columns("target_"), config.radius_km, config.swap_axes)
-    from_settled = repeat_per_request(settled, points).withColumn("distance_km", distance)
-
-    moves = stations.join(extent.where("moved").select("station"), "station")
-    from_moved = distances_to_targets(moves, points, config.radius_km, config.swap_axes).join(profiles, "station")
-    return from_settled.drop("latitude", "longitude").unionByName(from_moved)
-
-
 def forecast_grid(
     temperature: DataFrame,
     stations: DataFrame,
@@ -120,7 +96,7 @@ def forecast_grid(
     """``latitude, longitude, target_hour, prediction`` for one day at every point of a grid."""
     hours, points = checked_hours(hours), grid.points(temperature.sparkSession)
     profiles = _hour_columns(station_hour_sums(temperature, date, config), "station", hours, config)
-    reached = _with_distance_to_points(profiles, stations, points, config)
+    reached = with_distance_to_targets(profiles, stations, points, config.radius_km, config.swap_axes)
     forecast = _blend(reached, place_kernel(config), points, hours)
     return forecast.withColumnsRenamed({"target_latitude": "latitude", "target_longitude": "longitude"})
 

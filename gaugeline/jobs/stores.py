@@ -6,6 +6,7 @@ from gaugeline.functions.dates import year_key
 from gaugeline.operators.features import with_calendar_parts
 from gaugeline.operators.readings import stack_measures
 from gaugeline.operators.weather import station_daily_weather
+from gaugeline.plans.skew import Salt
 from gaugeline.sources.stored import StoredTable
 
 
@@ -13,9 +14,10 @@ def build_readings_store(temperature: DataFrame, precipitation: DataFrame, table
     """Store both kinds of readings with calendar columns, partitioned by ``measure`` and ``year``."""
     partitions = ["measure", "year"]
     readings = stack_measures(temperature, precipitation).withColumnRenamed("value", "reading")
-    # Rebalancing gives each folder few, large files, and splits a crowded year between tasks.
-    by_folder = readings.select("*", year_key()).hint("rebalance", *partitions).drop("year")
-    table.replace(with_calendar_parts(by_folder), partition_by=partitions)
+    dated = readings.select("*", year_key())
+    # Gathering each folder's rows gives it few, large files; the salt shares a crowded year between tasks.
+    gathered = Salt(dated, partitions).scatter(dated).hint("rebalance", *partitions, Salt.COLUMN)
+    table.replace(with_calendar_parts(gathered.select(*readings.columns)), partition_by=partitions)
 
 
 def build_daily_weather(temperature: DataFrame, precipitation: DataFrame, table: StoredTable) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.geo import Point, great_circle_km, unit_vector, z_order
 from gaugeline.functions.numbers import zero_if_tiny
 from gaugeline.operators.readings import history_until
-from gaugeline.operators.stations import distances_to_targets, station_positions, usable_targets
+from gaugeline.operators.stations import station_positions, usable_targets, with_distance_to_targets
 from gaugeline.operators.temperature import daily_extremes
 from gaugeline.plans.ranking import first_rows_per_group
 from gaugeline.plans.skew import broadcast_if_small, lookup_join
@@ -119,7 +119,7 @@ def nearest_reporting_stations(
     take the place of a shuffle of all station-days.
     """
     first_days = temperature.groupBy("station").agg(F.min("obs_date").alias("first_day"))
-    distances = distances_to_targets(stations, usable_targets(targets)).join(first_days, "station")
+    distances = with_distance_to_targets(first_days, stations, usable_targets(targets))
     candidates = distances.where(F.col("first_day") < F.col("target_date"))
     ranking = ["target_id", "sort_pos", "station", "distance_km"]
     nearest = first_rows_per_group(candidates, ["target_id"], ["distance_km", "station"], k)

@@ -12,6 +12,8 @@ from gaugeline.options import require_place
 from gaugeline.plans.requests import repeat_per_request
 from gaugeline.plans.skew import lookup_join, spread
 
+_SITE = ("latitude", "longitude", "station")
+
 
 def located_stations(stations: DataFrame) -> DataFrame:
     """The register rows with an id and possible coordinates. A moved station has several."""
@@ -44,18 +46,36 @@ def site_distances(
 
     ``targets`` has distinct rows with a ``target_latitude`` and a ``target_longitude``; its columns are kept.
     """
-    site = ["station", "latitude", "longitude"]
-    sites = spread(located_stations(stations).select(*site).distinct(), *site)
+    sites = located_stations(stations).select("station", "latitude", "longitude").distinct()
     distance = great_circle_km(Point.columns(), Point.columns("target_"), radius_km, swap_axes)
-    return repeat_per_request(sites, targets).withColumn("distance_km", distance)
+    return repeat_per_request(spread(sites, *_SITE), targets).withColumn("distance_km", distance)
 
 
-def distances_to_targets(
-    stations: DataFrame, targets: DataFrame, radius_km: float = EARTH_RADIUS_KM, swap_axes: bool = False
+def with_distance_to_targets(
+    summaries: DataFrame,
+    stations: DataFrame,
+    targets: DataFrame,
+    radius_km: float = EARTH_RADIUS_KM,
+    swap_axes: bool = False,
 ) -> DataFrame:
-    """The smallest of :func:`site_distances` per station and target."""
-    per_target = site_distances(stations, targets, radius_km, swap_axes).groupBy("station", *targets.columns)
-    return per_target.agg(F.min("distance_km").alias("distance_km"))
+    """Repeat each station's one row per target, with the smallest of its :func:`site_distances`.
+
+    Choosing the smallest takes a shuffle of stations times targets. Most stations never moved,
+    have nothing to choose from, and are spared it.
+    """
+    position = F.struct("latitude", "longitude")
+    by_station = located_stations(stations).groupBy("station")
+    extent = by_station.agg(F.min(position).alias("position"), (F.min(position) != F.max(position)).alias("moved"))
+
+    settled = summaries.join(extent.where("NOT moved"), "station").select(*summaries.columns, "position.*")
+    distance = great_circle_km(Point.columns(), Point.columns("target_"), radius_km, swap_axes)
+    from_settled = repeat_per_request(spread(settled, *_SITE), targets).withColumn("distance_km", distance)
+
+    moves = stations.join(extent.where("moved").select("station"), "station")
+    per_target = site_distances(moves, targets, radius_km, swap_axes).groupBy("station", *targets.columns)
+    # Spark's size estimate overlooks the repetition, and could have it broadcast these distances.
+    from_moved = per_target.agg(F.min("distance_km").alias("distance_km")).hint("merge").join(summaries, "station")
+    return from_settled.drop("latitude", "longitude").unionByName(from_moved)
 
 
 def usable_targets(targets: DataFrame) -> DataFrame:

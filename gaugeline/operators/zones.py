@@ -17,7 +17,7 @@ WINTER_MONTHS = (12, 1, 2)
 
 _MEANS = ["summer_mean", "winter_mean"]
 # Centres have settled once none moves by more than this many degrees.
-_SETTLED = 0.02
+_SETTLED = 0.04
 _MAX_ITERATIONS = 100
 
 

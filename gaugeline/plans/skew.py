@@ -12,7 +12,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, StructField
+from pyspark.sql.types import ArrayType, BooleanType, DateType, IntegralType, NumericType, StringType, StructField
 
 from gaugeline.options import require_choice
 from gaugeline.plans.requests import literal_table
@@ -21,6 +21,7 @@ JoinType = Literal["inner", "left", "left_semi"]
 
 _JOIN_TYPES = ("inner", "left", "left_semi")
 _FIXED_WIDTH = (NumericType, DateType, BooleanType)
+_EXACT_TYPES = (IntegralType, StringType, DateType)
 _WORD_BYTES = 8
 
 _BUCKETS_PER_PARTITION = 64
@@ -36,12 +37,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, key: str, *more_keys: str) -> DataFrame:
     """Distribute rows that are about to cost much more than their size suggests.
 
-    Adaptive execution sizes partitions by bytes, and would give all of them to one task.
+    Adaptive execution sizes partitions by bytes, and would give all of them to one task. Spark
+    skips the shuffle if ``df`` has just been shuffled by the same keys in the same order.
     """
-    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), key, *more_keys)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -73,39 +75,50 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")
 
 
-def _with_slice_counts(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Add to both sides the number of ``_slices`` into which each row's key must be cut.
+class Salt:
+    """Finds the hot keys of a table, and cuts each into slices numbered in a ``_slice`` column.
 
-    Facts are counted by hash bucket and not by key, so the count needs no shuffle to speak of
+    Rows are counted by hash bucket and not by key, so the count needs no shuffle to speak of
     however many keys there are. At most one bucket in 16 can be hot, which bounds the broadcast.
     """
-    spark = facts.sparkSession
-    buckets = min(shuffle_partitions(spark) * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
-    keys = (F.col(name).try_cast(facts.schema[name].dataType) for name in on)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    counts = dict(facts.groupBy(bucket).count().collect())
-    average = max(1, sum(counts.values()) / buckets)
-    sizes = {number: rows / average for number, rows in counts.items()}
-    hot = [(number, math.ceil(size / _SLICE_SIZE)) for number, size in sizes.items() if size > _HOT_SIZE]
-    slices = F.broadcast(literal_table(spark, hot, "_bucket bigint, _slices bigint"))
 
-    def annotated(side: DataFrame) -> DataFrame:
-        return side.join(slices, bucket == F.col("_bucket"), "left").drop("_bucket").fillna({"_slices": 1})
+    COLUMN = "_slice"
 
-    return annotated(facts), annotated(lookup)
+    def __init__(self, facts: DataFrame, keys: Sequence[str]):
+        spark = facts.sparkSession
+        buckets = min(shuffle_partitions(spark) * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
+        typed_keys = (F.col(name).try_cast(facts.schema[name].dataType) for name in keys)
+        self._bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(buckets))
+        counts = dict(facts.groupBy(self._bucket).count().collect())
+        average = max(1, sum(counts.values()) / buckets)
+        sizes = {number: rows / average for number, rows in counts.items()}
+        hot = [(number, math.ceil(size / _SLICE_SIZE)) for number, size in sizes.items() if size > _HOT_SIZE]
+        self._hot = F.broadcast(literal_table(spark, hot, "_bucket bigint, _slices bigint"))
 
+    def scatter(self, facts: DataFrame) -> DataFrame:
+        """Put each row in one slice of its key.
 
-def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
-    """A shuffle join that cuts the hot keys of ``facts`` into slices, and copies their lookup rows to each.
+        The slice follows from the row's content and its input partition, so identical rows are
+        parted too, and a retried task repeats its choices. Floats are left out of it, because a
+        recomputed sum can differ in its last digit.
+        """
+        exact = (field.name for field in facts.schema if isinstance(field.dataType, _EXACT_TYPES))
+        return self._sliced(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *exact), "_slices"))
 
-    A fact's slice follows from its content and its input partition, so identical rows are parted
-    too, and a retried task repeats its choices.
-    """
+    def replicate(self, lookup: DataFrame) -> DataFrame:
+        """Copy each row to every slice of its key."""
+        return self._sliced(lookup, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+
+    def _sliced(self, rows: DataFrame, slice_number: Column) -> DataFrame:
+        counted = rows.join(self._hot, self._bucket == F.col("_bucket"), "left").fillna({"_slices": 1})
+        return counted.withColumn(self.COLUMN, slice_number).drop("_bucket", "_slices")
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """A shuffle join in which the hot keys of ``facts`` are shared between tasks."""
     require_choice("how", how, _JOIN_TYPES)
-    left, right = _with_slice_counts(facts, lookup, on)
-    left = left.withColumn("_slice", F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_slices"))
-    right = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-    return left.drop("_slices").join(right.drop("_slices"), [*on, "_slice"], how).drop("_slice")
+    salt = Salt(facts, on)
+    return salt.scatter(facts).join(salt.replicate(lookup).hint("merge"), [*on, Salt.COLUMN], how).drop(Salt.COLUMN)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:

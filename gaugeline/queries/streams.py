@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.operators.readings import usable_readings
-from gaugeline.plans.workspace import fresh_folder
 from gaugeline.queries import sql_parts as sql
 from gaugeline.queries.forecasts import CORRECTED_FORECAST
 from gaugeline.queries.precipitation import STATIONS_IN_BANDS_SQL
@@ -15,11 +14,11 @@ from gaugeline.streaming import aggregates, rollups
 from gaugeline.streaming.forecast import track_forecast
 from gaugeline.streaming.ingest import QUARANTINE, ingest_lines
 from gaugeline.streaming.job import StreamJob
-from gaugeline.streaming.replay import arrival_periods, replay
+from gaugeline.streaming.replay import arrival_periods, backfill_job, replay
 
 
-def _new_job(spark: SparkSession, label: str) -> StreamJob:
-    return StreamJob(spark, fresh_folder(spark, label))
+def _new_job(spark: SparkSession, data_dir: str, measure: str) -> StreamJob:
+    return backfill_job(Archive(spark, data_dir), f"{measure}_readings")
 
 
 def _records(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
@@ -32,8 +31,9 @@ def _readings(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
 
 def stream_read_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every temperature line's verdict and reading, once ingested into a table and a quarantine."""
-    job = _new_job(spark, "ingest")
-    ingest_lines(replay(Archive(spark, data_dir), "temperature_lines"), job).awaitTermination()
+    archive = Archive(spark, data_dir)
+    job = backfill_job(archive, "temperature_lines")
+    ingest_lines(replay(archive, "temperature_lines"), job).awaitTermination()
     rejected = job.table(QUARANTINE).read().drop("raw_line")
     accepted = job.result.read().withColumn("verdict", F.lit(GOOD)).withColumnRenamed("value", "temp_c")
     return rejected.unionByName(accepted, allowMissingColumns=True)
@@ -49,7 +49,7 @@ SELECT line_id, verdict FROM parsed WHERE verdict <> 'good'
 
 def stream_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's temperature records with their station and date, kept current from a stream."""
-    job = _new_job(spark, "yearly_records")
+    job = _new_job(spark, data_dir, "temperature")
     aggregates.track_yearly_records(_readings(spark, data_dir, "temperature"), job).awaitTermination()
     return job.result.read().withColumnRenamed("value", "temp_c")
 
@@ -59,7 +59,7 @@ STREAM_YEARLY_EXTREMES_SQL = f"SELECT * FROM {YEARLY_RECORDS}"
 
 def stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts of warm readings and of the stations behind them, kept current from a stream."""
-    job = _new_job(spark, "monthly_counts")
+    job = _new_job(spark, data_dir, "temperature")
     rollups.track_monthly_counts(_readings(spark, data_dir, "temperature"), job).awaitTermination()
     return job.result.read()
 
@@ -72,7 +72,7 @@ FROM {sql.TEMPERATURE} WHERE year(obs_date) BETWEEN 1950 AND 2014 AND value >= 1
 
 def stream_monthly_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's standard monthly mean temperature, revised as late readings arrive."""
-    job = _new_job(spark, "monthly_means")
+    job = _new_job(spark, data_dir, "temperature")
     aggregates.track_monthly_mean_temperature(_readings(spark, data_dir, "temperature"), job).awaitTermination()
     return job.result.read()
 
@@ -82,7 +82,7 @@ STREAM_MONTHLY_MEAN_TEMPERATURE_SQL = f"SELECT * FROM ({MONTHLY_MEAN_TEMPERATURE
 
 def stream_stations_in_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations in the temperature and precipitation bands, kept current from both streams."""
-    job = _new_job(spark, "stations_in_bands")
+    job = _new_job(spark, data_dir, "temperature")
     temperature = _readings(spark, data_dir, "temperature")
     precipitation = _readings(spark, data_dir, "precipitation")
     rollups.track_stations_in_bands(temperature, precipitation, job).awaitTermination()
@@ -94,7 +94,7 @@ STREAM_STATIONS_IN_BANDS_SQL = f"SELECT * FROM ({STATIONS_IN_BANDS_SQL})"
 
 def stream_regional_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region's mean monthly precipitation, kept current from a stream."""
-    job, region_lists = _new_job(spark, "regional_precipitation"), Archive(spark, data_dir).region_lists()
+    job, region_lists = _new_job(spark, data_dir, "precipitation"), Archive(spark, data_dir).region_lists()
     readings = _readings(spark, data_dir, "precipitation")
     rollups.track_regional_precipitation(readings, region_lists, job).awaitTermination()
     return job.result.read()
@@ -109,7 +109,7 @@ FROM {sql.PRECIPITATION} JOIN {sql.MEMBERS} USING (station) WHERE year(obs_date)
 
 def stream_latest_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's most recent temperature, whatever the order in which readings arrive."""
-    job = _new_job(spark, "latest_temperatures")
+    job = _new_job(spark, data_dir, "temperature")
     aggregates.track_latest_readings(_records(spark, data_dir, "temperature"), job).awaitTermination()
     return job.result.read().withColumnRenamed("value", "temp_c")
 
@@ -122,7 +122,7 @@ QUALIFY row_number() OVER (PARTITION BY station ORDER BY obs_date DESC, obs_time
 
 def stream_deduplicated_daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily precipitation from a stream, with resent readings counted once and very late ones set aside."""
-    job = _new_job(spark, "daily_totals")
+    job = _new_job(spark, data_dir, "precipitation")
     rollups.track_deduplicated_daily_totals(_records(spark, data_dir, "precipitation"), job).awaitTermination()
     return job.result.read()
 
@@ -141,7 +141,7 @@ FROM marked GROUP BY ALL
 
 def stream_kernel_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected forecast for the standard place and day, refreshed as readings arrive."""
-    job, stations = _new_job(spark, "forecast"), Archive(spark, data_dir).stations()
+    job, stations = _new_job(spark, data_dir, "temperature"), Archive(spark, data_dir).stations()
     track_forecast(_readings(spark, data_dir, "temperature"), stations, job).awaitTermination()
     return job.result.read()
 
@@ -155,7 +155,7 @@ def stream_closed_daily_extremes(spark: SparkSession, data_dir: str) -> DataFram
     The job runs once after each period's records reach its inbox, as it would under a scheduler.
     The newest 46 days are still open at the end, and have no rows yet.
     """
-    job, records = _new_job(spark, "closed_days"), Archive(spark, data_dir).records("temperature")
+    job, records = _new_job(spark, data_dir, "temperature"), Archive(spark, data_dir).records("temperature")
     inbox = f"{job.folder}/inbox"
     for arrivals in arrival_periods(records):
         arrivals.write.mode("append").parquet(inbox)

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, a trigger, and micro-batches that are safe to repeat."""
 
-from collections.abc import Callable, Iterator, Mapping
+import threading
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from gaugeline.sources.stored import StoredTable
 BatchHandler = Callable[[DataFrame, int], None]
 
 # State that grows with the network belongs on disk, not on the executors' heaps.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -20,19 +21,27 @@ _STATE_SETTINGS = {
     # Counting the state's rows would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, while a query starts and copies them."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Adjust the session just while a query starts and copies its settings. Its own choice of store stands."""
+    with _SETTINGS_LOCK:
+        settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        if partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -41,11 +50,15 @@ class StreamJob:
 
     With an ``interval`` such as ``"5 minutes"`` it runs until it is stopped. Without one it
     processes what has arrived and ends, which suits a scheduler.
+
+    A job with state in Spark keeps the number of ``state_partitions`` of its first start for good,
+    and commits each of them in every batch. The default is the session's shuffle partitions.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def table(self, name: str) -> StoredTable:
         """One of the job's tables."""
@@ -76,5 +89,5 @@ class StreamJob:
             else:
                 write_result(batch, number)
 
-        with _defaults(self.spark, _STATE_SETTINGS):
+        with _state_settings(self.spark, self.state_partitions):
             return self.start(stream, handle, output_mode)

@@ -6,12 +6,24 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.plans.skew import shuffle_partitions
 from gaugeline.plans.workspace import fresh_folder
 from gaugeline.sources.archive import Archive
+from gaugeline.sources.files import size_in_bytes
+from gaugeline.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
 
 _FILES_PER_BATCH = 3
+_BYTES_PER_STATE_PARTITION = 16 * 2**20
+
+
+def backfill_job(archive: Archive, name: str) -> StreamJob:
+    """A job in a new shared folder, with as many state partitions as a replay of the table can use."""
+    spark = archive.spark
+    by_size = math.ceil(size_in_bytes(spark, archive.path(name)) / _BYTES_PER_STATE_PARTITION)
+    partitions = min(shuffle_partitions(spark), max(by_size, spark.sparkContext.defaultParallelism))
+    return StreamJob(spark, fresh_folder(spark, f"backfill-{name}"), state_partitions=partitions)
 
 
 def replay(archive: Archive, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:

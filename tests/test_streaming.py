@@ -31,7 +31,9 @@ class Inbox:
 
     def deliver(self, *rows):
         self.deliveries += 1
-        pq.write_table(arrow_table(rows, self.schema), self.folder / f"{self.deliveries}.parquet")
+        hidden = self.folder / "_incomplete"
+        pq.write_table(arrow_table(rows, self.schema), hidden)
+        hidden.rename(self.folder / f"{self.deliveries}.parquet")
 
 
 def record(station, date, value, time="06:00:00", received=None):
@@ -166,6 +168,21 @@ def test_a_day_is_published_once_when_it_closes_even_before_1970(job, inbox):
     assert published_after(record("A", "1950-01-01", 30.0)) == closed
 
 
+def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path, inbox):
+    job, settings = StreamJob(spark, str(tmp_path / "job"), "100 milliseconds", state_partitions=2), spark.conf.getAll
+    inbox.deliver(record("A", "2000-07-01", 1.0))
+    query = aggregates.track_latest_readings(inbox.stream, job)
+    try:
+        assert spark.conf.getAll == settings
+        query.processAllAvailable()
+        inbox.deliver(record("A", "2000-07-02", 2.0))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result.read().select("value")) == [(2.0,)]
+    assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 2
+
+
 def test_a_replay_has_several_batches_and_streams_a_large_table_in_place(spark, sample_archive, tmp_path):
     sample = Archive(spark, sample_archive)
     in_parts = Archive(spark, str(tmp_path))
