@@ -23,6 +23,8 @@ from gaugeline.plans.workspace import checkpoint
 
 _SETTING = list(Bandwidths._fields)
 _SETTING_SCHEMA = ", ".join(f"{name} double" for name in _SETTING)
+# Scores that agree to this many decimals are tied; further digits only reflect the order of summing.
+_TIE_DECIMALS = 10
 
 
 def _with_errors(forecast: DataFrame, observations: DataFrame) -> DataFrame:
@@ -113,7 +115,8 @@ def bandwidth_grid_search(
     """Score every combination and mark each kernel's ``best``; the narrowest setting wins a tie."""
     settings = [Bandwidths(*setting) for setting in product(h_distances, h_dates, h_times)]
     scores = score_bandwidths(temperature, stations, targets, observations, settings, config)
-    rank = F.row_number().over(Window.partitionBy("kernel").orderBy(F.asc_nulls_last("rmse"), *_SETTING))
+    lowest_first = F.round("rmse", _TIE_DECIMALS).asc_nulls_last()
+    rank = F.row_number().over(Window.partitionBy("kernel").orderBy(lowest_first, *_SETTING))
     return scores.withColumn("best", (rank == 1) & F.col("rmse").isNotNull())
 
 
@@ -128,10 +131,11 @@ def _descend(
     """The settings that a steepest descent visits. Those without a score are never entered or left."""
     path = [start]
     while len(path) <= max_steps and path[-1] in scores:
-        options = [(scores[option], option) for option in _one_step_from(path[-1]) if option in scores]
-        if not options or scores[path[-1]] - min(options)[0] <= min_gain:
+        options = [option for option in _one_step_from(path[-1]) if option in scores]
+        best = min(options, key=lambda option: (round(scores[option], _TIE_DECIMALS), option), default=path[-1])
+        if scores[path[-1]] - scores[best] <= min_gain:
             break
-        path.append(min(options)[1])
+        path.append(best)
     return path
 
 

@@ -52,9 +52,15 @@ class _Lattice(NamedTuple):
         """Degrees between nodes."""
         return min(math.degrees(config.h_distance_km / config.radius_km) / self.density, _MAX_STEP_DEGREES)
 
-    def weight_error(self, bandwidths: Column) -> Column:
-        """The relative error of one weight at this distance: twice the leading term of its remainder."""
-        return (1.5 * F.pow(bandwidths, 4) + 2.25) / self.density**4
+    def weight_error(self, distance_km: Column, config: KernelConfig) -> Column:
+        """The relative error of one weight at this distance: twice the leading term of its remainder.
+
+        Around the antipode the distance has a kink, and the error is of first order instead.
+        """
+        bandwidths, step_km = distance_km / config.h_distance_km, math.radians(self.step(config)) * config.radius_km
+        at_kink = distance_km > math.pi * config.radius_km - 4 * step_km
+        kink = F.when(at_kink, 2 * bandwidths * step_km / config.h_distance_km).otherwise(0.0)
+        return (1.5 * F.pow(bandwidths, 4) + 2.25) / self.density**4 + kink
 
 
 # At 28 bandwidths a Gaussian weight is zero even in floating point.
@@ -109,7 +115,7 @@ def _node_field(
         .withColumn("distance_km", great_circle_km(here, there, config.radius_km))
         .withColumn("place", place_kernel(config))
     )
-    squared_error = F.pow(lattice.weight_error(F.col("distance_km") / config.h_distance_km), 2)
+    squared_error = F.pow(lattice.weight_error(F.col("distance_km"), config), 2)
     doubt = F.sum(F.col("place") * F.abs("weight") * squared_error).alias("doubt")
     return in_reach.groupBy(*_NODE, "target_hour").agg(*_weighted_sums(F.col("place"), _MOMENTS), doubt)
 

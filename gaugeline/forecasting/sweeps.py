@@ -47,7 +47,7 @@ class Grid:
         require_place(self.north, self.east)
         require_positive("step", self.step)
         if self.north < self.south or self.east < self.west:
-            raise ValueError(f"the corners of {self} are the wrong way round")
+            raise ValueError(f"{self} must run from south-west to north-east")
 
     def points(self, spark: SparkSession) -> DataFrame:
         """``target_latitude, target_longitude`` of every point."""

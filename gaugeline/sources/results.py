@@ -1,12 +1,20 @@
-"""Results as folders of ``;``-separated text without a header, which read back unchanged."""
+"""Results as folders of ``;``-separated text without a header.
+
+They read back unchanged, except that a byte-order mark at the very start of a part file is dropped.
+"""
 
 import uuid
+from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from gaugeline.options import require_choice
 from gaugeline.sources.lines import SEPARATOR
 
+# What to do if the folder exists. No mode deletes a published result.
+SaveMode = Literal["errorifexists", "append", "ignore"]
+
 # Spark trims text on writing by default, which would merge ids that differ by a space.
 _FORMAT = {
     "sep": SEPARATOR,
@@ -17,14 +25,19 @@ _FORMAT = {
 }
 
 
-def write_result(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def _writer(df: DataFrame, mode: SaveMode) -> DataFrameWriter:
+    require_choice("mode", mode, get_args(SaveMode))
+    return df.write.mode(mode).options(**_FORMAT)
+
+
+def write_result(df: DataFrame, path: str, mode: SaveMode = "errorifexists") -> None:
     """Write one line per row. The part files of a sorted result are in order of their names."""
-    df.write.mode(mode).options(**_FORMAT).csv(path)
+    _writer(df, mode).csv(path)
 
 
-def write_forecast(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_forecast(df: DataFrame, path: str, mode: SaveMode = "errorifexists") -> None:
     """Write predictions to one folder per kernel: ``path/kernel=sum`` and ``path/kernel=product``."""
-    df.write.mode(mode).options(**_FORMAT).partitionBy("kernel").csv(path)
+    _writer(df, mode).partitionBy("kernel").csv(path)
 
 
 def read_result(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -67,6 +67,8 @@ def test_results_read_back_unchanged_and_are_not_overwritten(spark, tmp_path):
     write_result(result, path)
     with pytest.raises(AnalysisException, match="already exists"):
         write_result(result.limit(1), path)
+    with pytest.raises(ValueError, match="mode"):
+        write_result(result.limit(1), path, mode="overwrite")
     assert rows_of(read_result(spark, path, result.schema)) == rows_of(result)
 
 
