@@ -21,12 +21,14 @@ from gaugeline.operators.readings import exclude_calendar_days, history_until
 SUMS = ("readings", "total", "sum_weight", "sum_total", "product_weight", "product_total")
 
 
+def _allowed_days(temperature: DataFrame, config: KernelConfig, date: datetime.date | None) -> DataFrame:
+    earlier = temperature if date is None else history_until(temperature, date, config.include_target_day)
+    return exclude_calendar_days(earlier, config.rule)
+
+
 def usable_history(temperature: DataFrame, config: KernelConfig, date: datetime.date | None = None) -> DataFrame:
     """The readings with an hour and an allowed calendar day that a forecast for ``date`` may use."""
-    history = exclude_calendar_days(temperature, config.rule)
-    if date is not None:
-        history = history_until(history, date, config.include_target_day)
-    return history.where(F.col("obs_hour").isNotNull())
+    return _allowed_days(temperature, config, date).where(F.col("obs_hour").isNotNull())
 
 
 def place_kernel(config: KernelConfig) -> Column:
@@ -69,8 +71,10 @@ def pool(sums: DataFrame, *by: Column | str) -> DataFrame:
 
 def station_hour_sums(temperature: DataFrame, date: datetime.date, config: KernelConfig) -> DataFrame:
     """The history of ``date`` with the day kernel applied, as at most 24 rows per station."""
-    readings = unweighted(usable_history(temperature, config, date), F.lit(1), F.col("value"))
-    return pool(weigh(readings, day_kernel(date, config)), "station", "obs_hour")
+    readings = unweighted(_allowed_days(temperature, config, date), F.lit(1), F.col("value"))
+    pooled = pool(weigh(readings, day_kernel(date, config)), "station", "obs_hour")
+    # Mentioning a sum keeps this filter after the pooling. Before it, every time would be parsed twice.
+    return pooled.where(F.when(F.col("readings") > 0, F.col("obs_hour")).isNotNull())
 
 
 def at_target_hours(sums: DataFrame, hours: Sequence[int], config: KernelConfig, *by: str) -> DataFrame:

@@ -4,11 +4,12 @@ Spark's casts alone are too generous for delivered files: they take ``2014-06``
 ``NaN`` or ``1d`` for a number.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugeline.functions.dates import ALL_HOURS
-from gaugeline.functions.numbers import is_finite
 
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIME = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
@@ -35,4 +36,5 @@ def parse_hour(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """A finite ASCII decimal, with optional sign, point, exponent and surrounding spaces."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & is_finite(number), number)
+    # With the number twice in the condition, Spark converts it once and reuses it for the result.
+    return F.when(text.rlike(_NUMBER) & (number > -math.inf) & (number < math.inf), number)

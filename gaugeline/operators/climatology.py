@@ -17,21 +17,25 @@ from gaugeline.plans.requests import literal_array, literal_table
 from gaugeline.plans.workspace import checkpoint
 
 
+def runs_of_days(days: DataFrame, *aggregates: Column) -> DataFrame:
+    """``station, first_day, last_day, spell_days`` and any aggregates, per unbroken run of distinct station-days."""
+    # Within a run, the date and the count of days so far advance together.
+    days_so_far = F.row_number().over(Window.partitionBy("station").orderBy("obs_date"))
+    by_run = days.withColumn("run", F.unix_date("obs_date") - days_so_far).groupBy("station", "run")
+    return by_run.agg(
+        F.min("obs_date").alias("first_day"),
+        F.max("obs_date").alias("last_day"),
+        F.count("*").alias("spell_days"),
+        *aggregates,
+    ).drop("run")
+
+
 def warm_spells(readings: DataFrame, threshold: float = WARM_THRESHOLD) -> DataFrame:
     """``station, first_day, last_day, spell_days, max_temp`` for each run of days that reached the threshold.
 
     A cooler day or a day without readings ends a spell.
     """
-    # Within a run, the date and the count of warm days so far advance together.
-    warm_days_so_far = F.row_number().over(Window.partitionBy("station").orderBy("obs_date"))
-    days = daily_extremes(filter_at_least(readings, threshold))
-    by_spell = days.withColumn("spell", F.unix_date("obs_date") - warm_days_so_far).groupBy("station", "spell")
-    return by_spell.agg(
-        F.min("obs_date").alias("first_day"),
-        F.max("obs_date").alias("last_day"),
-        F.count("*").alias("spell_days"),
-        F.max("max_day").alias("max_temp"),
-    ).drop("spell")
+    return runs_of_days(daily_extremes(filter_at_least(readings, threshold)), F.max("max_day").alias("max_temp"))
 
 
 def station_monthly_means(readings: DataFrame, years: Years | None = MEAN_YEARS) -> DataFrame:

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Jobs with many similar stages would otherwise compile the same code again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The row limit already keeps Arrow batches small, and any lower byte limit is checked for every row.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Recording the Python line behind every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -51,15 +51,12 @@ _FIELD_READERS = {
 def _with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the schema's fields, null where empty or unreadable, and ``_short`` for a line that lacks some."""
     texts = F.col("_texts")
-    fields = [
-        _FIELD_READERS[field.dataType](F.get(texts, position)).alias(field.name)
-        for position, field in enumerate(schema)
-    ]
+    fields = {field.name: _FIELD_READERS[field.dataType](F.get(texts, index)) for index, field in enumerate(schema)}
+    fields["_short"] = F.size(texts) < len(schema)
+    parsed = lines.withColumn("_texts", F.split("raw_line", SEPARATOR, len(schema) + 1)).withColumns(fields)
     # Behind a generator the fields are computed once. As plain columns, each later filter would be
     # rewritten to split and parse the line again for every field that it mentions.
-    parsed = F.inline(F.array(F.struct(*fields, (F.size(texts) < len(schema)).alias("_short"))))
-    split = lines.withColumn("_texts", F.split("raw_line", SEPARATOR, len(schema) + 1))
-    return split.select(*lines.columns, parsed)
+    return parsed.select(*lines.columns, F.inline(F.array(F.struct(*fields))))
 
 
 def _with_verdict(fields: DataFrame, faults: dict[str, Column]) -> DataFrame:

@@ -6,8 +6,9 @@ that table just the result rows that the batch touched.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,58 +19,49 @@ from gaugeline.functions.numbers import exact_sum
 from gaugeline.operators.precipitation import pool_monthly_totals
 from gaugeline.operators.readings import filter_at_least, is_usable, within_years
 from gaugeline.operators.stations import per_region
-from gaugeline.plans.skew import lookup_join
 from gaugeline.sources.stored import StoredTable
 from gaugeline.streaming.job import StreamJob
 
 LATE_ROWS = "late_rows"
 
 _MONTH = ["year", "month"]
-_SemiJoin = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
 
-def _touched_rows(table: StoredTable, group: list[str], semi_join: _SemiJoin) -> DataFrame:
-    """All rows of the groups that the table's latest write touched.
+def _within_range_of(rows: DataFrame, column: str) -> Column:
+    """A filter with constant bounds, which lets a Parquet scan skip the files of other periods."""
+    # The bounds travel as text, because Spark's dates have a wider range than Python's.
+    bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.col(column).between(*(F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds))
 
-    The first ``group`` column also becomes a range filter. Where that is a period, Parquet
-    statistics let the scan skip the files of other periods.
-    """
-    if table.previous_version() is None:
-        return table.read()
-    touched = table.last_written().select(*group)
-    low, high = (touched.agg(bound(group[0])).scalar() for bound in (F.min, F.max))
-    return semi_join(table.read().where(F.col(group[0]).between(low, high)), touched.distinct(), group)
 
+@dataclass(frozen=True)
+class _Partials:
+    """The partial aggregates of all batches so far.
 
-def _few_groups(rows: DataFrame, groups: DataFrame, on: list[str]) -> DataFrame:
-    """For groups of any size whose number the calendar bounds."""
-    return rows.join(F.broadcast(groups), on, "left_semi")
+    ``merge`` is an aggregate whose output has the columns of its input, so it can be applied again.
+    It groups by ``station``, by the calendar columns in ``period``, and possibly by more.
+    """
 
+    table: StoredTable
+    period: list[str]
+    merge: Callable[[DataFrame], DataFrame]
 
-def _small_groups(rows: DataFrame, groups: DataFrame, on: list[str]) -> DataFrame:
-    """For any number of groups whose size the calendar bounds."""
-    return rows.join(groups, on, "left_semi")
+    def add(self, batch: DataFrame, number: int) -> DataFrame:
+        """Store a batch's partials, and return the merged partials of every period in the batch."""
+        self.table.append(self.merge(batch), number, lambda rows: self.merge(rows).orderBy(*self.period, "station"))
+        if self.table.previous_version() is None:
+            return self.table.read()
+        periods = self.table.last_written().select(*self.period)
+        in_range = self.table.read().where(_within_range_of(periods, self.period[0]))
+        # The calendar bounds the number of periods.
+        return self.merge(in_range.join(F.broadcast(periods.distinct()), self.period, "left_semi"))
 
 
-def _any_groups(rows: DataFrame, groups: DataFrame, on: list[str]) -> DataFrame:
-    return lookup_join(rows, groups, on, "left_semi")
-
-
-def _accumulate(
-    job: StreamJob,
-    batch: DataFrame,
-    number: int,
-    merge: Callable[[DataFrame], DataFrame],
-    group: list[str],
-    semi_join: _SemiJoin,
-) -> DataFrame:
-    """Store a batch's partials, and return the merged partials so far of every ``group`` in the batch.
-
-    ``merge`` is an aggregate whose output has the columns of its input, so it can be applied again.
-    """
-    partials = job.table("partials")
-    partials.append(merge(batch), number, condense=lambda rows: merge(rows).orderBy(*group, "station"))
-    return merge(_touched_rows(partials, group, semi_join))
+def _changed(results: DataFrame, source: StoredTable, key: list[str]) -> DataFrame:
+    """Of one result row per ``key``, those whose key is in the latest write to their source."""
+    if source.previous_version() is None:
+        return results
+    return results.join(source.last_written().select(*key).distinct(), key, "left_semi")
 
 
 def track_monthly_counts(
@@ -83,8 +75,10 @@ def track_monthly_counts(
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_MONTH, "station").agg(F.sum("readings").alias("readings"))
 
+    partials = _Partials(job.table("partials"), _MONTH, merge)
+
     def handle(batch: DataFrame, number: int) -> None:
-        by_month = _accumulate(job, batch, number, merge, _MONTH, _few_groups).groupBy(*_MONTH)
+        by_month = partials.add(batch, number).groupBy(*_MONTH)
         counts = by_month.agg(F.sum("readings").alias("reading_count"), F.count("*").alias("station_count"))
         job.result.upsert(counts, _MONTH, number)
 
@@ -100,9 +94,11 @@ def track_regional_precipitation(
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_MONTH, "station").agg(exact_sum(F.col("monthly_prec")).alias("monthly_prec"))
 
+    partials = _Partials(job.table("partials"), _MONTH, merge)
+
     def handle(batch: DataFrame, number: int) -> None:
         key = ["region_name", *_MONTH]
-        totals = per_region(_accumulate(job, batch, number, merge, _MONTH, _few_groups), region_lists)
+        totals = per_region(partials.add(batch, number), region_lists)
         means = pool_monthly_totals(totals, by=["region_name"]).select(
             *key, "station_count", F.col("mean_prec").alias("avgMonthlyPrecipitation")
         )
@@ -127,18 +123,20 @@ def track_deduplicated_daily_totals(
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*day, "obs_time", "value").agg(F.sum("late_rows").alias("late_rows"))
 
+    partials = _Partials(job.table("partials"), ["obs_date"], merge)
+
     def handle(batch: DataFrame, number: int) -> None:
         job.table(LATE_ROWS).append(batch.where(late), number)
         # All of a day's late records become one row without a value.
         on_time = (F.when(~late, F.col(name)).alias(name) for name in ("obs_time", "value"))
         marked = batch.select(*day, *on_time, late.cast("int").alias("late_rows"))
-        by_day = _accumulate(job, marked, number, merge, ["obs_date", "station"], _any_groups).groupBy(*day)
+        by_day = partials.add(marked, number).groupBy(*day)
         totals = by_day.agg(
             F.count("value").alias("readings"),
             exact_sum(F.col("value")).alias("daily_prec"),
             F.sum("late_rows").alias("late_rows"),
         )
-        job.result.upsert(totals, day, number)
+        job.result.upsert(_changed(totals, partials.table, day), day, number)
 
     return job.start(records.where(is_usable()), handle)
 
@@ -163,12 +161,13 @@ def track_stations_in_bands(
         by_day = rows.groupBy(*station_year, "obs_date")
         return by_day.agg(exact_sum(F.col("daily_prec")).alias("daily_prec"), F.max("max_temp").alias("max_temp"))
 
+    partials, yearly = _Partials(job.table("partials"), ["year"], merge), job.table("yearly_maxima")
+
     def handle(batch: DataFrame, number: int) -> None:
-        days = _accumulate(job, batch, number, merge, station_year, _small_groups)
-        by_year = days.withColumnRenamed("daily_prec", "max_daily_prec").groupBy(*station_year)
-        yearly = job.table("yearly_maxima")
-        yearly.upsert(by_year.agg(*maxima), station_year, number)
-        stations = _touched_rows(yearly, ["station"], _small_groups).groupBy("station").agg(*maxima)
+        days = partials.add(batch, number).withColumnRenamed("daily_prec", "max_daily_prec")
+        years = days.groupBy(*station_year).agg(*maxima)
+        yearly.upsert(_changed(years, partials.table, station_year), station_year, number)
+        stations = _changed(yearly.read().groupBy("station").agg(*maxima), yearly, ["station"])
         job.result.upsert(stations, ["station"], number, remove_where=~in_bands.eqNullSafe(True))
 
     # Temperatures carry no day, so each batch leaves one row of them per station and year.

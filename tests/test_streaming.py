@@ -1,5 +1,7 @@
 """Streaming jobs revise their results, and lose and double nothing when they are stopped."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -7,12 +9,17 @@ from pyspark.sql import functions as F
 from gaugeline.forecasting.config import CORRECTED
 from gaugeline.forecasting.point import forecast
 from gaugeline.operators.readings import usable_readings
+from gaugeline.plans.concurrent import map_concurrently
+from gaugeline.queries import streams
+from gaugeline.queries.catalog import result_sql
 from gaugeline.sources.archive import Archive
+from gaugeline.sources.stored import StoredTable
 from gaugeline.streaming import aggregates, rollups
 from gaugeline.streaming.forecast import track_forecast
 from gaugeline.streaming.ingest import QUARANTINE, ingest_lines
 from gaugeline.streaming.job import StreamJob
 from gaugeline.streaming.replay import replay
+from tests.support.compare import assert_same_rows, run_duckdb
 from tests.support.files import stopped_at_commit
 from tests.support.frames import RECORDS, STATIONS, arrow_table, day, frame, listed, rows_of
 
@@ -111,6 +118,14 @@ def test_a_station_seen_in_two_batches_counts_once(job, inbox, after):
     assert job.result.last_written().count() == 1
 
 
+def test_a_batch_reads_back_only_the_partials_of_its_own_years(job, inbox, monkeypatch, capsys):
+    monkeypatch.setattr(StoredTable, "upsert", lambda table, rows, *_: rows.explain("formatted"))
+    for date in ("2000-07-01", "2010-07-01"):
+        inbox.deliver(record("A", date, 10.0))
+        rollups.track_monthly_counts(inbox.readings, job).awaitTermination()
+    assert "GreaterThanOrEqual(year,2010), LessThanOrEqual(year,2010)" in capsys.readouterr().out
+
+
 def test_regional_means_take_in_later_batches(spark, job, inbox):
     regions = listed(spark, "A", "A", "B").withColumn("region_name", F.lit("East"))
     first = [record("A", "2000-07-01", 10.0)]
@@ -183,6 +198,21 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark
     assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 2
 
 
+def test_results_hold_over_many_batches_while_their_tables_are_rewritten(spark, sample_archive, monkeypatch):
+    monkeypatch.setattr(streams, "replay", partial(replay, batches=5))
+    monkeypatch.setattr("gaugeline.streaming.job.StoredTable", partial(StoredTable, max_folders=3))
+    queries = [
+        streams.stream_monthly_counts,
+        streams.stream_regional_precipitation,
+        streams.stream_deduplicated_daily_total,
+        streams.stream_stations_in_bands,
+        streams.stream_kernel_forecast,
+    ]
+    results = map_concurrently(spark, lambda query: query(spark, sample_archive).toArrow(), queries)
+    for query, result in zip(queries, results):
+        assert_same_rows(result, run_duckdb(result_sql(query), sample_archive))
+
+
 def test_a_replay_has_several_batches_and_streams_a_large_table_in_place(spark, sample_archive, tmp_path):
     sample = Archive(spark, sample_archive)
     in_parts = Archive(spark, str(tmp_path))
