@@ -10,7 +10,6 @@ from gaugeline.defaults import TARGET_DATE, TARGET_HOURS, TARGET_LATITUDE, TARGE
 from gaugeline.forecasting.config import CORRECTED, KernelConfig
 from gaugeline.forecasting.sums import (
     at_target_hours,
-    hour_kernel,
     place_kernel,
     pool,
     predictions,
@@ -122,7 +121,7 @@ def station_influence(
     config: KernelConfig = CORRECTED,
 ) -> DataFrame:
     """``station, readings, sum_share, product_share``: each station's part of one forecast's total weight."""
-    own = pool(weigh(station_hour_sums(temperature, date, config), hour_kernel(hour, config)), "station")
+    own = at_target_hours(station_hour_sums(temperature, date, config), [hour], config, "station")
     located = own.join(distances_under(config, stations, latitude, longitude), "station")
     weights = [f"{kernel}_weight" for kernel in KERNELS]
     weighted = checkpoint(weigh(located, place_kernel(config)).select("station", "readings", *weights))

@@ -25,9 +25,8 @@ from gaugeline.forecasting.sums import (
 )
 from gaugeline.functions.dates import DAYS_PER_YEAR, day_distance
 from gaugeline.functions.kernels import gaussian
-from gaugeline.operators.features import checked_hours
 from gaugeline.operators.stations import with_distance_to_targets
-from gaugeline.options import require_place, require_positive
+from gaugeline.options import checked_hours, require_place, require_positive
 from gaugeline.plans.requests import repeat_per_request
 from gaugeline.plans.skew import lookup_join
 
@@ -115,6 +114,7 @@ def forecast_days_ahead(
 
     The day kernel repeats every 365 days, so the history is folded onto its last 365 dates.
     """
+    require_positive("days", days)
     hours, start = checked_hours(hours), F.lit(first_date)
     distances = distances_under(config, stations, latitude, longitude)
     places = distances.select("station", place_kernel(config).alias("place"))

@@ -40,15 +40,18 @@ def apply_load(readings: DataFrame, table: StoredTable, number: int) -> None:
     table.upsert(totals, _KEY, number)
 
 
-def refresh_monthly_totals(records: DataFrame, table: StoredTable, cutoffs: Sequence[datetime.date]) -> None:
-    """Apply archive records in loads 1, 2, ..., split where ``received_at`` reaches each cutoff.
-
-    The last load takes everything after the last cutoff. A rerun goes on with the first load that
-    the table lacks.
+def refresh_monthly_totals(
+    records: DataFrame, table: StoredTable, cutoffs: Sequence[datetime.date], final: bool = False
+) -> None:
+    """Apply archive records in loads 1, 2, ..., each ending where ``received_at`` reaches a cutoff.
+
+    A rerun, with the same cutoffs or with later ones added, goes on with the first load that the
+    table lacks. With ``final``, one more load takes all remaining records, after which no further
+    cutoffs may be added.
     """
     received = F.col("received_at")
-    bounds = [None, *(F.lit(cutoff).cast("timestamp_ntz") for cutoff in sorted(cutoffs)), None]
-    for number, (start, end) in enumerate(pairwise(bounds), start=1):
+    ends = [F.lit(cutoff).cast("timestamp_ntz") for cutoff in sorted(cutoffs)] + ([None] if final else [])
+    for number, (start, end) in enumerate(pairwise([None, *ends]), start=1):
         load = records if start is None else records.where(received >= start)
         load = load if end is None else load.where(received < end)
         apply_load(usable_readings(load), table, number)

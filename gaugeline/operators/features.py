@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.dates import ALL_HOURS, day_distance, hour_distance, month_key, period_label, year_key
+from gaugeline.functions.dates import day_distance, hour_distance, month_key, period_label, year_key
 from gaugeline.functions.kernels import Kernel, combine_weights, gaussian
 from gaugeline.functions.numbers import Rounding, rounded_ratio
-from gaugeline.options import require_positive
+from gaugeline.options import checked_hours, require_positive
 
 
 def with_calendar_parts(readings: DataFrame) -> DataFrame:
@@ -41,6 +41,8 @@ def with_day_distance(readings: DataFrame, date: datetime.date | Column, circula
 
 def with_hour_distance(readings: DataFrame, hour: int | Column) -> DataFrame:
     """Add ``hour_distance``: hours from the reading to ``hour`` on the clock, null without an hour."""
+    if isinstance(hour, int):
+        checked_hours([hour])
     return readings.withColumn("hour_distance", hour_distance(F.col("obs_hour"), F.lit(hour)))
 
 
@@ -57,13 +59,6 @@ def with_combined_weight(
     return df.withColumn(name, combine_weights([F.col(weight) for weight in weights], kernel))
 
 
-def checked_hours(hours: Sequence[int]) -> list[int]:
-    """The distinct hours in order; raises ``ValueError`` if there are none or one is not from 0 to 23."""
-    if not hours or not set(hours) <= set(ALL_HOURS):
-        raise ValueError(f"hours must be one or more of 0 to 23, not {hours!r}")
-    return sorted(set(hours))
-
-
 def expand_target_hours(df: DataFrame, hours: Sequence[int]) -> DataFrame:
     """Repeat every row once per ``target_hour``."""
     return df.withColumn("target_hour", F.explode(F.lit(checked_hours(hours))))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.dates import month_key, year_key
 from gaugeline.functions.numbers import Rounding, exact_sum, rounded_ratio
+from gaugeline.options import require_positive
 
 
 def daily_total(readings: DataFrame) -> DataFrame:
@@ -68,8 +69,7 @@ def wettest_spans(readings: DataFrame, days: int = 5) -> DataFrame:
     A span ends on a day with a reading, belongs to that day's year and may start in the year
     before. The earliest wins a tie.
     """
-    if days < 1:
-        raise ValueError(f"days must be at least 1, not {days!r}")
+    require_positive("days", days)
     span = Window.partitionBy("station").orderBy(F.unix_date("obs_date")).rangeBetween(1 - days, 0)
     spans = daily_total(readings).select(
         "station",

@@ -3,6 +3,8 @@
 import math
 from collections.abc import Collection
 
+from gaugeline.functions.dates import ALL_HOURS
+
 
 def require_choice(name: str, value: object, choices: Collection[str]) -> None:
     """Raise ``ValueError`` unless ``value`` is one of ``choices``."""
@@ -20,3 +22,10 @@ def require_place(latitude: float, longitude: float) -> None:
     """Raise ``ValueError`` unless the coordinates lie on the globe."""
     if not (abs(latitude) <= 90 and abs(longitude) <= 180):
         raise ValueError(f"no place has latitude {latitude!r} and longitude {longitude!r}")
+
+
+def checked_hours(hours: Collection[int]) -> list[int]:
+    """The distinct hours in order. Raises ``ValueError`` if there are none or one is not from 0 to 23."""
+    if not hours or not all(hour in ALL_HOURS for hour in hours):
+        raise ValueError(f"hours must be one or more of 0 to 23, not {hours!r}")
+    return sorted(set(hours))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.operators.readings import usable_readings
+from gaugeline.operators.readings import is_usable, usable_readings
 from gaugeline.queries import sql_parts as sql
 from gaugeline.queries.forecasts import CORRECTED_FORECAST
 from gaugeline.queries.precipitation import STATIONS_IN_BANDS_SQL
 from gaugeline.queries.temperature import MONTHLY_MEAN_TEMPERATURE_SQL, YEARLY_RECORDS
-from gaugeline.sources.archive import Archive, as_records
+from gaugeline.sources.archive import VALUE_COLUMNS, Archive, as_records
 from gaugeline.sources.lines import GOOD
 from gaugeline.streaming import aggregates, rollups
 from gaugeline.streaming.forecast import track_forecast
@@ -21,19 +21,17 @@ def _new_job(spark: SparkSession, data_dir: str, measure: str) -> StreamJob:
     return backfill_job(Archive(spark, data_dir), f"{measure}_readings")
 
 
-def _records(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
-    return as_records(replay(Archive(spark, data_dir), f"{measure}_readings"), measure)
-
-
-def _readings(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
-    return usable_readings(_records(spark, data_dir, measure))
+def _usable(spark: SparkSession, data_dir: str, measure: str, *more_columns: str) -> DataFrame:
+    """A stream of the usable records, with ``station, obs_date, value`` and only the further columns named."""
+    columns = ["station", "obs_date", VALUE_COLUMNS[measure], *more_columns]
+    return as_records(replay(Archive(spark, data_dir), f"{measure}_readings", columns), measure).where(is_usable())
 
 
 def stream_read_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every temperature line's verdict and reading, once ingested into a table and a quarantine."""
     archive = Archive(spark, data_dir)
     job = backfill_job(archive, "temperature_lines")
-    ingest_lines(replay(archive, "temperature_lines"), job).awaitTermination()
+    ingest_lines(replay(archive, "temperature_lines", ["line_id", "raw_line"]), job).awaitTermination()
     rejected = job.table(QUARANTINE).read().drop("raw_line")
     accepted = job.result.read().withColumn("verdict", F.lit(GOOD)).withColumnRenamed("value", "temp_c")
     return rejected.unionByName(accepted, allowMissingColumns=True)
@@ -50,7 +48,7 @@ SELECT line_id, verdict FROM parsed WHERE verdict <> 'good'
 def stream_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's temperature records with their station and date, kept current from a stream."""
     job = _new_job(spark, data_dir, "temperature")
-    aggregates.track_yearly_records(_readings(spark, data_dir, "temperature"), job).awaitTermination()
+    aggregates.track_yearly_records(_usable(spark, data_dir, "temperature"), job).awaitTermination()
     return job.result.read().withColumnRenamed("value", "temp_c")
 
 
@@ -60,7 +58,7 @@ STREAM_YEARLY_EXTREMES_SQL = f"SELECT * FROM {YEARLY_RECORDS}"
 def stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts of warm readings and of the stations behind them, kept current from a stream."""
     job = _new_job(spark, data_dir, "temperature")
-    rollups.track_monthly_counts(_readings(spark, data_dir, "temperature"), job).awaitTermination()
+    rollups.track_monthly_counts(_usable(spark, data_dir, "temperature"), job).awaitTermination()
     return job.result.read()
 
 
@@ -73,7 +71,7 @@ FROM {sql.TEMPERATURE} WHERE year(obs_date) BETWEEN 1950 AND 2014 AND value >= 1
 def stream_monthly_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's standard monthly mean temperature, revised as late readings arrive."""
     job = _new_job(spark, data_dir, "temperature")
-    aggregates.track_monthly_mean_temperature(_readings(spark, data_dir, "temperature"), job).awaitTermination()
+    aggregates.track_monthly_mean_temperature(_usable(spark, data_dir, "temperature"), job).awaitTermination()
     return job.result.read()
 
 
@@ -83,8 +81,8 @@ STREAM_MONTHLY_MEAN_TEMPERATURE_SQL = f"SELECT * FROM ({MONTHLY_MEAN_TEMPERATURE
 def stream_stations_in_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations in the temperature and precipitation bands, kept current from both streams."""
     job = _new_job(spark, data_dir, "temperature")
-    temperature = _readings(spark, data_dir, "temperature")
-    precipitation = _readings(spark, data_dir, "precipitation")
+    temperature = _usable(spark, data_dir, "temperature")
+    precipitation = _usable(spark, data_dir, "precipitation")
     rollups.track_stations_in_bands(temperature, precipitation, job).awaitTermination()
     return job.result.read()
 
@@ -95,7 +93,7 @@ STREAM_STATIONS_IN_BANDS_SQL = f"SELECT * FROM ({STATIONS_IN_BANDS_SQL})"
 def stream_regional_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region's mean monthly precipitation, kept current from a stream."""
     job, region_lists = _new_job(spark, data_dir, "precipitation"), Archive(spark, data_dir).region_lists()
-    readings = _readings(spark, data_dir, "precipitation")
+    readings = _usable(spark, data_dir, "precipitation")
     rollups.track_regional_precipitation(readings, region_lists, job).awaitTermination()
     return job.result.read()
 
@@ -110,7 +108,8 @@ FROM {sql.PRECIPITATION} JOIN {sql.MEMBERS} USING (station) WHERE year(obs_date)
 def stream_latest_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's most recent temperature, whatever the order in which readings arrive."""
     job = _new_job(spark, data_dir, "temperature")
-    aggregates.track_latest_readings(_records(spark, data_dir, "temperature"), job).awaitTermination()
+    records = _usable(spark, data_dir, "temperature", "obs_time", "received_at")
+    aggregates.track_latest_readings(records, job).awaitTermination()
     return job.result.read().withColumnRenamed("value", "temp_c")
 
 
@@ -123,7 +122,8 @@ QUALIFY row_number() OVER (PARTITION BY station ORDER BY obs_date DESC, obs_time
 def stream_deduplicated_daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily precipitation from a stream, with resent readings counted once and very late ones set aside."""
     job = _new_job(spark, data_dir, "precipitation")
-    rollups.track_deduplicated_daily_totals(_records(spark, data_dir, "precipitation"), job).awaitTermination()
+    records = _usable(spark, data_dir, "precipitation", "obs_time", "received_at")
+    rollups.track_deduplicated_daily_totals(records, job).awaitTermination()
     return job.result.read()
 
 
@@ -142,7 +142,8 @@ FROM marked GROUP BY ALL
 def stream_kernel_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected forecast for the standard place and day, refreshed as readings arrive."""
     job, stations = _new_job(spark, data_dir, "temperature"), Archive(spark, data_dir).stations()
-    track_forecast(_readings(spark, data_dir, "temperature"), stations, job).awaitTermination()
+    readings = usable_readings(_usable(spark, data_dir, "temperature", "obs_time"))
+    track_forecast(readings, stations, job).awaitTermination()
     return job.result.read()
 
 

@@ -77,8 +77,8 @@ FROM archived FULL JOIN delivery USING (station, obs_date, obs_time)
 
 def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly precipitation of each station, after four loads in order of arrival."""
-    table = _new_table(spark, "monthly_totals")
-    monthly_totals.refresh_monthly_totals(Archive(spark, data_dir).records("precipitation"), table, LOAD_CUTOFFS)
+    records, table = Archive(spark, data_dir).records("precipitation"), _new_table(spark, "monthly_totals")
+    monthly_totals.refresh_monthly_totals(records, table, LOAD_CUTOFFS, final=True)
     return table.read()
 
 

@@ -37,8 +37,7 @@ def as_records(table: DataFrame, measure: str) -> DataFrame:
     *Records* are rows as they were received, with nothing removed:
     ``station, obs_date, obs_time, value, received_at``.
     """
-    value = F.col(VALUE_COLUMNS[measure]).alias("value")
-    return table.select("station", "obs_date", "obs_time", value, "received_at")
+    return table.withColumnRenamed(VALUE_COLUMNS[measure], "value").drop("quality", "remark")
 
 
 @dataclass(frozen=True)

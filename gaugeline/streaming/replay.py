@@ -1,7 +1,7 @@
 """Feed stored tables to streaming jobs, to backfill a new job or to rebuild one."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +26,13 @@ def backfill_job(archive: Archive, name: str) -> StreamJob:
     return StreamJob(spark, fresh_folder(spark, f"backfill-{name}"), state_partitions=partitions)
 
 
-def replay(archive: Archive, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """An archive table as a stream of about ``batches`` micro-batches, in no particular order.
+def replay(archive: Archive, name: str, columns: Sequence[str], batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Some columns of an archive table as a stream of about ``batches`` micro-batches, in no particular order.
 
     A table with several files per batch is streamed where it lies. One with fewer is first cut
     into smaller files in the shared folder, because a file cannot be divided between batches.
     """
-    spark, table, path = archive.spark, archive.table(name), archive.path(name)
+    spark, table, path = archive.spark, archive.table(name).select(*columns), archive.path(name)
     files = len(table.inputFiles())
     if files < batches * _FILES_PER_BATCH:
         path = fresh_folder(spark, f"replay-{name}")

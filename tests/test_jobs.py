@@ -110,10 +110,12 @@ def test_monthly_totals_resume_at_the_first_unfinished_load(spark, table):
     rows = [("A", "2014-06-01", None, value, received) for received, value in arrivals.items()]
     records = frame(spark, [*rows, ("B", "2014-06-01", None, 5.0, "2014-06-02 00:00:00")], RECORDS)
     cutoffs = [day("2014-07-01"), day("2015-01-01")]
+    monthly_totals.refresh_monthly_totals(records, table, cutoffs[:1])
+    assert rows_of(table.read())[0] == ("A", 2014, 6, 0.1, 1, 1)
     with stopped_at_commit(table.path, 3):
-        monthly_totals.refresh_monthly_totals(records, table, cutoffs)
+        monthly_totals.refresh_monthly_totals(records, table, cutoffs, final=True)
     assert rows_of(table.read())[0] == ("A", 2014, 6, 0.3, 2, 2)
     for _ in range(2):
-        monthly_totals.refresh_monthly_totals(records, table, cutoffs)
+        monthly_totals.refresh_monthly_totals(records, table, cutoffs, final=True)
         assert rows_of(table.read()) == [("A", 2014, 6, 0.7, 3, 3), ("B", 2014, 6, 5.0, 1, 1)]
     assert table.last_written().count() == 1

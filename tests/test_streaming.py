@@ -219,7 +219,7 @@ def test_a_replay_has_several_batches_and_streams_a_large_table_in_place(spark,
     sample.table("temperature_lines").repartition(12).write.parquet(in_parts.path("temperature_lines"))
     for number, archive in enumerate((sample, in_parts)):
         job = StreamJob(spark, str(tmp_path / f"job-{number}"))
-        sources = replay(archive, "temperature_lines").select("_metadata.file_path")
+        sources = replay(archive, "temperature_lines", ["line_id"]).select("_metadata.file_path")
         job.start(sources, job.result.append).awaitTermination()
         assert job.result.version() == 2
         assert job.result.read().count() == sample.table("temperature_lines").count()
