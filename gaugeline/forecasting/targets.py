@@ -18,6 +18,7 @@ from gaugeline.forecasting.config import CORRECTED, KernelConfig
 from gaugeline.forecasting.sums import SUMS, at_target_hours, pool, predictions, usable_history
 from gaugeline.functions.dates import DAYS_PER_YEAR, HOURS_PER_DAY
 from gaugeline.functions.matrices import distance_matrix_km
+from gaugeline.operators.features import expand_target_hours
 from gaugeline.operators.stations import site_distances, usable_targets
 from gaugeline.plans.requests import request_batches
 from gaugeline.plans.skew import lookup_join
@@ -144,9 +145,15 @@ def forecast_targets(
     """``target_id, kernel, target_hour, prediction`` for every request.
 
     ``targets`` has a unique ``target_id``, a ``latitude``, a ``longitude`` and a ``target_date``.
-    A request without a usable place, date or history keeps its rows, with null predictions.
+    A request without a usable place, date or history keeps its rows, with null predictions. Equal
+    requests are computed once, and so agree to the last digit.
     """
-    sums = target_sums(temperature, stations, targets, [config.bandwidths[:2]], config, targets_per_scan)
-    every_target = sums.unionByName(targets.select("target_id"), allowMissingColumns=True)
-    labelled = predictions(at_target_hours(every_target, hours, config, "target_id"), ["target_id", "target_hour"])
+    request = ["latitude", "longitude", "target_date"]
+    distinct = checkpoint(targets.groupBy(*request).agg(F.min("target_id").alias("target_id")))
+    sums = target_sums(temperature, stations, distinct, [config.bandwidths[:2]], config, targets_per_scan)
+    answers = at_target_hours(sums, hours, config, "target_id").join(distinct, "target_id").drop("target_id")
+    answered = expand_target_hours(targets.select("target_id", *request), hours).join(
+        answers, [*request, "target_hour"], "left"
+    )
+    labelled = predictions(answered, ["target_id", "target_hour"])
     return labelled.select("target_id", "kernel", "target_hour", "prediction")

@@ -113,7 +113,7 @@ def fill_missing_values(
     hours_apart = hour_distance(F.col("obs_hour"), F.col("donor_hour"))
     weight = gaussian(F.col("days_apart"), h_date) * gaussian(hours_apart, h_time)
     estimate = F.try_divide(F.sum(weight * F.col("total")), F.sum(weight * F.col("readings")))
-    by_hour = reach.join(donors, ["station", "donor_date"]).groupBy(*hour)
+    by_hour = reach.join(donors, donor_day).groupBy(*hour)
     estimates = by_hour.agg(F.sum("readings").alias("donors"), zero_if_tiny(estimate).alias("estimate"))
     return gaps.join(estimates, hour, "left").select(
         "station",

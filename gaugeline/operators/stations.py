@@ -11,6 +11,7 @@ from gaugeline.functions.geo import Point, great_circle_km, is_on_globe
 from gaugeline.options import require_place
 from gaugeline.plans.requests import repeat_per_request
 from gaugeline.plans.skew import lookup_join, spread
+from gaugeline.plans.workspace import checkpoint
 
 _SITE = ("latitude", "longitude", "station")
 
@@ -66,15 +67,17 @@ def with_distance_to_targets(
     position = F.struct("latitude", "longitude")
     by_station = located_stations(stations).groupBy("station")
     extent = by_station.agg(F.min(position).alias("position"), (F.min(position) != F.max(position)).alias("moved"))
+    placed = checkpoint(summaries.join(extent, "station"))
 
-    settled = summaries.join(extent.where("NOT moved"), "station").select(*summaries.columns, "position.*")
+    settled = placed.where("NOT moved").select(*summaries.columns, "position.*")
     distance = great_circle_km(Point.columns(), Point.columns("target_"), radius_km, swap_axes)
     from_settled = repeat_per_request(spread(settled, *_SITE), targets).withColumn("distance_km", distance)
 
-    moves = stations.join(extent.where("moved").select("station"), "station")
+    moved = placed.where("moved").select(*summaries.columns)
+    moves = lookup_join(stations.select(*_SITE), moved.select("station"), ["station"], "left_semi")
     per_target = site_distances(moves, targets, radius_km, swap_axes).groupBy("station", *targets.columns)
     # Spark's size estimate overlooks the repetition, and could have it broadcast these distances.
-    from_moved = per_target.agg(F.min("distance_km").alias("distance_km")).hint("merge").join(summaries, "station")
+    from_moved = per_target.agg(F.min("distance_km").alias("distance_km")).hint("merge").join(moved, "station")
     return from_settled.drop("latitude", "longitude").unionByName(from_moved)
 
 

@@ -156,7 +156,8 @@ def stream_closed_daily_extremes(spark: SparkSession, data_dir: str) -> DataFram
     The job runs once after each period's records reach its inbox, as it would under a scheduler.
     The newest 46 days are still open at the end, and have no rows yet.
     """
-    job, records = _new_job(spark, data_dir, "temperature"), Archive(spark, data_dir).records("temperature")
+    job = _new_job(spark, data_dir, "temperature")
+    records = Archive(spark, data_dir).records("temperature").drop("obs_time")
     inbox = f"{job.folder}/inbox"
     for arrivals in arrival_periods(records):
         arrivals.write.mode("append").parquet(inbox)

@@ -80,6 +80,14 @@ def test_each_target_is_forecast_from_its_own_past(spark, inputs, config, target
         assert prediction == pytest.approx(predict(HISTORY, REGISTER, place, date, hour, config, kernel), rel=1e-10)
 
 
+def test_equal_requests_agree_exactly_and_unusable_ones_keep_their_rows(spark, inputs):
+    requests = [REQUESTS[0], (8, *REQUESTS[0][1:]), (9, math.nan, None, TARGET_DATE)]
+    forecast = rows_of(forecast_targets(*inputs, frame(spark, requests, TARGETS)))
+    first, again, unusable = ([row[3] for row in forecast if row[0] == target] for target in (1, 8, 9))
+    assert first == again and None not in first
+    assert unusable == [None] * 22
+
+
 def test_a_grid_chooses_the_nearest_register_row_for_each_point(inputs):
     forecast = rows_of(sweeps.forecast_grid(*inputs, sweeps.Grid(55, 67, 11, 23, step=6), hours=[6]))
     assert [row[:2] for row in forecast] == [(north, east) for north in (55, 61, 67) for east in (11, 17, 23)]
