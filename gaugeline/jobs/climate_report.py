@@ -23,7 +23,7 @@ from gaugeline.operators.temperature import (
 )
 from gaugeline.operators.weather import stations_in_bands
 from gaugeline.plans.concurrent import map_concurrently
-from gaugeline.plans.ranking import first_rows_per_group
+from gaugeline.plans.ranking import first_rows
 from gaugeline.plans.workspace import checkpoint
 from gaugeline.sources.delivery import Delivery
 from gaugeline.sources.files import require_absent
@@ -179,10 +179,7 @@ def climate_report_top_rows(
     tables = {f"delivered_{name}": table for name, table in inputs._asdict().items()}
     register_tables(tables)
     results = climate_results(ReportInputs(*map(spark.table, tables)), settings)
-    return {
-        name: first_rows_per_group(result, [], _presentation_order(name, result), k)
-        for name, result in results.items()
-    }
+    return {name: first_rows(result, _presentation_order(name, result), k) for name, result in results.items()}
 
 
 def stack_results(results: dict[str, DataFrame]) -> DataFrame:

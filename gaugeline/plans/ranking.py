@@ -29,6 +29,11 @@ def with_sort_position(ordered: DataFrame, name: str = "sort_pos") -> DataFrame:
     return numbered.withColumn(name, literal_array(list(starts), LongType())[partition] + row_in_partition)
 
 
+def first_rows(df: DataFrame, order: Sequence[Column | str], k: int, name: str = "sort_pos") -> DataFrame:
+    """The first ``k`` rows, numbered from 1. Only those reach the task that numbers them."""
+    return df.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
 def first_rows_per_group(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, name: str = "sort_pos"
 ) -> DataFrame:

@@ -3,6 +3,8 @@
 A batch is combined before it is shuffled, and touches only the state of its own keys.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,8 +22,12 @@ _SECONDS_PER_DAY = 86_400
 
 
 def track_yearly_records(readings: DataFrame, job: StreamJob, years: Years | None = RECORD_YEARS) -> StreamingQuery:
-    """Keep :func:`~gaugeline.operators.temperature.yearly_records` current."""
-    return job.start_stateful(yearly_records(readings, years), job.result.replace, "complete")
+    """Keep :func:`~gaugeline.operators.temperature.yearly_records` current.
+
+    The state is one row per year, so it takes one partition whatever the job asks for.
+    """
+    records = yearly_records(readings, years)
+    return replace(job, state_partitions=1).start_stateful(records, job.result.replace, "complete")
 
 
 def track_latest_readings(records: DataFrame, job: StreamJob) -> StreamingQuery:

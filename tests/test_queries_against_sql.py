@@ -48,7 +48,7 @@ def results(request, spark, archive) -> Iterator[dict[str, Future]]:
     def run(name: str) -> pa.Table:
         return QUERIES[name](spark, archive).toArrow()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
 

@@ -54,7 +54,7 @@ def inbox(spark, tmp_path):
 
 @pytest.fixture
 def job(spark, tmp_path):
-    return StreamJob(spark, str(tmp_path / "job"))
+    return StreamJob(spark, str(tmp_path / "job"), state_partitions=2)
 
 
 def run_with_a_stop(start, job, inbox, first, second, after=False):
