@@ -1,6 +1,6 @@
 """Ready-made analyses of an archive, with the standard parameters.
 
-Every public function in these modules takes ``(spark, data_dir)``, where ``data_dir`` is an
+Every public function of a topic module takes ``(spark, data_dir)``, where ``data_dir`` is an
 :class:`~gaugeline.sources.archive.Archive` folder, and returns a DataFrame. Those that publish
 files or tables write them to a new folder under ``spark.checkpoint.dir`` and return what they wrote.
 
