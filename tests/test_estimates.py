@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from gaugeline.operators import sketches, zones
@@ -104,3 +105,8 @@ def test_zones_are_never_empty_however_few_the_points(spark, points, count):
     result = zones.station_climate_zones(readings(spark, [*rows, ("summer only", seasons[0], 20.0)])).toArrow()
     assert result.num_rows == len(points)
     assert_good_zones(result, count)
+
+
+def test_zones_recover_from_missing_and_empty_clusters(spark, sample_archive, monkeypatch):
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda _: [np.array([15.0, -3.0]), np.array([500.0, 500.0])])
+    assert_good_zones(climatology.station_climate_zones(spark, sample_archive).toArrow(), 4)

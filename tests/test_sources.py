@@ -45,6 +45,8 @@ def test_precipitation_does_without_a_time(spark, tmp_path):
 
 
 def test_the_last_good_register_line_wins_across_splits_and_files(spark, tmp_path):
+    # Spark reads the largest splits first, so it comes to this file last.
+    write_lines(tmp_path / "0.csv", ["1;earlier file;;59;16"])
     write_lines(tmp_path / "a.csv", [f"{number % 3};entry {number};1;58;15" for number in range(3000)])
     write_lines(tmp_path / "b.csv", ["0;later file;;59;16", "1;off the globe;1;95;15"])
     spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
