@@ -157,7 +157,13 @@ def _lattice_forecast(
 
 
 def _exact_forecast(history: DataFrame, requests: DataFrame, config: KernelConfig) -> DataFrame:
-    """``station, target_hour, prediction`` with one term for every station."""
+    """``station, target_hour, prediction`` with one term for every station.
+
+    Requests at one spot and hour share the work, unless they have a history of their own to hold out.
+    """
+    question = ["latitude", "longitude", "target_hour", "hold_out", "held_out"]
+    hold_out = F.col("own_weight") > 0
+    asked = requests.withColumns({"hold_out": hold_out, "held_out": F.when(hold_out, F.col("station")).otherwise("")})
     sources = history.select(
         *(F.col(name).alias(f"source_{name}") for name in ("station", "latitude", "longitude")),
         "obs_hour",
@@ -165,13 +171,14 @@ def _exact_forecast(history: DataFrame, requests: DataFrame, config: KernelConfi
         "total",
     )
     terms = (
-        repeat_per_request(spread(sources, "source_station"), requests)
-        .where(~F.col("hold_out") | (F.col("station") != F.col("source_station")))
+        repeat_per_request(spread(sources, "source_station"), asked.select(*question).distinct())
+        .where(~F.col("hold_out") | (F.col("held_out") != F.col("source_station")))
         .withColumn("distance_km", great_circle_km(Point.columns(), Point.columns("source_"), config.radius_km))
     )
     weight = place_kernel(config) * hour_kernel(F.col("target_hour"), config)
-    sums = terms.groupBy(*_REQUEST).agg(*_weighted_sums(weight, ["weight", "total"]))
-    return requests.join(sums, _REQUEST, "left").select(*_REQUEST, F.try_divide("total", "weight").alias("prediction"))
+    sums = checkpoint(terms.groupBy(*question).agg(*_weighted_sums(weight, ["weight", "total"])))
+    answered = lookup_join(asked, sums, question, "left")
+    return answered.select(*_REQUEST, F.try_divide("total", "weight").alias("prediction"))
 
 
 def _forecast_requests(

@@ -42,6 +42,8 @@ def _with_array_mean(tallies: Column, term: Callable[[Column], Column], then: Ca
 
 
 def _clip_as_arrays(tallies: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
+    """Fold the passes over each group's array. A group stops working once a pass leaves it unchanged."""
+
     def survivors(left: Column) -> Column:
         def given_mean(mean: Column) -> Column:
             return _with_array_mean(
@@ -80,6 +82,7 @@ def _clip_as_arrays(tallies: DataFrame, sigmas: float, max_passes: int) -> DataF
 
 
 def _clip_as_rows(tallies: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
+    """Run each pass as aggregates joined back to the rows, marking the pass that removed each value."""
     value, is_kept = F.col("value"), F.col("removed_in").isNull()
     kept_count = F.when(is_kept, F.col("count")).otherwise(0)
 

@@ -11,6 +11,7 @@ from gaugeline.defaults import TARGET_DATE, TARGET_HOURS
 from gaugeline.forecasting import evaluation, network, point, sweeps
 from gaugeline.forecasting.config import CORRECTED, STANDARD, KernelConfig
 from gaugeline.forecasting.targets import forecast_targets
+from gaugeline.plans.requests import repeat_per_request
 from tests.support.brute_force import predict
 from tests.support.frames import STATIONS, day, frame, in_order, readings, rows_of
 
@@ -163,6 +164,20 @@ class TestAcrossTheNetwork:
         for station, hour, _, prediction in forecast:
             self.assert_close(prediction, [row for row in self.HISTORY if row[0] != station], station, hour, 0.05)
 
+    def test_stations_on_one_remote_spot_share_an_exact_forecast(self, spark, monkeypatch):
+        asked = []
+
+        def counting(rows, requests):
+            asked.append(requests.count())
+            return repeat_per_request(rows, requests)
+
+        monkeypatch.setattr(network, "repeat_per_request", counting)
+        register = self.REGISTER[len(self.OUTPOSTS) :] + [(f"new{index}", 0.0, 0.0) for index in range(500)]
+        sites = network.forecast_all_sites(readings(spark, self.HISTORY), frame(spark, register, STATIONS))
+        exact = predict(self.HISTORY, register, (0.0, 0.0), TARGET_DATE, 12, CORRECTED, "product")
+        assert [row[1] for row in in_order(sites.where("station LIKE 'new%'"))] == pytest.approx([exact] * 500)
+        assert asked == [1]
+
     def test_a_dense_network_needs_no_exact_forecasts(self, spark, monkeypatch):
         monkeypatch.setattr(network, "_exact_forecast", lambda *_: pytest.fail("fell back to exact forecasts"))
         tables = readings(spark, self.HISTORY), frame(spark, self.REGISTER[len(self.OUTPOSTS) :], STATIONS)
