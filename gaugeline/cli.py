@@ -4,7 +4,7 @@ import argparse
 import datetime
 import inspect
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 
 from gaugeline import defaults
 from gaugeline.forecasting.config import CORRECTED, STANDARD
@@ -12,21 +12,27 @@ from gaugeline.jobs.climate_report import ReportSettings, climate_report_top_row
 from gaugeline.jobs.kernel_forecast import run_kernel_forecast
 from gaugeline.queries.catalog import all_queries
 from gaugeline.session import get_session
+from gaugeline.sources.delivery import Layout
 from gaugeline.sources.results import write_result
 
 
+def _layout(options: argparse.Namespace) -> Layout:
+    return Layout(*(getattr(options, part.name) for part in fields(Layout)))
+
+
 def _report_settings(options: argparse.Namespace) -> ReportSettings:
     divisor = "observed" if options.observed_days else defaults.MONTHLY_MEAN_DIVISOR
     return ReportSettings(options.region, divisor=divisor)
 
 
 def _report(options: argparse.Namespace) -> None:
-    run_climate_report(get_session(), options.input, options.output, _report_settings(options), options.on_bad)
+    settings, layout = _report_settings(options), _layout(options)
+    run_climate_report(get_session(), options.input, options.output, settings, options.on_bad, layout)
 
 
 def _top_rows(options: argparse.Namespace) -> None:
-    settings = _report_settings(options)
-    results = climate_report_top_rows(get_session(), options.input, settings, options.on_bad, options.rows)
+    settings, layout = _report_settings(options), _layout(options)
+    results = climate_report_top_rows(get_session(), options.input, settings, options.on_bad, layout, options.rows)
     for name, rows in results.items():
         print(name)
         rows.orderBy("sort_pos").drop("sort_pos").show(options.rows, truncate=False)
@@ -37,7 +43,9 @@ def _forecast(options: argparse.Namespace) -> None:
     preset = CORRECTED if options.corrected else STANDARD
     config = replace(preset, **{name: width for name, width in widths.items() if width is not None})
     target = options.latitude, options.longitude, options.date, options.hours
-    written = run_kernel_forecast(get_session(), options.input, options.output, *target, config, options.on_bad)
+    written = run_kernel_forecast(
+        get_session(), options.input, options.output, *target, config, options.on_bad, _layout(options)
+    )
     written.orderBy("kernel", "target_hour").show(2 * len(options.hours))
 
 
@@ -63,6 +71,8 @@ def _parser() -> argparse.ArgumentParser:
     delivery = argparse.ArgumentParser(add_help=False)
     delivery.add_argument("input", help="folder of delivered text files")
     delivery.add_argument("--on-bad", choices=("fail", "drop"), default="fail", help="what a bad line does")
+    for part in fields(Layout):
+        delivery.add_argument(f"--{part.name}", default=part.default, metavar="NAME", help="file or folder in input")
     reporting = argparse.ArgumentParser(add_help=False, parents=[delivery])
     reporting.add_argument("--region", required=True, help="the region whose precipitation is averaged")
     reporting.add_argument("--observed-days", action="store_true", help="average over observed days, not over 31")

@@ -25,7 +25,7 @@ from gaugeline.operators.weather import stations_in_bands
 from gaugeline.plans.concurrent import map_concurrently
 from gaugeline.plans.ranking import first_rows
 from gaugeline.plans.workspace import checkpoint
-from gaugeline.sources.delivery import Delivery
+from gaugeline.sources.delivery import Layout
 from gaugeline.sources.files import require_absent
 from gaugeline.sources.lines import OnBad
 from gaugeline.sources.results import read_result, write_result
@@ -67,13 +67,12 @@ class ReportInputs(NamedTuple):
     region_lists: DataFrame
 
 
-def read_inputs(spark: SparkSession, input_folder: str, on_bad: OnBad = "fail") -> ReportInputs:
-    """Read a :class:`~gaugeline.sources.delivery.Delivery`. The report has no use for the time of day."""
-    delivery = Delivery(input_folder)
+def _read_inputs(spark: SparkSession, folder: str, layout: Layout, region: str, on_bad: OnBad) -> ReportInputs:
+    """The report has no use for the time of day, so an unreadable one is no fault."""
     return ReportInputs(
-        read_temperature(spark, delivery.temperature, on_bad, require_time=False),
-        read_precipitation(spark, delivery.precipitation, on_bad),
-        read_region_lists(spark, delivery.regions),
+        read_temperature(spark, f"{folder}/{layout.temperature}", on_bad, require_time=False),
+        read_precipitation(spark, f"{folder}/{layout.precipitation}", on_bad),
+        read_region_lists(spark, f"{folder}/{layout.regions}", region),
     )
 
 
@@ -145,7 +144,12 @@ def _presentation_order(name: str, result: DataFrame) -> list[Column]:
 
 
 def run_climate_report(
-    spark: SparkSession, input_folder: str, output_folder: str, settings: ReportSettings, on_bad: OnBad = "fail"
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    settings: ReportSettings,
+    on_bad: OnBad = "fail",
+    layout: Layout = Layout(),
 ) -> dict[str, DataFrame]:
     """Write each result, sorted, to ``output_folder/<name>``, and return them as written.
 
@@ -153,7 +157,7 @@ def run_climate_report(
     """
     paths = {name: f"{output_folder}/{name}" for name in MEASURES}
     require_absent(spark, *paths.values())
-    results = climate_results(read_inputs(spark, input_folder, on_bad), settings)
+    results = climate_results(_read_inputs(spark, input_folder, layout, settings.region, on_bad), settings)
 
     def write(name: str) -> DataFrame:
         result = results[name].drop("station_id")
@@ -168,6 +172,7 @@ def climate_report_top_rows(
     input_folder: str,
     settings: ReportSettings,
     on_bad: OnBad = "fail",
+    layout: Layout = Layout(),
     k: int = defaults.TOP_ROWS,
 ) -> dict[str, DataFrame]:
     """The first ``k`` rows of each result, numbered by ``sort_pos``; yearly extremes name their station.
@@ -175,7 +180,7 @@ def climate_report_top_rows(
     The inputs stay registered for follow-up SQL, as ``delivered_temperature``,
     ``delivered_precipitation`` and ``delivered_region_lists``.
     """
-    inputs = read_inputs(spark, input_folder, on_bad)
+    inputs = _read_inputs(spark, input_folder, layout, settings.region, on_bad)
     tables = {f"delivered_{name}": table for name, table in inputs._asdict().items()}
     register_tables(tables)
     results = climate_results(ReportInputs(*map(spark.table, tables)), settings)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.defaults import TARGET_DATE, TARGET_HOURS, TARGET_LATITUDE, TARGET_LONGITUDE
 from gaugeline.forecasting.config import STANDARD, KernelConfig
 from gaugeline.forecasting.point import forecast
-from gaugeline.sources.delivery import Delivery
+from gaugeline.sources.delivery import Layout
 from gaugeline.sources.files import require_absent
 from gaugeline.sources.lines import OnBad
 from gaugeline.sources.results import read_result, write_forecast
@@ -25,16 +25,15 @@ def run_kernel_forecast(
     hours: Sequence[int] = TARGET_HOURS,
     config: KernelConfig = STANDARD,
     on_bad: OnBad = "fail",
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """Write ``hour;prediction`` lines to one folder per kernel, and return them as written.
 
-    ``input_folder`` is a :class:`~gaugeline.sources.delivery.Delivery`. ``output_folder`` must not
-    exist. ``config`` holds the bandwidths, and rejects any that is not positive.
+    ``output_folder`` must not exist. ``config`` holds the bandwidths, and rejects any that is not positive.
     """
     require_absent(spark, output_folder)
-    delivery = Delivery(input_folder)
-    temperature = read_temperature(spark, delivery.temperature, on_bad)
-    stations = read_stations(spark, delivery.stations, on_bad)
+    temperature = read_temperature(spark, f"{input_folder}/{layout.temperature}", on_bad)
+    stations = read_stations(spark, f"{input_folder}/{layout.stations}", on_bad)
     predicted = forecast(temperature, stations, latitude, longitude, date, hours, config)
     write_forecast(predicted, output_folder)
     return read_result(spark, output_folder, predicted.schema).select(*predicted.columns)

@@ -11,13 +11,20 @@ from gaugeline.queries import sql_parts as sql
 from gaugeline.queries.common import HOME_REGION
 from gaugeline.sources import text
 from gaugeline.sources.archive import Archive
-from gaugeline.sources.delivery import Delivery, restore_delivery
+from gaugeline.sources.delivery import restore_delivery
 
 _REPORT_PARTS = ("temperature", "precipitation", "regions")
 
 
-def _restored(spark: SparkSession, data_dir: str, *parts: str) -> Delivery:
-    return restore_delivery(Archive(spark, data_dir), fresh_folder(spark, "delivery"), parts)
+def _restored(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A new delivery folder with the given parts."""
+    folder = fresh_folder(spark, "delivery")
+    restore_delivery(Archive(spark, data_dir), folder, parts)
+    return folder
+
+
+def _restored_part(spark: SparkSession, data_dir: str, part: str) -> str:
+    return f"{_restored(spark, data_dir, part)}/{part}"
 
 
 def _good_lines_sql(table: str, require_time: bool) -> str:
@@ -26,8 +33,8 @@ def _good_lines_sql(table: str, require_time: bool) -> str:
 
 def read_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered temperature files as typed readings, with bad lines put in quarantine."""
-    delivery = _restored(spark, data_dir, "temperature")
-    readings = text.read_temperature(spark, delivery.temperature, "drop", fresh_folder(spark, "quarantine"))
+    path = _restored_part(spark, data_dir, "temperature")
+    readings = text.read_temperature(spark, path, "drop", fresh_folder(spark, "quarantine"))
     return readings.withColumnRenamed("value", "temp_c")
 
 
@@ -38,8 +45,8 @@ SELECT station, obs_date, obs_hour, value AS temp_c FROM {_good_lines_sql("tempe
 
 def read_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered precipitation files as typed readings, with bad lines put in quarantine."""
-    delivery = _restored(spark, data_dir, "precipitation")
-    readings = text.read_precipitation(spark, delivery.precipitation, "drop", fresh_folder(spark, "quarantine"))
+    path = _restored_part(spark, data_dir, "precipitation")
+    readings = text.read_precipitation(spark, path, "drop", fresh_folder(spark, "quarantine"))
     return readings.withColumnRenamed("value", "precip_mm")
 
 
@@ -50,7 +57,7 @@ SELECT station, obs_date, obs_hour, value AS precip_mm FROM {_good_lines_sql("pr
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered register as one located row per station, the last entry winning."""
-    return text.read_stations(spark, _restored(spark, data_dir, "stations").stations).drop("height_m")
+    return text.read_stations(spark, _restored_part(spark, data_dir, "stations")).drop("height_m")
 
 
 READ_STATIONS_SQL = f"""
@@ -66,7 +73,7 @@ WHERE station <> '' AND {sql.ON_GLOBE} QUALIFY line_id = max(line_id) OVER (PART
 
 def read_station_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered station lists of all regions, as ids and names."""
-    return text.read_region_lists(spark, _restored(spark, data_dir, "regions").regions)
+    return text.read_region_lists(spark, _restored_part(spark, data_dir, "regions"))
 
 
 READ_STATION_LIST_SQL = """
@@ -101,7 +108,7 @@ def climate_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The climate report, from the delivered files to seven written results, stacked as one table."""
     delivery = _restored(spark, data_dir, *_REPORT_PARTS)
     settings, output = climate_report.ReportSettings(HOME_REGION), fresh_folder(spark, "climate_report")
-    written = climate_report.run_climate_report(spark, delivery.folder, output, settings, on_bad="drop")
+    written = climate_report.run_climate_report(spark, delivery, output, settings, on_bad="drop")
     return climate_report.stack_results(written)
 
 
@@ -145,7 +152,7 @@ def climate_report_top_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 rows of each of the climate report's seven results, stacked as one table."""
     delivery = _restored(spark, data_dir, *_REPORT_PARTS)
     settings = climate_report.ReportSettings(HOME_REGION)
-    top_rows = climate_report.climate_report_top_rows(spark, delivery.folder, settings, on_bad="drop")
+    top_rows = climate_report.climate_report_top_rows(spark, delivery, settings, on_bad="drop")
     return climate_report.stack_results(top_rows)
 
 
@@ -164,7 +171,7 @@ QUALIFY sort_pos <= 20
 def kernel_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard forecast under both kernels, from the delivered files to written predictions."""
     delivery = _restored(spark, data_dir, "temperature", "stations")
-    return run_kernel_forecast(spark, delivery.folder, fresh_folder(spark, "kernel_forecast"), on_bad="drop")
+    return run_kernel_forecast(spark, delivery, fresh_folder(spark, "kernel_forecast"), on_bad="drop")
 
 
 KERNEL_FORECAST_JOB_SQL = f"""

@@ -1,4 +1,4 @@
-"""A delivery folder, and how to restore one from the lines that the archive keeps of it."""
+"""The layout of a folder of delivered text files, and how to restore one from the lines that the archive keeps."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,34 +14,21 @@ _IDS_PER_PARTITION = 2**33
 
 
 @dataclass(frozen=True)
-class Delivery:
-    """A folder of delivered text files, in the layout that the jobs read.
+class Layout:
+    """The names of a delivery's parts within its folder. Each can be a file or a folder of files::
 
-    Each part is a folder of any number of files::
+        temperature     station;YYYY-MM-DD;HH:MM:SS;degrees
+        precipitation   station;YYYY-MM-DD;HH:MM:SS;millimetres
+        stations        station;name;height;latitude;longitude
+        regions         station;name
 
-        temperature/            station;YYYY-MM-DD;HH:MM:SS;degrees
-        precipitation/          station;YYYY-MM-DD;HH:MM:SS;millimetres
-        stations/               station;name;height;latitude;longitude
-        regions/region=<name>/  station;name
+    ``regions`` is either one region's list, or has a subfolder ``region=<name>`` for each region.
     """
 
-    folder: str
-
-    @property
-    def temperature(self) -> str:
-        return f"{self.folder}/temperature"
-
-    @property
-    def precipitation(self) -> str:
-        return f"{self.folder}/precipitation"
-
-    @property
-    def stations(self) -> str:
-        return f"{self.folder}/stations"
-
-    @property
-    def regions(self) -> str:
-        return f"{self.folder}/regions"
+    temperature: str = "temperature"
+    precipitation: str = "precipitation"
+    stations: str = "stations"
+    regions: str = "regions"
 
 
 def _file_content() -> Column:
@@ -80,12 +67,11 @@ _PARTS = {
 }
 
 
-def restore_delivery(archive: Archive, folder: str, parts: Sequence[str] = tuple(_PARTS)) -> Delivery:
-    """Write the archived lines of the given parts back out as text files under ``folder``."""
+def restore_delivery(archive: Archive, folder: str, parts: Sequence[str] = tuple(_PARTS)) -> None:
+    """Write the archived lines of the given parts back out as text files under ``folder``, in the default layout."""
 
     def restore(part: str) -> None:
         table, write = _PARTS[part]
         write(archive.table(table), f"{folder}/{part}")
 
     map_concurrently(archive.spark, restore, parts)
-    return Delivery(folder)

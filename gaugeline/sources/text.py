@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.plans.requests import literal_table
+from gaugeline.sources.files import matching_names
 from gaugeline.sources.lines import (
     READING_SCHEMA,
     REGISTER_SCHEMA,
@@ -76,14 +76,15 @@ def read_station_list(spark: SparkSession, path: str) -> DataFrame:
     return parse_station_list_lines(_read_lines(spark, path))
 
 
-def read_region_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the station lists under ``folder/region=<name>/``, labelled with their ``region_name``.
+def read_region_lists(spark: SparkSession, path: str, sole_region: str | None = None) -> DataFrame:
+    """Read the station lists under ``path/region=<name>/``, labelled with their ``region_name``.
 
-    A name may be URL-encoded, which keeps non-ASCII letters out of paths.
+    A name may be URL-encoded, which keeps non-ASCII letters out of paths. A ``path`` without such
+    subfolders is taken to be the list of ``sole_region``.
     """
-    schema = "raw_line string, region string"
-    lines = spark.read.schema(schema).text(folder)
-    if not lines.inputFiles():
-        lines = literal_table(spark, [], schema)
-    region_name = F.url_decode(F.coalesce("region", F.lit("")))
+    if matching_names(spark, path, "region=*"):
+        lines = spark.read.schema("raw_line string, region string").text(path)
+        region_name = F.url_decode(F.coalesce("region", F.lit("")))
+    else:
+        lines, region_name = _read_lines(spark, path), F.lit(sole_region).cast("string")
     return parse_station_list_lines(lines.select(region_name.alias("region_name"), "raw_line"))

@@ -3,7 +3,7 @@
 import pytest
 
 from gaugeline.cli import main
-from tests.support.files import lines_in, write_delivery
+from tests.support.files import lines_in, write_delivery, write_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -13,6 +13,16 @@ def test_report(tmp_path):
     assert lines_in(tmp_path / "out" / "monthly_mean") == ["2001;7;B;31.0", "2000;7;A;19.0", "2001;1;B;-3.1"]
 
 
+def test_report_from_single_files_under_other_names(tmp_path):
+    # These lines are made up.
+    write_lines(tmp_path / "t.csv", ["A;2000-07-01;06:00:00;12"])
+    write_lines(tmp_path / "p.csv", ["A;2000-07-01;06:00:00;3", "B;2000-07-01;06:00:00;9"])
+    write_lines(tmp_path / "east.csv", ["A;Norrby"])
+    names = ["--temperature", "t.csv", "--precipitation", "p.csv", "--regions", "east.csv"]
+    main(["report", str(tmp_path), str(tmp_path / "out"), "--region", "East", *names])
+    assert lines_in(tmp_path / "out" / "regional_precipitation") == ["2000;7;3.0"]
+
+
 def test_top_rows(tmp_path, capsys):
     main(["top-rows", write_delivery(tmp_path), "--region", "East", "--rows", "1"])
     assert "|2001|B         |31.0     |" in capsys.readouterr().out

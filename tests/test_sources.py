@@ -33,8 +33,9 @@ def test_good_and_quarantined_lines_add_up_to_the_delivery(spark, tmp_path):
     bad = [f"{MARK}Station;Date;Time;Reading", *DAMAGED_LINES, ""]
     archived = [(index, "file", "2019-01-01", line) for index, line in enumerate(bad + UNUSUAL_LINES)]
     archive = Archive(spark, write_archive(tmp_path, {"temperature_lines": archived}))
-    delivery, quarantine = restore_delivery(archive, str(tmp_path / "delivery"), ["temperature"]), str(tmp_path / "bad")
-    assert text.read_temperature(spark, delivery.temperature, "drop", quarantine).count() == len(UNUSUAL_LINES)
+    restore_delivery(archive, str(tmp_path), ["temperature"])
+    quarantine = str(tmp_path / "bad")
+    assert text.read_temperature(spark, str(tmp_path / "temperature"), "drop", quarantine).count() == len(UNUSUAL_LINES)
     assert sorted(row.raw_line for row in spark.read.parquet(quarantine).collect()) == sorted(bad)
 
 
