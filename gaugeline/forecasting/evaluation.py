@@ -92,6 +92,7 @@ def score_bandwidths(
     observed_hours = observations.where(F.col("obs_hour").between(0, HOURS_PER_DAY - 1))
     observed_hours = observed_hours.select("target_id", F.col("obs_hour").alias("target_hour")).distinct()
     sums = spread(sums, "target_id").join(observed_hours, "target_id")
+    # The candidates are the caller's own list, so their number does not depend on the data.
     sums = sums.join(F.broadcast(candidates), ["h_distance", "h_date"])
     sums = weigh(sums, gaussian(hour_distance(F.col("obs_hour"), F.col("target_hour")), F.col("h_time")))
     forecast_key = ["target_id", "target_hour", *_SETTING]

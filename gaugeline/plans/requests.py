@@ -30,7 +30,9 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 def request_batches(requests: DataFrame, size: int) -> list[DataFrame]:
     """Count distinct requests and split them by hash into batches of about ``size``, at least one."""
-    batches = max(1, math.ceil(requests.count() / size))
+    batches = math.ceil(requests.count() / size)
+    if batches <= 1:
+        return [requests]
     batch = F.pmod(F.xxhash64(*requests.columns), F.lit(batches))
     return [requests.where(batch == number) for number in range(batches)]
 
