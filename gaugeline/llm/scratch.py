@@ -1,0 +1,37 @@
+"""Intermediate Parquet tables in the cluster's shared folder. They cut lineage and outlive any executor."""
+
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gaugeline.plans.workspace import fresh_folder
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` into a table that stays, for a result that is read after its operator has returned."""
+    return _written(df, fresh_folder(df.sparkSession, label))
+
+
+class Scratch:
+    """A new folder for the tables that one operator needs only while it runs. Leaving the block removes it."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = fresh_folder(spark, label)
+        self._numbers = count()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once and return the written table."""
+        return _written(df, f"{self._folder}/{next(self._numbers)}")
