@@ -7,19 +7,18 @@ cubic Lagrange weights, as in the black-box multipole method of Fong and Darve (
 of nodes depends on the area and the bandwidth, not on the stations.
 
 Every prediction comes with an estimate of its error. Those that miss the tolerance, typically at
-a remote station, are redone exactly. Where that would be costly, a finer lattice is tried first.
+a remote station, are redone on a tree of ever finer cells, whose error has a proven bound.
 """
 
 import datetime
 import math
 from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.defaults import TARGET_DATE
+from gaugeline.forecasting.cell_tree import MOMENTS, OWN_MOMENTS, REQUEST, tree_forecast, weighted_sums
 from gaugeline.forecasting.config import CORRECTED, KernelConfig
 from gaugeline.forecasting.sums import hour_kernel, place_kernel, station_hour_sums
 from gaugeline.functions.dates import ALL_HOURS
@@ -28,47 +27,31 @@ from gaugeline.functions.numbers import zero_if_tiny
 from gaugeline.operators.features import expand_target_hours
 from gaugeline.operators.stations import station_positions
 from gaugeline.options import require_positive
-from gaugeline.plans.requests import repeat_per_request
 from gaugeline.plans.skew import lookup_join, spread
 from gaugeline.plans.workspace import checkpoint
 
-# Up to this many terms, meaning forecasts times station-hours, are cheaper than a finer lattice.
-EXACT_TERMS = 50_000_000
-
-_REQUEST = ["station", "target_hour"]
 _NODE = ["row", "column"]
-# The weight of a set of station-hours, and the weighted sums of their means and squared means.
-_MOMENTS = ["weight", "total", "squares"]
+_TILE = ["band", "sector"]
+_NODES_PER_BANDWIDTH = 8
+_REACH_BANDWIDTHS = 5
+_TILES_PER_REACH = 3
 _MAX_STEP_DEGREES = 2.0
 
 
-class _Lattice(NamedTuple):
-    """Nodes per bandwidth, and the number of bandwidths beyond which they ignore each other."""
-
-    density: int
-    reach: int
-
-    def step(self, config: KernelConfig) -> float:
-        """Degrees between nodes."""
-        return min(math.degrees(config.h_distance_km / config.radius_km) / self.density, _MAX_STEP_DEGREES)
-
-    def weight_error(self, distance_km: Column, config: KernelConfig) -> Column:
-        """The relative error of one weight at this distance: twice the leading term of its remainder.
+def _step(config: KernelConfig) -> float:
+    """Degrees between nodes."""
+    return min(math.degrees(config.h_distance_km / config.radius_km) / _NODES_PER_BANDWIDTH, _MAX_STEP_DEGREES)
 
-        Around the antipode the distance has a kink, and the error is of first order instead.
-        """
-        bandwidths, step_km = distance_km / config.h_distance_km, math.radians(self.step(config)) * config.radius_km
-        at_kink = distance_km > math.pi * config.radius_km - 4 * step_km
-        kink = F.when(at_kink, 2 * bandwidths * step_km / config.h_distance_km).otherwise(0.0)
-        return (1.5 * F.pow(bandwidths, 4) + 2.25) / self.density**4 + kink
 
+def _weight_error(distance_km: Column, config: KernelConfig) -> Column:
+    """The relative error of one weight at this distance: twice the leading term of its remainder.
 
-# At 28 bandwidths a Gaussian weight is zero even in floating point.
-_LATTICES = (_Lattice(density=8, reach=6), _Lattice(density=32, reach=28))
-
-
-def _weighted_sums(weight: Column, names: Sequence[str]) -> list[Column]:
-    return [F.sum(weight * F.col(name)).alias(name) for name in names]
+    Around the antipode the distance has a kink, and the error is of first order instead.
+    """
+    bandwidths, step_km = distance_km / config.h_distance_km, math.radians(_step(config)) * config.radius_km
+    at_kink = distance_km > math.pi * config.radius_km - 4 * step_km
+    kink = F.when(at_kink, 2 * bandwidths * step_km / config.h_distance_km).otherwise(0.0)
+    return (1.5 * F.pow(bandwidths, 4) + 2.25) / _NODES_PER_BANDWIDTH**4 + kink
 
 
 def _on_nodes(rows: DataFrame, step: float) -> DataFrame:
@@ -92,62 +75,70 @@ def _on_nodes(rows: DataFrame, step: float) -> DataFrame:
     )
 
 
-def _node_field(
-    history: DataFrame, wanted: DataFrame, hours: Sequence[int], lattice: _Lattice, config: KernelConfig
-) -> DataFrame:
+def _nodes_in_reach(wanted: DataFrame, sources: DataFrame, config: KernelConfig) -> DataFrame:
+    """Pair each wanted node with the source nodes within reach, which it finds in the tiles around it."""
+    step, reach_km = _step(config), _REACH_BANDWIDTHS * config.h_distance_km
+    # The margin covers the nodes that lie just beyond a pole.
+    reach = min(math.degrees(reach_km / config.radius_km), 180) + 4 * step
+    sectors = math.ceil(360 * _TILES_PER_REACH / reach)
+    here = Point(F.col("row") * step, F.col("column") * step)
+    there = Point(F.col("source_row") * step, F.col("source_column") * step)
+
+    def tile(degrees: Column) -> Column:
+        return F.floor(degrees * sectors / 360)
+
+    east_west = F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians(here.latitude))))
+    east_west = F.when(F.abs(here.latitude) + reach < 90, east_west).otherwise(180.0)
+    west, east = tile(here.longitude - east_west), tile(here.longitude + east_west)
+    around = (
+        spread(wanted, *_NODE, "target_hour")
+        .withColumn("band", F.explode(F.sequence(tile(here.latitude - reach), tile(here.latitude + reach))))
+        .withColumn("sector", F.explode(F.sequence(west, F.least(east, west + sectors - 1))))
+        .withColumn("sector", F.pmod("sector", F.lit(sectors)))
+    )
+    tiled = sources.withColumns({"band": tile(there.latitude), "sector": F.pmod(tile(there.longitude), F.lit(sectors))})
+    pairs = lookup_join(around, checkpoint(tiled), [*_TILE, "target_hour"])
+    pairs = pairs.withColumn("distance_km", great_circle_km(here, there, config.radius_km))
+    return pairs.where(F.col("distance_km") <= reach_km)
+
+
+def _node_field(history: DataFrame, wanted: DataFrame, hours: Sequence[int], config: KernelConfig) -> DataFrame:
     """The moments of the whole history as seen from the ``wanted`` nodes and hours, and their ``doubt``."""
-    step = lattice.step(config)
-    sources = _on_nodes(history, step).groupBy(*_NODE, "obs_hour").agg(*_weighted_sums(F.col("share"), _MOMENTS))
+    by_node = _on_nodes(history, _step(config)).groupBy(*_NODE, "obs_hour")
     sources = (
-        expand_target_hours(sources, hours)
+        expand_target_hours(by_node.agg(*weighted_sums(F.col("share"), MOMENTS)), hours)
         .groupBy(F.col("row").alias("source_row"), F.col("column").alias("source_column"), "target_hour")
-        .agg(*_weighted_sums(hour_kernel(F.col("target_hour"), config), _MOMENTS))
+        .agg(*weighted_sums(hour_kernel(F.col("target_hour"), config), MOMENTS))
     )
-
-    reach_km = lattice.reach * config.h_distance_km
-    reach_rows = math.ceil(min(math.degrees(reach_km / config.radius_km), 180) / step) + 4
-    source_row = F.explode(F.sequence(F.col("row") - reach_rows, F.col("row") + reach_rows))
-    here = Point(F.col("row") * step, F.col("column") * step)
-    there = Point(F.col("source_row") * step, F.col("source_column") * step)
-    in_reach = (
-        spread(wanted.withColumn("source_row", source_row), "source_row", "target_hour")
-        .join(sources, ["source_row", "target_hour"])
-        .withColumn("distance_km", great_circle_km(here, there, config.radius_km))
-        .withColumn("place", place_kernel(config))
-    )
-    squared_error = F.pow(lattice.weight_error(F.col("distance_km"), config), 2)
+    in_reach = _nodes_in_reach(wanted, sources, config).withColumn("place", place_kernel(config))
+    squared_error = F.pow(_weight_error(F.col("distance_km"), config), 2)
     doubt = F.sum(F.col("place") * F.abs("weight") * squared_error).alias("doubt")
-    return in_reach.groupBy(*_NODE, "target_hour").agg(*_weighted_sums(F.col("place"), _MOMENTS), doubt)
+    return in_reach.groupBy(*_NODE, "target_hour").agg(*weighted_sums(F.col("place"), MOMENTS), doubt)
 
 
 def _own_history(history: DataFrame, requests: DataFrame, config: KernelConfig) -> DataFrame:
-    """Add ``own_weight`` and ``own_total``: what to take out again if the request holds its station out."""
-    held_out = requests.where("hold_out").select(*_REQUEST).join(history, "station")
-    own = held_out.groupBy(*_REQUEST).agg(
-        *_weighted_sums(hour_kernel(F.col("target_hour"), config), ["weight", "total"])
-    )
-    joined = requests.join(own.toDF(*_REQUEST, "own_weight", "own_total"), _REQUEST, "left")
-    return joined.fillna(0.0, ["own_weight", "own_total"])
+    """Add the moments to take out again if the request holds its station out."""
+    held_out = requests.where("hold_out").select(*REQUEST).join(history, "station")
+    own = held_out.groupBy(*REQUEST).agg(*weighted_sums(hour_kernel(F.col("target_hour"), config), MOMENTS))
+    return requests.join(own.toDF(*REQUEST, *OWN_MOMENTS), REQUEST, "left").fillna(0.0, OWN_MOMENTS)
 
 
-def _lattice_forecast(
-    history: DataFrame, requests: DataFrame, hours: Sequence[int], lattice: _Lattice, config: KernelConfig
-) -> DataFrame:
+def _lattice_forecast(history: DataFrame, requests: DataFrame, hours: Sequence[int], config: KernelConfig) -> DataFrame:
     """The requests with a ``prediction`` and its ``error``, which is infinite where it cannot be told."""
-    stencils = _on_nodes(requests, lattice.step(config))
+    stencils = _on_nodes(requests, _step(config))
     wanted = stencils.select(*_NODE, "target_hour").distinct()
-    field = checkpoint(_node_field(history, wanted, hours, lattice, config))
+    field = checkpoint(_node_field(history, wanted, hours, config))
     at_nodes = lookup_join(stencils, field, [*_NODE, "target_hour"], "left")
-    seen = at_nodes.groupBy(*requests.columns).agg(*_weighted_sums(F.col("share"), [*_MOMENTS, "doubt"]))
+    seen = at_nodes.groupBy(*requests.columns).agg(*weighted_sums(F.col("share"), [*MOMENTS, "doubt"]))
 
-    weight, total, squares, mean = map(F.col, [*_MOMENTS, "prediction"])
+    weight, total, squares, mean = map(F.col, [*MOMENTS, "prediction"])
     used_weight = weight - F.col("own_weight")
     predicted = seen.withColumn("prediction", F.try_divide(total - F.col("own_total"), used_weight))
 
     # Errors in the weights move a mean only as far as the values stray from it (Cauchy-Schwarz).
     # To that comes the most that stations out of reach could have contributed.
     overall = history.agg(F.struct(F.sum("weight").alias("weight"), F.sum(F.abs("total")).alias("total"))).scalar()
-    out_of_reach = 3 * math.exp(-(lattice.reach**2))
+    out_of_reach = 3 * math.exp(-(_REACH_BANDWIDTHS**2))
     scatter = squares - 2 * mean * total + mean * mean * weight
     shift = F.sqrt(F.abs("doubt")) * F.sqrt(F.abs(scatter))
     shift += out_of_reach * (overall["total"] + F.abs(mean) * overall["weight"])
@@ -156,31 +147,6 @@ def _lattice_forecast(
     return predicted.select(*requests.columns, "prediction", error.alias("error"))
 
 
-def _exact_forecast(history: DataFrame, requests: DataFrame, config: KernelConfig) -> DataFrame:
-    """``station, target_hour, prediction`` with one term for every station.
-
-    Requests at one spot and hour share the work, unless they have a history of their own to hold out.
-    """
-    question = ["latitude", "longitude", "target_hour", "hold_out", "held_out"]
-    hold_out = F.col("own_weight") > 0
-    asked = requests.withColumns({"hold_out": hold_out, "held_out": F.when(hold_out, F.col("station")).otherwise("")})
-    sources = history.select(
-        *(F.col(name).alias(f"source_{name}") for name in ("station", "latitude", "longitude")),
-        "obs_hour",
-        "weight",
-        "total",
-    )
-    terms = (
-        repeat_per_request(spread(sources, "source_station"), asked.select(*question).distinct())
-        .where(~F.col("hold_out") | (F.col("held_out") != F.col("source_station")))
-        .withColumn("distance_km", great_circle_km(Point.columns(), Point.columns("source_"), config.radius_km))
-    )
-    weight = place_kernel(config) * hour_kernel(F.col("target_hour"), config)
-    sums = checkpoint(terms.groupBy(*question).agg(*_weighted_sums(weight, ["weight", "total"])))
-    answered = lookup_join(asked, sums, question, "left")
-    return answered.select(*_REQUEST, F.try_divide("total", "weight").alias("prediction"))
-
-
 def _forecast_requests(
     temperature: DataFrame,
     positions: DataFrame,
@@ -189,7 +155,6 @@ def _forecast_requests(
     hours: Sequence[int],
     config: KernelConfig,
     tolerance: float,
-    exact_terms: int,
 ) -> DataFrame:
     """``station, target_hour, prediction`` for ``station, target_hour, hold_out`` rows with a position."""
     require_positive("tolerance", tolerance)
@@ -206,18 +171,11 @@ def _forecast_requests(
     history = checkpoint(moments.join(positions, "station"))
 
     pending = checkpoint(_own_history(history, requests.join(positions, "station"), config))
-    finished = []
-    for lattice in _LATTICES:
-        estimates = checkpoint(_lattice_forecast(history, pending, hours, lattice, config))
-        close_enough = F.col("error") <= tolerance
-        finished.append(estimates.where(close_enough).select(*_REQUEST, "prediction"))
-        pending = estimates.where(~close_enough).select(*pending.columns)
-        remaining = pending.count()
-        if remaining == 0 or remaining * history.count() <= exact_terms:
-            break
-    if remaining:
-        finished.append(_exact_forecast(history, pending, config))
-    return reduce(DataFrame.unionByName, finished)
+    estimates = checkpoint(_lattice_forecast(history, pending, hours, config))
+    close_enough = F.col("error") <= tolerance
+    finished = estimates.where(close_enough).select(*REQUEST, "prediction")
+    pending = estimates.where(~close_enough).select(*pending.columns)
+    return finished if pending.isEmpty() else finished.unionByName(tree_forecast(history, pending, config, tolerance))
 
 
 def forecast_all_sites(
@@ -227,13 +185,11 @@ def forecast_all_sites(
     hour: int = 12,
     config: KernelConfig = CORRECTED,
     tolerance: float = 0.05,
-    exact_terms: int = EXACT_TERMS,
 ) -> DataFrame:
     """``station, prediction`` at every located station, within ``tolerance`` degrees of the exact forecast."""
     positions = station_positions(stations)
     requests = positions.select("station", F.lit(hour).alias("target_hour"), F.lit(False).alias("hold_out"))
-    forecast = _forecast_requests(temperature, positions, requests, date, [hour], config, tolerance, exact_terms)
-    return forecast.drop("target_hour")
+    return _forecast_requests(temperature, positions, requests, date, [hour], config, tolerance).drop("target_hour")
 
 
 def leave_one_station_out(
@@ -242,7 +198,6 @@ def leave_one_station_out(
     date: datetime.date = TARGET_DATE,
     config: KernelConfig = CORRECTED,
     tolerance: float = 0.05,
-    exact_terms: int = EXACT_TERMS,
 ) -> DataFrame:
     """``station, obs_hour, observed, prediction``: one day's readings, predicted from the other stations.
 
@@ -251,8 +206,8 @@ def leave_one_station_out(
     that_day = temperature.where((F.col("obs_date") == date) & F.col("obs_hour").isNotNull())
     by_hour = that_day.groupBy("station", F.col("obs_hour").alias("target_hour"))
     observed = checkpoint(by_hour.agg(zero_if_tiny(F.avg("value")).alias("observed")))
-    requests = observed.select(*_REQUEST, F.lit(True).alias("hold_out"))
+    requests = observed.select(*REQUEST, F.lit(True).alias("hold_out"))
     forecast = _forecast_requests(
-        temperature, station_positions(stations), requests, date, ALL_HOURS, config, tolerance, exact_terms
+        temperature, station_positions(stations), requests, date, ALL_HOURS, config, tolerance
     )
-    return observed.join(forecast, _REQUEST).withColumnRenamed("target_hour", "obs_hour")
+    return observed.join(forecast, REQUEST).withColumnRenamed("target_hour", "obs_hour")

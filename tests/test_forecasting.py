@@ -8,10 +8,9 @@ from dataclasses import replace
 import pytest
 
 from gaugeline.defaults import TARGET_DATE, TARGET_HOURS
-from gaugeline.forecasting import evaluation, network, point, sweeps
+from gaugeline.forecasting import cell_tree, evaluation, network, point, sweeps
 from gaugeline.forecasting.config import CORRECTED, STANDARD, KernelConfig
 from gaugeline.forecasting.targets import forecast_targets
-from gaugeline.plans.requests import repeat_per_request
 from tests.support.brute_force import predict
 from tests.support.frames import STATIONS, day, frame, in_order, readings, rows_of
 
@@ -143,18 +142,18 @@ class TestAcrossTheNetwork:
     POSITIONS = {station: place for station, *place in REGISTER}
     HISTORY = seasonal_history([row[0] for row in REGISTER[3:]] + ["s20"] * 30 + ["s0"], 1500)
 
-    def assert_close(self, prediction, history, station, hour, tolerance):
-        exact = predict(history, self.REGISTER, self.POSITIONS[station], TARGET_DATE, hour, CORRECTED, "product")
+    def assert_close(self, prediction, history, station, hour, tolerance, config=CORRECTED):
+        exact = predict(history, self.REGISTER, self.POSITIONS[station], TARGET_DATE, hour, config, "product")
         assert prediction == (None if exact is None else pytest.approx(exact, abs=tolerance)), station
 
-    @pytest.mark.parametrize(("tolerance", "exact_terms"), [(0.05, network.EXACT_TERMS), (0.001, 0)])
-    def test_every_site_is_within_the_tolerance(self, spark, tolerance, exact_terms):
+    @pytest.mark.parametrize(("tolerance", "h_distance_km"), [(0.05, 500), (0.001, 500), (0.05, 50)])
+    def test_every_site_is_within_the_tolerance(self, spark, tolerance, h_distance_km):
         tables = readings(spark, self.HISTORY), frame(spark, self.REGISTER, STATIONS)
-        sites = network.forecast_all_sites(*tables, tolerance=tolerance, exact_terms=exact_terms)
-        forecast = dict(sites.collect())
+        config = replace(CORRECTED, h_distance_km=h_distance_km)
+        forecast = dict(network.forecast_all_sites(*tables, config=config, tolerance=tolerance).collect())
         assert forecast.keys() == self.POSITIONS.keys()
         for station, prediction in forecast.items():
-            self.assert_close(prediction, self.HISTORY, station, 12, tolerance)
+            self.assert_close(prediction, self.HISTORY, station, 12, tolerance, config)
 
     def test_a_held_out_station_does_not_see_itself(self, spark):
         tables = readings(spark, self.HISTORY), frame(spark, self.REGISTER, STATIONS)
@@ -164,21 +163,34 @@ class TestAcrossTheNetwork:
         for station, hour, _, prediction in forecast:
             self.assert_close(prediction, [row for row in self.HISTORY if row[0] != station], station, hour, 0.05)
 
-    def test_stations_on_one_remote_spot_share_an_exact_forecast(self, spark, monkeypatch):
-        asked = []
+    @pytest.fixture
+    def terms(self, monkeypatch):
+        """The terms that each level of the tree adds."""
+        levels, child_terms = [], cell_tree._child_terms
+        monkeypatch.setattr(cell_tree, "_child_terms", lambda *args: levels.append(child_terms(*args)) or levels[-1])
+        return levels
 
-        def counting(rows, requests):
-            asked.append(requests.count())
-            return repeat_per_request(rows, requests)
-
-        monkeypatch.setattr(network, "repeat_per_request", counting)
+    def test_stations_on_one_remote_spot_share_a_forecast(self, spark, terms):
         register = self.REGISTER[len(self.OUTPOSTS) :] + [(f"new{index}", 0.0, 0.0) for index in range(500)]
         sites = network.forecast_all_sites(readings(spark, self.HISTORY), frame(spark, register, STATIONS))
         exact = predict(self.HISTORY, register, (0.0, 0.0), TARGET_DATE, 12, CORRECTED, "product")
-        assert [row[1] for row in in_order(sites.where("station LIKE 'new%'"))] == pytest.approx([exact] * 500)
-        assert asked == [1]
-
-    def test_a_dense_network_needs_no_exact_forecasts(self, spark, monkeypatch):
-        monkeypatch.setattr(network, "_exact_forecast", lambda *_: pytest.fail("fell back to exact forecasts"))
+        assert [row[1] for row in in_order(sites.where("station LIKE 'new%'"))] == pytest.approx([exact] * 500, abs=0.05)
+        assert terms[0].select("question").distinct().count() == 1
+
+    def test_thousands_of_remote_sites_do_not_each_meet_every_station(self, spark, terms):
+        rng = random.Random(4)
+        register = [(f"s{index}", rng.uniform(55, 69), rng.uniform(11, 24)) for index in range(3000)]
+        remote = [(f"new{index}", rng.uniform(0, 30), rng.uniform(-30, 60)) for index in range(2000)]
+        history = seasonal_history([row[0] for row in register], 9000)
+        tables = readings(spark, history), frame(spark, register + remote, STATIONS)
+        forecast = dict(network.forecast_all_sites(*tables).collect())
+        for station, *place in remote[::100]:
+            exact = predict(history, register, place, TARGET_DATE, 12, CORRECTED, "product")
+            assert forecast[station] == pytest.approx(exact, abs=0.05)
+        assert None not in forecast.values()
+        assert sum(level.count() for level in terms) < 0.15 * len(remote) * len(register)
+
+    def test_a_dense_network_needs_only_the_lattice(self, spark, terms):
         tables = readings(spark, self.HISTORY), frame(spark, self.REGISTER[len(self.OUTPOSTS) :], STATIONS)
         assert network.leave_one_station_out(*tables).count() > 0
+        assert terms == []
