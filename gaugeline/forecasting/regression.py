@@ -1,9 +1,10 @@
 """Linear models of temperature on place, season and hour: a few numbers in place of the whole history."""
 
 import datetime
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,31 +15,37 @@ from gaugeline.functions.numbers import zero_if_tiny
 from gaugeline.operators.readings import history_until
 from gaugeline.operators.stations import station_positions
 from gaugeline.plans.requests import literal_table
-from gaugeline.plans.skew import lookup_join
 
 _NORTH = f"(latitude - {TARGET_LATITUDE}D)"
 _SEASON = "(2 * pi() * dayofyear(obs_date) / 365)"
 _HOUR = "(2 * pi() * obs_hour / 24)"
 _HAS_HEIGHT = "height_m BETWEEN -500 AND 9000"
 
-# A term is a SQL expression over a reading and its station. A saved model carries its own terms.
+
+class Term(NamedTuple):
+    """The product of two SQL expressions: one over a station's register row, and one over a reading."""
+
+    place: str = "1D"
+    time: str = "1D"
+
+
 BASIC_TERMS = {
-    "intercept": "1D",
-    "latitude": _NORTH,
-    "longitude": f"longitude - {TARGET_LONGITUDE}D",
-    "season_sin": f"sin({_SEASON})",
-    "season_cos": f"cos({_SEASON})",
-    "hour_sin": f"sin({_HOUR})",
-    "hour_cos": f"cos({_HOUR})",
+    "intercept": Term(),
+    "latitude": Term(place=_NORTH),
+    "longitude": Term(place=f"longitude - {TARGET_LONGITUDE}D"),
+    "season_sin": Term(time=f"sin({_SEASON})"),
+    "season_cos": Term(time=f"cos({_SEASON})"),
+    "hour_sin": Term(time=f"sin({_HOUR})"),
+    "hour_cos": Term(time=f"cos({_HOUR})"),
 }
 
 # Adds cooling with height, and seasons that grow stronger toward the pole.
 FORECAST_TERMS = {
     **BASIC_TERMS,
-    "height": f"IF({_HAS_HEIGHT}, height_m / 100, 0D)",
-    "height_unknown": f"IF({_HAS_HEIGHT}, 0D, 1D)",
-    "latitude_season_sin": f"{_NORTH} * sin({_SEASON})",
-    "latitude_season_cos": f"{_NORTH} * cos({_SEASON})",
+    "height": Term(place=f"IF({_HAS_HEIGHT}, height_m / 100, 0D)"),
+    "height_unknown": Term(place=f"IF({_HAS_HEIGHT}, 0D, 1D)"),
+    "latitude_season_sin": Term(_NORTH, f"sin({_SEASON})"),
+    "latitude_season_cos": Term(_NORTH, f"cos({_SEASON})"),
 }
 
 _MODEL_SCHEMA = "term string, expression string, coefficient double"
@@ -48,7 +55,7 @@ _RANK_CUTOFF = 1e-13
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Named terms and their coefficients, which are None if there was nothing to train on."""
+    """Named SQL expressions and their coefficients, which are None if there was nothing to train on."""
 
     terms: Mapping[str, str]
     coefficients: Mapping[str, float | None]
@@ -75,43 +82,50 @@ class LinearModel:
         return cls({row.term: row.expression for row in rows}, {row.term: row.coefficient for row in rows})
 
 
-def least_squares(rows: DataFrame, terms: Mapping[str, str], label: str, penalty: float = 0.0) -> LinearModel:
-    """Fit ``label`` on the terms by the normal equations, which one aggregate over the rows supplies.
+def moment_sums(readings: DataFrame, stations: DataFrame, terms: Sequence[Term]) -> DataFrame:
+    """One row with the sum over all located readings of each product of two terms, in upper-triangle order.
 
-    Dependent terms get the solution of smallest norm. A ridge ``penalty``, relative to the mean
-    squared error, applies to every term but the intercept.
+    A station's readings share its place factors. So the time factors are summed per station first,
+    and only that one row meets the register.
     """
-    names = list(terms)
-    columns = [f"x{index}" for index in range(len(names) + 1)]
-    design = rows.select(*map(F.expr, terms.values()), label).toDF(*columns)
-    cells = list(combinations_with_replacement(range(len(columns)), 2))
-    count, *sums = design.selectExpr("count(*)", *(f"sum({columns[i]} * {columns[j]})" for i, j in cells)).first()
-    if count == 0:
-        return LinearModel(terms, dict.fromkeys(names))
+    times = sorted({term.time for term in terms})
+    factors = readings.selectExpr("station", *(f"{time} AS t{index}" for index, time in enumerate(times)))
+    pairs = combinations_with_replacement(range(len(times)), 2)
+    by_station = factors.groupBy("station").agg(*(F.expr(f"sum(t{i} * t{j}) AS t{i}_{j}") for i, j in pairs))
 
-    moments = np.zeros((len(columns), len(columns)))
-    for (i, j), total in zip(cells, sums):
-        moments[i, j] = moments[j, i] = total / count
-    ridge = np.diag([0.0 if name == "intercept" else penalty for name in names])
-    solution, *_ = np.linalg.lstsq(moments[:-1, :-1] + ridge, moments[:-1, -1], rcond=_RANK_CUTOFF)
-    return LinearModel(terms, dict(zip(names, solution.tolist())))
+    def total(first: Term, second: Term) -> str:
+        i, j = sorted([times.index(first.time), times.index(second.time)])
+        return f"sum(({first.place}) * ({second.place}) * t{i}_{j})"
 
-
-def _at_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    timed = readings.where(F.col("obs_hour").isNotNull())
-    return lookup_join(timed, station_positions(stations, "height_m"), ["station"])
+    located = by_station.join(station_positions(stations, "height_m"), "station")
+    return located.selectExpr(*(total(*pair) for pair in combinations_with_replacement(terms, 2)))
 
 
 def fit_temperature_model(
     temperature: DataFrame,
     stations: DataFrame,
     before: datetime.date = TARGET_DATE,
-    terms: Mapping[str, str] = BASIC_TERMS,
+    terms: Mapping[str, Term] = BASIC_TERMS,
     penalty: float = 0.0,
 ) -> LinearModel:
-    """Fit a model on all readings dated ``before`` a day that have an hour and a located station."""
-    training = _at_stations(history_until(temperature, before, include_target_day=False), stations)
-    return least_squares(training, terms, "value", penalty)
+    """Fit all readings dated ``before`` a day that have an hour and a located station, by the normal equations.
+
+    Dependent terms get the solution of smallest norm. A ridge ``penalty``, relative to the mean
+    squared error, applies to every term but the intercept.
+    """
+    expressions = {name: f"({term.place}) * ({term.time})" for name, term in terms.items()}
+    training = history_until(temperature, before, include_target_day=False).where(F.col("obs_hour").isNotNull())
+    # A constant comes first, so that the first sum is the count, and the temperature comes last.
+    columns = [Term(), *terms.values(), Term(time="value")]
+    sums = moment_sums(training, stations, columns).first()
+    if sums[0] is None:
+        return LinearModel(expressions, dict.fromkeys(terms))
+
+    moments, upper = np.zeros((len(columns), len(columns))), np.triu_indices(len(columns))
+    moments[upper] = moments.T[upper] = np.array(sums) / sums[0]
+    ridge = np.diag([0.0 if name == "intercept" else penalty for name in terms])
+    solution, *_ = np.linalg.lstsq(moments[1:-1, 1:-1] + ridge, moments[1:-1, -1], rcond=_RANK_CUTOFF)
+    return LinearModel(expressions, dict(zip(terms, solution.tolist())))
 
 
 def predict_readings(

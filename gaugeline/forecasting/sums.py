@@ -21,12 +21,14 @@ from gaugeline.operators.readings import exclude_calendar_days, history_until
 SUMS = ("readings", "total", "sum_weight", "sum_total", "product_weight", "product_total")
 
 
-def _allowed_days(temperature: DataFrame, config: KernelConfig, date: datetime.date | None) -> DataFrame:
+def _allowed_days(temperature: DataFrame, config: KernelConfig, date: datetime.date | Column | None) -> DataFrame:
     earlier = temperature if date is None else history_until(temperature, date, config.include_target_day)
     return exclude_calendar_days(earlier, config.rule)
 
 
-def usable_history(temperature: DataFrame, config: KernelConfig, date: datetime.date | None = None) -> DataFrame:
+def usable_history(
+    temperature: DataFrame, config: KernelConfig, date: datetime.date | Column | None = None
+) -> DataFrame:
     """The readings with an hour and an allowed calendar day that a forecast for ``date`` may use."""
     return _allowed_days(temperature, config, date).where(F.col("obs_hour").isNotNull())
 

@@ -1,8 +1,8 @@
 """Forecasts for a list of requested places and days, each from its own past.
 
-Every target weighs every reading differently, so nothing can be pooled in advance. Instead of
-repeating each reading per target, Spark joins it with its station's position, and each task
-reduces its readings to the kernel sums of a batch of targets with matrix products.
+A reading's day weight does not depend on where its station is. So each task first reduces its
+readings to day-weighted sums per station and hour, for a batch of targets at once. Only those sums
+meet the register, after which matrix products apply the place weights.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,27 +19,39 @@ from gaugeline.forecasting.sums import SUMS, at_target_hours, pool, predictions,
 from gaugeline.functions.dates import DAYS_PER_YEAR, HOURS_PER_DAY
 from gaugeline.functions.matrices import distance_matrix_km
 from gaugeline.operators.features import expand_target_hours
-from gaugeline.operators.stations import site_distances, usable_targets
+from gaugeline.operators.stations import moved_site_distances, station_extents, usable_targets
 from gaugeline.plans.requests import request_batches
-from gaugeline.plans.skew import lookup_join
 from gaugeline.plans.workspace import checkpoint
 
 TARGETS_PER_SCAN = 64
 
+_ROWS_PER_REDUCTION = 2**21
 _ROWS_PER_PRODUCT = 200
 _KEY = ("target_id", "obs_hour", "h_distance", "h_date")
 _SCHEMA = "target_id bigint, obs_hour int, " + ", ".join(f"{name} double" for name in (*_KEY[2:], *SUMS))
 
 
-class _TaskSums:
-    """Reduces one task's readings to kernel sums, for some targets and pairs of place and day bandwidths."""
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer, larger batches: the more readings are reduced together, the fewer sums they leave."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (rows := rows + len(batch)) >= _ROWS_PER_REDUCTION:
+            yield pa.concat_batches(waiting)
+            waiting, rows = [], 0
+    if rows:
+        yield pa.concat_batches(waiting)
+
+
+class _TargetKernels:
+    """The day and place kernels of some targets, for some pairs of place and day bandwidths."""
 
     def __init__(self, targets: pa.Table, widths: Sequence[tuple[float, float]], config: KernelConfig):
         self.axes = ("longitude", "latitude") if config.swap_axes else ("latitude", "longitude")
         self.radius_km = config.radius_km
         self.min_lead = 0 if config.include_target_day else 1
         self.ids = targets["target_id"].to_numpy().astype(np.int64)
-        self.days = targets["target_date"].cast(pa.int32()).to_numpy()
+        self.days, self.day_of_target = np.unique(targets["target_date"].cast(pa.int32()), return_inverse=True)
         self.places = np.column_stack([targets[f"target_{axis}"] for axis in self.axes])
         self.h_distances, self.h_dates = np.array(sorted(set(widths)), dtype=float).T
 
@@ -53,44 +65,56 @@ class _TaskSums:
         apart = np.minimum(apart, DAYS_PER_YEAR - apart) if config.circular else apart
         self.day_kernel = np.pad(np.exp(-((apart[:, None] / self.day_widths) ** 2)), ((0, 1), (0, 0)))
 
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh_days(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Readings to ``station, obs_hour, day_sums``: weights and weighted values by target day and width."""
+        for readings in _gathered(batches):
+            station = readings["station"].dictionary_encode().indices.to_numpy()
+            order = np.argsort(key := station * HOURS_PER_DAY + readings["obs_hour"].to_numpy())
+            starts_group = np.diff(key[order], prepend=-1) != 0
+            keys, done = readings.select(["station", "obs_hour"]).take(order[starts_group]), 0
+            for sums in self._day_sums(readings, order, np.cumsum(starts_group)):
+                yield keys.slice(done, len(sums)).append_column("day_sums", pa.array(sums, pa.binary()))
+                done += len(sums)
+
+    def _day_sums(self, readings: pa.RecordBatch, order: np.ndarray, group: np.ndarray) -> Iterator[list[bytes]]:
+        """The packed sums of each group of the ordered readings, a few hundred groups at a time."""
+        days, day = np.unique(readings["obs_date"].cast(pa.int32()).to_numpy()[order], return_inverse=True)
+        lead, values = self.days - days[:, None], readings["value"].to_numpy()[order]
+        apart = np.where(lead >= self.min_lead, lead % DAYS_PER_YEAR, -1)
+        weights = self.day_kernel.take(apart, axis=0).reshape(len(days), -1)
+        packed, unfinished = [], 0.0
+        # A short run of sorted rows spans few groups, so a small matrix product does the summing.
+        for start in range(0, len(group), _ROWS_PER_PRODUCT):
+            rows = slice(start, start + _ROWS_PER_PRODUCT)
+            member = group[rows] == np.arange(group[start], group[rows][-1] + 1)[:, None]
+            sums = list(np.hstack(np.stack([member, member * values[rows]]) @ weights.take(day[rows], axis=0)))
+            sums[0] += unfinished
+            goes_on = rows.stop < len(group) and group[rows.stop] == group[rows.stop - 1]
+            unfinished = sums.pop() if goes_on else 0.0
+            packed += map(np.ndarray.tobytes, sums)
+            if len(packed) >= _ROWS_PER_PRODUCT or rows.stop >= len(group):
+                yield packed
+                packed = []
+
+    def weigh_places(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Day sums with their station's ``sites`` to kernel sums by target, hour and bandwidths."""
         # moments[0] sums place weight times day weight, and moments[1] the same times the value.
         moments = np.zeros((2, HOURS_PER_DAY, len(self.ids), len(self.place_widths), len(self.day_widths)))
-        for readings in batches:
-            place_weights, station = self._place_weights(readings)
-            station_hours, group = np.unique(
-                station * HOURS_PER_DAY + readings["obs_hour"].to_numpy(), return_inverse=True
-            )
-            day_sums = self._day_sums(readings, group)
-            stations, hours = np.divmod(station_hours, HOURS_PER_DAY)
+        for batch in batches:
+            hours = batch["obs_hour"].to_numpy()
             for hour in np.unique(hours):
-                places = place_weights[stations[hours == hour]].transpose(1, 2, 0)
-                moments[:, hour] += places @ day_sums[:, hours == hour].transpose(0, 2, 1, 3)
+                rows = batch.filter(hours == hour)
+                day_sums = np.frombuffer(b"".join(rows["day_sums"].to_pylist()))
+                day_sums = day_sums.reshape(len(rows), 2, len(self.days), -1).transpose(1, 2, 0, 3)
+                moments[:, hour] += self._place_weights(rows["sites"]) @ day_sums[:, self.day_of_target]
         yield self._as_sums(moments)
 
-    def _place_weights(self, readings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The weights by distinct station, target and width, and each reading's index into them."""
-        codes = readings["station"].dictionary_encode().indices.to_numpy()
-        _, first_rows, station = np.unique(codes, return_index=True, return_inverse=True)
-        sites = readings["sites"].take(first_rows)
+    def _place_weights(self, sites: pa.ListArray) -> np.ndarray:
+        """The weights by target, width and row."""
         coordinates = np.column_stack([sites.flatten().field(axis) for axis in self.axes])
         from_sites = distance_matrix_km(coordinates, self.places, self.radius_km)
         nearest = np.minimum.reduceat(from_sites, sites.offsets.to_numpy()[:-1])
-        return np.exp(-((nearest[:, :, None] / self.place_widths) ** 2)), station
-
-    def _day_sums(self, readings: pa.RecordBatch, group: np.ndarray) -> np.ndarray:
-        """The day weights, and the values times them, each summed by group, target and width."""
-        days, day = np.unique(readings["obs_date"].cast(pa.int32()).to_numpy(), return_inverse=True)
-        lead = self.days - days[:, None]
-        apart = np.where(lead >= self.min_lead, lead % DAYS_PER_YEAR, -1)
-        weights, values = self.day_kernel.take(apart, axis=0).reshape(len(days), -1), readings["value"].to_numpy()
-        sums = np.zeros((2, group.max() + 1, weights.shape[1]))
-        # A short run of sorted rows spans few groups, so a small matrix product does the summing.
-        for rows in np.array_split(np.argsort(group), 1 + len(group) // _ROWS_PER_PRODUCT):
-            spanned = np.arange(group[rows[0]], group[rows[-1]] + 1)
-            member = group[rows] == spanned[:, None]
-            sums[:, spanned] += np.stack([member, member * values[rows]]) @ weights.take(day[rows], axis=0)
-        return sums.reshape(*sums.shape[:2], len(self.ids), len(self.day_widths))
+        return np.exp(-((nearest.T[:, None] / self.place_widths[:, None]) ** 2))
 
     def _as_sums(self, moments: np.ndarray) -> pa.RecordBatch:
         """One row for each pair of bandwidths, at every hour and target that has readings."""
@@ -105,10 +129,12 @@ class _TaskSums:
 
 
 def _nearest_sites(stations: DataFrame, targets: DataFrame, config: KernelConfig) -> DataFrame:
-    """``station, sites``: those of a station's positions that are nearest to a target, so one per target at most."""
-    sites = site_distances(stations, targets, config.radius_km, config.swap_axes)
+    """``station, sites``: a station's one position or, if it has moved, those that are nearest to some target."""
+    extents = checkpoint(station_extents(stations))
+    sites = moved_site_distances(stations, extents, targets, config.radius_km, config.swap_axes)
     site = F.min_by(F.struct("latitude", "longitude"), "distance_km").alias("site")
-    return sites.groupBy("station", "target_id").agg(site).groupBy("station").agg(F.collect_set("site").alias("sites"))
+    moved = sites.groupBy("station", "target_id").agg(site).groupBy("station").agg(F.collect_set("site"))
+    return extents.where("NOT moved").select("station", F.array("position").alias("sites")).union(moved)
 
 
 def target_sums(
@@ -122,13 +148,17 @@ def target_sums(
     """Kernel sums by ``target_id, obs_hour, h_distance, h_date``, with the place and day kernels applied.
 
     ``widths`` lists the pairs of place and day bandwidths. One scan of the readings serves all of
-    them, for about ``targets_per_scan`` targets.
+    them, for about ``targets_per_scan`` targets, and ends at the latest of those targets' days.
     """
-    readings = usable_history(temperature, config).select("station", "obs_date", "obs_hour", "value")
 
     def sums_for(batch: DataFrame) -> DataFrame:
-        located = lookup_join(readings, checkpoint(_nearest_sites(stations, batch, config)), ["station"])
-        return located.mapInArrow(_TaskSums(batch.toArrow(), widths, config), _SCHEMA)
+        kernels = _TargetKernels(batch.toArrow(), widths, config)
+        latest = F.date_from_unix_date(F.lit(max(kernels.days.tolist(), default=None)))
+        readings = usable_history(temperature, config, latest).select("station", "obs_date", "obs_hour", "value")
+        by_day = readings.mapInArrow(kernels.weigh_days, "station string, obs_hour int, day_sums binary")
+        # Spark takes the sums to be as small as the columns that were scanned, and could broadcast them.
+        located = by_day.join(_nearest_sites(stations, batch, config).hint("shuffle_hash"), "station")
+        return located.mapInArrow(kernels.weigh_places, _SCHEMA)
 
     batches = request_batches(usable_targets(targets), targets_per_scan)
     return pool(reduce(DataFrame.unionByName, map(sums_for, batches)), *_KEY)

@@ -52,6 +52,21 @@ def site_distances(
     return repeat_per_request(spread(sites, *_SITE), targets).withColumn("distance_km", distance)
 
 
+def station_extents(stations: DataFrame) -> DataFrame:
+    """``station, position, moved``: each station's first position, and whether it has any other."""
+    position = F.struct("latitude", "longitude")
+    by_station = located_stations(stations).groupBy("station")
+    return by_station.agg(F.min(position).alias("position"), (F.min(position) != F.max(position)).alias("moved"))
+
+
+def moved_site_distances(
+    stations: DataFrame, extents: DataFrame, targets: DataFrame, radius_km: float, swap_axes: bool
+) -> DataFrame:
+    """:func:`site_distances` for just the stations that their :func:`station_extents` mark as moved."""
+    moves = lookup_join(stations.select(*_SITE), extents.where("moved").select("station"), ["station"], "left_semi")
+    return site_distances(moves, targets, radius_km, swap_axes)
+
+
 def with_distance_to_targets(
     summaries: DataFrame,
     stations: DataFrame,
@@ -64,18 +79,15 @@ def with_distance_to_targets(
     Choosing the smallest takes a shuffle of stations times targets. Most stations never moved,
     have nothing to choose from, and are spared it.
     """
-    position = F.struct("latitude", "longitude")
-    by_station = located_stations(stations).groupBy("station")
-    extent = by_station.agg(F.min(position).alias("position"), (F.min(position) != F.max(position)).alias("moved"))
-    placed = checkpoint(summaries.join(extent, "station"))
+    placed = checkpoint(summaries.join(station_extents(stations), "station"))
 
     settled = placed.where("NOT moved").select(*summaries.columns, "position.*")
     distance = great_circle_km(Point.columns(), Point.columns("target_"), radius_km, swap_axes)
     from_settled = repeat_per_request(spread(settled, *_SITE), targets).withColumn("distance_km", distance)
 
     moved = placed.where("moved").select(*summaries.columns)
-    moves = lookup_join(stations.select(*_SITE), moved.select("station"), ["station"], "left_semi")
-    per_target = site_distances(moves, targets, radius_km, swap_axes).groupBy("station", *targets.columns)
+    moves = moved_site_distances(stations, placed, targets, radius_km, swap_axes)
+    per_target = moves.groupBy("station", *targets.columns)
     # Spark's size estimate overlooks the repetition, and could have it broadcast these distances.
     from_moved = per_target.agg(F.min("distance_km").alias("distance_km")).hint("merge").join(moved, "station")
     return from_settled.drop("latitude", "longitude").unionByName(from_moved)

@@ -141,8 +141,13 @@ FROM {_READINGS}, {sql.TARGET_HOURS} GROUP BY ALL
 
 def local_daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean temperature at each hour of the day, weighted toward the standard forecast's place."""
-    timed = readings_with_place_distance(spark, data_dir).where(F.col("obs_hour").isNotNull())
-    weighted = features.with_gaussian_weight(timed, "distance_km", CORRECTED.h_distance_km, "weight")
+    archive = Archive(spark, data_dir)
+    timed = archive.temperature().where(F.col("obs_hour").isNotNull())
+    hourly = timed.groupBy("station", "obs_hour").agg(F.avg("value").alias("value"), F.count("*").alias("readings"))
+    distances = station_distances(archive.stations(), defaults.TARGET_LATITUDE, defaults.TARGET_LONGITUDE)
+    located = hourly.join(distances, "station")
+    weighted = features.with_gaussian_weight(located, "distance_km", CORRECTED.h_distance_km, "nearness")
+    weighted = features.with_combined_weight(weighted, ["nearness", "readings"], "product")
     return features.weighted_mean(weighted, "value", "weight", by=["obs_hour"], name="mean_temp")
 
 
