@@ -2,9 +2,9 @@
 
 Added as plain doubles, a thousand readings of 0.1 mm fall just short of 100 and miss a band that
 starts there. Values are therefore added as whole millionths. A double holds whole numbers exactly
-up to 2**53, so totals of up to a billion are exact to six decimals, and larger ones lose only the
-digits that a double result could not show. Unlike a decimal, this needs no conversion through
-text for every row, and one absurd reading cannot overflow it and fail the job.
+up to 2**53, so a sum is exact to six decimals as long as it never passes a billion, which suits any
+one station. Unlike a decimal, this needs no conversion through text for every row. Totals over many
+stations grow with the network, and are added as decimals by :func:`exact_large_sum`.
 """
 
 import math
@@ -28,7 +28,7 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
-def _millionths(value: Column) -> Column:
+def millionths(value: Column) -> Column:
     """``value`` as a whole number of millionths, halves away from zero."""
     scaled = value * _MILLION
     nearest = F.rint(scaled)
@@ -37,13 +37,20 @@ def _millionths(value: Column) -> Column:
 
 def exact_sum(first: Column, *others: Column, over: WindowSpec | None = None) -> Column:
     """The total of one or more columns, each value taken to six decimals, per group or ``over`` a window."""
-    total = F.sum(sum(map(_millionths, others), _millionths(first)))
+    total = F.sum(sum(map(millionths, others), millionths(first)))
     return (total if over is None else total.over(over)) / _MILLION
 
 
+def exact_large_sum(value: Column) -> Column:
+    """:func:`exact_sum` for values and totals below 1e32. Beyond that, the plain floating-point sum."""
+    decimal = value.try_cast(f"decimal(38, {_DECIMALS})")
+    exact = F.when(F.count(decimal) == F.count(value), F.try_sum(decimal).cast("double"))
+    return F.coalesce(exact, F.sum(value))
+
+
 def exact_array_sum(values: Column) -> Column:
     """The total of an array without nulls, each value taken to six decimals."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + _millionths(value)) / _MILLION
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + millionths(value)) / _MILLION
 
 
 def rounded_ratio(
@@ -55,7 +62,7 @@ def rounded_ratio(
     ``"half_up"`` takes ties away from zero, ``"half_even"`` to the even neighbour.
     """
     require_choice("rounding", rounding, _ROUNDERS)
-    steps = F.try_divide(_millionths(numerator), denominator * 10.0 ** (_DECIMALS - scale))
+    steps = F.try_divide(millionths(numerator), denominator * 10.0 ** (_DECIMALS - scale))
     return _ROUNDERS[rounding](steps) / 10.0**scale
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.dates import month_key, year_key
-from gaugeline.functions.numbers import Rounding, exact_sum, rounded_ratio
+from gaugeline.functions.numbers import Rounding, exact_large_sum, exact_sum, rounded_ratio
 from gaugeline.options import require_positive
 
 
@@ -41,7 +41,7 @@ def pool_monthly_totals(
     a silent one does not.
     """
     pooled = monthly_totals.groupBy(*by, "year", "month").agg(
-        exact_sum(F.col("monthly_prec")).alias("total_prec"), F.count("*").alias("station_count")
+        exact_large_sum(F.col("monthly_prec")).alias("total_prec"), F.count("*").alias("station_count")
     )
     mean = rounded_ratio(F.col("total_prec"), F.col("station_count"), 1, rounding)
     return pooled.withColumn("mean_prec", mean)
@@ -59,7 +59,7 @@ def merge_sum_and_count(sums: DataFrame, counts: DataFrame, keys: Sequence[str])
     Either may have several rows per key. The mean is null for a key that one of them lacks.
     """
     both = sums.select(*keys, "total").unionByName(counts.select(*keys, "count"), allowMissingColumns=True)
-    merged = both.groupBy(*keys).agg(exact_sum(F.col("total")).alias("total"), F.sum("count").alias("count"))
+    merged = both.groupBy(*keys).agg(exact_large_sum(F.col("total")).alias("total"), F.sum("count").alias("count"))
     return merged.withColumn("mean", F.try_divide("total", "count"))
 
 

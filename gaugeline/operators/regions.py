@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.defaults import MEAN_YEARS, PRECIPITATION_YEARS, RECORD_YEARS, TOP_ROWS, Years
 from gaugeline.functions.dates import month_key, year_key
-from gaugeline.functions.numbers import Rounding, exact_sum, rounded_ratio, zero_if_tiny
+from gaugeline.functions.numbers import Rounding, exact_large_sum, exact_sum, rounded_ratio, zero_if_tiny
 from gaugeline.operators.climatology import station_monthly_means
 from gaugeline.operators.ordering import order_by_period
 from gaugeline.operators.precipitation import monthly_mean_across_stations, station_monthly_total
@@ -14,6 +14,7 @@ from gaugeline.operators.stations import per_region
 from gaugeline.operators.temperature import daily_extremes
 from gaugeline.operators.weather import station_daily_weather
 from gaugeline.plans.ranking import first_rows_per_group
+from gaugeline.plans.skew import fits_broadcast, probably_in
 
 
 def regional_monthly_precipitation(
@@ -24,11 +25,15 @@ def regional_monthly_precipitation(
 ) -> DataFrame:
     """``year, month, avgMonthlyPrecipitation`` over the listed stations that reported, newest first.
 
-    Listing a station twice changes nothing. Spark moves the list's filter ahead of the totals
-    when the list is small enough to broadcast.
+    Listing a station twice changes nothing. Other stations' readings are dropped before
+    any shuffle: all of them if the list can be broadcast, and otherwise most, by a bitmap of it.
     """
-    totals = station_monthly_total(within_years(precipitation, years))
-    listed = totals.join(station_list.select("station").distinct(), "station", "left_semi")
+    readings, ids = within_years(precipitation, years), station_list.select("station")
+    if fits_broadcast(ids):
+        listed = station_monthly_total(readings.join(F.broadcast(ids), "station", "left_semi"))
+    else:
+        totals = station_monthly_total(probably_in(readings, ids, "station"))
+        listed = totals.join(ids.distinct(), "station", "left_semi")
     return order_by_period(monthly_mean_across_stations(listed, rounding))
 
 
@@ -51,9 +56,9 @@ def regional_monthly_climate(
     )
     by_region = per_region(station_months, region_lists).groupBy("region_name", "year", "month")
     return by_region.agg(
-        rounded_ratio(exact_sum(F.col("extremes_total")), 2 * F.sum("observed_days")).alias("mean_temp"),
+        rounded_ratio(exact_large_sum(F.col("extremes_total")), 2 * F.sum("observed_days")).alias("mean_temp"),
         F.count("extremes_total").alias("temp_stations"),
-        rounded_ratio(exact_sum(F.col("monthly_prec")), F.count("monthly_prec")).alias("mean_prec"),
+        rounded_ratio(exact_large_sum(F.col("monthly_prec")), F.count("monthly_prec")).alias("mean_prec"),
         F.count("monthly_prec").alias("prec_stations"),
     )
 

@@ -8,6 +8,7 @@ must join row by row.
 import math
 import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,7 @@ _MAX_BUCKETS = 2**18
 # placed by hash, so they must be much smaller than a partition for the load to even out.
 _HOT_SIZE = 16
 _SLICE_SIZE = 2
+_BLOOM_WORDS = 2**20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -75,6 +77,21 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")
 
 
+def probably_in(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Keep every fact whose ``key`` is in ``lookup``, and few others, without shuffling the facts.
+
+    The keys make a Bloom filter in which each sets three bits of one 64-bit word. The fixed number
+    of words bounds the broadcast; with 8 million keys, one stranger in 20 gets through.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(_BLOOM_WORDS)).alias("_word")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places))
+    words = lookup.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return facts.join(F.broadcast(words), all_set, "left_semi")
+
+
 class Salt:
     """Finds the hot keys of a table, and cuts each into slices numbered in a ``_slice`` column.
 

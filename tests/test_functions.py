@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.dates import day_distance, hour_distance, period_label
 from gaugeline.functions.geo import Point, great_circle_km
-from gaugeline.functions.numbers import exact_sum, rounded_ratio
+from gaugeline.functions.numbers import exact_large_sum, exact_sum, rounded_ratio
 from gaugeline.functions.parsing import parse_date, parse_hour, parse_number
 from tests.support.frames import day, frame, in_order
 
@@ -21,6 +21,15 @@ def test_exact_sum_reaches_the_edge_of_a_band(spark):
     assert plain < 100 == exact
 
 
+@pytest.mark.parametrize(
+    ("values", "total"),
+    [([1e12, 0.1, -1e12], 0.1), ([2e10, *[0.000001] * 1000], 20_000_000_000.001), ([1e303, 1.0], 1e303), ([None], None)],
+)
+def test_a_network_total_stays_exact_and_finite(spark, values, total):
+    column = frame(spark, zip(values), "value double").coalesce(1)
+    assert column.agg(exact_large_sum(F.col("value"))).first()[0] == total
+
+
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.decimals(-100_000, 100_000, places=6), min_size=1, max_size=200), st.integers(1, 5))
 def test_exact_sum_equals_decimal_arithmetic_however_rows_are_split(spark, values, partitions):
