@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import fields, replace
 
 from gaugeline import defaults
-from gaugeline.forecasting.config import CORRECTED, STANDARD
+from gaugeline.forecasting.config import CORRECTED, KernelConfig
 from gaugeline.jobs.climate_report import ReportSettings, climate_report_top_rows, run_climate_report
 from gaugeline.jobs.kernel_forecast import run_kernel_forecast
 from gaugeline.queries.catalog import all_queries
@@ -40,7 +40,7 @@ def _top_rows(options: argparse.Namespace) -> None:
 
 def _forecast(options: argparse.Namespace) -> None:
     widths = {name: getattr(options, name) for name in ("h_distance_km", "h_date", "h_time")}
-    preset = CORRECTED if options.corrected else STANDARD
+    preset = replace(CORRECTED if options.corrected else KernelConfig(), swap_axes=options.swap_axes)
     config = replace(preset, **{name: width for name, width in widths.items() if width is not None})
     target = options.latitude, options.longitude, options.date, options.hours
     written = run_kernel_forecast(
@@ -95,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--date", type=datetime.date.fromisoformat, default=defaults.TARGET_DATE)
     forecast.add_argument("--hours", type=int, nargs="+", default=defaults.TARGET_HOURS)
     forecast.add_argument("--corrected", action="store_true", help="use the corrected settings, not the standard ones")
+    forecast.add_argument("--swap-axes", action="store_true", help="exchange latitude and longitude in distances")
     forecast.add_argument("--h-distance-km", type=float, help="width of the place kernel")
     forecast.add_argument("--h-date", type=float, help="width of the day kernel, in days")
     forecast.add_argument("--h-time", type=float, help="width of the hour kernel, in hours")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.forecasting.config import STANDARD
 from gaugeline.jobs import climate_report
 from gaugeline.jobs.deliveries import validate_files
 from gaugeline.jobs.kernel_forecast import run_kernel_forecast
@@ -171,7 +172,7 @@ QUALIFY sort_pos <= 20
 def kernel_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard forecast under both kernels, from the delivered files to written predictions."""
     delivery = _restored(spark, data_dir, "temperature", "stations")
-    return run_kernel_forecast(spark, delivery, fresh_folder(spark, "kernel_forecast"), on_bad="drop")
+    return run_kernel_forecast(spark, delivery, fresh_folder(spark, "kernel_forecast"), config=STANDARD, on_bad="drop")
 
 
 KERNEL_FORECAST_JOB_SQL = f"""

@@ -3,7 +3,11 @@
 import pytest
 
 from gaugeline.cli import main
+from gaugeline.defaults import TARGET_DATE
+from gaugeline.forecasting.config import KernelConfig
+from tests.support.brute_force import predict
 from tests.support.files import lines_in, write_delivery, write_lines
+from tests.support.frames import day
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -51,3 +55,15 @@ def test_mistakes_are_explained(arguments, message, capsys):
     with pytest.raises(SystemExit):
         main(arguments)
     assert message in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("swap_axes", [False, True])
+def test_a_narrow_place_kernel_uses_true_geometry_unless_told_otherwise(tmp_path, swap_axes):
+    options = ["--latitude", "57", "--longitude", "16", "--h-distance-km", "100", "--hours", "12"]
+    main(["forecast", write_delivery(tmp_path / "in"), str(tmp_path / "out"), *options, *["--swap-axes"] * swap_axes])
+    history = [("A", day("2000-07-01"), 6, 12), ("A", day("2000-07-01"), 12, 26)]
+    history += [("B", day("2001-07-01"), 12, 31), ("B", day("2001-01-01"), 6, -3.1)]
+    config = KernelConfig(h_distance_km=100, swap_axes=swap_axes)
+    expected = predict(history, [("A", 58.4, 15.6), ("B", 56.0, 13.0)], (57, 16), TARGET_DATE, 12, config, "product")
+    (line,) = lines_in(tmp_path / "out" / "kernel=product")
+    assert float(line.split(";")[1]) == pytest.approx(expected)
