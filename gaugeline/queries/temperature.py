@@ -10,7 +10,6 @@ from gaugeline.operators.readings import filter_band, filter_years
 from gaugeline.plans.ranking import with_sort_position
 from gaugeline.plans.workspace import checkpoint, fresh_folder
 from gaugeline.queries import sql_parts as sql
-from gaugeline.queries.common import publish
 from gaugeline.sources.archive import Archive
 from gaugeline.sources.results import write_result
 
@@ -20,8 +19,9 @@ _MEAN_YEAR_DAYS = f"(SELECT * FROM {sql.daily_extremes()} WHERE year(obs_date) B
 
 def _publish_ranking(result: DataFrame, measure: str, label: str) -> DataFrame:
     """Publish a result with its largest ``measure`` first, and return it in that order."""
-    keys = [name for name in result.columns if name != measure]
-    return order_by_measure(publish(order_by_measure(result, measure, keys), label), measure, keys)
+    ranking = checkpoint(order_by_measure(result, measure, [name for name in result.columns if name != measure]))
+    write_result(ranking, fresh_folder(result.sparkSession, label))
+    return ranking
 
 
 def yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ from gaugeline.sources.lines import SEPARATOR
 # What to do if the folder exists. No mode deletes a published result.
 SaveMode = Literal["errorifexists", "append", "ignore"]
 
+# A field may hold a line break, so a reader cannot split a file. Small files keep it parallel.
+ROWS_PER_FILE = 1_000_000
+
 # Spark trims text on writing by default, which would merge ids that differ by a space.
 _FORMAT = {
     "sep": SEPARATOR,
@@ -27,7 +30,7 @@ _FORMAT = {
 
 def _writer(df: DataFrame, mode: SaveMode) -> DataFrameWriter:
     require_choice("mode", mode, get_args(SaveMode))
-    return df.write.mode(mode).options(**_FORMAT)
+    return df.write.mode(mode).options(**_FORMAT, maxRecordsPerFile=ROWS_PER_FILE)
 
 
 def write_result(df: DataFrame, path: str, mode: SaveMode = "errorifexists") -> None:

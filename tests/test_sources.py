@@ -86,3 +86,10 @@ def test_sql_binds_values_and_replaces_tables(spark):
     assert run_sql(spark, statement, {"members": listed(spark, "A")}, {"station": "A"}).first()[0] == 1
     assert run_sql(spark, statement, {"members": listed(spark, "A", "A")}, {"station": "A"}).first()[0] == 2
     assert run_sql(spark, statement, {}, {"station": F.lit("' OR '' = '")}).first()[0] == 0
+
+
+def test_a_large_result_is_cut_into_files_that_keep_its_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gaugeline.sources.results.ROWS_PER_FILE", 10)
+    write_result(spark.range(120, numPartitions=1), str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/part-*"))) == 12
+    assert lines_in(tmp_path / "out") == list(map(str, range(120)))
