@@ -44,8 +44,3 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def result_sql(query: Query) -> str | None:
-    """The DuckDB statement of an analysis's result, if it has one."""
-    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -1,5 +1,6 @@
 """Compare Spark results with DuckDB's."""
 
+import inspect
 import re
 from pathlib import Path
 
@@ -8,9 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from gaugeline.queries.catalog import Query
 from gaugeline.sources.archive import SCHEMAS
 
 
+def result_sql(query: Query) -> str | None:
+    """The DuckDB statement of an analysis's result, if it has one."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
 def run_duckdb(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the archive tables in a folder."""
     with duckdb.connect() as connection:

@@ -1,18 +1,25 @@
 """The plan shapes that let jobs scale: what is scanned, shuffled and broadcast."""
 
+import random
 import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.plans import workspace
+from gaugeline.forecasting.regression import FORECAST_TERMS, moment_sums
+from gaugeline.forecasting.targets import forecast_targets
+from gaugeline.plans import skew, workspace
+from gaugeline.plans.components import connected_components
 from gaugeline.plans.concurrent import map_concurrently
 from gaugeline.plans.ranking import with_sort_position
 from gaugeline.plans.requests import repeat_per_request
-from gaugeline.plans.skew import fits_broadcast, lookup_join, salted_join
-from gaugeline.queries.catalog import all_queries, result_sql
-from tests.support.compare import assert_same_rows, run_duckdb
+from gaugeline.plans.scratch import Scratch
+from gaugeline.plans.skew import fits_broadcast, lookup_join, probably_in, salted_join
+from gaugeline.queries.catalog import all_queries
+from gaugeline.sources import files
+from gaugeline.sources.archive import Archive
+from tests.support.compare import assert_same_rows, result_sql, run_duckdb
 from tests.support.frames import frame, plan_of, rows_of
 
 QUERIES = all_queries()
@@ -80,6 +87,47 @@ def test_readings_are_scanned_once_without_python_or_forced_broadcasts(spark, sa
     assert not re.search("Python|Arrow|Broadcast|Cartesian|SinglePartition|remark", plan)
 
 
+@pytest.mark.parametrize("name", ["daily cycle", "regression", "targets"])
+def test_readings_are_reduced_before_they_meet_the_register(spark, sample_archive, no_broadcast, monkeypatch, name):
+    class RegisterOnlySalt(skew.Salt):
+        def __init__(self, facts, keys):
+            assert "value" not in facts.columns, "the readings were scanned to count their keys"
+            super().__init__(facts, keys)
+
+    monkeypatch.setattr(skew, "Salt", RegisterOnlySalt)
+    archive = Archive(spark, sample_archive)
+    tables = archive.temperature(), archive.stations()
+    result = {
+        "daily cycle": lambda: QUERIES["local_daily_cycle"](spark, sample_archive),
+        "regression": lambda: moment_sums(*tables, list(FORECAST_TERMS.values())),
+        "targets": lambda: forecast_targets(*tables, archive.table("forecast_targets")),
+    }[name]()
+    above_scan, _ = re.split(r"FileScan parquet \[[^]]*temp_c", plan_of(result))
+    below_first_exchange = above_scan.rpartition("Exchange")[2]
+    assert re.search("partial_sum|partial_avg|MapInArrow weigh_days", below_first_exchange)
+    assert name != "targets" or re.search(r"obs_date#\d+ < \d{4}-", below_first_exchange)
+
+
+def test_a_published_ranking_is_not_sorted_again(spark, sample_archive):
+    assert not re.search("Sort|Exchange", plan_of(QUERIES["monthly_mean_temperature"](spark, sample_archive)))
+
+
+def test_a_bloom_filter_keeps_every_member_and_few_strangers(spark):
+    members, strangers = (probably_in(spark.range(n, n + 50_000), spark.range(50_000), "id") for n in (0, 50_000))
+    assert members.count() == 50_000
+    assert strangers.count() < 50
+
+
+def test_components_of_a_long_shuffled_path_and_a_large_star(spark):
+    order = random.Random(0).sample(range(60), 60)
+    links = [*zip(order, order[1:]), *((999, leaf) for leaf in range(60, 999)), (5, 5)]
+    with Scratch(spark, "test") as scratch:
+        found = connected_components(frame(spark, links, "a bigint, b bigint"), scratch)
+        assert rows_of(found) == [(node, 0 if node < 60 else 60) for node in range(1000) if node not in (0, 60)]
+        [a_file, *_] = found.inputFiles()
+    assert not files.exists(spark, a_file)
+
+
 def test_year_ranges_reach_the_scan_and_unused_columns_do_not(spark, sample_archive, capsys):
     QUERIES["distinct_station_months"](spark, sample_archive).explain("formatted")
     plan = capsys.readouterr().out
@@ -95,6 +143,7 @@ def test_year_ranges_reach_the_scan_and_unused_columns_do_not(spark, sample_arch
         "forecast_history_weights",
         "forecast_many_targets",
         "nearest_reporting_stations",
+        "regional_monthly_precipitation",
         "repeated_readings",
         "fill_missing_temperatures",
     ],

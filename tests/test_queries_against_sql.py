@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 
 from gaugeline.queries import forecasts
-from gaugeline.queries.catalog import all_queries, result_sql
+from gaugeline.queries.catalog import all_queries
 from tests.support.archives import awkward_tables, write_archive
-from tests.support.compare import assert_same_rows, fixes_order, run_duckdb
+from tests.support.compare import assert_same_rows, fixes_order, result_sql, run_duckdb
 
 QUERIES = all_queries()
 EXACT_FORECASTS = {
