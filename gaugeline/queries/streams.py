@@ -14,7 +14,7 @@ from gaugeline.streaming import aggregates, rollups
 from gaugeline.streaming.forecast import track_forecast
 from gaugeline.streaming.ingest import QUARANTINE, ingest_lines
 from gaugeline.streaming.job import StreamJob
-from gaugeline.streaming.replay import arrival_periods, backfill_job, replay
+from gaugeline.streaming.replay import backfill_job, replay, replay_in_order
 
 
 def _new_job(spark: SparkSession, data_dir: str, measure: str) -> StreamJob:
@@ -153,29 +153,18 @@ STREAM_KERNEL_FORECAST_SQL = f"SELECT * FROM {CORRECTED_FORECAST}"
 def stream_closed_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extremes of the station-days that have closed, with the archive replayed in order of arrival.
 
-    The job runs once after each period's records reach its inbox, as it would under a scheduler.
-    The newest 46 days are still open at the end, and have no rows yet.
+    Readings received over 45 days late are dropped. The days within 45 of the last arrival are still
+    open at the end, and have no rows yet.
     """
     job = _new_job(spark, data_dir, "temperature")
     records = Archive(spark, data_dir).records("temperature").drop("obs_time")
-    inbox = f"{job.folder}/inbox"
-    for arrivals in arrival_periods(records):
-        arrivals.write.mode("append").parquet(inbox)
-        aggregates.publish_closed_days(spark.readStream.schema(records.schema).parquet(inbox), job).awaitTermination()
+    replay_in_order(records, job, aggregates.publish_closed_days)
     return job.result.read()
 
 
 STREAM_CLOSED_DAILY_EXTREMES_SQL = f"""
-WITH span AS (
-    SELECT CAST(min(received_at) AS DATE) AS opened, CAST(max(received_at) AS DATE) AS closed FROM temperature_readings
-), arrived AS (
-    SELECT *, (CAST(received_at AS DATE) - opened) * 3 // (closed - opened + 1) AS period
-    FROM {sql.TEMPERATURE}, span WHERE obs_date <= CAST(received_at AS DATE) + 1
-), newest AS (
-    SELECT period, max(obs_date) AS day FROM arrived GROUP BY ALL
-)
-SELECT station, obs_date, max(value) AS max_day, min(value) AS min_day FROM arrived
-WHERE EXISTS (SELECT 1 FROM newest WHERE day > obs_date + 45)
-  AND NOT EXISTS (SELECT 1 FROM newest WHERE day > obs_date + 45 AND newest.period < arrived.period)
+SELECT station, obs_date, max(value) AS max_day, min(value) AS min_day FROM {sql.TEMPERATURE}
+WHERE CAST(received_at AS DATE) - obs_date <= 45
+  AND (SELECT CAST(max(received_at) AS DATE) FROM {sql.TEMPERATURE}) - obs_date > 45
 GROUP BY ALL
 """

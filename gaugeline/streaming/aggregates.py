@@ -5,7 +5,7 @@ A batch is combined before it is shuffled, and touches only the state of its own
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,19 +60,28 @@ def track_monthly_mean_temperature(
     return job.start_stateful(means, lambda batch, number: job.result.upsert(batch, key, number), "update")
 
 
+def _day_clock(moment: str) -> Column:
+    """Spark's watermark starts at 1970 and would drop all earlier readings, so days are counted from year 0."""
+    day_number = F.datediff(F.col(moment).cast("date"), F.make_date(F.lit(0), F.lit(1), F.lit(1)))
+    return F.timestamp_seconds(day_number.cast("long") * _SECONDS_PER_DAY)
+
+
 def publish_closed_days(records: DataFrame, job: StreamJob, lateness_days: int = LATENESS_DAYS) -> StreamingQuery:
     """Append ``station, obs_date, max_day, min_day`` once per station-day, when the day has closed.
 
-    A day closes once the stream has seen a reading dated more than ``lateness_days`` after it. Its
-    state is then discarded and further readings for it are dropped, so the state stays small and
-    published rows never change. A reading dated over a day after its own arrival is ignored: its
-    clock is wrong, and it would close days that are still in progress.
+    A day closes once the stream has seen a reading received more than ``lateness_days`` after it.
+    Its state is then discarded and the readings received after that are dropped, so the state stays
+    small and published rows never change. If records come in order of arrival, the result does not
+    depend on how they are cut into batches.
+
+    Time passes by ``received_at`` alone. A reading dated ahead of its arrival therefore closes
+    nothing, and counts in its own day like any other.
     """
-    plausible = F.datediff("obs_date", F.col("received_at").cast("date")) <= 1
-    # Spark's watermark starts at 1970 and would drop all earlier readings, so time is counted from year 0.
-    day_number = F.datediff("obs_date", F.make_date(F.lit(0), F.lit(1), F.lit(1))).cast("long")
-    clock = F.timestamp_seconds(day_number * _SECONDS_PER_DAY)
-    timed = records.where(is_usable() & plausible).withColumn("clock", clock)
-    by_day = timed.withWatermark("clock", f"{lateness_days + 1} days").groupBy("clock", "station", "obs_date")
-    closed = by_day.agg(F.max("value").alias("max_day"), F.min("value").alias("min_day")).drop("clock")
+    clocks = {"arrival": _day_clock("received_at"), "day": _day_clock("obs_date")}
+    timed = records.where(is_usable()).withColumns(clocks).withWatermark("arrival", f"{lateness_days + 1} days")
+    in_time = timed.where(F.unix_seconds("arrival") - F.unix_seconds("day") <= lateness_days * _SECONDS_PER_DAY)
+    # Spark expires state by the column that carries the watermark's metadata.
+    day = F.col("day").alias("day", metadata=timed.schema["arrival"].metadata)
+    by_day = in_time.select(day, "station", "obs_date", "value").groupBy("day", "station", "obs_date")
+    closed = by_day.agg(F.max("value").alias("max_day"), F.min("value").alias("min_day")).drop("day")
     return job.start_stateful(closed, job.result.append, "append")

@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -69,25 +70,48 @@ class StreamJob:
         """The table that the job keeps current."""
         return self.table("result")
 
-    def start(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append", progress: str = "progress"
+    ) -> StreamingQuery:
         """Call ``handle`` with every micro-batch and its number.
 
         After a stop Spark repeats the unfinished batch. ``handle`` must therefore pass the number
-        to each table write as its version.
+        to each table write as its version. Each query of a job needs its own ``progress`` folder.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
-        return writer.start(checkpointLocation=f"{self.folder}/progress")
+        return writer.start(checkpointLocation=f"{self.folder}/{progress}")
 
-    def start_stateful(self, stream: DataFrame, write_result: BatchHandler, output_mode: str) -> StreamingQuery:
-        """:meth:`start` for a streaming aggregate whose batches go straight to the result table."""
+    def start_stateful(
+        self, stream: DataFrame, write: BatchHandler, output_mode: str, table: str = "result"
+    ) -> StreamingQuery:
+        """:meth:`start` for a stream with state in Spark, whose batches ``write`` stores in ``table``."""
 
         def handle(batch: DataFrame, number: int) -> None:
-            if self.result.has_version(number):
+            if self.table(table).has_version(number):
                 # The rows are stored already, but Spark's state only advances if the batch is computed.
                 batch.write.format("noop").mode("append").save()
-            else:
-                write_result(batch, number)
+            write(batch, number)
 
         with _state_settings(self.spark, self.state_partitions):
             return self.start(stream, handle, output_mode)
+
+
+class QueryPair(NamedTuple):
+    """A job's main query and the one that fills its side output, to be awaited and stopped as one."""
+
+    main: StreamingQuery
+    side: StreamingQuery
+
+    def awaitTermination(self) -> None:
+        """Wait until both have ended. If either fails, stop the other and raise its error."""
+        try:
+            while not all([query.awaitTermination(1) for query in self]):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop both."""
+        for query in self:
+            query.stop()

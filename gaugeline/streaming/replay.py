@@ -1,18 +1,22 @@
 """Feed stored tables to streaming jobs, to backfill a new job or to rebuild one."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.plans.skew import shuffle_partitions
 from gaugeline.plans.workspace import fresh_folder
+from gaugeline.sources import files
 from gaugeline.sources.archive import Archive
-from gaugeline.sources.files import size_in_bytes
 from gaugeline.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
+BATCH_BYTES = 64 * 2**30
 
 _FILES_PER_BATCH = 3
 _BYTES_PER_STATE_PARTITION = 16 * 2**20
@@ -21,30 +25,66 @@ _BYTES_PER_STATE_PARTITION = 16 * 2**20
 def backfill_job(archive: Archive, name: str) -> StreamJob:
     """A job in a new shared folder, with as many state partitions as a replay of the table can use."""
     spark = archive.spark
-    by_size = math.ceil(size_in_bytes(spark, archive.path(name)) / _BYTES_PER_STATE_PARTITION)
+    by_size = math.ceil(files.size_in_bytes(spark, archive.path(name)) / _BYTES_PER_STATE_PARTITION)
     partitions = min(shuffle_partitions(spark), max(by_size, spark.sparkContext.defaultParallelism))
     return StreamJob(spark, fresh_folder(spark, f"backfill-{name}"), state_partitions=partitions)
 
 
-def replay(archive: Archive, name: str, columns: Sequence[str], batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Some columns of an archive table as a stream of about ``batches`` micro-batches, in no particular order.
+def replay(
+    archive: Archive, name: str, columns: Sequence[str], batches: int = REPLAY_BATCHES, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Some columns of an archive table as a stream, in no particular order.
 
-    A table with several files per batch is streamed where it lies. One with fewer is first cut
-    into smaller files in the shared folder, because a file cannot be divided between batches.
+    There are about ``batches`` micro-batches, or more if one would exceed ``batch_bytes``. A table
+    with several files per batch is streamed where it lies. One with fewer is first cut into
+    smaller files in the shared folder, because a file cannot be divided between batches.
     """
     spark, table, path = archive.spark, archive.table(name).select(*columns), archive.path(name)
-    files = len(table.inputFiles())
-    if files < batches * _FILES_PER_BATCH:
+    count = len(table.inputFiles())
+    if count < batches * _FILES_PER_BATCH:
         path = fresh_folder(spark, f"replay-{name}")
         rows_per_file = math.ceil(table.count() / (batches * _FILES_PER_BATCH))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+        count = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    reader = spark.readStream.schema(table.schema)
+    if files.size_in_bytes(spark, path) > batches * batch_bytes:
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return reader.option("maxFilesPerTrigger", math.ceil(count / batches)).parquet(path)
 
 
-def arrival_periods(records: DataFrame, periods: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
-    """The records in order of arrival, cut into ``periods`` equally long runs of ``received_at`` days."""
-    day = F.unix_date(F.col("received_at").cast("date")).cast("long")
-    first, last = (bound or 0 for bound in records.agg(F.min(day), F.max(day)).first())
-    period = F.floor((day - first) * periods / (last - first + 1))
-    return (records.where(period == number) for number in range(periods))
+def replay_in_order(
+    records: DataFrame,
+    job: StreamJob,
+    start: Callable[[DataFrame, StreamJob], StreamingQuery],
+    period_days: int = 365,
+    batches: int = 2 * REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
+) -> StreamingQuery:
+    """Run a new job over ``records`` in order of ``received_at``, and return its stopped query.
+
+    One pass files the records by period of arrival. The stream is started once, and the periods are
+    released into its inbox in about ``batches`` groups, or more if one would exceed ``batch_bytes``.
+    A period is never divided, so give a very large archive shorter ones.
+    """
+    spark, folder = job.spark, fresh_folder(job.spark, "replay")
+    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+    period = F.floor(F.unix_date(F.col("received_at").cast("date")) / period_days)
+    records.withColumn("period", period).write.partitionBy("period").parquet(waiting)
+    periods = sorted(files.matching_names(spark, waiting, "period=*"), key=lambda name: int(name.split("=")[1]))
+    starts = [0, *accumulate(files.size_in_bytes(spark, f"{waiting}/{name}") for name in periods)]
+    limit = min(batch_bytes, math.ceil(starts[-1] / batches))
+    if not periods:
+        # A job writes its tables only once it has had a batch.
+        records.limit(0).write.parquet(f"{inbox}/nothing")
+
+    arriving = spark.readStream.schema(records.schema).option("recursiveFileLookup", True).parquet(f"{inbox}/*")
+    query = start(arriving, replace(job, interval="0 seconds"))
+    try:
+        for batch, group in groupby(zip(periods, starts), key=lambda entry: entry[1] // limit):
+            for name, _ in group:
+                files.move(spark, f"{waiting}/{name}", f"{waiting}/next/{name}")
+            files.move(spark, f"{waiting}/next", f"{inbox}/{batch}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return query

@@ -1,67 +1,51 @@
 """Results that are an aggregate of aggregates, such as a count of stations or a maximum of daily sums.
 
 Spark chains streaming aggregates only behind a watermark, which would drop late readings. These
-jobs instead append each batch's partial aggregates to a ``partials`` table, and recompute from
-that table just the result rows that the batch touched.
+jobs are therefore arranged to need just one aggregate. Where things are counted once, their first
+sightings come from a streaming ``dropDuplicates`` and enter that aggregate beside the readings.
+A batch touches only the state of its own keys.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline import defaults
 from gaugeline.defaults import Band, Years
 from gaugeline.functions.dates import month_key, year_key
-from gaugeline.functions.numbers import exact_sum
-from gaugeline.operators.precipitation import pool_monthly_totals
+from gaugeline.functions.numbers import exact_large_sum, exact_sum, rounded_ratio
 from gaugeline.operators.readings import filter_at_least, is_usable, within_years
-from gaugeline.operators.stations import per_region
-from gaugeline.sources.stored import StoredTable
-from gaugeline.streaming.job import StreamJob
+from gaugeline.operators.stations import region_members
+from gaugeline.plans.skew import fits_broadcast
+from gaugeline.plans.workspace import checkpoint
+from gaugeline.streaming.job import QueryPair, StreamJob
 
 LATE_ROWS = "late_rows"
+PEAKS = "peaks"
 
 _MONTH = ["year", "month"]
+_DAY = ["station", "obs_date"]
+_SLICES_PER_STATION = 32
 
 
-def _within_range_of(rows: DataFrame, column: str) -> Column:
-    """A filter with constant bounds, which lets a Parquet scan skip the files of other periods."""
-    # The bounds travel as text, because Spark's dates have a wider range than Python's.
-    bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.col(column).between(*(F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds))
-
-
-@dataclass(frozen=True)
-class _Partials:
-    """The partial aggregates of all batches so far.
-
-    ``merge`` is an aggregate whose output has the columns of its input, so it can be applied again.
-    It groups by ``station``, by the calendar columns in ``period``, and possibly by more.
-    """
+def _keep_current(aggregate: DataFrame, key: list[str], job: StreamJob) -> StreamingQuery:
+    return job.start_stateful(aggregate, lambda batch, number: job.result.upsert(batch, key, number), "update")
 
-    table: StoredTable
-    period: list[str]
-    merge: Callable[[DataFrame], DataFrame]
 
-    def add(self, batch: DataFrame, number: int) -> DataFrame:
-        """Store a batch's partials, and return the merged partials of every period in the batch."""
-        self.table.append(self.merge(batch), number, lambda rows: self.merge(rows).orderBy(*self.period, "station"))
-        if self.table.previous_version() is None:
-            return self.table.read()
-        periods = self.table.last_written().select(*self.period)
-        in_range = self.table.read().where(_within_range_of(periods, self.period[0]))
-        # The calendar bounds the number of periods.
-        return self.merge(in_range.join(F.broadcast(periods.distinct()), self.period, "left_semi"))
+def _with_first_sightings(readings: DataFrame) -> DataFrame:
+    """``year, month, station, value`` of each reading, and one row without a value for each new station-month."""
+    monthly = readings.select(year_key(), month_key(), "station", "value")
+    return monthly.unionByName(monthly.drop("value").dropDuplicates(), allowMissingColumns=True)
 
 
-def _changed(results: DataFrame, source: StoredTable, key: list[str]) -> DataFrame:
-    """Of one result row per ``key``, those whose key is in the latest write to their source."""
-    if source.previous_version() is None:
-        return results
-    return results.join(source.last_written().select(*key).distinct(), key, "left_semi")
+def _in_regions(stream: DataFrame, region_lists: DataFrame) -> DataFrame:
+    """Repeat each row per region of its station. A stream's busy stations cannot be known, so all are salted."""
+    members = checkpoint(region_members(region_lists))
+    if fits_broadcast(members):
+        return stream.join(F.broadcast(members), "station")
+    sliced = stream.withColumn("slice", F.pmod(F.hash(*_MONTH), F.lit(_SLICES_PER_STATION)))
+    copies = members.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES_PER_STATION - 1))))
+    return sliced.join(copies.hint("shuffle_hash"), ["station", "slice"])
 
 
 def track_monthly_counts(
@@ -71,74 +55,47 @@ def track_monthly_counts(
     years: Years | None = defaults.RECORD_YEARS,
 ) -> StreamingQuery:
     """Keep ``year, month, reading_count, station_count`` of the readings at or above the threshold."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_MONTH, "station").agg(F.sum("readings").alias("readings"))
-
-    partials = _Partials(job.table("partials"), _MONTH, merge)
-
-    def handle(batch: DataFrame, number: int) -> None:
-        by_month = partials.add(batch, number).groupBy(*_MONTH)
-        counts = by_month.agg(F.sum("readings").alias("reading_count"), F.count("*").alias("station_count"))
-        job.result.upsert(counts, _MONTH, number)
-
-    warm = filter_at_least(within_years(readings, years), threshold)
-    return job.start(warm.select(year_key(), month_key(), "station", F.lit(1).alias("readings")), handle)
+    rows = _with_first_sightings(filter_at_least(within_years(readings, years), threshold))
+    counts = rows.groupBy(*_MONTH).agg(
+        F.count("value").alias("reading_count"), F.count_if(F.isnull("value")).alias("station_count")
+    )
+    return _keep_current(counts, _MONTH, job)
 
 
 def track_regional_precipitation(
     readings: DataFrame, region_lists: DataFrame, job: StreamJob, years: Years | None = defaults.PRECIPITATION_YEARS
 ) -> StreamingQuery:
     """Keep ``region_name, year, month, station_count, avgMonthlyPrecipitation`` for fixed station lists."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_MONTH, "station").agg(exact_sum(F.col("monthly_prec")).alias("monthly_prec"))
-
-    partials = _Partials(job.table("partials"), _MONTH, merge)
-
-    def handle(batch: DataFrame, number: int) -> None:
-        key = ["region_name", *_MONTH]
-        totals = per_region(partials.add(batch, number), region_lists)
-        means = pool_monthly_totals(totals, by=["region_name"]).select(
-            *key, "station_count", F.col("mean_prec").alias("avgMonthlyPrecipitation")
-        )
-        job.result.upsert(means, key, number)
-
-    amounts = within_years(readings, years).withColumnRenamed("value", "monthly_prec")
-    return job.start(amounts.select(year_key(), month_key(), "station", "monthly_prec"), handle)
+    key, stations = ["region_name", *_MONTH], F.count_if(F.isnull("value"))
+    rows = _in_regions(_with_first_sightings(within_years(readings, years)), region_lists)
+    means = rows.groupBy(*key).agg(
+        stations.alias("station_count"),
+        rounded_ratio(exact_large_sum(F.col("value")), stations).alias("avgMonthlyPrecipitation"),
+    )
+    return _keep_current(means, key, job)
 
 
 def track_deduplicated_daily_totals(
     records: DataFrame, job: StreamJob, lateness_days: int = defaults.LATENESS_DAYS
-) -> StreamingQuery:
+) -> QueryPair:
     """Keep ``station, obs_date, readings, daily_prec, late_rows``, counting a resent reading once.
 
     Records with the same station, date, time and value are one reading. A record received more
-    than ``lateness_days`` after its date is not totalled; it is counted in ``late_rows`` and
-    appended to the job's table of that name.
+    than ``lateness_days`` after its date is not totalled; it is counted in ``late_rows``, and a
+    second query appends it to the job's table of that name.
     """
-    day = ["station", "obs_date"]
+    usable = records.where(is_usable())
     late = F.datediff(F.col("received_at").cast("date"), "obs_date") > lateness_days
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*day, "obs_time", "value").agg(F.sum("late_rows").alias("late_rows"))
-
-    partials = _Partials(job.table("partials"), ["obs_date"], merge)
-
-    def handle(batch: DataFrame, number: int) -> None:
-        job.table(LATE_ROWS).append(batch.where(late), number)
-        # All of a day's late records become one row without a value.
-        on_time = (F.when(~late, F.col(name)).alias(name) for name in ("obs_time", "value"))
-        marked = batch.select(*day, *on_time, late.cast("int").alias("late_rows"))
-        by_day = partials.add(marked, number).groupBy(*day)
-        totals = by_day.agg(
-            F.count("value").alias("readings"),
-            exact_sum(F.col("value")).alias("daily_prec"),
-            F.sum("late_rows").alias("late_rows"),
-        )
-        job.result.upsert(_changed(totals, partials.table, day), day, number)
-
-    return job.start(records.where(is_usable()), handle)
+    # Adding zero turns -0.0 into 0.0, which the state store would otherwise tell apart.
+    distinct = usable.where(~late).select(*_DAY, "obs_time", (F.col("value") + 0.0).alias("value")).dropDuplicates()
+    rows = distinct.unionByName(usable.where(late).select(*_DAY), allowMissingColumns=True)
+    totals = rows.groupBy(*_DAY).agg(
+        F.count("value").alias("readings"),
+        exact_sum(F.col("value")).alias("daily_prec"),
+        F.count_if(F.isnull("value")).alias("late_rows"),
+    )
+    main = _keep_current(totals, _DAY, job)
+    return QueryPair(main, job.start(usable.where(late), job.table(LATE_ROWS).append, progress="late_progress"))
 
 
 def track_stations_in_bands(
@@ -150,27 +107,26 @@ def track_stations_in_bands(
 ) -> StreamingQuery:
     """Keep :func:`~gaugeline.operators.weather.stations_in_bands` current, adding and removing stations.
 
-    A negative correction can lower a station's wettest day, so a running maximum would not do.
-    Maxima are kept per station and year, which limits what a batch recomputes to its own years.
+    Spark's state holds every station-day's total and every station's highest temperature. Only those
+    that have reached the foot of their band can matter, and these few are kept in the job's ``peaks``
+    table. A negative correction can lower a peak, so a station is judged anew whenever one changes.
     """
-    station_year = ["year", "station"]
-    maxima = [F.max("max_daily_prec").alias("max_daily_prec"), F.max("max_temp").alias("max_temp")]
+    # Temperatures carry no day, so they make one row per station.
+    warmth = temperature.select("station", F.col("value").alias("degrees"))
+    rain = precipitation.select(*_DAY, F.col("value").alias("millimetres"))
+    totals = warmth.unionByName(rain, allowMissingColumns=True).groupBy(*_DAY).agg(
+        exact_sum(F.col("millimetres")).alias("daily_prec"),
+        exact_sum(F.greatest("millimetres", F.lit(0.0))).alias("uncorrected"),
+        F.max("degrees").alias("max_temp"),
+    )
+    reached = totals.where((F.col("uncorrected") >= prec_band[0]) | (F.col("max_temp") >= temp_band[0]))
     in_bands = F.col("max_temp").between(*temp_band) & F.col("max_daily_prec").between(*prec_band)
 
-    def merge(rows: DataFrame) -> DataFrame:
-        by_day = rows.groupBy(*station_year, "obs_date")
-        return by_day.agg(exact_sum(F.col("daily_prec")).alias("daily_prec"), F.max("max_temp").alias("max_temp"))
-
-    partials, yearly = _Partials(job.table("partials"), ["year"], merge), job.table("yearly_maxima")
-
-    def handle(batch: DataFrame, number: int) -> None:
-        days = partials.add(batch, number).withColumnRenamed("daily_prec", "max_daily_prec")
-        years = days.groupBy(*station_year).agg(*maxima)
-        yearly.upsert(_changed(years, partials.table, station_year), station_year, number)
-        stations = _changed(yearly.read().groupBy("station").agg(*maxima), yearly, ["station"])
-        job.result.upsert(stations, ["station"], number, remove_where=~in_bands.eqNullSafe(True))
+    def write(batch: DataFrame, number: int) -> None:
+        peaks = job.table(PEAKS)
+        peaks.upsert(batch, _DAY, number)
+        touched = peaks.read().join(peaks.last_written().select("station"), "station", "left_semi")
+        maxima = F.max("daily_prec").alias("max_daily_prec"), F.max("max_temp").alias("max_temp")
+        job.result.upsert(touched.groupBy("station").agg(*maxima), ["station"], number, ~in_bands.eqNullSafe(True))
 
-    # Temperatures carry no day, so each batch leaves one row of them per station and year.
-    warmth = temperature.select(year_key(), "station", F.col("value").alias("max_temp"))
-    rain = precipitation.select(year_key(), "station", "obs_date", F.col("value").alias("daily_prec"))
-    return job.start(warmth.unionByName(rain, allowMissingColumns=True), handle)
+    return job.start_stateful(reached.drop("uncorrected"), write, "update", PEAKS)

@@ -1,6 +1,8 @@
 """Streaming jobs revise their results, and lose and double nothing when they are stopped."""
 
 from functools import partial
+from itertools import accumulate
+from operator import sub
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,15 +13,15 @@ from gaugeline.forecasting.point import forecast
 from gaugeline.operators.readings import usable_readings
 from gaugeline.plans.concurrent import map_concurrently
 from gaugeline.queries import streams
-from gaugeline.queries.catalog import result_sql
 from gaugeline.sources.archive import Archive
+from gaugeline.sources.files import size_in_bytes
 from gaugeline.sources.stored import StoredTable
 from gaugeline.streaming import aggregates, rollups
 from gaugeline.streaming.forecast import track_forecast
 from gaugeline.streaming.ingest import QUARANTINE, ingest_lines
 from gaugeline.streaming.job import StreamJob
-from gaugeline.streaming.replay import replay
-from tests.support.compare import assert_same_rows, run_duckdb
+from gaugeline.streaming.replay import replay, replay_in_order
+from tests.support.compare import assert_same_rows, result_sql, run_duckdb
 from tests.support.files import stopped_at_commit
 from tests.support.frames import RECORDS, STATIONS, arrow_table, day, frame, listed, rows_of
 
@@ -118,12 +120,29 @@ def test_a_station_seen_in_two_batches_counts_once(job, inbox, after):
     assert job.result.last_written().count() == 1
 
 
-def test_a_batch_reads_back_only_the_partials_of_its_own_years(job, inbox, monkeypatch, capsys):
-    monkeypatch.setattr(StoredTable, "upsert", lambda table, rows, *_: rows.explain("formatted"))
-    for date in ("2000-07-01", "2010-07-01"):
-        inbox.deliver(record("A", date, 10.0))
-        rollups.track_monthly_counts(inbox.readings, job).awaitTermination()
-    assert "GreaterThanOrEqual(year,2010), LessThanOrEqual(year,2010)" in capsys.readouterr().out
+def state_rows(query, metric):
+    return [sum(getattr(state, metric) for state in batch.stateOperators) for batch in query.recentProgress]
+
+
+@pytest.mark.parametrize("name", ["counts", "regions", "days", "bands"])
+def test_one_row_after_many_touches_no_other_station(spark, tmp_path, job, inbox, no_broadcast, name):
+    stations = [str(number) for number in range(300)]
+    regions = listed(spark, *stations).withColumn("region_name", F.lit("East"))
+    start, expected = {
+        "counts": (lambda: rollups.track_monthly_counts(inbox.readings, job), (2000, 7, 301, 300)),
+        "regions": (
+            lambda: rollups.track_regional_precipitation(inbox.readings, regions, job),
+            ("East", 2000, 7, 300, 120.1),
+        ),
+        "days": (lambda: rollups.track_deduplicated_daily_totals(inbox.stream, job), ("7", day("2000-07-01"), 2, 150, 0)),
+        "bands": (lambda: rollups.track_stations_in_bands(inbox.readings, inbox.readings, job, (0, 120)), ("7", 150, 120)),
+    }[name]
+    for delivery in ([record(station, "2000-07-01", 120.0) for station in stations], [record("7", "2000-07-01", 30.0)]):
+        inbox.deliver(*delivery)
+        query = start()
+        query.awaitTermination()
+    assert sum(state_rows(getattr(query, "main", query), "numRowsUpdated")) in (1, 2)
+    assert rows_of(job.result.last_written()) == [expected]
 
 
 def test_regional_means_take_in_later_batches(spark, job, inbox):
@@ -181,6 +200,24 @@ def test_a_day_is_published_once_when_it_closes_even_before_1970(job, inbox):
     assert published_after(record("A", "1950-01-01", 1.0), record("A", "1950-01-03", 0.0), wrong_clock) == []
     assert published_after(record("A", "1950-01-01", 5.0), record("A", "1950-01-04", 0.0)) == closed
     assert published_after(record("A", "1950-01-01", 30.0)) == closed
+    in_time, too_late = (record("B", "2050-01-01", 1.0 * lag, received=f"2050-01-0{1 + lag}") for lag in (2, 3))
+    assert published_after(in_time, too_late)[-1] == ("B", day("2050-01-01"), 2.0, 0.0)
+
+
+def test_an_ordered_replay_reads_once_and_forgets_days_as_it_goes(spark, job):
+    rows = [record(station, f"{year}-07-{number:02d}", 1.0) for station in "AB" for year in range(2000, 2004) for number in (1, 9)]
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    query = replay_in_order(frame(spark, rows, RECORDS).mapInArrow(counted, RECORDS), job, aggregates.publish_closed_days)
+    assert scanned.value == len(rows)
+    held = list(accumulate(map(sub, state_rows(query, "numRowsUpdated"), state_rows(query, "numRowsRemoved"))))
+    assert (max(held), held[-1]) == (8, 4)
+    assert job.result.read().count() == 12
 
 
 def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path, inbox):
@@ -224,3 +261,7 @@ def test_a_replay_has_several_batches_and_streams_a_large_table_in_place(spark,
         assert job.result.version() == 2
         assert job.result.read().count() == sample.table("temperature_lines").count()
     assert str(tmp_path) in job.result.read().first().file_path
+
+    job, size = StreamJob(spark, str(tmp_path / "limited")), size_in_bytes(spark, in_parts.path("temperature_lines"))
+    job.start(replay(in_parts, "temperature_lines", ["line_id"], batch_bytes=size // 5), job.result.append).awaitTermination()
+    assert job.result.version() == 5
