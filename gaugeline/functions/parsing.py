@@ -33,6 +33,12 @@ def parse_hour(text: Column) -> Column:
     return F.when(is_valid_time(text), F.substring(text, 1, 2).cast("int"))
 
 
+def parse_second_of_day(text: Column) -> Column:
+    """The seconds since midnight of a valid time."""
+    hours, minutes, seconds = (F.substring(text, start, 2).try_cast("int") for start in (1, 4, 7))
+    return F.when(is_valid_time(text), (hours * 60 + minutes) * 60 + seconds)
+
+
 def parse_number(text: Column) -> Column:
     """A finite ASCII decimal, with optional sign, point, exponent and surrounding spaces."""
     number = text.try_cast("double")

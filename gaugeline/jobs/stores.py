@@ -1,10 +1,12 @@
 """Tables that other jobs read, rebuilt from the archive. A rerun replaces the rows in one step."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugeline.functions.dates import year_key
 from gaugeline.operators.features import with_calendar_parts
 from gaugeline.operators.readings import stack_measures
+from gaugeline.operators.series import GOOD, hourly_series, screen_records
 from gaugeline.operators.weather import station_daily_weather
 from gaugeline.plans.skew import Salt
 from gaugeline.sources.stored import StoredTable
@@ -23,3 +25,19 @@ def build_readings_store(temperature: DataFrame, precipitation: DataFrame, table
 def build_daily_weather(temperature: DataFrame, precipitation: DataFrame, table: StoredTable) -> None:
     """Store the extremes and the precipitation of every station-day."""
     table.replace(station_daily_weather(temperature, precipitation))
+
+
+def build_hourly_series(records: DataFrame, table: StoredTable) -> None:
+    """Store every station's readings on one hourly clock."""
+    table.replace(hourly_series(records))
+
+
+def screen_into_tables(records: DataFrame, table: StoredTable) -> tuple[DataFrame, DataFrame]:
+    """Store the good records as a clean table, and the rest as a quarantine with their ``verdict``. Returns both.
+
+    They are the two partitions of ``table``, so one pass writes them and they change together.
+    """
+    output = F.when(F.col("verdict") == GOOD, "clean").otherwise("quarantine")
+    table.replace(screen_records(records).withColumn("output", output), partition_by=["output"])
+    clean, quarantine = (table.read().where(F.col("output") == name) for name in ("clean", "quarantine"))
+    return clean.drop("output", "verdict"), quarantine.drop("output")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.defaults import PRECIPITATION_BAND
-from gaugeline.operators import precipitation, weather
+from gaugeline.operators import precipitation, series, storms, weather
 from gaugeline.operators.features import with_rounded_ratio
 from gaugeline.operators.ordering import order_by_period, order_by_station
 from gaugeline.operators.readings import filter_band
@@ -183,3 +183,51 @@ JOIN {sql.daily_totals()} days
 GROUP BY ends.station, ends.obs_date
 QUALIFY row_number() OVER (PARTITION BY ends.station, year ORDER BY five_day_prec DESC, last_day) = 1
 """
+
+
+def snow_and_rain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's monthly precipitation, split into snow and rain by the temperature nearest in time."""
+    archive = Archive(spark, data_dir)
+    return series.snow_and_rain_totals(archive.records("precipitation"), archive.records("temperature"))
+
+
+SNOW_AND_RAIN_TOTALS_SQL = f"""
+WITH amounts AS (SELECT *, {sql.MOMENT} AS moment FROM {sql.PRECIPITATION}),
+nearest AS (
+    SELECT p.station, p.moment, first(t.value ORDER BY abs(epoch(t.moment - p.moment)), t.moment) AS degrees
+    FROM amounts p JOIN {sql.CURRENT_TEMPERATURES} t
+      ON t.station = p.station AND t.moment BETWEEN p.moment - INTERVAL 6 HOUR AND p.moment + INTERVAL 6 HOUR
+    GROUP BY ALL
+)
+SELECT station, {sql.YEAR_MONTH},
+       CAST(coalesce({sql.VALUE_TOTAL} FILTER (degrees <= 1), 0) AS DOUBLE) AS snow_prec,
+       CAST(coalesce({sql.VALUE_TOTAL} FILTER (degrees > 1), 0) AS DOUBLE) AS rain_prec,
+       CAST(coalesce({sql.VALUE_TOTAL} FILTER (degrees IS NULL), 0) AS DOUBLE) AS unknown_prec,
+       count(*) AS readings, count(degrees) AS matched_readings
+FROM amounts LEFT JOIN nearest USING (station, moment) GROUP BY ALL
+"""
+
+
+def heavy_precipitation_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A catalogue of storms, each with its duration, extent and peak."""
+    archive = Archive(spark, data_dir)
+    return storms.heavy_precipitation_events(archive.precipitation(), archive.stations())
+
+
+HEAVY_PRECIPITATION_EVENTS_SQL = f"""
+WITH RECURSIVE heavy AS (
+    SELECT row_number() OVER (ORDER BY total DESC, obs_date, station) AS id, station, obs_date, total,
+           floor(latitude * 2) AS north, floor(longitude * 2) AS east
+    FROM {sql.daily_totals()} JOIN {sql.POSITIONS} USING (station) WHERE total >= 10
+), links AS (
+    SELECT a.id, b.id AS other FROM heavy a JOIN heavy b
+      ON b.obs_date BETWEEN a.obs_date - 1 AND a.obs_date + 1 AND abs(a.north - b.north) <= 1 AND abs(a.east - b.east) <= 1
+), reach(peak, id) AS (
+    SELECT id, id FROM heavy
+    UNION SELECT peak, other FROM reach JOIN links USING (id) WHERE other > peak
+)
+SELECT arg_min(station, id) AS peak_station, arg_min(obs_date, id) AS peak_day, CAST(max(total) AS DOUBLE) AS peak_prec,
+       min(obs_date) AS first_day, max(obs_date) AS last_day, count(*) AS station_days,
+       count(DISTINCT station) AS station_count
+FROM heavy JOIN (SELECT id, min(peak) AS peak FROM reach GROUP BY id) USING (id) GROUP BY peak
+"""

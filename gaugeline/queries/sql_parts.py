@@ -14,6 +14,11 @@ RECORDS = """(
 )"""
 TEMPERATURE = f"(SELECT *, {HOUR} AS obs_hour FROM {RECORDS} WHERE measure = 'temperature' AND {USABLE})"
 PRECIPITATION = f"(SELECT *, {HOUR} AS obs_hour FROM {RECORDS} WHERE measure = 'precipitation' AND {USABLE})"
+MOMENT = f"CASE WHEN {VALID_TIME} THEN obs_date + CAST(obs_time AS TIME) END"
+CURRENT_TEMPERATURES = f"""(
+    SELECT station, {MOMENT} AS moment, first(value ORDER BY received_at DESC, value DESC) AS value
+    FROM {TEMPERATURE} WHERE obs_hour IS NOT NULL GROUP BY ALL
+)"""
 
 LOCATED = f"(SELECT * FROM stations WHERE station IS NOT NULL AND {ON_GLOBE})"
 POSITIONS = f"""(
