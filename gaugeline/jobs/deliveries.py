@@ -8,13 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.dates import year_key
 from gaugeline.functions.parsing import is_valid_time
-from gaugeline.operators.readings import is_usable
+from gaugeline.operators.readings import is_usable, years_of
+from gaugeline.plans.workspace import checkpoint
 from gaugeline.sources.lines import GOOD, READING_FAULTS, SEPARATOR, OnBad, good_lines, parse_reading_lines
 from gaugeline.sources.stored import StoredTable
 
 _MOMENT = ["station", "obs_date", "obs_time"]
-_ARCHIVE_VERSION = 0
+# The delivery number of the values that came from the archive.
+_ARCHIVE = 0
 
 
 def validate_files(lines: DataFrame, require_time: bool = True, by: Sequence[str] = ("file_name",)) -> DataFrame:
@@ -31,42 +34,57 @@ def validate_files(lines: DataFrame, require_time: bool = True, by: Sequence[str
 def store_current_values(records: DataFrame, table: StoredTable) -> None:
     """Start a table with one value per station and moment: the one received last, the highest on ties.
 
-    A table that has been started is left as it is.
+    The table is partitioned by ``year``. One that has been started is left as it is.
     """
     timed = records.where(is_usable() & is_valid_time(F.col("obs_time")))
     latest = F.max(F.struct("received_at", "value"))["value"].alias("value")
-    table.replace(timed.groupBy(*_MOMENT).agg(latest), _ARCHIVE_VERSION)
+    values = timed.groupBy(*_MOMENT).agg(latest, F.lit(_ARCHIVE).alias("delivery"))
+    table.replace(values.select("*", year_key()), version=0, partition_by=["year"])
 
 
 def merge_delivery(lines: DataFrame, table: StoredTable, number: int, on_bad: OnBad = "fail") -> None:
     """Upsert a delivery into the table of current values. The last line for a moment wins.
 
-    Deliveries are numbered upward from 1, and one that the table already has is skipped. The cost
-    follows the size of the delivery, not of the table, and its values take effect together or
-    not at all.
+    Deliveries are numbered upward from 1. The table records which it has, and those are skipped.
+    They may be merged in any order, as a value is never replaced by that of a lower ``delivery``.
+    Only the delivered moments are written, and they take effect together or not at all.
     """
-    if number <= _ARCHIVE_VERSION:
+    if number <= _ARCHIVE:
         raise ValueError(f"deliveries are numbered from 1, not {number!r}")
+    merged = table.notes().get("deliveries", [])
+    if number in merged:
+        return
     parsed = parse_reading_lines(lines).withColumn("obs_time", F.split_part("raw_line", F.lit(SEPARATOR), F.lit(3)))
-    good = good_lines(parsed, [*_MOMENT, "value", "line_id"], on_bad)
-    table.upsert(good.groupBy(*_MOMENT).agg(F.max_by("value", "line_id").alias("value")), _MOMENT, number)
+    by_moment = good_lines(parsed, [*_MOMENT, "value", "line_id"], on_bad).groupBy(*_MOMENT)
+    values = by_moment.agg(F.max_by("value", "line_id").alias("value"), F.lit(number).alias("delivery"))
+    values = values.select("*", year_key())
+    if number < max(merged, default=_ARCHIVE):
+        values = checkpoint(values)
+        overtaken = table.read().where(F.col("year").isin(years_of(values)) & (F.col("delivery") > number))
+        values = values.join(overtaken, _MOMENT, "left_anti")
+    table.upsert(values, [*_MOMENT, "year"], partition_by=["year"], notes={"deliveries": sorted([*merged, number])})
 
 
 def merge_outcomes(table: StoredTable) -> DataFrame:
-    """All current values, with what the latest delivery did to each: its ``outcome``.
+    """All current values, with what the latest merge did to each: its ``outcome``.
 
-    That is ``inserted``, ``updated`` or ``unchanged`` for a delivered moment, and ``kept`` for the rest.
+    That is ``inserted``, ``updated`` or ``unchanged`` for a moment that it wrote, and ``kept`` for the
+    rest. Years that it did not touch are read without a join.
     """
     earlier_version = table.previous_version()
     if earlier_version is None:
-        return table.read().withColumn("outcome", F.lit("inserted"))
+        return table.read().select(*_MOMENT, "value", F.lit("inserted").alias("outcome"))
+    stored, written = table.read(earlier_version), table.last_written()
+    touched = F.col("year").isin(years_of(written))
     before, delivered = F.col("before"), F.col("delivered")
-    stored = table.read(earlier_version).withColumnRenamed("value", "before")
-    both = stored.join(table.last_written().withColumnRenamed("value", "delivered"), _MOMENT, "full")
+    both = stored.where(touched).withColumnRenamed("value", "before").join(
+        written.withColumnRenamed("value", "delivered").hint("shuffle_hash"), _MOMENT, "full"
+    )
     outcome = (
         F.when(delivered.isNull(), "kept")
         .when(before.isNull(), "inserted")
         .when(before == delivered, "unchanged")
         .otherwise("updated")
     )
-    return both.select(*_MOMENT, F.coalesce(delivered, before).alias("value"), outcome.alias("outcome"))
+    compared = both.select(*_MOMENT, F.coalesce(delivered, before).alias("value"), outcome.alias("outcome"))
+    return compared.union(stored.where(~touched).select(*_MOMENT, "value", F.lit("kept")))

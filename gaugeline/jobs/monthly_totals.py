@@ -1,57 +1,73 @@
-"""A stored table of monthly precipitation per station, kept current load by load."""
+"""A stored table of monthly precipitation per station, kept current load by load.
+
+The table is ``station, year, month, monthly_prec, readings, last_load``, partitioned by ``year``.
+Late readings add to the month in which they were taken. A load reads only its own years of the
+table and writes only its own station-months. Fill a table by one of the two functions, not both.
+"""
 
 import datetime
 from collections.abc import Sequence
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.dates import month_key, year_key
 from gaugeline.functions.numbers import exact_sum
-from gaugeline.operators.readings import usable_readings
+from gaugeline.operators.readings import is_usable, years_of
 from gaugeline.plans.workspace import checkpoint
 from gaugeline.sources.stored import StoredTable
 
 _KEY = ["station", "year", "month"]
 
 
-def apply_load(readings: DataFrame, table: StoredTable, number: int) -> None:
-    """Add a load of readings to ``station, year, month, monthly_prec, readings, last_load``.
-
-    Late readings add to the month in which they were taken. Only the station-months of the load
-    are written. Loads are numbered upward, and one that the table already has is skipped.
-    """
-    if table.has_version(number):
-        return
-    totals = readings.groupBy("station", year_key(), month_key()).agg(
+def _totals(readings: DataFrame, number: int, *more: Column) -> DataFrame:
+    return readings.groupBy("station", year_key(), month_key()).agg(
         exact_sum(F.col("value")).alias("monthly_prec"),
         F.count("*").alias("readings"),
         F.lit(number).alias("last_load"),
+        *more,
     )
+
+
+def _add(totals: DataFrame, table: StoredTable, notes: dict) -> None:
     if table.version() is not None:
-        totals = checkpoint(totals)
-        with_stored = totals.unionByName(table.read().join(totals, _KEY, "left_semi"))
-        totals = with_stored.groupBy(*_KEY).agg(
+        stored = table.read().where(F.col("year").isin(years_of(totals))).join(totals, _KEY, "left_semi")
+        totals = totals.unionByName(stored).groupBy(*_KEY).agg(
             exact_sum(F.col("monthly_prec")).alias("monthly_prec"),
             F.sum("readings").alias("readings"),
             F.max("last_load").alias("last_load"),
         )
-    table.upsert(totals, _KEY, number)
+    table.upsert(totals.hint("rebalance", "year"), _KEY, len(notes["loads"]), partition_by=["year"], notes=notes)
+
+
+def apply_load(readings: DataFrame, table: StoredTable, number: int) -> None:
+    """Add a numbered load of readings. Loads may come in any order, and one that the table has is skipped."""
+    loads = table.notes().get("loads", [])
+    if number not in loads:
+        _add(checkpoint(_totals(readings, number)), table, {"loads": [*loads, number]})
 
 
 def refresh_monthly_totals(
-    records: DataFrame, table: StoredTable, cutoffs: Sequence[datetime.date], final: bool = False
+    records: DataFrame, table: StoredTable, cutoffs: Sequence[datetime.date] = (), catch_up: bool = False
 ) -> None:
     """Apply archive records in loads 1, 2, ..., each ending where ``received_at`` reaches a cutoff.
 
-    A rerun, with the same cutoffs or with later ones added, goes on with the first load that the
-    table lacks. With ``final``, one more load takes all remaining records, after which no further
-    cutoffs may be added.
+    With ``catch_up``, one more load takes whatever remains. The table records the last cutoff that
+    it passed and the latest ``received_at`` that it holds, and every load starts just after that
+    moment. So a rerun, with any cutoffs and any newly received records, counts each record once.
     """
     received = F.col("received_at")
-    ends = [F.lit(cutoff).cast("timestamp_ntz") for cutoff in sorted(cutoffs)] + ([None] if final else [])
-    for number, (start, end) in enumerate(pairwise([None, *ends]), start=1):
-        load = records if start is None else records.where(received >= start)
-        load = load if end is None else load.where(received < end)
-        apply_load(usable_readings(load), table, number)
+    for cutoff in [*map(str, sorted(cutoffs)), *([None] if catch_up else [])]:
+        notes = {"loads": [], "cutoff": "", "newest": None} | table.notes()
+        if cutoff and cutoff <= notes["cutoff"]:
+            continue
+        load, number = records.where(is_usable()), len(notes["loads"]) + 1
+        if notes["newest"]:
+            load = load.where(received > F.lit(notes["newest"]).cast("timestamp_ntz"))
+        if cutoff:
+            load = load.where(received < F.lit(cutoff).cast("timestamp_ntz"))
+        totals = checkpoint(_totals(load, number, F.max(received).alias("newest")))
+        newest = totals.agg(F.max("newest").cast("string")).first()[0]
+        if newest or cutoff or number == 1:
+            reached = {"cutoff": cutoff or notes["cutoff"], "newest": newest or notes["newest"]}
+            _add(totals.drop("newest"), table, {"loads": [*notes["loads"], number], **reached})

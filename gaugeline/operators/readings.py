@@ -72,6 +72,11 @@ def within_years(readings: DataFrame, years: Years | None) -> DataFrame:
     return readings if years is None else filter_years(readings, *years)
 
 
+def years_of(rows: DataFrame) -> list[int]:
+    """The distinct values of ``year``, which the calendar bounds. As constants in a filter, they prune partitions."""
+    return sorted(row.year for row in rows.select("year").distinct().collect())
+
+
 def filter_at_least(readings: DataFrame, threshold: float = WARM_THRESHOLD) -> DataFrame:
     """Keep readings at or above the threshold."""
     return readings.where(F.col("value") >= threshold)

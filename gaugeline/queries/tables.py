@@ -3,8 +3,10 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline.jobs import deliveries, monthly_totals, stores
+from gaugeline.operators.series import GOOD
 from gaugeline.plans.workspace import fresh_folder
 from gaugeline.queries import sql_parts as sql
 from gaugeline.sources.archive import Archive
@@ -78,7 +80,7 @@ FROM archived FULL JOIN delivery USING (station, obs_date, obs_time)
 def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly precipitation of each station, after four loads in order of arrival."""
     records, table = Archive(spark, data_dir).records("precipitation"), _new_table(spark, "monthly_totals")
-    monthly_totals.refresh_monthly_totals(records, table, LOAD_CUTOFFS, final=True)
+    monthly_totals.refresh_monthly_totals(records, table, LOAD_CUTOFFS, catch_up=True)
     return table.read()
 
 
@@ -88,3 +90,57 @@ SELECT station, {sql.YEAR_MONTH}, CAST({sql.VALUE_TOTAL} AS DOUBLE) AS monthly_p
                 WHEN received_at < DATE '2016-01-01' THEN 3 ELSE 4 END) AS last_load
 FROM {sql.PRECIPITATION} GROUP BY ALL
 """
+
+
+def hourly_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's temperatures on one hourly clock, so that different schedules can be compared."""
+    table = _new_table(spark, "hourly_temperatures")
+    stores.build_hourly_series(Archive(spark, data_dir).records("temperature"), table)
+    return table.read().withColumnRenamed("value", "temp_c")
+
+
+HOURLY_TEMPERATURE_SERIES_SQL = f"""
+WITH spans AS (
+    SELECT *, lead(moment) OVER series AS next_moment, lead(value) OVER series AS next_value
+    FROM {sql.CURRENT_TEMPERATURES} WINDOW series AS (PARTITION BY station ORDER BY moment)
+), hours AS (
+    SELECT station, date_trunc('hour', moment) + to_hours(range) AS tick, tick <> moment AS interpolated,
+           if(interpolated, value + (next_value - value) * epoch(tick - moment) / epoch(next_moment - moment), value) AS y
+    FROM spans, range(7)
+    WHERE tick = moment OR (moment < tick AND tick < next_moment AND next_moment <= moment + INTERVAL 6 HOUR)
+)
+SELECT station, CAST(tick AS DATE) AS obs_date, CAST(hour(tick) AS INT) AS obs_hour, {sql.denoised("y")} AS temp_c,
+       interpolated
+FROM hours
+"""
+
+
+def temperature_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every temperature record's verdict, once the archive is screened into a clean table and a quarantine."""
+    records = Archive(spark, data_dir).table("temperature_readings").withColumnRenamed("temp_c", "value")
+    clean, quarantine = stores.screen_into_tables(records, _new_table(spark, "screened_temperatures"))
+    both = clean.withColumn("verdict", F.lit(GOOD)).unionByName(quarantine)
+    return both.select("station", "obs_date", "obs_time", F.col("value").alias("temp_c"), "verdict")
+
+
+TEMPERATURE_QUALITY_JOB_SQL = f"""
+WITH marked AS (
+    SELECT station, obs_date, obs_time, value, {sql.MOMENT} AS moment,
+           coalesce({sql.USABLE} AND {sql.VALID_TIME}, false) AS usable,
+           row_number() OVER (PARTITION BY usable, station, moment ORDER BY received_at DESC, value DESC) = 1 AS stays
+    FROM {sql.RECORDS} WHERE measure = 'temperature'
+), compared AS (
+    SELECT *, if(moment - lag(moment) OVER series <= INTERVAL 12 HOUR, level - lag(level) OVER series, NULL) AS up,
+           if(lead(moment) OVER series - moment <= INTERVAL 12 HOUR, level - lead(level) OVER series, NULL) AS down
+    FROM (SELECT *, {sql.exact("value")} AS level FROM marked WHERE usable AND stays)
+    WINDOW series AS (PARTITION BY station ORDER BY moment)
+), chains AS (
+    SELECT *, count_if(up IS DISTINCT FROM 0) OVER (PARTITION BY station ORDER BY moment) AS chain FROM compared
+)
+SELECT station, obs_date, obs_time, value AS temp_c,
+       CASE WHEN (up > 10 AND down > 10) OR (up < -10 AND down < -10) THEN 'spike'
+            WHEN count(*) OVER (PARTITION BY station, chain) >= 4 THEN 'stuck' ELSE 'good' END AS verdict
+FROM chains
+UNION ALL
+SELECT station, obs_date, obs_time, value, if(usable, 'superseded', 'unusable') FROM marked WHERE NOT (usable AND stays)
+"""

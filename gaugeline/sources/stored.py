@@ -1,14 +1,15 @@
 """Parquet tables that jobs can replace, append to and upsert into without risking what is stored."""
 
 import json
+import operator
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, IntegralType, StructType
 
 from gaugeline.plans.ranking import first_rows_per_group
 from gaugeline.sources import files
@@ -28,6 +29,7 @@ class _Commit:
     key: list[str]
     partition_by: list[str]
     schema: dict
+    notes: dict = field(default_factory=dict)
 
 
 def _without_removed(rows: DataFrame) -> DataFrame:
@@ -41,8 +43,9 @@ class StoredTable:
     Nothing is overwritten or deleted, so a writer that stops leaves the table as it was, and
     readers are never disturbed.
 
-    A write may carry a ``version``, such as a load or micro-batch number. If the table has
-    already reached that version the write is skipped, which is what makes a retry count once.
+    A write may carry a ``version`` from a sequence without gaps, such as a micro-batch number. If the
+    table has already reached that version the write is skipped, which is what makes a retry count once.
+    Jobs whose inputs can come out of order keep track of them in an upsert's ``notes`` instead.
 
     Appends and upserts write only their own rows. Once ``max_folders`` have gathered, the small
     recent ones are rewritten as one.
@@ -69,6 +72,10 @@ class StoredTable:
         current = None if version is None else self.version()
         return current is not None and current >= version
 
+    def notes(self) -> dict:
+        """What the latest write recorded beside its rows."""
+        return {} if self.version() is None else self._load().notes
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table's current rows, or those that it had at an earlier version."""
         commit = self._load(version)
@@ -90,15 +97,23 @@ class StoredTable:
             self._commit(self._on_top(self._next(version, rows, [], []), condense), rows)
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], version: int | None = None, remove_where: Column | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        version: int | None = None,
+        remove_where: Column | None = None,
+        partition_by: Sequence[str] = (),
+        notes: dict | None = None,
     ) -> None:
         """Store ``rows``, one per ``key``, in place of any stored rows with those keys.
 
-        Rows that meet ``remove_where`` take their key out of the table instead.
+        Rows that meet ``remove_where`` take their key out of the table instead. The first write
+        decides on ``partition_by``. ``notes`` are committed with the rows, as JSON.
         """
         if not self.has_version(version):
             marked = rows if remove_where is None else rows.withColumn(_REMOVED, remove_where)
-            self._commit(self._on_top(self._next(version, rows, list(key), [])), marked)
+            draft = self._on_top(self._next(version, rows, list(key), list(partition_by)))
+            self._commit(replace(draft, notes=notes or {}), marked)
 
     def unused_folders(self) -> list[str]:
         """Folders of stopped writes and of all but the last two versions. Delete them only while no job runs."""
@@ -161,6 +176,16 @@ class StoredTable:
         commit = replace(draft, folders=[*draft.folders, self._write(rows, draft)])
         files.publish_text(self.spark, self._commit_path(commit.version), json.dumps(asdict(commit)))
 
+    def _may_be_changed(self, commit: _Commit, folders: list[str]) -> Column:
+        """False for the rows of a partition to which none of the folders has written."""
+        schema, conditions = StructType.fromJson(commit.schema), [F.lit(True)]
+        for depth, name in enumerate(commit.partition_by):
+            if name in commit.key and isinstance(schema[name].dataType, IntegralType):
+                pattern = f"{{{','.join(folders)}}}/{'*/' * depth}{name}=*[0-9]"
+                found = files.matching_names(self.spark, f"{self.path}/data", pattern)
+                conditions.append(F.isnull(name) | F.col(name).isin({int(part.split("=")[1]) for part in found}))
+        return reduce(operator.and_, conditions)
+
     def _combine(self, commit: _Commit, folders: list[str]) -> DataFrame:
         """The rows of some folders, with only the newest of each key. Removals are still marked."""
         schema = StructType.fromJson(commit.schema).add(_REMOVED, BooleanType())
@@ -170,8 +195,11 @@ class StoredTable:
             return reduce(DataFrame.unionByName, later, base)
         aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(later)))
         changes = reduce(DataFrame.unionByName, aged)
-        # The base is usually far larger than the changes, and an anti join can leave it unshuffled.
-        untouched = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in commit.key], "left_anti")
+        # The base is usually far larger than the changes. Only its changed partitions are joined, and
+        # an anti join can leave even those unshuffled.
+        exposed = self._may_be_changed(commit, folders[1:])
+        same_key = [base[name].eqNullSafe(changes[name]) for name in commit.key]
+        untouched = base.where(exposed).join(changes, same_key, "left_anti").unionByName(base.where(~exposed))
         if len(later) > 1:
             changes = first_rows_per_group(changes, commit.key, ["_age"], k=1, name="_rank")
         return untouched.unionByName(changes.select(*base.columns))

@@ -1,5 +1,7 @@
 """The batch jobs: what they write, and how they fail and resume. All lines are made up."""
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -8,7 +10,7 @@ from gaugeline.jobs.climate_report import MEASURES, ReportSettings, climate_repo
 from gaugeline.jobs.kernel_forecast import run_kernel_forecast
 from gaugeline.sources.stored import StoredTable
 from tests.support.files import lines_in, stopped_at_commit, write_delivery, write_lines
-from tests.support.frames import RECORDS, day, frame, readings, rows_of
+from tests.support.frames import RECORDS, day, frame, plan_of, readings, rows_of
 
 
 @pytest.fixture
@@ -113,9 +115,53 @@ def test_monthly_totals_resume_at_the_first_unfinished_load(spark, table):
     monthly_totals.refresh_monthly_totals(records, table, cutoffs[:1])
     assert rows_of(table.read())[0] == ("A", 2014, 6, 0.1, 1, 1)
     with stopped_at_commit(table.path, 3):
-        monthly_totals.refresh_monthly_totals(records, table, cutoffs, final=True)
+        monthly_totals.refresh_monthly_totals(records, table, cutoffs, catch_up=True)
     assert rows_of(table.read())[0] == ("A", 2014, 6, 0.3, 2, 2)
     for _ in range(2):
-        monthly_totals.refresh_monthly_totals(records, table, cutoffs, final=True)
+        monthly_totals.refresh_monthly_totals(records, table, cutoffs, catch_up=True)
         assert rows_of(table.read()) == [("A", 2014, 6, 0.7, 3, 3), ("B", 2014, 6, 5.0, 1, 1)]
     assert table.last_written().count() == 1
+
+
+def test_a_delivery_that_was_overtaken_still_lands_in_its_place(spark, table):
+    def merge(number, stations):
+        texts = [f"{station};2000-07-01;06:00:00;{number}" for station in stations]
+        deliveries.merge_delivery(frame(spark, enumerate(texts), "line_id bigint, raw_line string"), table, number)
+
+    archived = [(station, date, "06:00:00", 0.0, "2001-01-01") for station, date in (("A", "2000-07-01"), ("D", "1990-07-01"))]
+    deliveries.store_current_values(frame(spark, archived, RECORDS), table)
+    with stopped_at_commit(table.path, 1):
+        merge(1, "AB")
+    merge(2, "BC")
+    for _ in range(2):
+        merge(1, "AB")
+        assert rows_of(table.read().select("station", "value")) == [("A", 1), ("B", 2), ("C", 2), ("D", 0)]
+    assert [row[-1] for row in rows_of(deliveries.merge_outcomes(table))] == ["updated", "kept", "kept", "kept"]
+
+
+def test_new_records_and_new_cutoffs_are_counted_once(spark, table):
+    arrivals = ["2014-06-02", "2015-03-01", "2015-03-01 00:00:00.000001", "2016-06-01", "2017-01-01"]
+
+    def totals_after(received, *cutoffs, catch_up=True):
+        rows = [("A", "2014-06-01", None, 2.0**number, moment) for number, moment in enumerate(arrivals[:received])]
+        monthly_totals.refresh_monthly_totals(frame(spark, rows, RECORDS), table, list(map(day, cutoffs)), catch_up)
+        return rows_of(table.read().select("monthly_prec", "readings"))
+
+    assert totals_after(2, "2015-01-01") == [(3.0, 2)]
+    assert totals_after(3, "2015-01-01") == [(7.0, 3)]
+    assert totals_after(3, "2014-07-01", "2015-01-01", "2015-02-01") == [(7.0, 3)]
+    assert totals_after(4, "2099-01-01", catch_up=False) == [(15.0, 4)]
+    assert totals_after(5, "2099-01-01") == [(31.0, 5)]
+
+
+def test_loads_count_once_in_any_order_and_read_only_their_own_years(spark, table, tmp_path):
+    monthly_totals.apply_load(readings(spark, [("A", "2000-07-01", 1.0), ("A", "2010-07-01", 1.0)]), table, 2)
+    [other_year] = tmp_path.glob("table/data/*/year=2000/part-*")
+    intact = other_year.read_bytes()
+    # The file is damaged on purpose, so that reading it would fail.
+    other_year.write_bytes(b"not Parquet")
+    for _ in range(2):
+        monthly_totals.apply_load(readings(spark, [("A", "2010-07-02", 2.0)]), table, 1)
+    other_year.write_bytes(intact)
+    assert rows_of(table.read()) == [("A", 2000, 7, 1.0, 1, 2), ("A", 2010, 7, 3.0, 2, 2)]
+    assert re.search(r"PartitionFilters: \[\(isnull\(year#\d+L\) OR \(year#\d+L = 2010", plan_of(table.read()))
