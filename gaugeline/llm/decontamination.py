@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import ranges, slices_within
 from gaugeline.llm.batches import map_texts
-from gaugeline.llm.scratch import stored
 from gaugeline.llm.suffix_array import UNKNOWN, SuffixArray
 from gaugeline.llm.words import ALPHANUMERIC, Words
 from gaugeline.options import require_positive
+from gaugeline.plans.scratch import stored
 
 MIN_MATCH_WORDS = 10
 BLOCK_BYTES = 4 * 2**20

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import map_texts
 from gaugeline.llm.html_blocks import Block, text_blocks
-from gaugeline.llm.scratch import stored
+from gaugeline.plans.scratch import stored
 
 _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _TABLE_BITS = 2**26
