@@ -78,10 +78,12 @@ class _Matcher:
         """For each template within the size bounds, its best part of one stretch, if that is similar enough."""
         small_enough = np.flatnonzero(self._fewest <= len(bigrams))
         held = self._holds[np.ix_(small_enough, sorted_set(numbers))].sum(axis=1)
+        _, kind, counts = np.unique(bigrams, return_inverse=True, return_counts=True)
         for template in small_enough[held >= self._fewest[small_enough]]:
             hits = self._holds[template, numbers]
             # Dice >= t exactly when 2·shared - t·size reaches a constant, so the best part maximises that sum.
-            gain = np.concatenate([[0], np.cumsum(2 * hits - self._min_dice)])
+            # A bigram is in the set once, however often it occurs.
+            gain = np.concatenate([[0], np.cumsum((2 * hits - self._min_dice) / counts[kind])])
             stop = np.argmax(gain - np.minimum.accumulate(gain))
             start = np.argmin(gain[:stop])
             size = len(sorted_set(bigrams[start:stop]))
