@@ -92,12 +92,13 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         "path",
         F.xxhash64("text").alias("content"),
         F.regexp_extract_all("text", pattern, 0).alias("candidate"),
-        F.split("text", pattern).alias("gap"),
+        F.split("text", pattern).alias("gaps"),
     )
-    around = pieces.withColumn("next_gap", F.slice("gap", 2, F.size("candidate"))).select(
+    gaps = {"gap": F.slice("gaps", 1, F.size("candidate")), "next_gap": F.slice("gaps", 2, F.size("candidate"))}
+    around = pieces.withColumns(gaps).select(
         "doc_id", "path", "content", F.posexplode(F.arrays_zip("gap", "candidate", "next_gap")).alias("place", "piece")
     )
-    found = around.where(F.col("piece.candidate").isNotNull()).select(
+    found = around.select(
         "doc_id",
         "path",
         "content",
