@@ -26,6 +26,8 @@ BLOCK_VALUES = 2**19
 _FINEST_SEGMENT, _REFINEMENT = 2, 4
 _QUERY_TILE, _LARGEST_CANDIDATE_TILE = 512, 1024
 _GATHERED_VALUES = 2**18
+# While more than this share of a tile is left, one matrix product is cheaper than gathering the pairs.
+_DENSE_SHARE = 1 / 32
 # Widens a bound by far more than floating-point rounding can have narrowed it, relative to the two norms.
 _ROUNDING = 1e-9
 _LONG = np.iinfo(np.int64)
@@ -81,13 +83,15 @@ def _survivors(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a query and a candidate in ``tile`` that no bound rules out."""
     needed = to_beat + 1 - _ROUNDING * (queries.norms * candidates.norms[tile].max() + 1)
-    rows, columns = np.nonzero(queries.levels[0] @ candidates.levels[0][tile].T >= needed[:, None])
-    columns = columns + tile.start
-    for ours, theirs in zip(queries.levels[1:], candidates.levels[1:], strict=True):
-        passed = _products(ours, rows, theirs, columns) >= needed[rows]
-        rows, columns = rows[passed], columns[passed]
-    others = queries.ids[rows] != candidates.ids[columns]
-    return rows[others], columns[others]
+    alive = queries.ids[:, None] != candidates.ids[tile]
+    for ours, theirs in zip(queries.levels, candidates.levels, strict=True):
+        if np.count_nonzero(alive) > _DENSE_SHARE * alive.size:
+            alive &= ours @ theirs[tile].T >= needed[:, None]
+        else:
+            rows, columns = np.nonzero(alive)
+            alive[rows, columns] = _products(ours, rows, theirs[tile], columns) >= needed[rows]
+    rows, columns = np.nonzero(alive)
+    return rows, columns + tile.start
 
 
 def _search(queries: _Block, candidates: _Block, k: int) -> pa.Table:
