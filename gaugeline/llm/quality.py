@@ -84,7 +84,10 @@ def _line_shapes(words: Words, line_of_word: np.ndarray, first: np.ndarray, last
 
 
 def describe_lines(texts: list[bytes]) -> Lines:
-    """A line's features: a constant, its shape, and the shapes of its neighbours (its own where it has none)."""
+    """A line's features: its shape, its neighbours' shapes (its own where it has none), and which of them it lacks.
+
+    The shape also enters multiplied by the line's log length, as a long line is stronger evidence.
+    """
     words = Words(texts, NON_SPACE)
     after_break = np.searchsorted(words.starts, np.flatnonzero(np.frombuffer(words.joined, np.uint8) == ord("\n")))
     edges = after_break[run_starts(after_break)]
@@ -92,7 +95,8 @@ def describe_lines(texts: list[bytes]) -> Lines:
     shapes = _line_shapes(words, np.repeat(line, np.diff(edges)), first, last)
     bounds, text = np.searchsorted(first, words.bounds), words.text_of(first)
     before, after = np.maximum(line - 1, bounds[text]), np.minimum(line + 1, bounds[text + 1] - 1)
-    features = np.column_stack([np.ones(len(line)), shapes, shapes[before], shapes[after]])
+    own = [np.ones(len(line)), shapes, shapes * np.log1p(np.diff(edges))[:, None]]
+    features = np.column_stack([*own, shapes[before], shapes[after], before == line, after == line])
     return Lines(features, words.stops[last] - words.starts[first], bounds)
 
 
@@ -108,8 +112,8 @@ def fit_quality_model(
     """Learn from ``labels``: ``doc_id`` and ``quality``, which is 1 for good and 0 for bad.
 
     The fit uses at most ``sample_documents`` labelled documents and ``sample_lines`` of their lines,
-    chosen by a hash of the id. Lines take their document's label. Training chains run on from one
-    document into the next, which shows the model that quality can change between two lines.
+    chosen by a hash of the id. Lines take their document's label. Every fourth training chain runs on
+    into another document, which shows the model that quality can change between two lines.
 
     Labels that are null, neither 0 nor 1, or without a document are ignored; of conflicting labels
     the bad one counts. With nothing to learn from, every line gets the probability one half.
@@ -122,11 +126,12 @@ def fit_quality_model(
         "doc_id", "quality", map_texts(F.col("text"), _feature_lists, "array<array<float>>").alias("lines")
     )
     lines = described.select("doc_id", "quality", F.posexplode("lines").alias("place", "features"))
-    sample = lines.orderBy(*draw, "place").limit(sample_lines).toArrow()
+    sample = lines.orderBy(F.floor(F.col("place") / _CHAIN_LINES), *draw, "place").limit(sample_lines).toArrow()
 
     width = describe_lines([]).features.shape[1]
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, width).astype(np.float64)
-    bounds = np.append(np.arange(0, len(features), _CHAIN_LINES), len(features))
+    chain_starts = np.flatnonzero(sample["place"].to_numpy() % _CHAIN_LINES == 0)
+    bounds = np.append(np.delete(chain_starts, slice(1, None, 4)), len(features))
     return fit_chain_model(features, bounds, sample["quality"].to_numpy())
 
 
@@ -134,7 +139,7 @@ def _scores(model: ChainModel, texts: list[bytes]) -> pa.Array:
     lines = describe_lines(texts)
     good = model.marginals(lines.features, lines.bounds)
     text = np.repeat(np.arange(len(texts)), np.diff(lines.bounds))
-    good_bytes, all_bytes = (np.bincount(text, weights, len(texts)) for weights in (good * lines.lengths, lines.lengths))
+    good_bytes, all_bytes = (np.bincount(text, share * lines.lengths, len(texts)) for share in (good, 1))
     by_line = pa.ListArray.from_arrays(lines.bounds.astype(np.int32), good)
     return pa.StructArray.from_arrays([good_bytes / np.maximum(all_bytes, 1), by_line], ["score", "line_scores"])
 
