@@ -34,7 +34,12 @@ DICTIONARY = tuple(
 _CREDENTIAL_WORDS = "secret|token|passw|pwd|key|auth|bearer|credential"
 _IDENTIFIER_WORDS = r"sha\d|md5|hash|checksum|digest|commit|revision|uuid|etag|integrity|(?<![a-z])id\b|version"
 _EXAMPLE_WORDS = "example|sample|dummy|fake|mock|placeholder|fixture|test|demo"
-_PATH_HINTS = (_EXAMPLE_WORDS, r"docs?/|readme|\.(md|rst|txt)$", r"lock|\.sum$|vendor", r"\.env|conf|settings|secret|deploy")
+_PATH_HINTS = (
+    _EXAMPLE_WORDS,
+    r"docs?/|readme|\.(md|rst|txt)$",
+    r"lock|\.sum$|vendor",
+    r"\.env|conf|settings|secret|deploy",
+)
 
 # A candidate is a long run with both letters and digits, or whatever is assigned to a name like "password".
 _TOKEN = "[A-Za-z0-9+/_-]"

@@ -1,6 +1,7 @@
 """Licences are recognised in running text, by the Dice coefficient that plain Python computes."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -16,7 +17,7 @@ def scanned(spark, texts, *settings):
 
 
 def dice(first, second):
-    first, second = (set(zip(found, found[1:])) for found in (re.findall("[a-z0-9]+", t.lower()) for t in (first, second)))
+    first, second = (set(pairwise(re.findall("[a-z0-9]+", text.lower()))) for text in (first, second))
     return 2 * len(first & second) / (len(first) + len(second))
 
 

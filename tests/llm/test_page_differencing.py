@@ -66,8 +66,8 @@ def test_broken_markup_never_fails(html):
 
 def test_a_template_without_any_markup_is_removed_by_differencing(spark):
     rows = [
-        (n, f"https://Site.example/{section}/{n}", unmarked("Home", section, f"story {n}", "Home", f"end {n}", "Imprint"))
-        for n, section in enumerate(["news"] * 3)
+        (n, f"https://Site.example/news/{n}", unmarked("Home", "news", f"story {n}", "Home", f"end {n}", "Imprint"))
+        for n in range(3)
     ]
     rows += [(3, "http://site.example/news/3#top", unmarked("Home", "news", "story 3", "Home", "Imprint", "Home"))]
     rows += [(4, "https://other.example/news/1", unmarked("Home", "alone"))]

@@ -51,7 +51,8 @@ def test_marginals_and_gradient_match_enumeration():
 
 
 def test_a_line_sees_its_neighbours_but_not_other_documents():
-    alone, together = describe_lines([b"One two.\n\n### $$$"]), describe_lines([b"A!", b"", b"One two.\n\n### $$$", b"b"])
+    text = b"One two.\n\n### $$$"
+    alone, together = describe_lines([text]), describe_lines([b"A!", b"", text, b"b"])
     assert together.bounds.tolist() == [0, 1, 1, 3, 4]
     assert (together.features[1:3] == alone.features).all()
     assert (describe_lines([b"One two."]).features[0] != alone.features[0]).any()

@@ -138,7 +138,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, larger_archive):
     assert all(set(text.split("\n")) <= set(good[doc_id].split("\n")) for doc_id, text in stripped.items())
     assert clean.items() < distinct.items() < stripped.items()
     sets = sorted(map(shingles, distinct.values()), key=len)
-    assert all(jaccard(small, large) < 0.75 for small, large in combinations(sets, 2) if len(small) >= 0.75 * len(large))
+    assert all(jaccard(a, b) < 0.75 for a, b in combinations(sets, 2) if len(a) >= 0.75 * len(b))
     contamination = run_duckdb(queries.BENCHMARK_CONTAMINATION_SQL, larger_archive).to_pylist()
     assert clean.keys() == distinct.keys() - {row["doc_id"] for row in contamination if row["contaminated"]}
 

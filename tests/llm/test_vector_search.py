@@ -1,9 +1,9 @@
 """The pruned search returns exactly what brute force does."""
 
 import math
+from operator import mul
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm import vector_search
 from gaugeline.llm.vector_search import quantize, search_blocks, segment_statistics, top_k_inner_product
 from tests.llm.support import with_clashing_columns
-from tests.support.frames import frame, in_order, plan_of, rows_of
+from tests.support.frames import arrow_table, frame, in_order, plan_of, rows_of
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -20,14 +20,14 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 def brute_force(queries, candidates, k):
     rows = []
     for query_id, query in queries:
-        scores = [(sum(a * b for a, b in zip(query, vector)), other) for other, vector in candidates if other != query_id]
+        scores = [(sum(map(mul, query, vector)), other) for other, vector in candidates if other != query_id]
         best = sorted((-min(max(score, -(2**63)), 2**63 - 1), other) for score, other in scores)[:k]
         rows += [(query_id, rank, other, -score) for rank, (score, other) in enumerate(best, start=1)]
     return rows
 
 
 def as_block(rows):
-    return pa.table({"id": [row[0] for row in rows], "vector": pa.array([row[1] for row in rows], pa.list_(pa.int64()))})
+    return arrow_table(rows, VECTORS).rename_columns(["id", "vector"])
 
 
 def assert_block_search_is_exact(queries, rows, k):
