@@ -149,11 +149,11 @@ def snow_and_rain_totals(
     Precipitation is snow if the temperature nearest in time is at most ``snow_degrees``, rain if it
     is higher, and unknown without one.
     """
-    degrees = F.col("degrees")
-    kinds = {"snow_prec": degrees <= snow_degrees, "rain_prec": degrees > snow_degrees, "unknown_prec": degrees.isNull()}
+    snow = F.col("degrees") <= snow_degrees
+    kinds = {"snow_prec": snow, "rain_prec": ~snow, "unknown_prec": snow.isNull()}
     matched = with_nearest_value(precipitation, temperature, reach_hours, "degrees")
     return matched.groupBy("station", year_key(), month_key()).agg(
         *(exact_sum(F.when(kind, F.col("value")).otherwise(0.0)).alias(name) for name, kind in kinds.items()),
         F.count("*").alias("readings"),
-        F.count(degrees).alias("matched_readings"),
+        F.count("degrees").alias("matched_readings"),
     )

@@ -41,7 +41,8 @@ def heavy_precipitation_events(
     station-day: the earliest on ties, then the smallest id. Stations without a position drop out.
     """
     require_positive("cell_degrees", cell_degrees)
-    located = daily_total(precipitation).where(F.col("daily_prec") >= heavy_mm).join(station_positions(stations), "station")
+    heavy_days = daily_total(precipitation).where(F.col("daily_prec") >= heavy_mm)
+    located = heavy_days.join(station_positions(stations), "station")
     cell = (F.floor(F.col(axis) / cell_degrees) for axis in ("latitude", "longitude"))
     cell_day = _cell_day(F.unix_date("obs_date"), *cell).alias("cell_day")
     with Scratch(precipitation.sparkSession, "storms") as scratch:

@@ -221,7 +221,8 @@ WITH RECURSIVE heavy AS (
     FROM {sql.daily_totals()} JOIN {sql.POSITIONS} USING (station) WHERE total >= 10
 ), links AS (
     SELECT a.id, b.id AS other FROM heavy a JOIN heavy b
-      ON b.obs_date BETWEEN a.obs_date - 1 AND a.obs_date + 1 AND abs(a.north - b.north) <= 1 AND abs(a.east - b.east) <= 1
+      ON b.obs_date BETWEEN a.obs_date - 1 AND a.obs_date + 1
+     AND abs(a.north - b.north) <= 1 AND abs(a.east - b.east) <= 1
 ), reach(peak, id) AS (
     SELECT id, id FROM heavy
     UNION SELECT peak, other FROM reach JOIN links USING (id) WHERE other > peak

@@ -105,7 +105,7 @@ WITH spans AS (
     FROM {sql.CURRENT_TEMPERATURES} WINDOW series AS (PARTITION BY station ORDER BY moment)
 ), hours AS (
     SELECT station, date_trunc('hour', moment) + to_hours(range) AS tick, tick <> moment AS interpolated,
-           if(interpolated, value + (next_value - value) * epoch(tick - moment) / epoch(next_moment - moment), value) AS y
+           value + if(interpolated, (next_value - value) * epoch(tick - moment) / epoch(next_moment - moment), 0) AS y
     FROM spans, range(7)
     WHERE tick = moment OR (moment < tick AND tick < next_moment AND next_moment <= moment + INTERVAL 6 HOUR)
 )

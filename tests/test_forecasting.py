@@ -174,7 +174,8 @@ class TestAcrossTheNetwork:
         register = self.REGISTER[len(self.OUTPOSTS) :] + [(f"new{index}", 0.0, 0.0) for index in range(500)]
         sites = network.forecast_all_sites(readings(spark, self.HISTORY), frame(spark, register, STATIONS))
         exact = predict(self.HISTORY, register, (0.0, 0.0), TARGET_DATE, 12, CORRECTED, "product")
-        assert [row[1] for row in in_order(sites.where("station LIKE 'new%'"))] == pytest.approx([exact] * 500, abs=0.05)
+        on_the_spot = in_order(sites.where("station LIKE 'new%'"))
+        assert [row[1] for row in on_the_spot] == pytest.approx([exact] * 500, abs=0.05)
         assert terms[0].select("question").distinct().count() == 1
 
     def test_thousands_of_remote_sites_do_not_each_meet_every_station(self, spark, terms):

@@ -23,7 +23,7 @@ def test_exact_sum_reaches_the_edge_of_a_band(spark):
 
 @pytest.mark.parametrize(
     ("values", "total"),
-    [([1e12, 0.1, -1e12], 0.1), ([2e10, *[0.000001] * 1000], 20_000_000_000.001), ([1e303, 1.0], 1e303), ([None], None)],
+    [([1e12, 0.1, -1e12], 0.1), ([2e10, *[0.000001] * 1000], 2e10 + 0.001), ([1e303, 1.0], 1e303), ([None], None)],
 )
 def test_a_network_total_stays_exact_and_finite(spark, values, total):
     column = frame(spark, zip(values), "value double").coalesce(1)

@@ -128,7 +128,7 @@ def test_a_delivery_that_was_overtaken_still_lands_in_its_place(spark, table):
         texts = [f"{station};2000-07-01;06:00:00;{number}" for station in stations]
         deliveries.merge_delivery(frame(spark, enumerate(texts), "line_id bigint, raw_line string"), table, number)
 
-    archived = [(station, date, "06:00:00", 0.0, "2001-01-01") for station, date in (("A", "2000-07-01"), ("D", "1990-07-01"))]
+    archived = [(*row, "06:00:00", 0.0, "2001-01-01") for row in (("A", "2000-07-01"), ("D", "1990-07-01"))]
     deliveries.store_current_values(frame(spark, archived, RECORDS), table)
     with stopped_at_commit(table.path, 1):
         merge(1, "AB")

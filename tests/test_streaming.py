@@ -124,18 +124,23 @@ def state_rows(query, metric):
     return [sum(getattr(state, metric) for state in batch.stateOperators) for batch in query.recentProgress]
 
 
-@pytest.mark.parametrize("name", ["counts", "regions", "days", "bands"])
-def test_one_row_after_many_touches_no_other_station(spark, tmp_path, job, inbox, no_broadcast, name):
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("counts", (2000, 7, 301, 300)),
+        ("regions", ("East", 2000, 7, 300, 120.1)),
+        ("days", ("7", day("2000-07-01"), 2, 150, 0)),
+        ("bands", ("7", 150, 120)),
+    ],
+)
+def test_one_row_after_many_touches_no_other_station(spark, job, inbox, no_broadcast, name, expected):
     stations = [str(number) for number in range(300)]
     regions = listed(spark, *stations).withColumn("region_name", F.lit("East"))
-    start, expected = {
-        "counts": (lambda: rollups.track_monthly_counts(inbox.readings, job), (2000, 7, 301, 300)),
-        "regions": (
-            lambda: rollups.track_regional_precipitation(inbox.readings, regions, job),
-            ("East", 2000, 7, 300, 120.1),
-        ),
-        "days": (lambda: rollups.track_deduplicated_daily_totals(inbox.stream, job), ("7", day("2000-07-01"), 2, 150, 0)),
-        "bands": (lambda: rollups.track_stations_in_bands(inbox.readings, inbox.readings, job, (0, 120)), ("7", 150, 120)),
+    start = {
+        "counts": partial(rollups.track_monthly_counts, inbox.readings, job),
+        "regions": partial(rollups.track_regional_precipitation, inbox.readings, regions, job),
+        "days": partial(rollups.track_deduplicated_daily_totals, inbox.stream, job),
+        "bands": partial(rollups.track_stations_in_bands, inbox.readings, inbox.readings, job, (0, 120)),
     }[name]
     for delivery in ([record(station, "2000-07-01", 120.0) for station in stations], [record("7", "2000-07-01", 30.0)]):
         inbox.deliver(*delivery)
@@ -205,7 +210,7 @@ def test_a_day_is_published_once_when_it_closes_even_before_1970(job, inbox):
 
 
 def test_an_ordered_replay_reads_once_and_forgets_days_as_it_goes(spark, job):
-    rows = [record(station, f"{year}-07-{number:02d}", 1.0) for station in "AB" for year in range(2000, 2004) for number in (1, 9)]
+    rows = [record(station, f"{year}-07-01", 1.0) for station in "ABCD" for year in range(2000, 2004)]
     scanned = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -213,7 +218,8 @@ def test_an_ordered_replay_reads_once_and_forgets_days_as_it_goes(spark, job):
             scanned.add(len(batch))
             yield batch
 
-    query = replay_in_order(frame(spark, rows, RECORDS).mapInArrow(counted, RECORDS), job, aggregates.publish_closed_days)
+    records = frame(spark, rows, RECORDS).mapInArrow(counted, RECORDS)
+    query = replay_in_order(records, job, aggregates.publish_closed_days)
     assert scanned.value == len(rows)
     held = list(accumulate(map(sub, state_rows(query, "numRowsUpdated"), state_rows(query, "numRowsRemoved"))))
     assert (max(held), held[-1]) == (8, 4)
@@ -263,5 +269,6 @@ def test_a_replay_has_several_batches_and_streams_a_large_table_in_place(spark,
     assert str(tmp_path) in job.result.read().first().file_path
 
     job, size = StreamJob(spark, str(tmp_path / "limited")), size_in_bytes(spark, in_parts.path("temperature_lines"))
-    job.start(replay(in_parts, "temperature_lines", ["line_id"], batch_bytes=size // 5), job.result.append).awaitTermination()
+    limited = replay(in_parts, "temperature_lines", ["line_id"], batch_bytes=size // 5)
+    job.start(limited, job.result.append).awaitTermination()
     assert job.result.version() == 5

@@ -51,7 +51,8 @@ def test_both_folders_of_yearly_extremes_have_their_own_order(run, tmp_path, mon
 
 
 def test_a_gap_is_filled_from_nearby_days(run):
-    donors = [record("A", "2000-07-10", 10.0, "12:30:00"), record("A", "2000-07-12", 20.0), record("A", "2000-07-14", 99.0)]
+    donors = [record("A", "2000-07-10", 10.0, "12:30:00"), record("A", "2000-07-12", 20.0)]
+    donors += [record("A", "2000-07-14", 99.0)]
     gaps = [record("A", "2000-07-10", None), record("B", "2000-07-10", math.nan)]
     assert run("fill_missing_temperatures", temperature_readings=donors + gaps) == close_to(
         ("A", day("2000-07-10"), "12:00:00", 2, 12.689414), ("B", day("2000-07-10"), "12:00:00", 0, None)
@@ -86,7 +87,8 @@ def test_anomalies_compare_a_month_with_its_normal(run):
 
 
 def test_a_regions_climate_averages_days_and_stations(run):
-    warmth = [("A", "2000-07-01", 10.0), ("A", "2000-07-01", 20.0), ("A", "2000-07-02", 17.0), ("B", "2000-07-01", 0.25)]
+    warmth = [("A", "2000-07-01", 10.0), ("A", "2000-07-01", 20.0), ("A", "2000-07-02", 17.0)]
+    warmth += [("B", "2000-07-01", 0.25)]
     rain = [("A", "2000-07-01", 10.0), ("A", "2000-07-02", 19.0), ("B", "2000-07-01", 29.5), ("B", "2000-08-01", 4.0)]
     assert run(
         "regional_monthly_climate",
@@ -98,8 +100,9 @@ def test_a_regions_climate_averages_days_and_stations(run):
 
 def test_a_regions_hottest_days_are_listed_once_each(run):
     rows = [record("98", f"2000-07-{number:02d}", float(number)) for number in range(1, 22)] * 2
+    rows += [record("105", "2001-07-01", 21.0)]
     listed = [(station, None, "East") for station in ("98", "98", "105")]
-    found = run("hottest_days_per_region", temperature_readings=[*rows, record("105", "2001-07-01", 21.0)], region_stations=listed)
+    found = run("hottest_days_per_region", temperature_readings=rows, region_stations=listed)
     assert found[:2] == [("East", 1, "105", day("2001-07-01"), 21.0), ("East", 2, "98", day("2000-07-21"), 21.0)]
     assert found[19:] == [("East", 20, "98", day("2000-07-03"), 3.0)]
 
@@ -108,7 +111,7 @@ def test_the_nearest_stations_must_have_reported_before(run):
     kilometres = {"A": 10, "C": 100, "B": 100, "D": 300, "E": 400, "F": 500, "G": 600}
     tables = {
         "stations": [*(station_at(*entry) for entry in kilometres.items()), station_at("G", 50)],
-        "temperature_readings": [record("A", "2014-07-10", 1.0), *(record(name, "2014-07-09", 1.0) for name in "BBCDEFG")],
+        "temperature_readings": [record("A", "2014-07-10", 1.0), *(record(s, "2014-07-09", 1.0) for s in "BBCDEFG")],
     }
     assert run("nearest_reporting_stations", **TWO_STATIONS | tables) == close_to(
         (1, 1, "G", 50.0, 1), (1, 2, "B", 100.0, 2), (1, 3, "C", 100.0, 1), (1, 4, "D", 300.0, 1), (1, 5, "E", 400.0, 1)
@@ -146,7 +149,8 @@ def test_the_grid_search_prefers_the_narrowest_of_the_best(run):
 
 
 def test_each_bad_line_counts_under_its_first_fault(run):
-    texts = ["A;2000-07-01;06:00:00; 1e1 ;x", "", ";x;x;x", "A;2000-02-30;x;x", "A;2000-07-01;6:00;1", "A;2000-07-01;06:00:00;8,5"]
+    texts = ["A;2000-07-01;06:00:00; 1e1 ;x", "", ";x;x;x", "A;2000-02-30;x;x"]
+    texts += ["A;2000-07-01;6:00;1", "A;2000-07-01;06:00:00;8,5"]
     lines = [(10 + number, "file", "2019-01-01", text) for number, text in enumerate(texts)]
     assert run("validate_reading_files", temperature_lines=lines, precipitation_lines=lines[4:5]) == [
         ("precipitation", "file", 1, 0, 0, 0, 0, 0, None, True),
@@ -155,7 +159,8 @@ def test_each_bad_line_counts_under_its_first_fault(run):
 
 
 def test_a_dry_spell_belongs_to_the_year_in_which_it_ends(run):
-    amounts = {"2000-12-28": 0.0, "2000-12-29": 1.0, "2000-12-30": 0.9, "2000-12-31": 0.0, "2001-01-01": 0.0, "2001-01-03": 0.0}
+    amounts = {"2000-12-28": 0.0, "2000-12-29": 1.0, "2000-12-30": 0.9, "2000-12-31": 0.0}
+    amounts |= {"2001-01-01": 0.0, "2001-01-03": 0.0}
     assert run("longest_dry_spells", precipitation_readings=[record("A", *row) for row in amounts.items()]) == [
         ("A", 2000, day("2000-12-28"), day("2000-12-28"), 1),
         ("A", 2001, day("2000-12-30"), day("2001-01-01"), 3),
@@ -210,12 +215,15 @@ def test_hours_are_interpolated_but_not_across_long_gaps(run):
         record("A", "1970-01-01", 9.0, "07:00:01"),
     ]
     assert run("hourly_temperature_series", temperature_readings=rows) == close_to(
-        ("A", day("1969-12-31"), 23, 1.0, True), ("A", day("1970-01-01"), 0, 3.0, True), ("A", day("1970-01-01"), 1, 5.0, False)
+        ("A", day("1969-12-31"), 23, 1.0, True),
+        ("A", day("1970-01-01"), 0, 3.0, True),
+        ("A", day("1970-01-01"), 1, 5.0, False),
     )
 
 
 def test_precipitation_takes_the_nearest_temperature(run):
-    warmth = [record("A", "1969-12-31", 1.0, "22:00:00"), *(record("A", "1970-01-01", x, "02:00:00") for x in (0.0, 1.1))]
+    warmth = [record("A", "1969-12-31", 1.0, "22:00:00")]
+    warmth += [record("A", "1970-01-01", value, "02:00:00") for value in (0.0, 1.1)]
     amounts = {"00:00:00": 0.1, "00:00:01": 0.2, "02:00:00": 0.4, "08:00:00": 0.8, "08:00:01": 1.6, "6:00": 3.2}
     rain = [record("A", "1970-01-01", value, time) for time, value in amounts.items()]
     assert run("snow_and_rain_totals", temperature_readings=warmth, precipitation_readings=rain) == [
@@ -225,7 +233,8 @@ def test_precipitation_takes_the_nearest_temperature(run):
 
 def test_a_storm_is_followed_from_cell_to_cell(run):
     places = {"A": (56.0, 13.0), "B": (56.9, 13.9), "C": (57.0, 14.0), "D": (58.0, 14.0)}
-    amounts = [("A", 1, 10.0), ("B", 2, 12.0), ("C", 3, 12.0), ("C", 4, 9.9), ("C", 5, 11.0), ("D", 3, 40.0), ("E", 3, 50.0)]
+    amounts = [("A", 1, 10.0), ("B", 2, 12.0), ("C", 3, 12.0), ("C", 4, 9.9), ("C", 5, 11.0)]
+    amounts += [("D", 3, 40.0), ("E", 3, 50.0)]
     assert run(
         "heavy_precipitation_events",
         precipitation_readings=[record(station, f"2000-07-0{number}", value) for station, number, value in amounts],
