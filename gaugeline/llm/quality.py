@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm.arrays import run_starts, sorted_set
 from gaugeline.llm.batches import map_texts
 from gaugeline.llm.crf import ChainModel, fit_chain_model
+from gaugeline.llm.sampling import bounded_sample
 from gaugeline.llm.words import NON_SPACE, Words
 
 GOOD_SCORE = 0.7
@@ -120,13 +121,13 @@ def fit_quality_model(
     """
     usable = labels.select("doc_id", F.col("quality").try_cast("int")).where(F.col("quality").isin(0, 1))
     verdicts = usable.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    draw = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*draw).limit(sample_documents)
+    chosen = bounded_sample(verdicts.join(docs.select("doc_id"), "doc_id", "left_semi"), sample_documents, "doc_id")
     described = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "quality", map_texts(F.col("text"), _feature_lists, "array<array<float>>").alias("lines")
     )
     lines = described.select("doc_id", "quality", F.posexplode("lines").alias("place", "features"))
-    sample = lines.orderBy(F.floor(F.col("place") / _CHAIN_LINES), *draw, "place").limit(sample_lines).toArrow()
+    chain_by_chain = F.floor(F.col("place") / _CHAIN_LINES), F.xxhash64("doc_id"), "place"
+    sample = lines.orderBy(*chain_by_chain).limit(sample_lines).toArrow()
 
     width = describe_lines([]).features.shape[1]
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, width).astype(np.float64)

@@ -14,6 +14,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.llm.sampling import bounded_sample
+
 MIN_PROBABILITY = 0.5
 SAMPLE_FINDINGS = 20_000
 CONTEXT_CHARACTERS = 40
@@ -123,13 +125,13 @@ def fit_secret_model(
 ) -> SecretModel:
     """Train on reviewed findings: ``candidate, before, after, path`` and the verdict ``is_secret``.
 
-    At most ``sample_findings`` rows are used, chosen by hash. Rows without a candidate or a verdict are
-    ignored, and a null context or path is empty. Raises ``ValueError`` unless both verdicts occur.
+    At most ``sample_findings`` distinct rows are used, chosen by hash. Rows without a candidate or a verdict
+    are ignored, and a null context or path is empty. Raises ``ValueError`` unless both verdicts occur.
     """
     columns = ["candidate", "before", "after", "path"]
     usable = findings.select(*columns, F.col("is_secret").cast("boolean").cast("double").alias("label"))
-    usable = usable.where((F.col("candidate") != "") & F.col("label").isNotNull())
-    sample = usable.orderBy(F.xxhash64(*columns), "label").limit(sample_findings)
+    usable = usable.where((F.col("candidate") != "") & F.col("label").isNotNull()).distinct()
+    sample = bounded_sample(usable, sample_findings, *usable.columns)
     examples = sample.select(_features(dictionary).alias("features"), "label").persist()
     try:
         if examples.agg(F.max("label") - F.min("label")).first()[0] != 1:

@@ -4,6 +4,7 @@ import math
 from operator import mul
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm import vector_search
 from gaugeline.llm.vector_search import quantize, search_blocks, segment_statistics, top_k_inner_product
 from tests.llm.support import with_clashing_columns
-from tests.support.frames import arrow_table, frame, in_order, plan_of, rows_of
+from tests.support.frames import frame, in_order, plan_of, rows_of
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -27,7 +28,8 @@ def brute_force(queries, candidates, k):
 
 
 def as_block(rows):
-    return arrow_table(rows, VECTORS).rename_columns(["id", "vector"])
+    ids, vectors = zip(*rows)
+    return pa.table({"id": ids, "vector": pa.array(vectors, pa.list_(pa.int64()))})
 
 
 def assert_block_search_is_exact(queries, rows, k):
