@@ -3,9 +3,10 @@
 1. Documents with equal shingle sets are collapsed to one representative.
 2. Each bucket proposes a star: its most central member against each of the others. That is one
    pair per member however large the bucket, and every pair is confirmed on the full sets.
-3. A bucket whose members are still in several components gets further stars, until no pair in it
-   could join two components. Documents that share too few shingles with other components to link
-   with any are ruled out first, so that a common passage does not lead to comparing all its holders.
+3. Members that did not link to their centre may still link to each other. Those that share too few
+   shingles with other groups are ruled out, so a common passage does not set its holders against
+   each other. The rest become centres in turn, inside tasks that each hold two bounded blocks of
+   the star, and return only the links that join two groups.
 
 No bucket is capped, so a link is lost only if its two documents share no bucket. With the default
 bands that chance is 2 in 100,000 at a similarity of 0.75, and 1 in 10 million at 0.8.
@@ -28,9 +29,10 @@ from gaugeline.llm.pairs import identified_texts, pair_batches, with_both_texts
 from gaugeline.llm.words import SHINGLE_WORDS, shingle_sets
 from gaugeline.plans.components import connected_components, with_component
 from gaugeline.plans.scratch import Scratch, stored
+from gaugeline.plans.skew import spread
 
-# Each further round gives an unsettled bucket this many times the centres of the round before.
-_CENTRE_GROWTH = 64
+_BLOCK_SHINGLES, _BLOCK_DOCUMENTS = 2**17, 2**9
+_CELL = ["other_id", "first_block", "second_block"]
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,10 @@ class Similarity:
         if not 0 < self.percent <= 100 or min(self.shingle_words, self.bands, self.rows) < 1:
             raise ValueError(f"percent must be from 1 to 100 and the other settings positive: {self}")
 
+    def links(self, shared: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes, with so many shingles in common, are similar enough."""
+        return (shared > 0) & (100 * shared >= self.percent * (size + other_size - shared))
+
 
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), values.view(np.int64))
@@ -66,13 +72,28 @@ def _shingle_lists(similarity: Similarity, texts: list[bytes]) -> pa.Array:
 
 
 def _confirm(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def linked(first: np.ndarray, second: np.ndarray) -> bool:
-        shared = shared_count(first, second)
-        return shared > 0 and 100 * shared >= similarity.percent * (len(first) + len(second) - shared)
-
     for pairs in pair_batches(batches, 2 * BATCH_BYTES):
         sides = (shingle_sets(byte_strings(pairs[name]), similarity.shingle_words) for name in ("text", "other_text"))
-        yield pairs.select(["doc_id", "other_id"]).filter(list(map(linked, *sides)))
+        counts = np.array([(shared_count(ours, theirs), len(ours), len(theirs)) for ours, theirs in zip(*sides)])
+        yield pairs.select(["doc_id", "other_id", "mates"]).append_column("linked", similarity.links(*counts.T))
+
+
+def _further_stars(similarity: Similarity, members: pa.Table) -> pa.Table:
+    """Compare each outsider with all the members, on full sets. Returns one link for each merger of two groups."""
+    sets = shingle_sets(byte_strings(members["text"]), similarity.shingle_words)
+    ids, groups = members["doc_id"].to_numpy(), members["group"].to_numpy().copy()
+    sizes = np.fromiter(map(len, sets), np.int64)
+    distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    bounds, links = bounds_of(sizes), []
+    for centre in np.flatnonzero(members["outsider"].to_numpy()):
+        held = np.zeros(len(distinct), bool)
+        held[numbers[bounds[centre] : bounds[centre + 1]]] = True
+        shared = np.diff(bounds_of(held[numbers])[bounds])
+        linked = np.flatnonzero(similarity.links(shared, sizes, sizes[centre]) & (groups != groups[centre]))
+        merged, first = np.unique(groups[linked], return_index=True)
+        links += [(other, ids[centre]) for other in ids[linked[first]]]
+        groups[np.isin(groups, merged)] = groups[centre]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "other_id"])
 
 
 def _bucket_members(representatives: DataFrame) -> DataFrame:
@@ -82,75 +103,85 @@ def _bucket_members(representatives: DataFrame) -> DataFrame:
     return entries.join(sizes.hint("shuffle_hash"), "bucket")
 
 
-def _first_centres(members: DataFrame) -> DataFrame:
-    """The member with the most bucket mates overall. Among near copies that is their original, in every band."""
+def _star_edges(members: DataFrame) -> DataFrame:
+    """``doc_id, other_id, mates``: each member with its bucket's centre, the member with the most bucket mates overall.
+
+    Among near copies that is their original in every band, so that their many buckets make one star.
+    """
     mates = members.groupBy("doc_id").agg(F.sum(F.col("size") - 1).alias("mates"))
-    best = F.min_by("doc_id", F.struct(-F.col("mates"), "doc_id"))
-    return members.join(mates, "doc_id").groupBy("bucket").agg(best.alias("doc_id"), best.alias("component"))
+    centre = F.max(F.struct("mates", F.col("doc_id").alias("other_id"))).alias("centre")
+    edges = members.join(members.join(mates, "doc_id").groupBy("bucket").agg(centre), "bucket")
+    return edges.select("doc_id", "centre.*").where(F.col("doc_id") != F.col("other_id")).distinct()
 
 
-def _further_centres(members: DataFrame, count: int) -> DataFrame:
-    """About ``count`` of the members outside each bucket's largest component, or all if there are no more."""
-    shares = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    largest = shares.groupBy("bucket").agg(
-        F.max_by("component", F.struct("size", "component")).alias("largest"),
-        (F.sum("size") - F.max("size")).alias("outsiders"),
-    )
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(count)), "outsiders") < count
-    outsiders = members.join(largest, "bucket").where(F.col("component") != F.col("largest"))
-    return outsiders.where(drawn).select("bucket", "doc_id", "component")
-
+def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` also occurs in another ``group``."""
+    spans = rows.groupBy(key).agg((F.min("group") < F.max("group")).alias("several"))
+    return rows.join(spans.where("several").hint("shuffle_hash"), key, "left_semi")
 
-def _star_edges(members: DataFrame, centres: DataFrame) -> DataFrame:
-    pairs = members.join(centres.toDF("bucket", "other_id", "other_component"), "bucket")
-    return pairs.where(F.col("component") != F.col("other_component")).select("doc_id", "other_id").distinct()
 
+def _unsettled(stars: DataFrame) -> DataFrame:
+    """``other_id, doc_id, group`` for the stars whose members are not all known to be connected.
 
-def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` also occurs in another component."""
-    spans = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("several"))
-    return rows.join(spans.where("several").hint("shuffle_hash"), key, "left_semi")
+    A document's group is the most central document that it links to, or else the document itself.
+    """
+    groups = stars.where("linked").groupBy("doc_id").agg(F.max(F.struct("mates", "other_id")).alias("best"))
+    members = stars.join(groups, "doc_id", "left").withColumn("group", F.coalesce("best.other_id", "doc_id"))
+    return _in_several_groups(members.select("other_id", "doc_id", "group"), "other_id")
 
 
-def _unsettled(members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The members that could still link to another component in their bucket.
+def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could link to another group, with their ``size``.
 
     A link needs ``percent`` of a document's shingles to be in its partner, and so in some other
-    component. Ruling out the documents that fall short of that loses no link.
+    group. Ruling out the documents that fall short of that loses no link.
     """
-    members = scratch.store(_in_several_components(members, "bucket"))
-    if members.isEmpty():
-        return members
-    open_texts = texts.join(members.select("doc_id", "component").distinct().hint("shuffle_hash"), "doc_id")
+    open_texts = texts.join(members.select("doc_id", "group").distinct().hint("shuffle_hash"), "doc_id")
     shingles = map_texts(F.col("text"), partial(_shingle_lists, similarity), "array<bigint>")
-    sets = open_texts.select("doc_id", "component", shingles.alias("shingles"))
-    entries = sets.select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = _in_several_components(entries, "shingle").groupBy("doc_id", "size").count()
-    hopeful = shared.where(100 * F.col("count") >= similarity.percent * F.col("size").cast("bigint"))
-    members = scratch.store(members.join(hopeful, "doc_id", "left_semi"))
-    return scratch.store(_in_several_components(members, "bucket"))
+    sets = open_texts.select("doc_id", "group", shingles.alias("shingles"))
+    entries = sets.select("doc_id", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    by_document = _in_several_groups(entries, "shingle").groupBy("doc_id")
+    counts = by_document.agg(F.min("size").cast("bigint").alias("size"), F.count("*").alias("shared"))
+    return members.join(counts.where(100 * F.col("shared") >= similarity.percent * F.col("size")), "doc_id")
+
 
+def _in_cells(members: DataFrame) -> DataFrame:
+    """Deal each star's members into blocks, and repeat them for every pair of blocks that must be compared.
 
-def _link_buckets(sketches: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The components that equal sets and confirmed pairs from the buckets form."""
+    The ``outsider`` blocks come first, and then those of the largest group, which need not meet each other.
+    """
+    bulk = F.greatest(F.col("size") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_DOCUMENTS))
+    layouts = members.groupBy("other_id", "group").agg(F.sum(bulk).alias("bulk")).groupBy("other_id").agg(
+        F.max(F.struct("bulk", "group"))["group"].alias("largest"),
+        F.ceil(F.sum("bulk") - F.max("bulk")).alias("outer"),
+        F.ceil(F.max("bulk")).alias("inner"),
+    )
+    outsider = (F.col("group") != F.col("largest")).alias("outsider")
+    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
+    block = F.when(outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
+    partners = F.sequence(F.lit(0), F.when(outsider, outer + inner).otherwise(outer) - 1)
+    repeated = members.join(layouts.where("outer > 0"), "other_id").withColumn("partner", F.explode(partners))
+    cell = F.least(block, "partner").alias("first_block"), F.greatest(block, "partner").alias("second_block")
+    return repeated.where(F.col("partner") != block).select("other_id", *cell, "doc_id", "group", outsider)
+
+
+def _links(sketches: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """``doc_id, other_id``: enough confirmed links to connect every component."""
     nonempty = sketches.where("n_shingles > 0")
     originals = nonempty.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.first("buckets").alias("buckets"))
-    components = nonempty.select("digest", "doc_id").join(originals, "digest").select("doc_id", "other_id")
+    copies = nonempty.select("digest", "doc_id").join(originals, "digest").select("doc_id", "other_id")
+
     members = scratch.store(_bucket_members(originals.withColumnRenamed("other_id", "doc_id")))
     texts = scratch.store(texts.join(members.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi"))
-    centres, centre_count = _first_centres(members), 1
-    members = members.select("bucket", "doc_id", F.col("doc_id").alias("component"))
-    while True:
-        centres = scratch.store(centres)
-        pairs = with_both_texts(_star_edges(members, centres), texts)
-        links = pairs.mapInArrow(partial(_confirm, similarity), "doc_id bigint, other_id bigint")
-        components = connected_components(scratch.store(links.union(components)), scratch)
-        untried = members.join(centres, ["bucket", "doc_id"], "left_anti")
-        members = _unsettled(with_component(untried, "doc_id", components), texts, similarity, scratch)
-        if members.isEmpty():
-            return components
-        centre_count *= _CENTRE_GROWTH
-        centres = _further_centres(members, centre_count)
+    pairs = with_both_texts(_star_edges(members), texts)
+    verdicts = "doc_id bigint, other_id bigint, mates bigint, linked boolean"
+    stars = scratch.store(pairs.mapInArrow(partial(_confirm, similarity), verdicts))
+
+    hopeful = scratch.store(_hopeful(scratch.store(_unsettled(stars)), texts, similarity))
+    cells = spread(texts.join(_in_cells(hopeful).hint("shuffle_hash"), "doc_id"), *_CELL).groupBy(*_CELL)
+    further = cells.applyInArrow(lambda members: _further_stars(similarity, members), "doc_id bigint, other_id bigint")
+    links = copies.union(stars.where("linked").select("doc_id", "other_id")).union(further)
+    return scratch.store(links.where(F.col("doc_id") != F.col("other_id")))
 
 
 def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -168,7 +199,7 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     sketch = map_texts(F.col("text"), partial(_sketch, similarity), sketch_type)
     with Scratch(docs.sparkSession, "minhash") as scratch:
         sketches = scratch.store(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
-        components = _link_buckets(sketches, texts, similarity, scratch)
+        components = connected_components(_links(sketches, texts, similarity, scratch), scratch)
         result = with_component(sketches, "doc_id", components).select(
             "doc_id",
             "n_shingles",

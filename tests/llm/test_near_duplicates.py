@@ -53,7 +53,9 @@ def test_odd_texts_and_the_threshold(spark):
     assert [number for number, *_, kept in found if not kept] == [5, 10, 12]
 
 
-def test_links_that_pass_by_the_centre_of_a_bucket_are_found(spark, no_broadcast):
+@pytest.mark.parametrize("block_documents", [16, 512])
+def test_links_that_pass_by_the_centre_of_a_bucket_are_found(spark, no_broadcast, monkeypatch, block_documents):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_DOCUMENTS", block_documents)
     draw, original, ribbon = random.Random(0), prose(1, 100), words(2, 400)
     texts = [edited(original, *draw.sample(range(100), draw.randint(1, 4)), mark=f"x{n}") for n in range(150)]
     texts += [" ".join(ribbon[start : start + 100]) for start in range(0, 200, 10)]
