@@ -1,8 +1,8 @@
 """Forecasts for a list of requested places and days, each from its own past.
 
 A reading's day weight does not depend on where its station is. So each task first reduces its
-readings to day-weighted sums per station and hour, for a batch of targets at once. Only those sums
-meet the register, after which matrix products apply the place weights.
+readings to day-weighted sums per station and hour, for a batch of targets at once. However busy a
+station is, few rows then meet the register, after which matrix products apply the place weights.
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,7 +27,9 @@ TARGETS_PER_SCAN = 64
 
 _ROWS_PER_REDUCTION = 2**21
 _ROWS_PER_PRODUCT = 200
+_READING_BYTES = 32
 _KEY = ("target_id", "obs_hour", "h_distance", "h_date")
+_DAY_SUMS_SCHEMA = "station string, obs_date date, obs_hour int, value double, day_sums binary"
 _SCHEMA = "target_id bigint, obs_hour int, " + ", ".join(f"{name} double" for name in (*_KEY[2:], *SUMS))
 
 
@@ -43,6 +45,10 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
+def _station_hours(readings: pa.RecordBatch) -> np.ndarray:
+    return readings["station"].dictionary_encode().indices.to_numpy() * HOURS_PER_DAY + readings["obs_hour"].to_numpy()
+
+
 class _TargetKernels:
     """The day and place kernels of some targets, for some pairs of place and day bandwidths."""
 
@@ -66,22 +72,30 @@ class _TargetKernels:
         self.day_kernel = np.pad(np.exp(-((apart[:, None] / self.day_widths) ** 2)), ((0, 1), (0, 0)))
 
     def weigh_days(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Readings to ``station, obs_hour, day_sums``: weights and weighted values by target day and width."""
+        """Reduce each station-hour to one row with ``day_sums``, unless its few readings take less room than that."""
+        sums_bytes = 2 * len(self.days) * self.day_widths.nbytes
         for readings in _gathered(batches):
-            station = readings["station"].dictionary_encode().indices.to_numpy()
-            order = np.argsort(key := station * HOURS_PER_DAY + readings["obs_hour"].to_numpy())
-            starts_group = np.diff(key[order], prepend=-1) != 0
-            keys, done = readings.select(["station", "obs_hour"]).take(order[starts_group]), 0
-            for sums in self._day_sums(readings, order, np.cumsum(starts_group)):
-                yield keys.slice(done, len(sums)).append_column("day_sums", pa.array(sums, pa.binary()))
-                done += len(sums)
+            _, group, counts = np.unique(_station_hours(readings), return_inverse=True, return_counts=True)
+            crowded = counts[group] * _READING_BYTES >= sums_bytes
+            sparse = readings.filter(~crowded)
+            yield sparse.append_column("day_sums", pa.nulls(len(sparse), pa.binary()))
+            yield from self._summed(readings.filter(crowded))
+
+    def _summed(self, readings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """One row of each station-hour, with the weights and weighted values of all, by target day and width."""
+        order = np.argsort(key := _station_hours(readings))
+        starts_group = np.diff(key[order], prepend=-1) != 0
+        firsts, done = readings.take(order[starts_group]), 0
+        for sums in self._day_sums(readings, order, np.cumsum(starts_group)):
+            yield firsts.slice(done, len(sums)).append_column("day_sums", pa.array(sums, pa.binary()))
+            done += len(sums)
 
     def _day_sums(self, readings: pa.RecordBatch, order: np.ndarray, group: np.ndarray) -> Iterator[list[bytes]]:
         """The packed sums of each group of the ordered readings, a few hundred groups at a time."""
         days, day = np.unique(readings["obs_date"].cast(pa.int32()).to_numpy()[order], return_inverse=True)
         lead, values = self.days - days[:, None], readings["value"].to_numpy()[order]
         apart = np.where(lead >= self.min_lead, lead % DAYS_PER_YEAR, -1)
-        weights = self.day_kernel.take(apart, axis=0).reshape(len(days), -1)
+        weights = self.day_kernel.take(apart, axis=0).reshape(len(days), len(self.days) * len(self.day_widths))
         packed, unfinished = [], 0.0
         # A short run of sorted rows spans few groups, so a small matrix product does the summing.
         for start in range(0, len(group), _ROWS_PER_PRODUCT):
@@ -97,13 +111,15 @@ class _TargetKernels:
                 packed = []
 
     def weigh_places(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Day sums with their station's ``sites`` to kernel sums by target, hour and bandwidths."""
+        """The rows of :meth:`weigh_days`, with their station's ``sites``, to kernel sums."""
         # moments[0] sums place weight times day weight, and moments[1] the same times the value.
         moments = np.zeros((2, HOURS_PER_DAY, len(self.ids), len(self.place_widths), len(self.day_widths)))
         for batch in batches:
-            hours = batch["obs_hour"].to_numpy()
+            sparse = batch.filter(batch["day_sums"].is_null()).drop_columns("day_sums")
+            summed = pa.concat_batches([batch.drop_null(), *self._summed(sparse)])
+            hours = summed["obs_hour"].to_numpy()
             for hour in np.unique(hours):
-                rows = batch.filter(hours == hour)
+                rows = summed.filter(hours == hour)
                 day_sums = np.frombuffer(b"".join(rows["day_sums"].to_pylist()))
                 day_sums = day_sums.reshape(len(rows), 2, len(self.days), -1).transpose(1, 2, 0, 3)
                 moments[:, hour] += self._place_weights(rows["sites"]) @ day_sums[:, self.day_of_target]
@@ -155,10 +171,10 @@ def target_sums(
         kernels = _TargetKernels(batch.toArrow(), widths, config)
         latest = F.date_from_unix_date(F.lit(max(kernels.days.tolist(), default=None)))
         readings = usable_history(temperature, config, latest).select("station", "obs_date", "obs_hour", "value")
-        by_day = readings.mapInArrow(kernels.weigh_days, "station string, obs_hour int, day_sums binary")
+        by_day = readings.mapInArrow(kernels.weigh_days, _DAY_SUMS_SCHEMA)
         # Spark takes the sums to be as small as the columns that were scanned, and could broadcast them.
         located = by_day.join(_nearest_sites(stations, batch, config).hint("shuffle_hash"), "station")
-        return located.mapInArrow(kernels.weigh_places, _SCHEMA)
+        return located.select(*readings.columns, "sites", "day_sums").mapInArrow(kernels.weigh_places, _SCHEMA)
 
     batches = request_batches(usable_targets(targets), targets_per_scan)
     return pool(reduce(DataFrame.unionByName, map(sums_for, batches)), *_KEY)
