@@ -40,7 +40,9 @@ def _in_canonical_order(table: pa.Table) -> pa.Table:
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table, ordered: bool = False, within: float = 1e-11) -> None:
+def assert_same_rows(
+    actual: pa.Table, expected: pa.Table, ordered: bool = False, within: float = 1e-11, allow_nan: bool = False
+) -> None:
     """Assert equal columns, types and rows. Floats may differ by a billionth, or by ``within``."""
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
@@ -53,7 +55,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, ordered: bool = False
         assert got.is_null().equals(wanted.is_null()), f"nulls differ in {name}"
         if pa.types.is_floating(got.type):
             np.testing.assert_allclose(
-                got.drop_null(), wanted.drop_null(), rtol=1e-9, atol=within, equal_nan=False, err_msg=name
+                got.drop_null(), wanted.drop_null(), rtol=1e-9, atol=within, equal_nan=allow_nan, err_msg=name
             )
         else:
             differs = pc.not_equal(got, wanted)

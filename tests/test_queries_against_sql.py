@@ -16,6 +16,8 @@ EXACT_FORECASTS = {
     "approx_forecast_all_sites": forecasts.EXACT_FORECAST_ALL_SITES_SQL,
     "leave_one_station_out": forecasts.EXACT_LEAVE_ONE_STATION_OUT_SQL,
 }
+# These return unusable records as they came, NaN included.
+ECHO_BAD_VALUES = {"temperature_quality_job"}
 # Estimates and fitted models, whose values other modules check. These are their rows on no data.
 WITHOUT_SQL = {
     "approx_station_counts": 0,
@@ -56,7 +58,8 @@ def results(request, spark, archive) -> Iterator[dict[str, Future]]:
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in {*EXACT_FORECASTS, *WITHOUT_SQL}])
 def test_result_equals_its_statement(name, archive, results):
     statement = result_sql(QUERIES[name])
-    assert_same_rows(results[name].result(), run_duckdb(statement, archive), ordered=fixes_order(statement))
+    expected = run_duckdb(statement, archive)
+    assert_same_rows(results[name].result(), expected, fixes_order(statement), allow_nan=name in ECHO_BAD_VALUES)
 
 
 @pytest.mark.parametrize("name", EXACT_FORECASTS)
