@@ -38,8 +38,11 @@ _FURNITURE_WORDS = _names(
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
     "share sidebar social sponsor sponsored subscribe"
 )
-# Their class names describe the layout of the whole page, as in "has-sidebar".
+# The class names of these elements describe the whole page, and names like "has-sidebar" a neighbour or a topic.
 _CONTAINERS = _names("body html main")
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+# Python refuses to read a number this long, and it names no character.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{600,};?")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 _OUTSIDE, _MAIN, _ARTICLE = range(3)
@@ -58,13 +61,14 @@ class _Element(NamedTuple):
     suspect: bool = False
     region: int = _OUTSIDE
     prose: bool = False
+    link: bool = False
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
     """Furniture by tag or role hides all inside it. A mere class name yields to an article inside it."""
     role, named = attributes.get("role"), set()
     if attributes and tag not in _CONTAINERS:
-        label = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+        label = _MODIFIER.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
         named = _FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(label)))
     region = _ARTICLE if "article" in (tag, role) else _MAIN if "main" in (tag, role) else _OUTSIDE
     # An article's own header holds its title.
@@ -76,6 +80,7 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
         bool(named - allowed) or (parent.suspect and region <= parent.region),
         max(region, parent.region),
         tag in _PROSE or (parent.prose and not region),
+        (tag == "a" and "href" in attributes) or (parent.link and tag not in _BLOCKS),
     )
 
 
@@ -85,14 +90,15 @@ class _BlockParser(HTMLParser):
         self.blocks: list[tuple[int, Block]] = []
         self._open, self._open_counts = [_Element("")], Counter()
         self._pieces: list[str] = []
-        self._holder = self._open[0]
+        self._holder, self._only_links = self._open[0], True
 
     def end_block(self) -> None:
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                region = self._holder.region
-                self.blocks.append((region, Block(text, self._holder.prose and region != _OUTSIDE)))
-            self._pieces.clear()
+            region = self._holder.region
+            block = Block(" ".join("".join(self._pieces).split()), self._holder.prose and region != _OUTSIDE)
+            if block.text and (block.certain or not self._only_links):
+                self.blocks.append((region, block))
+            self._pieces, self._only_links = [], True
 
     def _close_innermost(self) -> str:
         tag = self._open.pop().tag
@@ -122,6 +128,7 @@ class _BlockParser(HTMLParser):
         if not (element.hidden or element.suspect):
             self._pieces.append(data)
             self._holder = element
+            self._only_links &= element.link or not any(map(str.isalnum, data))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class can raise."""
@@ -132,10 +139,11 @@ def text_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space reduced to single spaces.
 
     If the page marks an article, or else a main part, only the blocks in there are returned.
-    Unclosed and stray tags are tolerated, and a line break is white space.
+    Blocks of nothing but links are menus, unless they are prose of the article. Unclosed and stray
+    tags are tolerated, and a line break is white space.
     """
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
     parser.end_block()
     innermost = max((region for region, _ in parser.blocks), default=_OUTSIDE)

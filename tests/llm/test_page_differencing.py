@@ -49,9 +49,12 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs, table_bits)
         ('<div class="top-ad">a</div><p id="cookieNotice">c<p class="address">kept<p hidden>h', ["kept"]),
         ('<div role="navigation"><div>a</div>b</div><ul><li class="share">s<li>one<li>two</ul>', ["one", "two"]),
         ("outside<main>beside<article><header><h1>T</h1></header><p>a</article></main>", ["T", "a"]),
-        ('<body class="has-sidebar"><div class="with-sidebar">x<article><p>a</p></article></div>', ["a"]),
+        ('<body class="has-sidebar"><div class="sidebar-layout">x<article><p>a</p></article></div>', ["a"]),
+        ('<div class="post has-comments tag-social">a</div>', ["a"]),
+        ('<div><a href="/">Home</a> | <a href="/b"><b>B</b></a></div><p>see <a href="/">this</a>', ["see this"]),
         ('<article><p>a</p></article><section id="comments"><article><p>me too</p></article></section>', ["a"]),
         ("<table><tr><td>a<td>b<tr><td>c</table></b></div><![bogus[ x ]]>d", ["a", "b", "c", "d"]),
+        pytest.param(f"a&#{'9' * 5000};&#xD800;", ["a" + "\N{REPLACEMENT CHARACTER}" * 2], id="bad references"),
     ],
 )
 def test_blocks(html, expected):
