@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CACHED_WORDS = 500_000
 _DECODED_TOKENS = 2**19
-# Each round of the query rewrites a whole word, so a longer word is contracted by the same rule on a heap.
+# Each step of the query rewrites a whole word, so a longer word is contracted by the same rule on a heap.
 _LONGEST_QUERIED_WORD = 128
 
 # A row is one token of a word: the bytes from start up to stop, and the token that follows it.

@@ -15,7 +15,7 @@ UNKNOWN = -1
 def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in ascending order, by prefix doubling. The last symbol must be unique.
 
-    Each round sorts only the suffixes that are still tied, and so costs little unless text repeats.
+    Each pass sorts only the suffixes that are still tied, and so costs little unless text repeats.
     """
     order, rank = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
     tied, keys, depth = order.copy(), symbols, 1
