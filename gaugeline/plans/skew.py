@@ -144,3 +144,14 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: Joi
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: JoinType = "inner") -> DataFrame:
+    """Join skewed rows to an aggregate of theirs by ``key``, so that adaptive execution can split the hot keys.
+
+    Spark splits only a join whose sides both come straight from a shuffle, and would not shuffle a
+    summary that is already grouped by the key. Passing the key through an identity makes it do so.
+    Unlike :func:`salted_join`, this takes no extra pass over ``rows``.
+    """
+    require_choice("how", how, _JOIN_TYPES)
+    return rows.join(summary.withColumn(key, F.greatest(key, key)).hint("shuffle_hash"), key, how)

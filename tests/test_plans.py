@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +16,7 @@ from gaugeline.plans.concurrent import map_concurrently
 from gaugeline.plans.ranking import with_sort_position
 from gaugeline.plans.requests import repeat_per_request
 from gaugeline.plans.scratch import Scratch
-from gaugeline.plans.skew import fits_broadcast, lookup_join, probably_in, salted_join
+from gaugeline.plans.skew import fits_broadcast, join_summary, lookup_join, probably_in, salted_join
 from gaugeline.queries.catalog import all_queries
 from gaugeline.sources import files
 from gaugeline.sources.archive import Archive
@@ -50,6 +51,21 @@ def test_a_salted_join_parts_a_hot_key(spark, skewed, no_broadcast):
     assert max(hot_rows) < 0.5 * sum(hot_rows)
 
 
+def test_a_join_with_a_summary_parts_a_hot_key(spark, skewed, no_broadcast):
+    facts, _ = skewed
+    small_sizes = ["advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"]
+    small_sizes += ["skewJoin.skewedPartitionFactor"]
+    for name in small_sizes:
+        spark.conf.set(f"spark.sql.adaptive.{name}", "1")
+    try:
+        joined = join_summary(facts.withColumn("noise", F.rand(0)), facts.groupBy("key").count(), "key")
+        tasks = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 0)
+    finally:
+        for name in small_sizes:
+            spark.conf.unset(f"spark.sql.adaptive.{name}")
+    assert max(tasks.values()) < 0.5 * tasks.total()
+
+
 def test_the_broadcast_check_counts_bytes(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(2_000_000))
