@@ -23,7 +23,10 @@ def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     Both joins read one shuffle of ``texts``, and neither sorts it.
     """
     with_other = pairs.hint("shuffle_hash").join(texts.toDF("other_id", "other_text"), "other_id")
-    return with_other.hint("shuffle_hash").join(texts, "doc_id")
+    # Spark reuses the shuffle only if both sides are renamed alike.
+    own = texts.toDF("own_id", "own_text")
+    with_both = with_other.hint("shuffle_hash").join(own, F.col("doc_id") == F.col("own_id"))
+    return with_both.select(*with_other.columns, F.col("own_text").alias("text"))
 
 
 def pair_batches(batches: Iterator[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:

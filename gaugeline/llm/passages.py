@@ -26,6 +26,8 @@ from gaugeline.llm.batches import BATCH_BYTES, byte_strings, map_texts
 from gaugeline.llm.compact_windows import band_signatures
 from gaugeline.llm.pairs import identified_texts, pair_batches, with_both_texts
 from gaugeline.llm.words import NON_SPACE, SHINGLE_WORDS, Words
+from gaugeline.plans.scratch import stored
+from gaugeline.plans.skew import join_summary
 
 _PASSAGE_COLUMNS = (
     "doc_id bigint, source_doc_id bigint, start bigint, stop bigint, source_start bigint, source_stop bigint, "
@@ -47,7 +49,8 @@ class Repeats:
     hashes_per_band: int = 2
 
     def __post_init__(self):
-        if not 0 < self.percent <= 100 or min(self.min_tokens, self.shingle_words, self.bands, self.hashes_per_band) < 1:
+        smallest = min(self.min_tokens, self.shingle_words, self.bands, self.hashes_per_band)
+        if not 0 < self.percent <= 100 or smallest < 1:
             raise ValueError(f"percent must be from 1 to 100, the rest positive, and a shingle fit a passage: {self}")
 
     @property
@@ -88,11 +91,11 @@ def _signature_lists(repeats: Repeats, texts: list[bytes]) -> pa.Array:
 
 def _collisions(texts: DataFrame, repeats: Repeats) -> DataFrame:
     """``doc_id, other_id`` wherever the other document is the earliest to hold a signature of the first."""
-    lists = map_texts(F.col("text"), partial(_signature_lists, repeats), "array<bigint>")
-    held = texts.select("doc_id", lists.alias("signatures")).select(F.explode("signatures").alias("signature"), "doc_id")
-    holders = held.groupBy("signature").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id"))
-    shared = holders.where(F.col("other_id") < F.col("last_id"))
-    pairs = held.join(shared.hint("shuffle_hash"), "signature").where(F.col("doc_id") != F.col("other_id"))
+    lists = map_texts(F.col("text"), partial(_signature_lists, repeats), "array<bigint>").alias("signatures")
+    held = texts.select("doc_id", lists).select(F.explode("signatures").alias("signature"), "doc_id")
+    holders = held.groupBy("signature").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("holders"))
+    shared = holders.where(F.col("holders") > 1)
+    pairs = join_summary(held, shared, "signature").where(F.col("doc_id") != F.col("other_id"))
     return pairs.select("doc_id", "other_id").distinct()
 
 
@@ -145,7 +148,8 @@ def _verify(repeats: Repeats, schema: pa.Schema, batches: Iterator[pa.RecordBatc
         ours, theirs = (_Tokens(byte_strings(pairs[name]), repeats) for name in ("text", "other_text"))
         rows = []
         for pair, ids in enumerate(zip(pairs["doc_id"].to_pylist(), pairs["other_id"].to_pylist(), strict=True)):
-            for first, last, *in_source, similarity in _similar_spans(ours.of_text(pair), theirs.of_text(pair), repeats):
+            passages = _similar_spans(ours.of_text(pair), theirs.of_text(pair), repeats)
+            for first, last, *in_source, similarity in passages:
                 spans = *ours.character_span(pair, first, last), *theirs.character_span(pair, *in_source)
                 rows.append((*ids, *spans, last - first + repeats.shingle_words, similarity))
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
@@ -163,7 +167,7 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
     repeated rows count once. An empty table gives an empty one.
     """
     texts, schema = identified_texts(docs), StructType.fromDDL(_PASSAGE_COLUMNS)
-    pairs = with_both_texts(_collisions(texts, repeats), texts)
+    pairs = with_both_texts(stored(_collisions(texts, repeats), "collisions"), texts)
     return pairs.mapInArrow(partial(_verify, repeats, to_arrow_schema(schema)), schema).distinct()
 
 
