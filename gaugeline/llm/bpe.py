@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from gaugeline.llm.arrays import bounds_of, ranges, slices_within
 from gaugeline.llm.batches import text_batches
 
-# The pattern that cuts text into words for GPT-2 style vocabularies.
+# The pattern that cuts text into words for GPT-2 style vocabularies. Its letters and numbers are
+# those of the Unicode version that the installed regex package knows.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CACHED_WORDS = 500_000

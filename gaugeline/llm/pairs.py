@@ -20,12 +20,12 @@ def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``other_id`` is the centre of a star and may be in very many pairs. It is joined first, while the
     rows are narrow and adaptive execution can split it; the second join spreads the pairs again.
-    Both joins read one shuffle of ``texts``, and neither sorts it.
+    That one has text on both sides, so it sorts and can spill. Both read one shuffle of ``texts``.
     """
     with_other = pairs.hint("shuffle_hash").join(texts.toDF("other_id", "other_text"), "other_id")
     # Spark reuses the shuffle only if both sides are renamed alike.
     own = texts.toDF("own_id", "own_text")
-    with_both = with_other.hint("shuffle_hash").join(own, F.col("doc_id") == F.col("own_id"))
+    with_both = with_other.hint("merge").join(own, F.col("doc_id") == F.col("own_id"))
     return with_both.select(*with_other.columns, F.col("own_text").alias("text"))
 
 
