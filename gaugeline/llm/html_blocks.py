@@ -18,9 +18,8 @@ _BLOCKS = _PROSE | _names(
     "address article aside body center details dialog div dl fieldset figure footer form header hgroup hr main menu "
     "nav ol section summary table tbody tfoot thead tr ul"
 )
-# An element of each kind ends where one of these starts, with or without an end tag.
+# Even without an end tag, a paragraph ends where any block starts, and these elements where the next one does.
 _ENDED_BY = {
-    "p": _BLOCKS,
     "li": _names("li"),
     **dict.fromkeys(["dd", "dt"], _names("dd dt")),
     **dict.fromkeys(["td", "th"], _names("td th tr")),
@@ -38,6 +37,8 @@ _FURNITURE_WORDS = _names(
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
     "share sidebar social sponsor sponsored subscribe"
 )
+_HOLDS_OTHER_ARTICLES = _names("comment comments related")
+_TELLING_TAGS, _TELLING_ATTRIBUTES = _FURNITURE | _names("article main"), _names("class hidden id role")
 # The class names of these elements describe the whole page, and names like "has-sidebar" a neighbour or a topic.
 _CONTAINERS = _names("body html main")
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
@@ -65,22 +66,28 @@ class _Element(NamedTuple):
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    """Furniture by tag or role hides all inside it. A mere class name yields to an article inside it."""
-    role, named = attributes.get("role"), set()
-    if attributes and tag not in _CONTAINERS:
-        label = _MODIFIER.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
-        named = _FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(label)))
+    """Furniture hides all inside it. A name that only mentions some, like "sidebar-layout", yields to an article."""
+    prose = tag in _PROSE or parent.prose
+    link = (tag == "a" and "href" in attributes) or (parent.link and tag not in _BLOCKS)
+    if tag not in _TELLING_TAGS and _TELLING_ATTRIBUTES.isdisjoint(attributes):
+        return _Element(tag, parent.hidden, parent.suspect, parent.region, prose, link)
+
+    role, names = attributes.get("role"), []
+    if tag not in _CONTAINERS:
+        labels = _MODIFIER.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}").split()
+        names = [list(map(str.lower, words)) for words in map(_WORD.findall, labels) if words]
     region = _ARTICLE if "article" in (tag, role) else _MAIN if "main" in (tag, role) else _OUTSIDE
     # An article's own header holds its title.
     allowed = {"header"} if max(region, parent.region) == _ARTICLE else set()
-    hidden = (tag in _FURNITURE and tag not in allowed) or role in _FURNITURE_ROLES or "hidden" in attributes
+    declared = _FURNITURE & {tag} | _FURNITURE_ROLES & {role} | _FURNITURE_WORDS & {words[-1] for words in names}
+    mentioned = _FURNITURE_WORDS & {word for words in names for word in words}
     return _Element(
         tag,
-        parent.hidden or hidden or bool(named & {"comment", "comments", "related"}),
-        bool(named - allowed) or (parent.suspect and region <= parent.region),
+        parent.hidden or "hidden" in attributes or bool(declared - allowed or mentioned & _HOLDS_OTHER_ARTICLES),
+        bool(mentioned - allowed) or (parent.suspect and region <= parent.region),
         max(region, parent.region),
-        tag in _PROSE or (parent.prose and not region),
-        (tag == "a" and "href" in attributes) or (parent.link and tag not in _BLOCKS),
+        prose and not region,
+        link,
     )
 
 
@@ -89,16 +96,15 @@ class _BlockParser(HTMLParser):
         super().__init__()
         self.blocks: list[tuple[int, Block]] = []
         self._open, self._open_counts = [_Element("")], Counter()
-        self._pieces: list[str] = []
-        self._holder, self._only_links = self._open[0], True
+        self._pieces: list[tuple[str, _Element]] = []
 
     def end_block(self) -> None:
-        if self._pieces:
-            region = self._holder.region
-            block = Block(" ".join("".join(self._pieces).split()), self._holder.prose and region != _OUTSIDE)
-            if block.text and (block.certain or not self._only_links):
-                self.blocks.append((region, block))
-            self._pieces, self._only_links = [], True
+        pieces, self._pieces = self._pieces, []
+        if pieces and (text := " ".join("".join(data for data, _ in pieces).split())):
+            _, holder = pieces[-1]
+            certain = holder.prose and holder.region != _OUTSIDE
+            if certain or {element.link for data, element in pieces if any(map(str.isalnum, data))} != {True}:
+                self.blocks.append((holder.region, Block(text, certain)))
 
     def _close_innermost(self) -> str:
         tag = self._open.pop().tag
@@ -106,10 +112,10 @@ class _BlockParser(HTMLParser):
         return tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _BLOCKS and not self._open_counts["button"]:
+            self.handle_endtag("p")
         while tag in _ENDED_BY.get(inner := self._open[-1].tag, ()) or (inner == "head" and tag not in _HEAD_CONTENT):
             self._close_innermost()
-        if tag in _BLOCKS:
-            self.end_block()
         if tag == "br":
             self.handle_data(" ")
         elif tag not in _VOID:
@@ -126,9 +132,7 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
         if not (element.hidden or element.suspect):
-            self._pieces.append(data)
-            self._holder = element
-            self._only_links &= element.link or not any(map(str.isalnum, data))
+            self._pieces.append((data, element))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class can raise."""

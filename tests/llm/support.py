@@ -7,9 +7,11 @@ from itertools import product
 
 import duckdb
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.llm.bpe import Vocabulary
 from tests.support.frames import frame
 
 _SYLLABLES = "ka lo mi ne su ta ri vo pe du an el or is um".split()
@@ -44,6 +46,11 @@ def jaccard(first: set, second: set) -> float:
     return len(first & second) / max(1, len(first | second))
 
 
+def expected_ids(vocabulary: Vocabulary, texts: Iterable[str | None]) -> list[list[int]]:
+    known = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return [known.encode_ordinary(text or "") for text in texts]
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts with the ids 0, 1, ..., all from one source."""
     rows = [(number, text, "site") for number, text in enumerate(texts)]

@@ -3,13 +3,12 @@
 import random
 
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gaugeline.llm import bpe
 from gaugeline.llm.corpus import standard_vocabulary
-from tests.llm.support import assert_clashing_columns_kept, documents, prose, with_clashing_columns
+from tests.llm.support import assert_clashing_columns_kept, documents, expected_ids, prose, with_clashing_columns
 from tests.support.frames import frame, in_order, plan_of
 
 ODD_TEXTS = [
@@ -32,11 +31,6 @@ def vocabulary():
     return standard_vocabulary()
 
 
-def expected_ids(vocabulary, texts):
-    known = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return [known.encode_ordinary(text or "") for text in texts]
-
-
 def test_odd_texts_are_encoded_and_decoded_exactly(spark, vocabulary):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS))
     expected = list(zip(expected_ids(vocabulary, ODD_TEXTS), [(text or "").encode() for text in ODD_TEXTS]))

@@ -50,6 +50,7 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs, table_bits)
         ('<div role="navigation"><div>a</div>b</div><ul><li class="share">s<li>one<li>two</ul>', ["one", "two"]),
         ("outside<main>beside<article><header><h1>T</h1></header><p>a</article></main>", ["T", "a"]),
         ('<body class="has-sidebar"><div class="sidebar-layout">x<article><p>a</p></article></div>', ["a"]),
+        ('<div id="left-sidebar"><article>teaser</article></div><p class="ad"><b>x<p>a<p>* * *', ["a", "* * *"]),
         ('<div class="post has-comments tag-social">a</div>', ["a"]),
         ('<div><a href="/">Home</a> | <a href="/b"><b>B</b></a></div><p>see <a href="/">this</a>', ["see this"]),
         ('<article><p>a</p></article><section id="comments"><article><p>me too</p></article></section>', ["a"]),

@@ -15,8 +15,14 @@ import corpus_pipeline
 from gaugeline.llm import queries
 from gaugeline.llm.corpus import Corpus, standard_vocabulary
 from gaugeline.plans.scratch import stored
-from tests.llm.support import assert_clashing_columns_kept, jaccard, run_duckdb, shingles, with_clashing_columns
-from tests.llm.test_bpe import expected_ids
+from tests.llm.support import (
+    assert_clashing_columns_kept,
+    expected_ids,
+    jaccard,
+    run_duckdb,
+    shingles,
+    with_clashing_columns,
+)
 from tests.support.compare import assert_same_rows
 from tests.support.frames import rows_of
 
