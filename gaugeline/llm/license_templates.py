@@ -44,6 +44,10 @@ compliance with the License. You may obtain a copy of the License at"""
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}
 Public License as published by the Free Software Foundation, either version {} of the License, or (at your option)
 any later version."""
+_GNU_DOCUMENT_HEADER = """Permission is granted to copy, distribute and/or modify this document under the terms of the
+GNU Free Documentation License, Version {} or any later version published by the Free Software Foundation"""
+_LESSER_GNU_OPENING = """This version of the GNU Lesser General Public License incorporates the terms and conditions of
+version 3 of the GNU General Public License, supplemented by the additional permissions listed below."""
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at"""
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -69,11 +73,17 @@ COMMON_TEMPLATES = (
     Template("Apache-2.0", _APACHE_HEADER),
     Template("BSD-2-Clause", _BSD_GRANT),
     Template("BSD-3-Clause", f"{_BSD_GRANT} {_BSD_THIRD_CLAUSE}"),
+    Template("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    Template("GFDL-1.2", _GNU_DOCUMENT_HEADER.format("1.2")),
+    Template("GFDL-1.3", _GNU_DOCUMENT_HEADER.format("1.3")),
+    Template("GPL-1.0", _GNU_HEADER.format("General", "1")),
     Template("GPL-2.0", _GNU_HEADER.format("General", "2")),
     Template("GPL-3.0", _GNU_HEADER.format("General", "3")),
     Template("ISC", _ISC_GRANT),
+    Template("LGPL-2.0", _GNU_HEADER.format("Library General", "2")),
     Template("LGPL-2.1", _GNU_HEADER.format("Lesser General", "2.1")),
     Template("LGPL-3.0", _GNU_HEADER.format("Lesser General", "3")),
+    Template("LGPL-3.0", _LESSER_GNU_OPENING),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     Template("MIT", _MIT_GRANT),
     Template("MPL-2.0", _MOZILLA_HEADER),
