@@ -4,26 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.plans.scratch import Scratch
+from gaugeline.plans.skew import join_summary
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For a two-column table of linked ids, return ``node, component``: the smallest id that each can reach.
 
-    The smallest node of a component has no row. In each round a node hands its lower neighbours to
+    The smallest node of a component has no row. In each pass a node hands its lower neighbours to
     the lowest of them, and every link then skips one step down. That halves paths, and ends when
-    each component is a star. A node with very many links is only ever aggregated or joined on.
+    each component is a star. A node with very many links is only ever aggregated, or split in a join.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("lower"))
     edges = edges.where(F.col("node") != F.col("lower"))
     while True:
         parents = edges.groupBy("node").agg(F.min("lower").alias("parent"))
         handed_over = F.col("lower") != F.col("parent")
-        hooked = edges.join(parents, "node").select(
+        hooked = join_summary(edges, parents, "node").select(
             F.when(handed_over, F.col("lower")).otherwise(F.col("node")).alias("node"),
             "parent",
             handed_over.alias("handed_over"),
         )
-        skipped = hooked.join(parents.toDF("parent", "grandparent"), "parent", "left")
+        skipped = join_summary(hooked, parents.toDF("parent", "grandparent"), "parent", "left")
         moved = F.bool_or(F.col("handed_over") | F.col("grandparent").isNotNull()).alias("moved")
         edges = scratch.store(skipped.groupBy("node", F.coalesce("grandparent", "parent").alias("lower")).agg(moved))
         if edges.where("moved").isEmpty():
