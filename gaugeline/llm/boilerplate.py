@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.plans.scratch import Scratch, stored
-from gaugeline.plans.skew import lookup_join
+from gaugeline.plans.skew import join_summary, lookup_join
 
 BOILERPLATE_RATIO = 0.01
 MIN_PAGES = 5
@@ -34,7 +34,8 @@ def _frequent_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
     lines = pages.select("site", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
     counts = lines.groupBy("site", "line").count().where(F.col("count") >= min_pages)
-    return counts.join(totals, "site").where(F.col("count") / F.col("site_pages") > ratio).select("site", "line")
+    frequent = join_summary(counts, totals, "site").where(F.col("count") / F.col("site_pages") > ratio)
+    return frequent.select("site", "line")
 
 
 def drop_boilerplate_lines(

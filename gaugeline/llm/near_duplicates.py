@@ -29,7 +29,7 @@ from gaugeline.llm.pairs import identified_texts, pair_batches, with_both_texts
 from gaugeline.llm.words import SHINGLE_WORDS, shingle_sets
 from gaugeline.plans.components import connected_components, with_component
 from gaugeline.plans.scratch import Scratch, stored
-from gaugeline.plans.skew import spread
+from gaugeline.plans.skew import join_summary, spread
 
 _BLOCK_SHINGLES, _BLOCK_DOCUMENTS = 2**17, 2**9
 _CELL = ["other_id", "first_block", "second_block"]
@@ -100,7 +100,7 @@ def _bucket_members(representatives: DataFrame) -> DataFrame:
     """``bucket, doc_id, size`` for the buckets that hold more than one document."""
     entries = representatives.select(F.explode("buckets").alias("bucket"), "doc_id")
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return entries.join(sizes.hint("shuffle_hash"), "bucket")
+    return join_summary(entries, sizes, "bucket")
 
 
 def _star_edges(members: DataFrame) -> DataFrame:
@@ -110,14 +110,14 @@ def _star_edges(members: DataFrame) -> DataFrame:
     """
     mates = members.groupBy("doc_id").agg(F.sum(F.col("size") - 1).alias("mates"))
     centre = F.max(F.struct("mates", F.col("doc_id").alias("other_id"))).alias("centre")
-    edges = members.join(members.join(mates, "doc_id").groupBy("bucket").agg(centre), "bucket")
+    edges = join_summary(members, members.join(mates, "doc_id").groupBy("bucket").agg(centre), "bucket")
     return edges.select("doc_id", "centre.*").where(F.col("doc_id") != F.col("other_id")).distinct()
 
 
 def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` also occurs in another ``group``."""
     spans = rows.groupBy(key).agg((F.min("group") < F.max("group")).alias("several"))
-    return rows.join(spans.where("several").hint("shuffle_hash"), key, "left_semi")
+    return join_summary(rows, spans.where("several"), key, "left_semi")
 
 
 def _unsettled(stars: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def _in_cells(members: DataFrame) -> DataFrame:
     outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
     block = F.when(outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partners = F.sequence(F.lit(0), F.when(outsider, outer + inner).otherwise(outer) - 1)
-    repeated = members.join(layouts.where("outer > 0"), "other_id").withColumn("partner", F.explode(partners))
+    repeated = join_summary(members, layouts.where("outer > 0"), "other_id").withColumn("partner", F.explode(partners))
     cell = F.least(block, "partner").alias("first_block"), F.greatest(block, "partner").alias("second_block")
     return repeated.where(F.col("partner") != block).select("other_id", *cell, "doc_id", "group", outsider)
 
@@ -169,7 +169,7 @@ def _links(sketches: DataFrame, texts: DataFrame, similarity: Similarity, scratc
     """``doc_id, other_id``: enough confirmed links to connect every component."""
     nonempty = sketches.where("n_shingles > 0")
     originals = nonempty.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.first("buckets").alias("buckets"))
-    copies = nonempty.select("digest", "doc_id").join(originals, "digest").select("doc_id", "other_id")
+    copies = join_summary(nonempty.select("digest", "doc_id"), originals, "digest").select("doc_id", "other_id")
 
     members = scratch.store(_bucket_members(originals.withColumnRenamed("other_id", "doc_id")))
     texts = scratch.store(texts.join(members.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi"))
