@@ -39,7 +39,11 @@ def _frequent_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame
 
 
 def drop_boilerplate_lines(
-    docs: DataFrame, host: str = "source", ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    host: str = "source",
+    ratio: float = BOILERPLATE_RATIO,
+    min_pages: int = MIN_PAGES,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Drop from ``text`` each line that is on more than ``ratio`` of the pages of its ``host``.
 
@@ -47,9 +51,12 @@ def drop_boilerplate_lines(
     compared without surrounding spaces, tabs and carriage returns. Adds ``n_lines`` (before) and
     ``n_dropped``, and keeps every row and every other column.
 
+    A page that is copied often enough makes all its own lines frequent, and would vanish from the
+    site. ``copies_count_once`` prevents that: pages with the same lines in the same order are then one page.
+
     A line counts once per page, and a line exactly at the ratio stays. Blank lines always stay. A null
     text stays null and has no lines, but counts as a page; a text that loses all lines becomes empty.
-    Rows with a null host form one site. Repeated rows count as separate pages, and ids may be null.
+    Rows with a null host form one site. By default repeated rows are separate pages. Ids may be null.
     The cost is linear in the length of a text. An empty table gives an empty one.
     """
     if not 0 <= ratio <= 1:
@@ -57,7 +64,8 @@ def drop_boilerplate_lines(
     hashes = F.transform(_lines(F.col("text")), _line_hash)
     with Scratch(docs.sparkSession, "line-hashes") as scratch:
         pages = scratch.store(docs.select(_page(host), F.xxhash64(host).alias("site"), hashes.alias("lines")))
-        frequent = scratch.store(_frequent_lines(pages, ratio, min_pages))
+        counted = pages.select("site", "lines").distinct() if copies_count_once else pages
+        frequent = scratch.store(_frequent_lines(counted, ratio, min_pages))
         lines = pages.select("page", "site", F.posexplode("lines").alias("place", "line")).dropna(subset="line")
         hits = lookup_join(lines, frequent, ["site", "line"], "left_semi")
         dropped = stored(hits.groupBy("page").agg(F.collect_set("place").alias("places")), "boilerplate")

@@ -43,6 +43,17 @@ def test_null_and_repeated_ids_do_not_mix_their_lines(spark):
     assert rows_of(cleaned.select("doc_id", "text")) == [(None, "v\nw"), (None, "z"), (1, "x"), (1, "x"), (1, "y")]
 
 
+def test_copies_counted_once_keep_their_own_lines_and_do_not_dilute_a_menu(spark):
+    docs = documents(spark, [*["story\nmenu"] * 20, "menu\nfooter\nx", "menu\nfooter\ny", "footer\nz", None, None])
+
+    def texts(copies_count_once):
+        cleaned = drop_boilerplate_lines(docs, ratio=0.5, min_pages=2, copies_count_once=copies_count_once)
+        return [text for _, text in rows_of(cleaned.select("doc_id", "text"))]
+
+    assert texts(False) == [*[""] * 20, "footer\nx", "footer\ny", "footer\nz", None, None]
+    assert texts(True) == [*["story"] * 20, "x", "y", "z", None, None]
+
+
 def test_a_hot_line_and_a_very_long_page_without_broadcasts(spark, no_broadcast):
     own_lines = [f"line {number}" for number in range(100_000)]
     texts = ["\nmenu\n".join(own_lines), *(f"menu\npage {number}" for number in range(1, 3000))]
