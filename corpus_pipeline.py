@@ -30,9 +30,12 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines and recount ``n_chars``. A document with nothing else goes."""
+    """Remove each source's boilerplate lines and recount ``n_chars``. A document with nothing else goes.
+
+    Exact copies count as one page, so that a much-copied text reaches the next stage, which keeps one.
+    """
     other_columns = F.struct("*").dropFields("text").alias("row")
-    cleaned = drop_boilerplate_lines(docs.select("doc_id", "source", "text", other_columns))
+    cleaned = drop_boilerplate_lines(docs.select("doc_id", "source", "text", other_columns), copies_count_once=True)
     cleaned = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
     return cleaned.select(*(row[name].alias(name) for name in docs.columns))
