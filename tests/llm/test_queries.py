@@ -17,8 +17,10 @@ from gaugeline.llm.corpus import Corpus, standard_vocabulary
 from gaugeline.plans.scratch import stored
 from tests.llm.support import (
     assert_clashing_columns_kept,
+    documents,
     expected_ids,
     jaccard,
+    prose,
     run_duckdb,
     shingles,
     with_clashing_columns,
@@ -167,5 +169,13 @@ def test_each_stage_takes_nulls_repeats_and_a_very_long_text(spark, sample_archi
         assert [row[0] for row in rows_of(stage(spark, docs, sample_archive))] == ids
 
 
+def test_a_text_that_fills_a_third_of_the_corpus_stays_once(spark, sample_archive):
+    articles = [f"{prose(number, 30)}\n{prose(100 + number, 30)}" for number in range(21)]
+    docs = documents(spark, [f"menu\n{text}" for text in [*articles, *[articles[0]] * 9]])
+    for stage in (corpus_pipeline.strip_boilerplate, corpus_pipeline.keep_one_of_each_group):
+        docs = stage(spark, docs, sample_archive)
+    assert rows_of(docs.select("doc_id", "text")) == list(enumerate(articles))
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, sample_archive, tmp_path):
     assert corpus_pipeline.run(spark, rewritten(sample_archive, tmp_path, lambda name, rows: [])).collect() == []
