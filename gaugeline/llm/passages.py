@@ -5,13 +5,18 @@ each made of several min-hashes. A document is compared with the earliest holder
 signatures, so a passage in n documents costs n pairs and not n². The two texts of each pair are
 then aligned, which gives their passages' full extents and exact similarities.
 
+The earliest holder may have only part of what two later documents share. So the passages that have
+its signature but not its wording are matched with each other by an exact fingerprint, and the pairs
+that this adds are aligned too. No verbatim repeat is therefore hidden by a partial quote.
+
 Equal passages always share all signatures. With the default settings, passages of the minimum
-length and similarity share one 92 times in 100, and longer or closer ones nearly always.
+length and similarity share one 92 times in 100, and longer or closer ones nearly always. Those
+that differ are found only against a signature's earliest holder.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,17 +26,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugeline.llm.arrays import run_starts, shared_count, sorted_set
+from gaugeline.llm.arrays import among, run_starts, shared_count, sorted_set
 from gaugeline.llm.batches import BATCH_BYTES, byte_strings, map_texts
 from gaugeline.llm.compact_windows import band_signatures
 from gaugeline.llm.pairs import identified_texts, pair_batches, with_both_texts
 from gaugeline.llm.words import NON_SPACE, SHINGLE_WORDS, Words
-from gaugeline.plans.scratch import stored
-from gaugeline.plans.skew import join_summary
+from gaugeline.plans.scratch import Scratch, stored
+from gaugeline.plans.skew import join_summary, probably_in
 
-_PASSAGE_COLUMNS = (
-    "doc_id bigint, source_doc_id bigint, start bigint, stop bigint, source_start bigint, source_stop bigint, "
-    "n_words bigint, similarity double"
+_PASSAGE = "start bigint, stop bigint, source_start bigint, source_stop bigint, n_words bigint, similarity double"
+_COMPARISON = (
+    f"doc_id bigint, source_doc_id bigint, passages array<struct<{_PASSAGE}>>, "
+    "covered array<bigint>, uncovered array<bigint>"
 )
 
 
@@ -63,6 +69,7 @@ class _Tokens:
 
     def __init__(self, texts: list[bytes], repeats: Repeats):
         self._texts, self._words, self._overhang = texts, Words(texts, NON_SPACE), repeats.shingle_words - 1
+        self._repeats = repeats
         self.hashes = self._words.shingles(repeats.shingle_words)
         self.starts = self._words.bounds[:-1]
         self.stops = np.maximum(self.starts, self._words.bounds[1:] - self._overhang)
@@ -70,18 +77,32 @@ class _Tokens:
     def of_text(self, text: int) -> np.ndarray:
         return self.hashes[self.starts[text] : self.stops[text]]
 
+    def band(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The signatures of all texts in one band, and the place from which each holds."""
+        size = self._repeats.hashes_per_band
+        seeds = range(number * size, (number + 1) * size)
+        return band_signatures(self.hashes, self.starts, self.stops, self._repeats.min_tokens, seeds)
+
+    @cached_property
+    def _first_band(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.band(0)
+
+    def shortest_passages(self, text: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each passage of the minimum length, its signature in the first band and a fingerprint of its tokens."""
+        length, (signatures, group_starts) = self._repeats.min_tokens, self._first_band
+        sums = np.cumsum(np.append(np.uint64(0), self.of_text(text)))
+        fingerprints = (sums[length:] - sums[:-length]).view(np.int64)
+        groups = np.searchsorted(group_starts, self.starts[text] + np.arange(len(fingerprints)), "right") - 1
+        return signatures[groups], fingerprints
+
     def character_span(self, text: int, first: int, last: int) -> tuple[int, int]:
         start = self.starts[text]
         return self._words.character_span(self._texts[text], start + first, start + last + self._overhang)
 
 
 def _signature_lists(repeats: Repeats, texts: list[bytes]) -> pa.Array:
-    tokens, size = _Tokens(texts, repeats), repeats.hashes_per_band
-    bands = [
-        band_signatures(tokens.hashes, tokens.starts, tokens.stops, repeats.min_tokens, range(seed, seed + size))
-        for seed in range(0, repeats.bands * size, size)
-    ]
-    signatures, places = map(np.concatenate, zip(*bands, strict=True))
+    tokens = _Tokens(texts, repeats)
+    signatures, places = map(np.concatenate, zip(*map(tokens.band, range(repeats.bands)), strict=True))
     text = np.searchsorted(tokens.starts, places, "right") - 1
     order = np.lexsort([signatures, text])
     order = order[run_starts(signatures[order]) | run_starts(text[order])]
@@ -89,14 +110,21 @@ def _signature_lists(repeats: Repeats, texts: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), signatures[order])
 
 
+def _earliest_holders(sought: DataFrame, held: DataFrame) -> DataFrame:
+    """``doc_id, other_id`` wherever the other document is the earliest to hold a signature that the first seeks.
+
+    A pair is ``crowded`` if such a signature has a third holder.
+    """
+    holders = held.groupBy("signature").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("holders"))
+    shared = holders.where(F.col("holders") > 1)
+    pairs = join_summary(sought, shared, "signature").where(F.col("doc_id") != F.col("other_id"))
+    return pairs.groupBy("doc_id", "other_id").agg(F.bool_or(F.col("holders") > 2).alias("crowded"))
+
+
 def _collisions(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """``doc_id, other_id`` wherever the other document is the earliest to hold a signature of the first."""
     lists = map_texts(F.col("text"), partial(_signature_lists, repeats), "array<bigint>").alias("signatures")
     held = texts.select("doc_id", lists).select(F.explode("signatures").alias("signature"), "doc_id")
-    holders = held.groupBy("signature").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("holders"))
-    shared = holders.where(F.col("holders") > 1)
-    pairs = join_summary(held, shared, "signature").where(F.col("doc_id") != F.col("other_id"))
-    return pairs.select("doc_id", "other_id").distinct()
+    return _earliest_holders(held, held)
 
 
 def _align(tokens: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,18 +171,53 @@ def _similar_spans(tokens: np.ndarray, source: np.ndarray, repeats: Repeats) ->
             runs += [(here[:cut], there[:cut]), (here[cut:], there[cut:])]
 
 
+def _leftovers(ours: _Tokens, theirs: _Tokens, pair: int, spans: list[tuple], length: int) -> tuple[np.ndarray, ...]:
+    """Fingerprints of the shortest passages that have a signature of the source but are not in it word for word.
+
+    Returns those that lie inside one of the verified ``spans``, and those that do not.
+    """
+    signatures, fingerprints = ours.shortest_passages(pair)
+    source_signatures, source_fingerprints = theirs.shortest_passages(pair)
+    left = among(signatures, source_signatures)
+    left[left] = ~among(fingerprints[left], source_fingerprints)
+    covered = np.zeros(len(left), bool)
+    for first, last, *_ in spans:
+        covered[first : last - length + 2] = True
+    return fingerprints[left & covered], fingerprints[left & ~covered]
+
+
 def _verify(repeats: Repeats, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in pair_batches(batches, 2 * BATCH_BYTES):
         ours, theirs = (_Tokens(byte_strings(pairs[name]), repeats) for name in ("text", "other_text"))
         rows = []
-        for pair, ids in enumerate(zip(pairs["doc_id"].to_pylist(), pairs["other_id"].to_pylist(), strict=True)):
-            passages = _similar_spans(ours.of_text(pair), theirs.of_text(pair), repeats)
-            for first, last, *in_source, similarity in passages:
-                spans = *ours.character_span(pair, first, last), *theirs.character_span(pair, *in_source)
-                rows.append((*ids, *spans, last - first + repeats.shingle_words, similarity))
+        for pair, row in enumerate(pairs.select(["doc_id", "other_id", "crowded"]).to_pylist()):
+            spans, passages = list(_similar_spans(ours.of_text(pair), theirs.of_text(pair), repeats)), []
+            for first, last, *in_source, similarity in spans:
+                extents = *ours.character_span(pair, first, last), *theirs.character_span(pair, *in_source)
+                passages.append((*extents, last - first + repeats.shingle_words, similarity))
+            leftovers = _leftovers(ours, theirs, pair, spans, repeats.min_tokens) if row["crowded"] else ([], [])
+            rows.append((row["doc_id"], row["other_id"], passages, *leftovers))
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
+def _compare(pairs: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """Each pair's verified ``passages``, and the fingerprints of its ``covered`` and ``uncovered`` leftovers."""
+    schema = StructType.fromDDL(_COMPARISON)
+    return with_both_texts(pairs, texts).mapInArrow(partial(_verify, repeats, to_arrow_schema(schema)), schema)
+
+
+def _hidden_pairs(compared: DataFrame) -> DataFrame:
+    """Pair each leftover that no passage covers with its earliest holder, unless the two have been compared."""
+
+    def holding(column: str) -> DataFrame:
+        return compared.select(F.explode(column).alias("signature"), "doc_id")
+
+    sought = holding("uncovered")
+    pairs = _earliest_holders(sought, sought.union(probably_in(holding("covered"), sought, "signature")))
+    known = compared.select("doc_id", F.col("source_doc_id").alias("other_id"))
+    return pairs.join(known, known.columns, "left_anti").withColumn("crowded", F.lit(False))
+
+
 def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """The passages that repeat one in a document with a smaller id, one row for each passage and source.
 
@@ -166,9 +229,13 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
     A length or similarity exactly at its limit counts. Rows without an id are left out, and
     repeated rows count once. An empty table gives an empty one.
     """
-    texts, schema = identified_texts(docs), StructType.fromDDL(_PASSAGE_COLUMNS)
-    pairs = with_both_texts(stored(_collisions(texts, repeats), "collisions"), texts)
-    return pairs.mapInArrow(partial(_verify, repeats, to_arrow_schema(schema)), schema).distinct()
+    texts = identified_texts(docs)
+    with Scratch(docs.sparkSession, "passage-pairs") as scratch:
+        compared = scratch.store(_compare(scratch.store(_collisions(texts, repeats)), texts, repeats))
+        hidden = scratch.store(_hidden_pairs(compared))
+        involved = hidden.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
+        compared = compared.union(_compare(hidden, probably_in(texts, involved, "doc_id"), repeats))
+        return stored(compared.select("doc_id", "source_doc_id", F.inline("passages")).distinct(), "passages")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Compact windows enumerate all min-hashes, and repeated passages are found, verified and removed."""
 
+import random
 import re
 
 import numpy as np
@@ -8,7 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gaugeline.llm.compact_windows import compact_windows
-from gaugeline.llm.passages import Repeats, find_repeated_passages, remove_passages
+from gaugeline.llm.pairs import identified_texts
+from gaugeline.llm.passages import Repeats, _collisions, _compare, find_repeated_passages, remove_passages
+from gaugeline.plans.scratch import stored
 from tests.llm.support import (
     assert_clashing_columns_kept,
     documents,
@@ -78,8 +81,30 @@ def test_a_passage_in_many_documents_makes_a_star(spark, no_broadcast):
     assert len(found) < 2 * len(texts)
 
 
+def test_every_verbatim_repeat_is_covered_despite_earlier_partial_quotes(spark):
+    draw, texts = random.Random(0), []
+    for original in (prose(number, 70).split() for number in range(40)):
+        for length in (45, 49, 49, 56, 51, 50, 52, 50):
+            start = draw.randrange(8)
+            quote = " ".join(original[start : start + length])
+            texts.append(f"{prose(1000 + len(texts), 30)} in{len(texts)} {quote} out{len(texts)}")
+    covered = set()
+    for row in find_repeated_passages(documents(spark, texts)).collect():
+        first = len(texts[row.doc_id][: row.start].split())
+        covered |= {(row.doc_id, place) for place in range(first, first + row.n_words)}
+
+    seen, repeated = set(), set()
+    for number, words in enumerate(map(str.split, texts)):
+        runs = [tuple(words[start : start + 50]) for start in range(len(words) - 49)]
+        repeated |= {(number, start + step) for start, run in enumerate(runs) if run in seen for step in range(50)}
+        seen.update(runs)
+    assert len(repeated) > 3_000
+    assert len(repeated - covered) == 0
+
+
 def test_the_texts_are_shuffled_once(spark, sample_archive, no_broadcast):
-    found = find_repeated_passages(spark.read.parquet(f"{sample_archive}/documents.parquet"))
+    texts = identified_texts(spark.read.parquet(f"{sample_archive}/documents.parquet"))
+    found = _compare(stored(_collisions(texts, Repeats()), "collisions"), texts, Repeats())
     assert found.collect()
     assert re.search(r"ReusedExchange \[own_id#\d+L, own_text", plan_of(found))
 
