@@ -35,10 +35,14 @@ def store_current_values(records: DataFrame, table: StoredTable) -> None:
     """Start a table with one value per station and moment: the one received last, the highest on ties.
 
     The table is partitioned by ``year``. One that has been started is left as it is.
+
+    The one shuffle goes by ranges of dates, which takes a sampling pass over the records. In return
+    a task writes to few years, so there is about one file per task and not one per task and year.
     """
     timed = records.where(is_usable() & is_valid_time(F.col("obs_time")))
     latest = F.max(F.struct("received_at", "value"))["value"].alias("value")
-    values = timed.groupBy(*_MOMENT).agg(latest, F.lit(_ARCHIVE).alias("delivery"))
+    by_date = timed.repartitionByRange("obs_date", "station", "obs_time")
+    values = by_date.groupBy(*_MOMENT).agg(latest, F.lit(_ARCHIVE).alias("delivery"))
     table.replace(values.select("*", year_key()), version=0, partition_by=["year"])
 
 
@@ -62,7 +66,8 @@ def merge_delivery(lines: DataFrame, table: StoredTable, number: int, on_bad: On
         values = checkpoint(values)
         overtaken = table.read().where(F.col("year").isin(years_of(values)) & (F.col("delivery") > number))
         values = values.join(overtaken, _MOMENT, "left_anti")
-    table.upsert(values, [*_MOMENT, "year"], partition_by=["year"], notes={"deliveries": sorted([*merged, number])})
+    notes = {"deliveries": sorted([*merged, number])}
+    table.upsert(values.hint("rebalance", "year"), [*_MOMENT, "year"], partition_by=["year"], notes=notes)
 
 
 def merge_outcomes(table: StoredTable) -> DataFrame:

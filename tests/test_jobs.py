@@ -139,6 +139,19 @@ def test_a_delivery_that_was_overtaken_still_lands_in_its_place(spark, table):
     assert [row[-1] for row in rows_of(deliveries.merge_outcomes(table))] == ["updated", "kept", "kept", "kept"]
 
 
+def test_current_values_are_not_stored_in_a_file_per_task_and_year(spark, table):
+    moments = [(f"S{number}", f"{year}-07-01", "06:00:00") for number in range(50) for year in range(1990, 2010)]
+    lines = frame(spark, enumerate(";".join([*moment, "2"]) for moment in moments), "line_id bigint, raw_line string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        deliveries.store_current_values(frame(spark, [(*at, 1.0, "2010-01-01") for at in moments], RECORDS), table)
+        assert len(table.last_written().inputFiles()) < 20 + 8
+        deliveries.merge_delivery(lines, table, 1)
+        assert len(table.last_written().inputFiles()) == 20
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_new_records_and_new_cutoffs_are_counted_once(spark, table):
     arrivals = ["2014-06-02", "2015-03-01", "2015-03-01 00:00:00.000001", "2016-06-01", "2017-01-01"]
 
