@@ -1,7 +1,7 @@
 """Find benchmark text in training documents with suffix arrays, and remove the documents that hold it.
 
 Each task cuts its documents into shards of a few megabytes, builds a suffix array over a shard's
-words, and binary-searches every suffix of every benchmark item in it. The corpus is never shuffled.
+words, and binary-searches every suffix of every benchmark item in it. The search needs no shuffle.
 The benchmark is measured and travels in blocks of a bounded size, with one pass per block.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. They are
@@ -22,6 +22,7 @@ from gaugeline.llm.suffix_array import UNKNOWN, SuffixArray
 from gaugeline.llm.words import ALPHANUMERIC, Words
 from gaugeline.options import require_positive
 from gaugeline.plans.scratch import stored
+from gaugeline.plans.skew import lookup_join
 
 MIN_MATCH_WORDS = 10
 BLOCK_BYTES = 4 * 2**20
@@ -139,10 +140,19 @@ def matched_words(matches: Column) -> Column:
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_MATCH_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, for which :func:`find_benchmark_matches` finds nothing."""
-    blocks = _blocks(benchmark, block_bytes)
-    for block in blocks:
-        docs = docs.where(F.size(_search(block, min_words)["matches"]) == 0)
-        if block is not blocks[-1]:
-            docs = stored(docs, "decontaminated")
-    return docs
+    """The rows of ``docs``, unchanged, for which :func:`find_benchmark_matches` finds nothing.
+
+    The passes before the last store only digests of the texts that they hit, so the corpus is never copied.
+    """
+
+    def leaks(block: DataFrame) -> Column:
+        return F.size(_search(block, min_words)["matches"]) > 0
+
+    *earlier, last = _blocks(benchmark, block_bytes)
+    if earlier:
+        digest = F.sha2(F.col("text").cast("binary"), 256).alias("digest")
+        passes = (stored(docs.where(leaks(block)).select(digest).distinct(), "leaks") for block in earlier)
+        leaked = reduce(DataFrame.union, passes).distinct().withColumn("leaked", F.lit(True))
+        marked = lookup_join(docs.select(F.struct("*").alias("row"), digest), leaked, ["digest"], "left")
+        docs = marked.where(F.isnull("leaked")).select("row.*")
+    return docs.where(~leaks(last))

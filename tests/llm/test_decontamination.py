@@ -76,3 +76,16 @@ def test_null_ids_and_empty_tables(spark):
     assert rows_of(find_benchmark_matches(docs, nameless)) == [(None, 2, [(1, 1, None, 0)])]
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 1
     assert find_benchmark_matches(documents(spark, []), nameless).collect() == []
+
+
+def test_a_benchmark_of_several_blocks_is_dropped_without_copying_the_corpus(spark, no_broadcast, tmp_path):
+    items = [(f"item {number}", prose(number, 12)) for number in range(12)]
+    texts = [None, "", prose(99, 40), *(f"before {text} after" for _, text in items * 2)]
+    with_clashing_columns(documents(spark, texts)).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    kept = drop_contaminated(docs, frame(spark, items, "item_id string, text string"), block_bytes=400)
+    assert rows_of(kept.select("doc_id", "text")) == list(enumerate(texts[:3]))
+    assert kept.dtypes == docs.dtypes
+    assert_clashing_columns_kept(kept)
+    written = set(kept.inputFiles()) - set(docs.inputFiles())
+    assert spark.read.parquet(*written, mergeSchema=True).columns == ["digest"]
