@@ -29,12 +29,6 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
-def among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """A mask of the values that occur in ``others``."""
-    ordered = np.sort(others)
-    return np.searchsorted(ordered, values, "left") < np.searchsorted(ordered, values, "right")
-
-
 def shared_count(first: np.ndarray, second: np.ndarray) -> int:
     """The size of the intersection of two sets."""
     return len(first) + len(second) - len(sorted_set(np.concatenate([first, second])))

@@ -5,18 +5,18 @@ each made of several min-hashes. A document is compared with the earliest holder
 signatures, so a passage in n documents costs n pairs and not n². The two texts of each pair are
 then aligned, which gives their passages' full extents and exact similarities.
 
-The earliest holder may have only part of what two later documents share. So the passages that have
-its signature but not its wording are matched with each other by an exact fingerprint, and the pairs
-that this adds are aligned too. No verbatim repeat is therefore hidden by a partial quote.
+The earliest holder may have only a part, or another version, of what two later documents share. So
+a document with words left uncovered also meets all the other holders, inside tasks that each hold two
+bounded blocks of them. Exact bounds pick the pairs that could cover another word, and those are aligned
+too. No holder is left out, so the number of tasks grows with the square of a signature's blocks.
 
 Equal passages always share all signatures. With the default settings, passages of the minimum
-length and similarity share one 92 times in 100, and longer or closer ones nearly always. Those
-that differ are found only against a signature's earliest holder.
+length and similarity share one 92 times in 100, and longer or closer ones nearly always.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -26,19 +26,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugeline.llm.arrays import among, run_starts, shared_count, sorted_set
+from gaugeline.llm.arrays import bounds_of, ranges, run_starts, shared_count, sorted_set
 from gaugeline.llm.batches import BATCH_BYTES, byte_strings, map_texts
 from gaugeline.llm.compact_windows import band_signatures
 from gaugeline.llm.pairs import identified_texts, pair_batches, with_both_texts
 from gaugeline.llm.words import NON_SPACE, SHINGLE_WORDS, Words
 from gaugeline.plans.scratch import Scratch, stored
-from gaugeline.plans.skew import join_summary, probably_in
+from gaugeline.plans.skew import join_summary, probably_in, spread
 
 _PASSAGE = "start bigint, stop bigint, source_start bigint, source_stop bigint, n_words bigint, similarity double"
+_FOUND = f"doc_id bigint, source_doc_id bigint, passages array<struct<{_PASSAGE}>>"
 _COMPARISON = (
-    f"doc_id bigint, source_doc_id bigint, passages array<struct<{_PASSAGE}>>, "
-    "covered array<bigint>, uncovered array<bigint>"
+    f"{_FOUND}, crowded boolean, size bigint, whole boolean, "
+    "covered array<struct<content bigint, first bigint, last bigint>>"
 )
+_BLOCK_TOKENS, _BLOCK_DOCUMENTS = 2**19, 2**12
+_CELL = ["other_id", "first_block", "second_block"]
+_LOOKUPS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -63,6 +67,11 @@ class Repeats:
     def min_tokens(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def longest_gap(self) -> int:
+        """The most new tokens in a row that a shortest passage can absorb."""
+        return self.min_tokens * (100 - self.percent) // 100
+
 
 class _Tokens:
     """The full shingles of some texts. Text ``i`` holds those from ``starts[i]`` up to ``stops[i]``."""
@@ -83,18 +92,6 @@ class _Tokens:
         seeds = range(number * size, (number + 1) * size)
         return band_signatures(self.hashes, self.starts, self.stops, self._repeats.min_tokens, seeds)
 
-    @cached_property
-    def _first_band(self) -> tuple[np.ndarray, np.ndarray]:
-        return self.band(0)
-
-    def shortest_passages(self, text: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each passage of the minimum length, its signature in the first band and a fingerprint of its tokens."""
-        length, (signatures, group_starts) = self._repeats.min_tokens, self._first_band
-        sums = np.cumsum(np.append(np.uint64(0), self.of_text(text)))
-        fingerprints = (sums[length:] - sums[:-length]).view(np.int64)
-        groups = np.searchsorted(group_starts, self.starts[text] + np.arange(len(fingerprints)), "right") - 1
-        return signatures[groups], fingerprints
-
     def character_span(self, text: int, first: int, last: int) -> tuple[int, int]:
         start = self.starts[text]
         return self._words.character_span(self._texts[text], start + first, start + last + self._overhang)
@@ -110,21 +107,21 @@ def _signature_lists(repeats: Repeats, texts: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), signatures[order])
 
 
-def _earliest_holders(sought: DataFrame, held: DataFrame) -> DataFrame:
-    """``doc_id, other_id`` wherever the other document is the earliest to hold a signature that the first seeks.
+def _earliest_holders(held: DataFrame) -> DataFrame:
+    """``doc_id, other_id`` wherever the other document is the earliest to hold a signature of the first.
 
     A pair is ``crowded`` if such a signature has a third holder.
     """
     holders = held.groupBy("signature").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("holders"))
     shared = holders.where(F.col("holders") > 1)
-    pairs = join_summary(sought, shared, "signature").where(F.col("doc_id") != F.col("other_id"))
+    pairs = join_summary(held, shared, "signature").where(F.col("doc_id") != F.col("other_id"))
     return pairs.groupBy("doc_id", "other_id").agg(F.bool_or(F.col("holders") > 2).alias("crowded"))
 
 
 def _collisions(texts: DataFrame, repeats: Repeats) -> DataFrame:
     lists = map_texts(F.col("text"), partial(_signature_lists, repeats), "array<bigint>").alias("signatures")
     held = texts.select("doc_id", lists).select(F.explode("signatures").alias("signature"), "doc_id")
-    return _earliest_holders(held, held)
+    return _earliest_holders(held)
 
 
 def _align(tokens: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,8 +149,7 @@ def _similar_spans(tokens: np.ndarray, source: np.ndarray, repeats: Repeats) ->
     absorb. A run that is not similar enough is cut at its worst break, and both parts are tried.
     """
     here, there = _align(tokens, source)
-    longest_gap = repeats.min_tokens * (100 - repeats.percent) // 100
-    cuts = [0, *(np.flatnonzero(np.diff(here) - 1 > longest_gap) + 1), len(here)]
+    cuts = [0, *(np.flatnonzero(np.diff(here) - 1 > repeats.longest_gap) + 1), len(here)]
     runs = [(here[start:stop], there[start:stop]) for start, stop in pairwise(cuts) if start < stop]
     while runs:
         here, there = runs.pop()
@@ -171,51 +167,168 @@ def _similar_spans(tokens: np.ndarray, source: np.ndarray, repeats: Repeats) ->
             runs += [(here[:cut], there[:cut]), (here[cut:], there[cut:])]
 
 
-def _leftovers(ours: _Tokens, theirs: _Tokens, pair: int, spans: list[tuple], length: int) -> tuple[np.ndarray, ...]:
-    """Fingerprints of the shortest passages that have a signature of the source but are not in it word for word.
-
-    Returns those that lie inside one of the verified ``spans``, and those that do not.
-    """
-    signatures, fingerprints = ours.shortest_passages(pair)
-    source_signatures, source_fingerprints = theirs.shortest_passages(pair)
-    left = among(signatures, source_signatures)
-    left[left] = ~among(fingerprints[left], source_fingerprints)
-    covered = np.zeros(len(left), bool)
-    for first, last, *_ in spans:
-        covered[first : last - length + 2] = True
-    return fingerprints[left & covered], fingerprints[left & ~covered]
+def _passages(ours: _Tokens, text: int, theirs: _Tokens, source: int, spans: list[tuple], repeats: Repeats) -> list:
+    """The spans of tokens as passages, with their extents in characters and their length in words."""
+    passages = []
+    for first, last, *in_source, similarity in spans:
+        extents = *ours.character_span(text, first, last), *theirs.character_span(source, *in_source)
+        passages.append((*extents, last - first + repeats.shingle_words, similarity))
+    return passages
 
 
 def _verify(repeats: Repeats, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in pair_batches(batches, 2 * BATCH_BYTES):
         ours, theirs = (_Tokens(byte_strings(pairs[name]), repeats) for name in ("text", "other_text"))
         rows = []
-        for pair, row in enumerate(pairs.select(["doc_id", "other_id", "crowded"]).to_pylist()):
-            spans, passages = list(_similar_spans(ours.of_text(pair), theirs.of_text(pair), repeats)), []
-            for first, last, *in_source, similarity in spans:
-                extents = *ours.character_span(pair, first, last), *theirs.character_span(pair, *in_source)
-                passages.append((*extents, last - first + repeats.shingle_words, similarity))
-            leftovers = _leftovers(ours, theirs, pair, spans, repeats.min_tokens) if row["crowded"] else ([], [])
-            rows.append((row["doc_id"], row["other_id"], passages, *leftovers))
+        for pair, row in enumerate(pairs.select(["doc_id", "other_id", "crowded", "content"]).to_pylist()):
+            spans = list(_similar_spans(ours.of_text(pair), theirs.of_text(pair), repeats))
+            passages, size = _passages(ours, pair, theirs, pair, spans, repeats), len(ours.of_text(pair))
+            covered = [(row["content"], first, last) for first, last, *_ in spans]
+            whole = (row["content"], 0, size - 1) in covered
+            rows.append((row["doc_id"], row["other_id"], passages, row["crowded"], size, whole, covered))
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Each pair's verified ``passages``, and the fingerprints of its ``covered`` and ``uncovered`` leftovers."""
+    """Each pair's verified ``passages``, and which of the text's ``size`` tokens they have ``covered``.
+
+    ``whole`` says that one passage is all of the text. ``content`` tells apart the texts that share an id.
+    """
     schema = StructType.fromDDL(_COMPARISON)
-    return with_both_texts(pairs, texts).mapInArrow(partial(_verify, repeats, to_arrow_schema(schema)), schema)
+    with_texts = with_both_texts(pairs, texts).withColumn("content", F.xxhash64("text"))
+    return with_texts.mapInArrow(partial(_verify, repeats, to_arrow_schema(schema)), schema)
+
 
+class _Holders:
+    """Which of some texts hold each token. Tokens are known by their number in ascending order."""
 
-def _hidden_pairs(compared: DataFrame) -> DataFrame:
-    """Pair each leftover that no passage covers with its earliest holder, unless the two have been compared."""
+    def __init__(self, tokens: _Tokens):
+        sizes = tokens.stops - tokens.starts
+        self._count, self._bounds = len(sizes), bounds_of(sizes)
+        distinct, self._numbers = np.unique(tokens.hashes[ranges(tokens.starts, sizes)], return_inverse=True)
+        self._entries = sorted_set(self._numbers * self._count + np.repeat(np.arange(self._count), sizes))
+        numbers, self._texts = np.divmod(self._entries, self._count)
+        self._firsts = bounds_of(np.bincount(numbers, minlength=len(distinct)))
 
-    def holding(column: str) -> DataFrame:
-        return compared.select(F.explode(column).alias("signature"), "doc_id")
+    def numbers(self, text: int) -> np.ndarray:
+        return self._numbers[self._bounds[text] : self._bounds[text + 1]]
 
-    sought = holding("uncovered")
-    pairs = _earliest_holders(sought, sought.union(probably_in(holding("covered"), sought, "signature")))
-    known = compared.select("doc_id", F.col("source_doc_id").alias("other_id"))
-    return pairs.join(known, known.columns, "left_anti").withColumn("crowded", F.lit(False))
+    def earliest(self, numbers: np.ndarray) -> np.ndarray:
+        return self._texts[self._firsts[numbers]]
+
+    def of_any(self, numbers: np.ndarray) -> np.ndarray:
+        """The texts that hold one of the tokens, in order."""
+        numbers = sorted_set(numbers)
+        entries = ranges(self._firsts[numbers], self._firsts[numbers + 1] - self._firsts[numbers])
+        return np.flatnonzero(np.bincount(self._texts[entries]))
+
+    def table(self, texts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """A row for each text, which says of each token whether the text holds it."""
+        sought = numbers[:, None] * self._count + texts
+        return (self._entries.take(np.searchsorted(self._entries, sought), mode="clip") == sought).T
+
+
+def _possible_runs(held: np.ndarray, tokens: np.ndarray, uncovered: np.ndarray, repeats: Repeats) -> list[tuple]:
+    """``row, start, stop`` of the runs in ``held`` that could have a passage with an ``uncovered`` token, best first.
+
+    A passage lies inside one run, and ``percent`` of its distinct tokens are held. So none is ruled out.
+    """
+    rows, places = np.nonzero(held)
+    if not len(rows):
+        return []
+    begins = run_starts(rows)
+    begins[1:] |= np.diff(places) - 1 > repeats.longest_gap
+    bounds = np.append(np.flatnonzero(begins), len(rows))
+    rows, starts, stops = rows[begins], places[begins], places[bounds[1:] - 1] + 1
+    fewest_distinct, before = repeats.min_tokens - (len(tokens) - len(sorted_set(tokens))), bounds_of(uncovered)
+    gains = before[stops] - before[starts]
+    enough = (stops - starts >= repeats.min_tokens) & (100 * np.diff(bounds) >= repeats.percent * fewest_distinct)
+    kept = np.flatnonzero(enough & (gains > 0))
+    kept = kept[np.argsort(-gains[kept], kind="stable")]
+    return list(zip(rows[kept].tolist(), starts[kept].tolist(), stops[kept].tolist()))
+
+
+def _possible_sources(
+    holders: _Holders, earlier: int, numbers: np.ndarray, uncovered: np.ndarray, repeats: Repeats
+) -> Iterator[int]:
+    """Those of the first ``earlier`` texts that could cover more of a text. The caller keeps ``uncovered`` current.
+
+    Such a text holds an uncovered token, or else bridges a short stretch of them from a token just before it.
+    """
+    for _, start, stop in _possible_runs(holders.earliest(numbers)[None] < earlier, numbers, uncovered, repeats):
+        run, left = numbers[start:stop], uncovered[start:stop]
+        telling = left.copy()
+        for low, high in pairwise(np.flatnonzero(run_starts(left))[1:]):
+            if left[low] and high - low <= repeats.longest_gap:
+                telling[max(0, low - repeats.longest_gap) : low] = True
+        sources, step = holders.of_any(run[telling]), max(1, _LOOKUPS_AT_ONCE // len(run))
+        sources = sources[sources < earlier]
+        while len(sources) and left.any():
+            some, sources = sources[:step], sources[step:]
+            for row, low, high in _possible_runs(holders.table(some, run), run, left, repeats):
+                if left[low:high].any():
+                    yield some[row]
+
+
+def _further_passages(repeats: Repeats, schema: pa.Schema, members: pa.Table) -> pa.Table:
+    """Compare each unsettled member with all the earlier ones. Returns the pairs that cover more of its words."""
+    members = members.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    ids, tokens = members["doc_id"].to_numpy(), _Tokens(byte_strings(members["text"]), repeats)
+    holders, covered, rows = _Holders(tokens), members["covered"].to_pylist(), []
+    shingle = np.ones(repeats.shingle_words)
+    for text in np.flatnonzero(members["unsettled"].to_numpy()):
+        ours, tried = tokens.of_text(text), set()
+        new_words = np.ones(len(ours) + repeats.shingle_words - 1, bool)
+        for span in covered[text] or []:
+            new_words[span["first"] : span["last"] + repeats.shingle_words] = False
+        uncovered, earlier = np.convolve(new_words, shingle, "valid") > 0, np.searchsorted(ids, ids[text])
+        for source in _possible_sources(holders, earlier, holders.numbers(text), uncovered, repeats):
+            if source in tried:
+                continue
+            tried.add(source)
+            spans = list(_similar_spans(ours, tokens.of_text(source), repeats))
+            if any(uncovered[first : last + 1].any() for first, last, *_ in spans):
+                rows.append((ids[text], ids[source], _passages(tokens, text, tokens, source, spans, repeats)))
+                for first, last, *_ in spans:
+                    new_words[first : last + repeats.shingle_words] = False
+                uncovered[:] = np.convolve(new_words, shingle, "valid") > 0
+    return pa.Table.from_batches([pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))])
+
+
+def _in_cells(compared: DataFrame) -> DataFrame:
+    """Deal the later holders around each earliest one into blocks, and repeat them for every pair of blocks.
+
+    The ``unsettled`` blocks come first, and then those of the wholly covered texts, which need not meet each other.
+    """
+    by_text = compared.groupBy("doc_id", "source_doc_id").agg(F.bool_and("whole").alias("whole"))
+    states = by_text.groupBy("doc_id").agg((~F.bool_or("whole")).alias("unsettled"))
+    stars = compared.where("crowded").groupBy(F.col("source_doc_id").alias("other_id"), "doc_id")
+    members = stars.agg(F.sum("size").alias("size")).join(states, "doc_id")
+    unsettled, bulk = F.col("unsettled"), F.greatest(F.col("size") / _BLOCK_TOKENS, F.lit(1 / _BLOCK_DOCUMENTS))
+    layouts = members.groupBy("other_id").agg(
+        F.ceil(F.sum(F.when(unsettled, bulk))).alias("outer"),
+        F.ceil(F.sum(F.when(unsettled, 0).otherwise(bulk))).alias("inner"),
+        (F.max(F.when(unsettled, F.col("doc_id"))) > F.min("doc_id")).alias("needed"),
+    )
+    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
+    block = F.when(unsettled, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
+    # A block that stands alone gets an empty partner.
+    partners = F.sequence(F.lit(0), F.when(unsettled, F.greatest(outer + inner, F.lit(2))).otherwise(outer) - 1)
+    repeated = join_summary(members, layouts.where("needed"), "other_id").withColumn("partner", F.explode(partners))
+    cell = F.least(block, "partner").alias("first_block"), F.greatest(block, "partner").alias("second_block")
+    return repeated.where(F.col("partner") != block).select("other_id", *cell, "doc_id", "unsettled")
+
+
+def _compare_in_cells(cells: DataFrame, compared: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """``doc_id, source_doc_id, passages`` for the pairs inside the cells that cover words which ``compared`` left."""
+    spans = compared.select("doc_id", F.explode("covered").alias("span"))
+    known = cells.join(spans.groupBy("doc_id").agg(F.collect_set("span").alias("covered")), "doc_id", "left")
+    members = probably_in(texts, cells, "doc_id").withColumn("content", F.xxhash64("text"))
+    members = members.join(known.hint("shuffle_hash"), "doc_id")
+    members = members.withColumn("covered", F.filter("covered", lambda span: span["content"] == F.col("content")))
+    schema = StructType.fromDDL(_FOUND)
+    search = partial(_further_passages, repeats, to_arrow_schema(schema))
+    return spread(members, *_CELL).groupBy(*_CELL).applyInArrow(lambda cell: search(cell), schema)
 
 
 def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -223,7 +336,8 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
 
     Returns ``doc_id, source_doc_id, start, stop, source_start, source_stop, n_words, similarity``.
     Spans are half-open ranges of code points from 0. Words are runs of anything but ASCII white
-    space, with A-Z lower-cased, and texts are searched whole.
+    space, with A-Z lower-cased, and texts are searched whole. Of the many sources that a passage can
+    have, enough are named to cover all its repeated words.
 
     Null, empty and short texts have no passages, and a repeat inside one document is not reported.
     A length or similarity exactly at its limit counts. Rows without an id are left out, and
@@ -232,10 +346,9 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
     texts = identified_texts(docs)
     with Scratch(docs.sparkSession, "passage-pairs") as scratch:
         compared = scratch.store(_compare(scratch.store(_collisions(texts, repeats)), texts, repeats))
-        hidden = scratch.store(_hidden_pairs(compared))
-        involved = hidden.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
-        compared = compared.union(_compare(hidden, probably_in(texts, involved, "doc_id"), repeats))
-        return stored(compared.select("doc_id", "source_doc_id", F.inline("passages")).distinct(), "passages")
+        further = _compare_in_cells(scratch.store(_in_cells(compared)), compared, texts, repeats)
+        found = compared.select(further.columns).union(further)
+        return stored(found.select("doc_id", "source_doc_id", F.inline("passages")).distinct(), "passages")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

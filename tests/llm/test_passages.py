@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,7 +11,16 @@ from hypothesis import strategies as st
 
 from gaugeline.llm.compact_windows import compact_windows
 from gaugeline.llm.pairs import identified_texts
-from gaugeline.llm.passages import Repeats, _collisions, _compare, find_repeated_passages, remove_passages
+from gaugeline.llm.passages import (
+    Repeats,
+    _collisions,
+    _compare,
+    _signature_lists,
+    _similar_spans,
+    _Tokens,
+    find_repeated_passages,
+    remove_passages,
+)
 from gaugeline.plans.scratch import stored
 from tests.llm.support import (
     assert_clashing_columns_kept,
@@ -102,6 +112,30 @@ def test_every_verbatim_repeat_is_covered_despite_earlier_partial_quotes(spark):
     assert len(repeated - covered) == 0
 
 
+@pytest.mark.parametrize("block_documents", [4, 4096])
+def test_edited_passages_are_covered_as_by_aligning_all_colliding_pairs(spark, monkeypatch, block_documents):
+    monkeypatch.setattr("gaugeline.llm.passages._BLOCK_DOCUMENTS", block_documents)
+    # The clipped and misspelt quotes are made up for the test.
+    draw, texts, repeats = random.Random(0), [], Repeats()
+    for number in range(300):
+        quote = " ".join(prose(number % 12, 90).split()[draw.randrange(15) :][: draw.randrange(48, 80)])
+        quote = edited(quote, *draw.sample(range(70), draw.randrange(3)))
+        texts.append(f"{prose(1000 + number, 20)} {quote} out{number}" if number % 5 else quote)
+    covered = set()
+    for row in find_repeated_passages(documents(spark, texts)).collect():
+        first = len(texts[row.doc_id][: row.start].split())
+        covered |= {(row.doc_id, place) for place in range(first, first + row.n_words)}
+
+    encoded, expected = [text.encode() for text in texts], set()
+    tokens, signatures = _Tokens(encoded, repeats), list(map(set, _signature_lists(repeats, encoded).to_pylist()))
+    for source, text in combinations(range(len(texts)), 2):
+        if signatures[source] & signatures[text]:
+            for first, last, *_ in _similar_spans(tokens.of_text(text), tokens.of_text(source), repeats):
+                expected |= {(text, place) for place in range(first, last + repeats.shingle_words)}
+    assert len(expected) > 10_000
+    assert len(covered ^ expected) == 0
+
+
 def test_the_texts_are_shuffled_once(spark, sample_archive, no_broadcast):
     texts = identified_texts(spark.read.parquet(f"{sample_archive}/documents.parquet"))
     found = _compare(stored(_collisions(texts, Repeats()), "collisions"), texts, Repeats())
