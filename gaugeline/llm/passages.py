@@ -11,28 +11,29 @@ bounded blocks of them. Exact bounds pick the pairs that could cover another wor
 too. No holder is left out, so the number of tasks grows with the square of a signature's blocks.
 
 Equal passages always share all signatures. With the default settings, passages of the minimum
-length and similarity share one 92 times in 100, and longer or closer ones nearly always.
+length and similarity share none about 13 times in 10,000, and longer or closer ones less often.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugeline.llm.arrays import bounds_of, ranges, run_starts, shared_count, sorted_set
-from gaugeline.llm.batches import BATCH_BYTES, byte_strings, map_texts
+from gaugeline.llm.arrays import bounds_of, ranges, run_starts, scramble, shared_count, sorted_set
+from gaugeline.llm.batches import BATCH_BYTES, byte_strings, text_batches
 from gaugeline.llm.compact_windows import band_signatures
 from gaugeline.llm.pairs import identified_texts, pair_batches, with_both_texts
 from gaugeline.llm.words import NON_SPACE, SHINGLE_WORDS, Words
-from gaugeline.plans.scratch import Scratch, stored
-from gaugeline.plans.skew import join_summary, probably_in, spread
+from gaugeline.plans.scratch import Scratch, releasing_shuffles, stored
+from gaugeline.plans.skew import join_summary, probably_in, shuffle_partitions, spread
 
 _PASSAGE = "start bigint, stop bigint, source_start bigint, source_stop bigint, n_words bigint, similarity double"
 _FOUND = f"doc_id bigint, source_doc_id bigint, passages array<struct<{_PASSAGE}>>"
@@ -40,6 +41,8 @@ _COMPARISON = (
     f"{_FOUND}, crowded boolean, size bigint, whole boolean, "
     "covered array<struct<content bigint, first bigint, last bigint>>"
 )
+_PACK = "bucket bigint, signatures array<bigint>, ids array<bigint>, shared array<boolean>"
+_BUCKET_TEXT_BYTES = 2**24
 _BLOCK_TOKENS, _BLOCK_DOCUMENTS = 2**19, 2**12
 _CELL = ["other_id", "first_block", "second_block"]
 _LOOKUPS_AT_ONCE = 2**16
@@ -55,7 +58,7 @@ class Repeats:
     min_words: int = 50
     percent: int = 75
     shingle_words: int = SHINGLE_WORDS
-    bands: int = 3
+    bands: int = 8
     hashes_per_band: int = 2
 
     def __post_init__(self):
@@ -107,6 +110,46 @@ def _signature_lists(repeats: Repeats, texts: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), signatures[order])
 
 
+def _with_equals(ordered: np.ndarray) -> np.ndarray:
+    """A mask of the sorted values that occur more than once."""
+    firsts = run_starts(ordered)
+    return ~(firsts & np.roll(firsts, -1))
+
+
+def _signature_packs(repeats: Repeats, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The signatures of each batch with their holders' ids, in one row for each bucket.
+
+    A signature that recurs in the batch is known to be ``shared``. One holder stands for it in its bucket,
+    and the others are dealt by id, so that a very common signature does not land in one task.
+    """
+    for batch in filter(len, batches):
+        lists = pa.concat_arrays([_signature_lists(repeats, texts) for texts in text_batches([batch["text"]])])
+        signatures, ids = lists.flatten().to_numpy(), np.repeat(batch["doc_id"].to_numpy(), lists.value_lengths())
+        order, (first, shared) = np.argsort(signatures), np.empty((2, len(signatures)), bool)
+        ordered = signatures[order]
+        first[order], shared[order] = run_starts(ordered), _with_equals(ordered)
+        bucket = np.where(first, signatures, scramble(ids.view(np.uint64)).view(np.int64)) % buckets
+        order, sizes = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable"), np.bincount(bucket)
+        offsets = bounds_of(sizes[sizes > 0]).astype(np.int32)
+        packs = (pa.ListArray.from_arrays(offsets, values[order]) for values in (signatures, ids, shared))
+        yield pa.record_batch([np.flatnonzero(sizes), *packs], ["bucket", "signatures", "ids", "shared"])
+
+
+def _unpack_shared(packs: pa.Table) -> pa.Table:
+    signatures, ids, shared = (pc.list_flatten(packs[name]).to_numpy() for name in ("signatures", "ids", "shared"))
+    order = np.argsort(signatures)
+    kept = order[shared[order] | _with_equals(signatures[order])]
+    return pa.table([signatures[kept], ids[kept]], ["signature", "doc_id"])
+
+
+def _shared_signatures(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """``signature, doc_id`` for the signatures with several holders. Most have one, and never become a row."""
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(2 * shuffle_partitions(texts.sparkSession), text_bytes // _BUCKET_TEXT_BYTES)
+    packs = texts.mapInArrow(partial(_signature_packs, repeats, buckets), _PACK)
+    return packs.groupBy("bucket").applyInArrow(_unpack_shared, "signature bigint, doc_id bigint")
+
+
 def _earliest_holders(held: DataFrame) -> DataFrame:
     """``doc_id, other_id`` wherever the other document is the earliest to hold a signature of the first.
 
@@ -118,10 +161,9 @@ def _earliest_holders(held: DataFrame) -> DataFrame:
     return pairs.groupBy("doc_id", "other_id").agg(F.bool_or(F.col("holders") > 2).alias("crowded"))
 
 
-def _collisions(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    lists = map_texts(F.col("text"), partial(_signature_lists, repeats), "array<bigint>").alias("signatures")
-    held = texts.select("doc_id", lists).select(F.explode("signatures").alias("signature"), "doc_id")
-    return _earliest_holders(held)
+def _collisions(texts: DataFrame, repeats: Repeats, store: Callable = lambda table: table) -> DataFrame:
+    """The pairs with each signature's earliest holder. ``store`` saves computing the signatures twice."""
+    return _earliest_holders(store(_shared_signatures(texts, repeats)))
 
 
 def _align(tokens: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -344,8 +386,9 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
     repeated rows count once. An empty table gives an empty one.
     """
     texts = identified_texts(docs)
-    with Scratch(docs.sparkSession, "passage-pairs") as scratch:
-        compared = scratch.store(_compare(scratch.store(_collisions(texts, repeats)), texts, repeats))
+    with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession, "passage-pairs") as scratch:
+        pairs = scratch.store(_collisions(texts, repeats, scratch.store))
+        compared = scratch.store(_compare(pairs, texts, repeats))
         further = _compare_in_cells(scratch.store(_in_cells(compared)), compared, texts, repeats)
         found = compared.select(further.columns).union(further)
         return stored(found.select("doc_id", "source_doc_id", F.inline("passages")).distinct(), "passages")

@@ -1,11 +1,15 @@
 """Intermediate Parquet tables in the cluster's shared folder. They cut lineage and outlive any executor."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.plans.workspace import fresh_folder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path, compression="zstd")
@@ -17,6 +21,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return _written(df, fresh_folder(df.sparkSession, label))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block Spark frees a query's shuffles when it ends, and not at some later garbage collection.
+
+    That suits a chain of stored tables, none of which reads the shuffles of another.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES, None)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_RELEASE_SHUFFLES)
+        else:
+            spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 class Scratch:
     """A new folder for the tables that one operator needs only while it runs. Leaving the block removes it."""
 

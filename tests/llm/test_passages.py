@@ -112,6 +112,15 @@ def test_every_verbatim_repeat_is_covered_despite_earlier_partial_quotes(spark):
     assert len(repeated - covered) == 0
 
 
+def test_an_edited_repeat_is_found_behind_an_earlier_version(spark):
+    # The misspelt words are made up for the test.
+    texts = []
+    for number in range(100):
+        texts += [edited(prose(number, 60), 20), prose(number, 60), edited(prose(number, 60), 40)]
+    found = rows_of(find_repeated_passages(documents(spark, texts)).select("doc_id", "source_doc_id", "n_words"))
+    assert {(number, number - 1, 60) for number in range(2, len(texts), 3)} <= set(found)
+
+
 @pytest.mark.parametrize("block_documents", [4, 4096])
 def test_edited_passages_are_covered_as_by_aligning_all_colliding_pairs(spark, monkeypatch, block_documents):
     monkeypatch.setattr("gaugeline.llm.passages._BLOCK_DOCUMENTS", block_documents)
@@ -136,6 +145,13 @@ def test_edited_passages_are_covered_as_by_aligning_all_colliding_pairs(spark, m
     assert len(covered ^ expected) == 0
 
 
+def test_shortest_passages_with_a_changed_word_are_found(spark):
+    # The misspelt words are made up for the test.
+    texts = [text for number in range(300) for text in (prose(number, 50), edited(prose(number, 50), 25))]
+    found = find_repeated_passages(documents(spark, texts)).select("doc_id", "source_doc_id", "n_words")
+    assert rows_of(found) == [(number, number - 1, 50) for number in range(1, len(texts), 2)]
+
+
 def test_the_texts_are_shuffled_once(spark, sample_archive, no_broadcast):
     texts = identified_texts(spark.read.parquet(f"{sample_archive}/documents.parquet"))
     found = _compare(stored(_collisions(texts, Repeats()), "collisions"), texts, Repeats())
