@@ -15,7 +15,7 @@ from gaugeline.llm.decontamination import find_benchmark_matches, matched_words
 from gaugeline.llm.licenses import with_licenses
 from gaugeline.llm.near_duplicates import near_duplicate_components
 from gaugeline.llm.page_differencing import extract_main_text
-from gaugeline.llm.passages import find_repeated_passages
+from gaugeline.llm.passages import find_repeated_passages, remove_passages
 from gaugeline.llm.quality import GOOD_SCORE, fit_quality_model, with_quality
 from gaugeline.llm.vector_search import quantize, top_k_inner_product
 
@@ -34,8 +34,17 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage of 50 or more words that repeats or nearly repeats one in an earlier document."""
-    return find_repeated_passages(Corpus(spark, data_dir).documents())
+    """Every passage of 50 or more words that repeats or nearly repeats one in an earlier document.
+
+    Beside each stand the length and the digest of its document with all such passages cut out.
+    A document without a row stays as it is.
+    """
+    docs = Corpus(spark, data_dir).documents().select("doc_id", "text")
+    passages = find_repeated_passages(docs)
+    cleaned = remove_passages(docs, passages).select(
+        "doc_id", F.length("text").cast("bigint").alias("cleaned_chars"), F.sha2("text", 256).alias("cleaned_sha256")
+    )
+    return passages.join(cleaned.distinct(), "doc_id")
 
 
 NEAREST_EMBEDDINGS_SQL = f"""

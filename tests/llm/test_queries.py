@@ -96,6 +96,17 @@ def test_every_document_that_repeats_fifty_words_is_reported(spark, corpus):
     assert repeating and repeating <= {row.doc_id for row in queries.repeated_passages(spark, corpus).collect()}
 
 
+def test_repeated_passages_come_with_the_digest_of_the_text_without_them(spark, corpus):
+    texts, cut = {doc["doc_id"]: doc["text"] for doc in table_rows(corpus, "documents")}, defaultdict(set)
+    found = queries.repeated_passages(spark, corpus).collect()
+    for row in found:
+        cut[row.doc_id].update(range(row.start, row.stop))
+    assert found
+    for row in found:
+        kept = "".join(letter for place, letter in enumerate(texts[row.doc_id]) if place not in cut[row.doc_id])
+        assert (row.cleaned_chars, row.cleaned_sha256) == (len(kept), hashlib.sha256(kept.encode()).hexdigest())
+
+
 def test_documents_have_a_licence_where_they_speak_of_one(spark, corpus):
     docs = table_rows(corpus, "documents")
     speaking = {doc["doc_id"] for doc in docs if re.search("[Ll]icense|rights reserved", doc["text"] or "")}
