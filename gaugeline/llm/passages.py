@@ -14,6 +14,7 @@ Equal passages always share all signatures. With the default settings, passages
 length and similarity share none about 13 times in 10,000, and longer or closer ones less often.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -171,11 +172,16 @@ def _align(tokens: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
     Of several places, one is preferred that lies in line with a neighbouring token that has just one.
     """
-    order = np.argsort(source, kind="stable")
-    low, high = (np.searchsorted(source[order], tokens, side) for side in ("left", "right"))
-    here = np.flatnonzero(low < high)
-    there = order[low[here]]
-    anchors = np.flatnonzero((high - low)[here] == 1)
+    if not len(source):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    order, own_order, kinds = np.argsort(source), np.argsort(tokens), np.empty(len(tokens), np.int64)
+    firsts = np.append(run_starts(source[order]), True)
+    starts = np.flatnonzero(firsts[:-1])
+    distinct = source[order[starts]]
+    kinds[own_order] = np.searchsorted(distinct[:-1], tokens[own_order])
+    here = np.flatnonzero(distinct[kinds] == tokens)
+    there = np.minimum.reduceat(order, starts)[kinds[here]]
+    anchors = np.flatnonzero(firsts[starts + 1][kinds[here]])
     if 0 < len(anchors) < len(here):
         following, shifts = np.searchsorted(anchors, np.arange(len(here))), (there - here)[anchors]
         for neighbour in (following, following - 1):
@@ -184,29 +190,46 @@ def _align(tokens: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return here, there
 
 
-def _similar_spans(tokens: np.ndarray, source: np.ndarray, repeats: Repeats) -> Iterator[tuple]:
+def _similar_spans(
+    tokens: np.ndarray, source: np.ndarray, repeats: Repeats, wanted: np.ndarray | None = None
+) -> Iterator[tuple]:
     """Verified passages: the first and last token in the text, the same in the source, and the similarity.
 
     Aligned tokens form runs, which end at any stretch of new text too long for a shortest passage to
-    absorb. A run that is not similar enough is cut at its worst break, and both parts are tried.
+    absorb. A run that is not similar enough is cut at its worst break, and both parts are tried. A piece
+    without a break equals its source, so runs are ranges of pieces. With a mask of ``wanted`` tokens,
+    only the passages that have one are given.
     """
     here, there = _align(tokens, source)
-    cuts = [0, *(np.flatnonzero(np.diff(here) - 1 > repeats.longest_gap) + 1), len(here)]
-    runs = [(here[start:stop], there[start:stop]) for start, stop in pairwise(cuts) if start < stop]
+    if not len(here):
+        return
+    steps = np.maximum(here[1:] - here[:-1], np.abs(there[1:] - there[:-1]))
+    edges = np.concatenate([[0], np.flatnonzero(steps > 1) + 1, [len(here)]])
+    firsts, lasts = here[edges[:-1]].tolist(), here[edges[1:] - 1].tolist()
+    lows, highs = (extreme.reduceat(there, edges[:-1]).tolist() for extreme in (np.minimum, np.maximum))
+    breaks, edges = [0, *steps[edges[1:-1] - 1].tolist()], edges.tolist()
+    recurring = sum(len(side) - len(sorted_set(side)) for side in (tokens, source))
+    gap, shortest = repeats.longest_gap, repeats.min_tokens
+    cuts = (piece for piece in range(1, len(firsts)) if firsts[piece] - lasts[piece - 1] - 1 > gap)
+    runs, marks = list(pairwise([0, *cuts, len(firsts)])), None if wanted is None else wanted.tobytes()
     while runs:
-        here, there = runs.pop()
-        if here[-1] - here[0] + 1 < repeats.min_tokens:
+        start, stop = runs.pop()
+        first, last = firsts[start], lasts[stop - 1]
+        if last - first + 1 < shortest or (marks and marks.find(1, first, last + 1) < 0):
             continue
-        ours, theirs = sorted_set(tokens[here[0] : here[-1] + 1]), sorted_set(source[there.min() : there.max() + 1])
-        shared = shared_count(ours, theirs)
-        union = len(ours) + len(theirs) - shared
-        if 100 * shared >= repeats.percent * union:
-            yield here[0], here[-1], there.min(), there.max(), shared / union
-        else:
-            breaks = np.maximum(np.diff(here), np.abs(np.diff(there)))
-            worst = np.flatnonzero(breaks == breaks.max())
-            cut = worst[len(worst) // 2] + 1
-            runs += [(here[:cut], there[:cut]), (here[cut:], there[cut:])]
+        low, high, most_shared = min(lows[start:stop]), max(highs[start:stop]), edges[stop] - edges[start]
+        least_union = (last - first + 1) + (high - low + 1) - recurring - most_shared
+        if 100 * most_shared >= repeats.percent * least_union:
+            ours, theirs = sorted_set(tokens[first : last + 1]), sorted_set(source[low : high + 1])
+            shared = shared_count(ours, theirs)
+            union = len(ours) + len(theirs) - shared
+            if 100 * shared >= repeats.percent * union:
+                yield first, last, low, high, shared / union
+                continue
+        widest = max(breaks[start + 1 : stop])
+        worst = [piece for piece in range(start + 1, stop) if breaks[piece] == widest]
+        cut = worst[len(worst) // 2]
+        runs += [(start, cut), (cut, stop)]
 
 
 def _passages(ours: _Tokens, text: int, theirs: _Tokens, source: int, spans: list[tuple], repeats: Repeats) -> list:
@@ -291,20 +314,23 @@ def _possible_runs(held: np.ndarray, tokens: np.ndarray, uncovered: np.ndarray,
 
 
 def _possible_sources(
-    holders: _Holders, earlier: int, numbers: np.ndarray, uncovered: np.ndarray, repeats: Repeats
+    holders: _Holders, eligible: np.ndarray, numbers: np.ndarray, uncovered: np.ndarray, repeats: Repeats
 ) -> Iterator[int]:
-    """Those of the first ``earlier`` texts that could cover more of a text. The caller keeps ``uncovered`` current.
+    """The earlier texts that could cover more of a text. The caller keeps ``uncovered`` current.
 
+    ``eligible`` says of each earlier text whether it is to be considered.
     Such a text holds an uncovered token, or else bridges a short stretch of them from a token just before it.
     """
-    for _, start, stop in _possible_runs(holders.earliest(numbers)[None] < earlier, numbers, uncovered, repeats):
+    seen = holders.earliest(numbers) < len(eligible)
+    for _, start, stop in _possible_runs(seen[None], numbers, uncovered, repeats):
         run, left = numbers[start:stop], uncovered[start:stop]
         telling = left.copy()
         for low, high in pairwise(np.flatnonzero(run_starts(left))[1:]):
             if left[low] and high - low <= repeats.longest_gap:
                 telling[max(0, low - repeats.longest_gap) : low] = True
         sources, step = holders.of_any(run[telling]), max(1, _LOOKUPS_AT_ONCE // len(run))
-        sources = sources[sources < earlier]
+        sources = sources[sources < len(eligible)]
+        sources = sources[eligible[sources]]
         while len(sources) and left.any():
             some, sources = sources[:step], sources[step:]
             for row, low, high in _possible_runs(holders.table(some, run), run, left, repeats):
@@ -312,24 +338,42 @@ def _possible_sources(
                     yield some[row]
 
 
+def _earlier_stars(members: pa.Table) -> list[list[np.ndarray]]:
+    """For each member of a cell, the members of each earlier star that it also belongs to."""
+    lists, stars = members["stars"].to_pylist(), defaultdict(list)
+    for member, centres in enumerate(lists):
+        for centre in centres:
+            stars[centre].append(member)
+    stars = {centre: np.array(mates) for centre, mates in stars.items()}
+    return [[stars[centre] for centre in centres] for centres in lists]
+
+
 def _further_passages(repeats: Repeats, schema: pa.Schema, members: pa.Table) -> pa.Table:
-    """Compare each unsettled member with all the earlier ones. Returns the pairs that cover more of its words."""
+    """Compare each unsettled member with all the earlier ones. Returns the pairs that cover more of its words.
+
+    Two documents can be in many stars together, and are compared only in the first of them.
+    """
     members = members.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     ids, tokens = members["doc_id"].to_numpy(), _Tokens(byte_strings(members["text"]), repeats)
     holders, covered, rows = _Holders(tokens), members["covered"].to_pylist(), []
-    shingle = np.ones(repeats.shingle_words)
+    shingle, stars = np.ones(repeats.shingle_words), _earlier_stars(members)
     for text in np.flatnonzero(members["unsettled"].to_numpy()):
-        ours, tried = tokens.of_text(text), set()
+        ours, eligible = tokens.of_text(text), np.ones(len(ids), bool)
+        for mates in stars[text]:
+            eligible[mates] = False
+        eligible = eligible[: np.searchsorted(ids, ids[text])]
+        if not eligible.any():
+            continue
         new_words = np.ones(len(ours) + repeats.shingle_words - 1, bool)
         for span in covered[text] or []:
             new_words[span["first"] : span["last"] + repeats.shingle_words] = False
-        uncovered, earlier = np.convolve(new_words, shingle, "valid") > 0, np.searchsorted(ids, ids[text])
-        for source in _possible_sources(holders, earlier, holders.numbers(text), uncovered, repeats):
-            if source in tried:
+        uncovered = np.convolve(new_words, shingle, "valid") > 0
+        for source in _possible_sources(holders, eligible, holders.numbers(text), uncovered, repeats):
+            if not eligible[source]:
                 continue
-            tried.add(source)
-            spans = list(_similar_spans(ours, tokens.of_text(source), repeats))
-            if any(uncovered[first : last + 1].any() for first, last, *_ in spans):
+            eligible[source] = False
+            if any(_similar_spans(ours, tokens.of_text(source), repeats, uncovered)):
+                spans = list(_similar_spans(ours, tokens.of_text(source), repeats))
                 rows.append((ids[text], ids[source], _passages(tokens, text, tokens, source, spans, repeats)))
                 for first, last, *_ in spans:
                     new_words[first : last + repeats.shingle_words] = False
@@ -363,8 +407,12 @@ def _in_cells(compared: DataFrame) -> DataFrame:
 
 def _compare_in_cells(cells: DataFrame, compared: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
     """``doc_id, source_doc_id, passages`` for the pairs inside the cells that cover words which ``compared`` left."""
-    spans = compared.select("doc_id", F.explode("covered").alias("span"))
-    known = cells.join(spans.groupBy("doc_id").agg(F.collect_set("span").alias("covered")), "doc_id", "left")
+    summaries = compared.groupBy("doc_id").agg(
+        F.array_distinct(F.flatten(F.collect_list("covered"))).alias("covered"),
+        F.collect_set(F.when(F.col("crowded"), F.col("source_doc_id"))).alias("stars"),
+    )
+    earlier_stars = F.filter("stars", lambda centre: centre < F.col("other_id"))
+    known = cells.join(summaries, "doc_id").withColumn("stars", earlier_stars)
     members = probably_in(texts, cells, "doc_id").withColumn("content", F.xxhash64("text"))
     members = members.join(known.hint("shuffle_hash"), "doc_id")
     members = members.withColumn("covered", F.filter("covered", lambda span: span["content"] == F.col("content")))
