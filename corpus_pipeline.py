@@ -22,6 +22,8 @@ from gaugeline.llm.quality import fit_quality_model, keep_good_documents
 from gaugeline.plans.scratch import stored
 from gaugeline.session import get_session
 
+MIN_BOILERPLATE_PAGES = 5
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the corpus's labels rejects, which include null and empty texts."""
@@ -33,9 +35,11 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove each source's boilerplate lines and recount ``n_chars``. A document with nothing else goes.
 
     Exact copies count as one page, so that a much-copied text reaches the next stage, which keeps one.
+    For the same reason a line must be on several pages: on a small site, two near copies would erase each other.
     """
     other_columns = F.struct("*").dropFields("text").alias("row")
-    cleaned = drop_boilerplate_lines(docs.select("doc_id", "source", "text", other_columns), copies_count_once=True)
+    pages = docs.select("doc_id", "source", "text", other_columns)
+    cleaned = drop_boilerplate_lines(pages, min_pages=MIN_BOILERPLATE_PAGES, copies_count_once=True)
     cleaned = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
     return cleaned.select(*(row[name].alias(name) for name in docs.columns))

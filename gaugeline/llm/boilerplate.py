@@ -11,7 +11,7 @@ from gaugeline.plans.scratch import Scratch, stored
 from gaugeline.plans.skew import join_summary, lookup_join
 
 BOILERPLATE_RATIO = 0.01
-MIN_PAGES = 5
+MIN_PAGES = 2
 
 _PADDING = " \t\r"
 

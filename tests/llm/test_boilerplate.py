@@ -37,6 +37,12 @@ def test_a_line_is_judged_within_its_own_site(spark):
     assert not any(word in plan_of(cleaned) for word in ("Python", "Pandas", "MapInArrow"))
 
 
+def test_a_small_site_loses_a_line_on_two_pages_and_keeps_its_unique_lines(spark):
+    own = [f"page {number}" for number in range(50)]
+    docs = documents(spark, [f"menu\n{own[0]}", f"{own[1]}\nmenu", *own[2:]])
+    assert rows_of(drop_boilerplate_lines(docs).select("doc_id", "text")) == list(enumerate(own))
+
+
 def test_null_and_repeated_ids_do_not_mix_their_lines(spark):
     rows = [(1, "a", "menu\nx"), (1, "a", "menu\nx"), (1, "a", "y\nmenu"), (None, "a", "z\nmenu"), (None, "a", "v\nw")]
     cleaned = drop_boilerplate_lines(frame(spark, rows, PAGES), ratio=0.7, min_pages=1)
