@@ -1,7 +1,12 @@
 """Audits and repairs of archive records: coverage, repeats and missing values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,12 +16,17 @@ from gaugeline.functions.numbers import is_finite, zero_if_tiny
 from gaugeline.functions.parsing import is_valid_time, parse_hour
 from gaugeline.operators.readings import is_usable
 from gaugeline.options import require_positive
-from gaugeline.plans.skew import lookup_join
+from gaugeline.plans.batches import gathered
+from gaugeline.plans.skew import lookup_join, shuffle_partitions
 from gaugeline.plans.workspace import checkpoint
 
 # Observed days are kept as bits of a positive 64-bit number, this many to a block.
 _BLOCK_DAYS = 63
 
+_ROWS_PER_PACKING = 2**17
+_ROWS_PER_BUCKET = 2**19
+_PACKED = ("obs_date", "obs_time", "value", "received_at")
+
 
 def _observed_blocks(records: DataFrame, series: Sequence[str]) -> DataFrame:
     """The coverage figures of each block of days. A series' unusable rows fall in a null ``block``."""
@@ -59,18 +69,71 @@ def station_coverage(records: DataFrame, stations: DataFrame, by: Sequence[str]
     return coverage.join(known, "station", "left").select(*coverage.columns, registered)
 
 
+def _recurrences(series: np.ndarray, dates: pa.Array, times: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of the rows that share a series' hash, date and time with another, and of all but one of each such set."""
+    days = dates.cast(pa.int32()).to_numpy().astype(np.int64)
+    fingerprints = series + (days << 32) + times.dictionary_encode().indices.to_numpy()
+    order, (repeated, surplus) = np.argsort(fingerprints, kind="stable"), np.zeros((2, len(series)), bool)
+    ties = np.flatnonzero(np.diff(fingerprints[order]) == 0)
+    repeated[order[ties]] = surplus[order[ties + 1]] = True
+    return repeated | surplus, surplus
+
+
+def _pack_records(keys: Sequence[str], buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of arrays for each series and bucket.
+
+    A moment that recurs even here is ``known`` to be repeated. One record stands for it in its bucket, and
+    the others go to any bucket, so that a moment with very many copies does not land in one task.
+    """
+    draw, lists = np.random.default_rng(TaskContext.get().partitionId()), [*_PACKED, "known"]
+    for rows in gathered(batches, _ROWS_PER_PACKING):
+        known, surplus = _recurrences(rows["series"].to_numpy(), rows["obs_date"], rows["obs_time"])
+        bucket = (rows["bucket"].to_numpy() + surplus * draw.integers(buckets)) % buckets
+        dealt = pa.table(rows).drop_columns("bucket").append_column("bucket", [bucket]).append_column("known", [known])
+        packs = dealt.group_by(keys, use_threads=False).aggregate([(name, "list") for name in lists])
+        yield from packs.rename_columns({f"{name}_list": name for name in lists}).select([*keys, *lists]).to_batches()
+
+
+def _unpack_repeats(labels: Sequence[str], packs: pa.Table) -> pa.Table:
+    pack = np.repeat(np.arange(len(packs)), pc.list_value_length(packs["known"]).to_numpy())
+    rows = pa.record_batch({name: pc.list_flatten(packs[name]).combine_chunks() for name in _PACKED})
+    repeated, _ = _recurrences(packs["series"].to_numpy()[pack], rows["obs_date"], rows["obs_time"])
+    repeated |= pc.list_flatten(packs["known"]).to_numpy()
+    columns = [*packs.select(labels).take(pack[repeated]).columns, *rows.filter(repeated).columns]
+    return pa.table(columns, [*labels, *_PACKED])
+
+
+def _possible_repeats(records: DataFrame, series: Sequence[str]) -> DataFrame:
+    """All usable records of the moments that have several, and any whose fingerprints merely collide."""
+    buckets = max(shuffle_partitions(records.sparkSession), records.count() // _ROWS_PER_BUCKET)
+    labels = {f"label_{number}": F.col(name) for number, name in enumerate(series)}
+    # Dealing by the seconds too bounds what a station that reports very often brings to one bucket.
+    share = F.xxhash64(*series, F.trunc("obs_date", "month"), F.substr("obs_time", F.lit(6)))
+    timed = records.where(is_usable() & F.col("obs_time").isNotNull()).select(
+        *(column.alias(name) for name, column in labels.items()),
+        F.xxhash64(*series).alias("series"),
+        F.pmod(share, F.lit(buckets)).alias("bucket"),
+        *_PACKED,
+    )
+    keys = [*labels, "series", "bucket"]
+    layout = timed.select(*keys, *(F.array(name).alias(name) for name in _PACKED), F.lit([True]).alias("known"))
+    packs = timed.mapInArrow(partial(_pack_records, keys, buckets), layout.schema.toNullable())
+    unpack, schema = partial(_unpack_repeats, list(labels)), timed.select(*labels, *_PACKED).schema.toNullable()
+    found = packs.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(lambda packs: unpack(packs), schema)
+    return found.toDF(*series, *_PACKED)
+
+
 def repeated_readings(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The moments that a station reported more than once, with their ``copies`` and their values.
 
     ``latest_value`` is the one received last, the highest on ties. Times compare as text.
 
-    Repeats are rare, so a count of 64-bit fingerprints first rules out most records. The rest are
-    compared in full, which also weeds out any fingerprints that merely collide.
+    The records are shuffled once, packed by station and month, into as many buckets as their number calls
+    for. Repeats are rare, so 64-bit fingerprints rule out most records there. The rest are compared in
+    full, which also weeds out any fingerprints that merely collide.
     """
     moment = [*by, "station", "obs_date", "obs_time"]
-    timed = records.where(is_usable() & F.col("obs_time").isNotNull()).withColumn("fingerprint", F.xxhash64(*moment))
-    suspects = checkpoint(timed.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
-    by_value = lookup_join(timed, suspects, ["fingerprint"], "left_semi").groupBy(*moment, "value")
+    by_value = _possible_repeats(records, [*by, "station"]).groupBy(*moment, "value")
     values = by_value.agg(F.count("*").alias("copies"), F.max("received_at").alias("received_at"))
     moments = values.groupBy(*moment).agg(
         F.sum("copies").alias("copies"),

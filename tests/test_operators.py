@@ -1,16 +1,18 @@
 """The edge cases and options of the operators, on rows small enough to check by eye."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.operators import features, ordering, precipitation, temperature
 from gaugeline.operators.climatology import network_temperature_series, warm_spells
-from gaugeline.operators.quality import station_coverage
+from gaugeline.operators.quality import repeated_readings, station_coverage
 from gaugeline.operators.readings import as_readings, exclude_calendar_days, history_until
 from gaugeline.operators.regions import regional_monthly_precipitation, regional_warming_trend
 from gaugeline.operators.stations import attach_station_distance, join_station_list, restrict_to_stations
 from gaugeline.operators.weather import stations_in_bands
-from tests.support.frames import day, frame, in_order, listed, readings, rows_of
+from tests.support.frames import RECORDS, day, frame, in_order, listed, plan_of, readings, rows_of
 
 
 def test_any_table_becomes_readings(spark):
@@ -167,3 +169,23 @@ def test_coverage_finds_a_gap_of_any_length_at_any_offset(spark):
 def test_wrong_options_are_rejected_at_once(spark, call):
     with pytest.raises(ValueError):
         call(readings(spark, []))
+
+
+def test_repeats_are_found_across_tasks_without_shuffling_single_records(spark, no_broadcast, tmp_path):
+    first, later = "2000-02-01", "2000-02-02"
+    plain = [("A", f"2000-01-{n:02}", f"{hour:02}:00:00", 1.0, first) for n in range(1, 32) for hour in range(24)]
+    stuck = [("B", "1960-01-01", "noon", float(n % 3), first) for n in range(500)]
+    resent = [("A", "2000-01-09", "06:00:00", -2.0, later), ("B", "1960-01-01", "noon", 1.0, later)]
+    for rows in (plain + stuck, stuck, resent):
+        frame(spark, rows, RECORDS).coalesce(1).write.parquet(str(tmp_path), mode="append")
+    records = spark.read.parquet(str(tmp_path)).withColumn("bucket", F.lit(None).cast("string"))
+    assert records.rdd.getNumPartitions() > 1
+
+    found = repeated_readings(records, by=["bucket"])
+    plan = plan_of(found)
+    assert not re.search("Join|ExistingRDD", plan)
+    assert plan.count("FileScan") == 1 and "MapInArrow" in plan.rpartition("Exchange")[2]
+    assert rows_of(found) == [
+        (None, "A", day("2000-01-09"), "06:00:00", 2, 2, -2.0, 1.0, -2.0),
+        (None, "B", day("1960-01-01"), "noon", 1001, 3, 0.0, 2.0, 1.0),
+    ]
