@@ -7,6 +7,7 @@ station is, few rows then meet the register, after which matrix products apply t
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,35 +21,41 @@ from gaugeline.functions.dates import DAYS_PER_YEAR, HOURS_PER_DAY
 from gaugeline.functions.matrices import distance_matrix_km
 from gaugeline.operators.features import expand_target_hours
 from gaugeline.operators.stations import moved_site_distances, station_extents, usable_targets
+from gaugeline.plans.batches import gathered
 from gaugeline.plans.requests import request_batches
 from gaugeline.plans.workspace import checkpoint
 
 TARGETS_PER_SCAN = 64
 
 _ROWS_PER_REDUCTION = 2**21
+_ROWS_PER_SLICE = 2**17
 _ROWS_PER_PRODUCT = 200
+_DAYS_PER_LOOKUP = 2**10
 _READING_BYTES = 32
 _KEY = ("target_id", "obs_hour", "h_distance", "h_date")
+_READINGS = pa.schema({"station": pa.string(), "obs_date": pa.date32(), "obs_hour": pa.int32(), "value": pa.float64()})
 _DAY_SUMS_SCHEMA = "station string, obs_date date, obs_hour int, value double, day_sums binary"
 _SCHEMA = "target_id bigint, obs_hour int, " + ", ".join(f"{name} double" for name in (*_KEY[2:], *SUMS))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fewer, larger batches: the more readings are reduced together, the fewer sums they leave."""
-    waiting, rows = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        if (rows := rows + len(batch)) >= _ROWS_PER_REDUCTION:
-            yield pa.concat_batches(waiting)
-            waiting, rows = [], 0
-    if rows:
-        yield pa.concat_batches(waiting)
+def _compact(readings: pa.RecordBatch) -> pa.RecordBatch:
+    """A copy that spells each station once. It shares no memory with the batch, which can then be freed."""
+    station, hour = readings["station"].dictionary_encode(), readings["obs_hour"].cast(pa.int8())
+    date, value = (pa.concat_arrays([readings[name]]) for name in ("obs_date", "value"))
+    return pa.record_batch([station, date, hour, value], _READINGS.names)
 
 
 def _station_hours(readings: pa.RecordBatch) -> np.ndarray:
     return readings["station"].dictionary_encode().indices.to_numpy() * HOURS_PER_DAY + readings["obs_hour"].to_numpy()
 
 
+def _sorted_slices(readings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Compact readings in the order of their station-hours, spelt out again a slice at a time."""
+    order = np.argsort(_station_hours(readings), kind="stable")
+    for start in range(0, len(order), _ROWS_PER_SLICE):
+        yield readings.take(order[start : start + _ROWS_PER_SLICE]).cast(_READINGS)
+
+
 class _TargetKernels:
     """The day and place kernels of some targets, for some pairs of place and day bandwidths."""
 
@@ -72,9 +79,13 @@ class _TargetKernels:
         self.day_kernel = np.pad(np.exp(-((apart[:, None] / self.day_widths) ** 2)), ((0, 1), (0, 0)))
 
     def weigh_days(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Reduce each station-hour to one row with ``day_sums``, unless its few readings take less room than that."""
+        """Reduce each station-hour to one row with ``day_sums``, unless its few readings take less room than that.
+
+        The more readings are sorted together, the fewer sums they leave. Only a compact copy of so many is
+        held, and the arithmetic, which takes several times their room, works on one slice of them at a time.
+        """
         sums_bytes = 2 * len(self.days) * self.day_widths.nbytes
-        for readings in _gathered(batches):
+        for readings in chain.from_iterable(map(_sorted_slices, gathered(map(_compact, batches), _ROWS_PER_REDUCTION))):
             _, group, counts = np.unique(_station_hours(readings), return_inverse=True, return_counts=True)
             crowded = counts[group] * _READING_BYTES >= sums_bytes
             sparse = readings.filter(~crowded)
@@ -93,9 +104,7 @@ class _TargetKernels:
     def _day_sums(self, readings: pa.RecordBatch, order: np.ndarray, group: np.ndarray) -> Iterator[list[bytes]]:
         """The packed sums of each group of the ordered readings, a few hundred groups at a time."""
         days, day = np.unique(readings["obs_date"].cast(pa.int32()).to_numpy()[order], return_inverse=True)
-        lead, values = self.days - days[:, None], readings["value"].to_numpy()[order]
-        apart = np.where(lead >= self.min_lead, lead % DAYS_PER_YEAR, -1)
-        weights = self.day_kernel.take(apart, axis=0).reshape(len(days), len(self.days) * len(self.day_widths))
+        weights, values = self._day_weights(days), readings["value"].to_numpy()[order]
         packed, unfinished = [], 0.0
         # A short run of sorted rows spans few groups, so a small matrix product does the summing.
         for start in range(0, len(group), _ROWS_PER_PRODUCT):
@@ -110,6 +119,15 @@ class _TargetKernels:
                 yield packed
                 packed = []
 
+    def _day_weights(self, days: np.ndarray) -> np.ndarray:
+        """A row for each day, with its weights by target day and width."""
+        weights = np.empty((len(days), len(self.days), len(self.day_widths)))
+        for start in range(0, len(days), _DAYS_PER_LOOKUP):
+            some = slice(start, start + _DAYS_PER_LOOKUP)
+            lead = self.days - days[some, None]
+            weights[some] = self.day_kernel.take(np.where(lead >= self.min_lead, lead % DAYS_PER_YEAR, -1), axis=0)
+        return weights.reshape(len(days), len(self.days) * len(self.day_widths))
+
     def weigh_places(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows of :meth:`weigh_days`, with their station's ``sites``, to kernel sums."""
         # moments[0] sums place weight times day weight, and moments[1] the same times the value.

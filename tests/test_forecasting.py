@@ -3,16 +3,19 @@
 import datetime
 import math
 import random
+import tracemalloc
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from gaugeline.defaults import TARGET_DATE, TARGET_HOURS
 from gaugeline.forecasting import cell_tree, evaluation, network, point, sweeps
 from gaugeline.forecasting.config import CORRECTED, STANDARD, KernelConfig
-from gaugeline.forecasting.targets import forecast_targets
+from gaugeline.forecasting.targets import _TargetKernels, forecast_targets
 from tests.support.brute_force import predict
-from tests.support.frames import STATIONS, day, frame, in_order, readings, rows_of
+from tests.support.frames import STATIONS, arrow_table, day, frame, in_order, readings, rows_of
 
 PLACE = (55.9, 12.7166)
 MOVED = [("A", 56.0, 13.0), ("A", 64.0, 20.0), ("A", 56.0, 13.0)]
@@ -88,6 +91,30 @@ def test_equal_requests_agree_exactly_and_unusable_ones_keep_their_rows(spark, i
     assert unusable == [None] * 22
 
 
+def test_a_long_task_sums_all_its_readings_in_little_memory(spark):
+    schema = "target_id bigint, target_latitude double, target_longitude double, target_date date"
+    kernels = _TargetKernels(arrow_table(REQUESTS, schema), [CORRECTED.bandwidths[:2]], CORRECTED)
+
+    def batches():
+        for start in range(0, 5_000_000, 10_000):
+            row = np.arange(start, start + 10_000, dtype=np.int32)
+            station, date = pa.array(row // 70_000).cast(pa.string()), pa.array(row % 9_000, pa.date32())
+            yield pa.record_batch([station, date, row % 24, row % 5.0], ["station", "obs_date", "obs_hour", "value"])
+
+    plain_sums, arrow_bytes, arrow_before = np.zeros((2, len(REQUESTS))), 0, pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for reduced in kernels.weigh_days(batches()):
+            arrow_bytes = max(arrow_bytes, pa.total_allocated_bytes() - arrow_before)
+            for value, sums in zip(reduced["value"].to_pylist(), reduced["day_sums"].to_pylist()):
+                plain_sums += np.frombuffer(sums).reshape(2, len(REQUESTS), -1)[..., -1] if sums else [[1], [value]]
+        _, numpy_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert plain_sums.tolist() == [[5_000_000] * 3, [10_000_000] * 3]
+    assert arrow_bytes + numpy_bytes < 100e6
+
+
 def test_a_grid_chooses_the_nearest_register_row_for_each_point(inputs):
     forecast = rows_of(sweeps.forecast_grid(*inputs, sweeps.Grid(55, 67, 11, 23, step=6), hours=[6]))
     assert [row[:2] for row in forecast] == [(north, east) for north in (55, 61, 67) for east in (11, 17, 23)]
