@@ -10,20 +10,25 @@ a document with words left uncovered also meets all the other holders, inside ta
 bounded blocks of them. Exact bounds pick the pairs that could cover another word, and those are aligned
 too. No holder is left out, so the number of tasks grows with the square of a signature's blocks.
 
+Most collisions come from a stock phrase, the more so the larger the corpus. So a text is only sent to a
+comparison if its recurring tokens leave room for a passage. What remains goes in passes that each copy
+about as much text as the corpus has, which bounds the disk in use however many comparisons there are.
+
 Equal passages always share all signatures. With the default settings, passages of the minimum
 length and similarity share none about 13 times in 10,000, and longer or closer ones less often.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +37,7 @@ from gaugeline.llm.arrays import bounds_of, ranges, run_starts, scramble, shared
 from gaugeline.llm.batches import BATCH_BYTES, byte_strings, text_batches
 from gaugeline.llm.compact_windows import band_signatures
 from gaugeline.llm.pairs import identified_texts, pair_batches, with_both_texts
+from gaugeline.llm.recurrence import BUCKET_TEXT_BYTES, passage_bounds
 from gaugeline.llm.words import NON_SPACE, SHINGLE_WORDS, Words
 from gaugeline.plans.scratch import Scratch, releasing_shuffles, stored
 from gaugeline.plans.skew import join_summary, probably_in, shuffle_partitions, spread
@@ -42,11 +48,14 @@ _COMPARISON = (
     f"{_FOUND}, crowded boolean, size bigint, whole boolean, "
     "covered array<struct<content bigint, first bigint, last bigint>>"
 )
-_PACK = "bucket bigint, signatures array<bigint>, ids array<bigint>, shared array<boolean>"
-_BUCKET_TEXT_BYTES = 2**24
+_PACK = "bucket bigint, signatures array<bigint>, ids array<bigint>, common array<boolean>"
+_COLLISION = "signature bigint, doc_id bigint, other_id bigint, crowded boolean"
+_FEW_HOLDERS = 16
+_SMALLEST_PASS_TOKENS = 2**24
 _BLOCK_TOKENS, _BLOCK_DOCUMENTS = 2**19, 2**12
 _CELL = ["other_id", "first_block", "second_block"]
 _LOOKUPS_AT_ONCE = 2**16
+_SCREEN_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -111,60 +120,76 @@ def _signature_lists(repeats: Repeats, texts: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), signatures[order])
 
 
-def _with_equals(ordered: np.ndarray) -> np.ndarray:
-    """A mask of the sorted values that occur more than once."""
-    firsts = run_starts(ordered)
-    return ~(firsts & np.roll(firsts, -1))
-
-
 def _signature_packs(repeats: Repeats, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The signatures of each batch with their holders' ids, in one row for each bucket.
 
-    A signature that recurs in the batch is known to be ``shared``. One holder stands for it in its bucket,
-    and the others are dealt by id, so that a very common signature does not land in one task.
+    A signature with more than a few holders in the batch is ``common``. One holder stands for it in its
+    bucket, and the others are dealt by id, so that it does not land in one task.
     """
     for batch in filter(len, batches):
         lists = pa.concat_arrays([_signature_lists(repeats, texts) for texts in text_batches([batch["text"]])])
         signatures, ids = lists.flatten().to_numpy(), np.repeat(batch["doc_id"].to_numpy(), lists.value_lengths())
-        order, (first, shared) = np.argsort(signatures), np.empty((2, len(signatures)), bool)
-        ordered = signatures[order]
-        first[order], shared[order] = run_starts(ordered), _with_equals(ordered)
-        bucket = np.where(first, signatures, scramble(ids.view(np.uint64)).view(np.int64)) % buckets
+        order, (first, common) = np.argsort(signatures), np.empty((2, len(signatures)), bool)
+        starts = run_starts(signatures[order])
+        holders = np.diff(np.flatnonzero(starts), append=len(starts))
+        first[order], common[order] = starts, np.repeat(holders > _FEW_HOLDERS, holders)
+        bucket = np.where(first | ~common, signatures, scramble(ids.view(np.uint64)).view(np.int64)) % buckets
         order, sizes = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable"), np.bincount(bucket)
         offsets = bounds_of(sizes[sizes > 0]).astype(np.int32)
-        packs = (pa.ListArray.from_arrays(offsets, values[order]) for values in (signatures, ids, shared))
-        yield pa.record_batch([np.flatnonzero(sizes), *packs], ["bucket", "signatures", "ids", "shared"])
+        packs = (pa.ListArray.from_arrays(offsets, values[order]) for values in (signatures, ids, common))
+        yield pa.record_batch([np.flatnonzero(sizes), *packs], ["bucket", "signatures", "ids", "common"])
 
 
-def _unpack_shared(packs: pa.Table) -> pa.Table:
-    signatures, ids, shared = (pc.list_flatten(packs[name]).to_numpy() for name in ("signatures", "ids", "shared"))
+def _bucket_collisions(packs: pa.Table) -> pa.Table:
+    """The pairs from the signatures whose holders are all here, and ``signature, doc_id`` of the common ones."""
+    signatures, ids, common = (pc.list_flatten(packs[name]).to_numpy() for name in ("signatures", "ids", "common"))
     order = np.argsort(signatures)
-    kept = order[shared[order] | _with_equals(signatures[order])]
-    return pa.table([signatures[kept], ids[kept]], ["signature", "doc_id"])
-
-
-def _shared_signatures(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """``signature, doc_id`` for the signatures with several holders. Most have one, and never become a row."""
+    firsts = run_starts(signatures[order])
+    order = order[common[order] | ~(firsts & np.roll(firsts, -1))]
+    signatures, ids = signatures[order], ids[order]
+    starts = np.flatnonzero(run_starts(signatures))
+    holders = np.diff(starts, append=len(ids))
+    by_signature = np.logical_or.reduceat(common[order], starts), np.minimum.reduceat(ids, starts), holders > 2
+    common, earliest, crowded = (np.repeat(values, holders) for values in by_signature)
+    pairs = pa.table([ids, earliest, crowded], ["doc_id", "other_id", "crowded"]).filter(~common & (ids != earliest))
+    distinct = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
+    held = pa.table([signatures[common], ids[common]], ["signature", "doc_id"])
+    return pa.concat_tables([held, distinct], promote_options="default").combine_chunks()
+
+
+def _bucket_count(texts: DataFrame) -> int:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(2 * shuffle_partitions(texts.sparkSession), text_bytes // _BUCKET_TEXT_BYTES)
-    packs = texts.mapInArrow(partial(_signature_packs, repeats, buckets), _PACK)
-    return packs.groupBy("bucket").applyInArrow(_unpack_shared, "signature bigint, doc_id bigint")
+    return max(2 * shuffle_partitions(texts.sparkSession), text_bytes // BUCKET_TEXT_BYTES)
 
 
 def _earliest_holders(held: DataFrame) -> DataFrame:
+    """``doc_id, other_id, crowded`` for each signature that a document holds after another, the earliest."""
+    holders = held.groupBy("signature").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("holders"))
+    pairs = join_summary(held, holders, "signature").where(F.col("doc_id") != F.col("other_id"))
+    return pairs.select("doc_id", "other_id", (F.col("holders") > 2).alias("crowded"))
+
+
+def _collisions(
+    texts: DataFrame, repeats: Repeats, store: Callable = lambda table: table, buckets: int | None = None
+) -> DataFrame:
     """``doc_id, other_id`` wherever the other document is the earliest to hold a signature of the first.
 
-    A pair is ``crowded`` if such a signature has a third holder.
+    A pair is ``crowded`` if such a signature has a third holder. ``store`` saves computing the signatures twice.
     """
-    holders = held.groupBy("signature").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("holders"))
-    shared = holders.where(F.col("holders") > 1)
-    pairs = join_summary(held, shared, "signature").where(F.col("doc_id") != F.col("other_id"))
-    return pairs.groupBy("doc_id", "other_id").agg(F.bool_or(F.col("holders") > 2).alias("crowded"))
+    packs = texts.mapInArrow(partial(_signature_packs, repeats, buckets or _bucket_count(texts)), _PACK)
+    found = store(packs.groupBy("bucket").applyInArrow(_bucket_collisions, _COLLISION))
+    held = found.where("signature IS NOT NULL").select("signature", "doc_id")
+    pairs = found.where("signature IS NULL").drop("signature").union(_earliest_holders(held))
+    return pairs.groupBy("doc_id", "other_id").agg(F.bool_or("crowded").alias("crowded"))
 
 
-def _collisions(texts: DataFrame, repeats: Repeats, store: Callable = lambda table: table) -> DataFrame:
-    """The pairs with each signature's earliest holder. ``store`` saves computing the signatures twice."""
-    return _earliest_holders(store(_shared_signatures(texts, repeats)))
+def _possible_pairs(pairs: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The pairs that could have a passage, with the ``size`` of the shorter text and whether that is the later one."""
+    later = bounds.select("doc_id", F.col("size").alias("own_size"), F.array_min("regions.needs").alias("needs"))
+    earlier = bounds.select(F.col("doc_id").alias("other_id"), "size", "offers")
+    sized = pairs.join(later.dropna(), "doc_id").join(earlier, "other_id").where(F.col("offers") >= F.col("needs"))
+    shorter = F.least("own_size", "size").alias("size"), (F.col("own_size") < F.col("size")).alias("later_is_shorter")
+    return sized.select(*pairs.columns, *shorter)
 
 
 def _align(tokens: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,7 +226,7 @@ def _similar_spans(
     only the passages that have one are given.
     """
     here, there = _align(tokens, source)
-    if not len(here):
+    if not len(here) or here[-1] - here[0] + 1 < repeats.min_tokens:
         return
     steps = np.maximum(here[1:] - here[:-1], np.abs(there[1:] - there[:-1]))
     edges = np.concatenate([[0], np.flatnonzero(steps > 1) + 1, [len(here)]])
@@ -254,13 +279,22 @@ def _verify(repeats: Repeats, schema: pa.Schema, batches: Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
+def _compare(pairs: DataFrame, texts: DataFrame, repeats: Repeats, copy_later: Column | bool = False) -> DataFrame:
     """Each pair's verified ``passages``, and which of the text's ``size`` tokens they have ``covered``.
 
     ``whole`` says that one passage is all of the text. ``content`` tells apart the texts that share an id.
+    One text of each pair is copied to the other: the earlier one, unless ``copy_later``.
     """
-    schema = StructType.fromDDL(_COMPARISON)
-    with_texts = with_both_texts(pairs, texts).withColumn("content", F.xxhash64("text"))
+
+    def swapped(rows: DataFrame, *names: tuple[str, str]) -> DataFrame:
+        partners = {name: other for pair in names for name, other in (pair, pair[::-1])}
+        return rows.withColumns(
+            {name: F.when(F.lit(copy_later), F.col(other)).otherwise(F.col(name)) for name, other in partners.items()}
+        )
+
+    schema, ids = StructType.fromDDL(_COMPARISON), ("doc_id", "other_id")
+    with_texts = swapped(with_both_texts(swapped(pairs, ids), texts), ids, ("text", "other_text"))
+    with_texts = with_texts.withColumn("content", F.xxhash64("text"))
     return with_texts.mapInArrow(partial(_verify, repeats, to_arrow_schema(schema)), schema)
 
 
@@ -271,7 +305,15 @@ class _Holders:
         sizes = tokens.stops - tokens.starts
         self._count, self._bounds = len(sizes), bounds_of(sizes)
         distinct, self._numbers = np.unique(tokens.hashes[ranges(tokens.starts, sizes)], return_inverse=True)
-        self._entries = sorted_set(self._numbers * self._count + np.repeat(np.arange(self._count), sizes))
+        total = len(self._numbers)
+        numbers, places = np.divmod(np.sort(self._numbers * total + np.arange(total)), max(total, 1))
+        entries = numbers * self._count + np.repeat(np.arange(self._count), sizes)[places]
+        first = run_starts(entries)
+        self._entries = entries[first]
+        # The count of tokens that were new to their text: before each place, up to and with each entry's
+        # first place, and before its last. A difference of two is a lower bound on a span's distinct tokens.
+        self._ranks = bounds_of(np.bincount(places[first], minlength=total))
+        self._lows, self._highs = self._ranks[places[first] + 1], self._ranks[places[np.roll(first, -1)]]
         numbers, self._texts = np.divmod(self._entries, self._count)
         self._firsts = bounds_of(np.bincount(numbers, minlength=len(distinct)))
 
@@ -292,6 +334,30 @@ class _Holders:
         sought = numbers[:, None] * self._count + texts
         return (self._entries.take(np.searchsorted(self._entries, sought), mode="clip") == sought).T
 
+    def could_cover(
+        self, sources: np.ndarray, text: int, places: np.ndarray, uncovered: np.ndarray, repeats: Repeats
+    ) -> np.ndarray:
+        """Whether each source could match a passage that lies in ``places`` and has an ``uncovered`` token.
+
+        The tokens held between a passage's ends bound what is shared, and the ends' distance in both texts
+        bounds the union. The source may have the ends in either order, and is never smaller than what is shared.
+        """
+        sought, percent = self.numbers(text)[places, None] * self._count + sources, repeats.percent
+        entry = np.searchsorted(self._entries[:-1], sought)
+        held, lows, highs = self._entries[entry] == sought, self._lows[entry], self._highs[entry]
+        shared, index = np.cumsum(held, axis=0), np.arange(len(places))
+        own_before, own_after = (self._ranks[self._bounds[text] + places + step, None] for step in (0, 1))
+        last_uncovered = np.maximum.accumulate(np.where(uncovered[places], index, -1))
+        latest_start = np.minimum(index - repeats.min_tokens + 1, last_uncovered)
+        ends = held & (latest_start >= 0)[:, None]
+        for weight, before, after in ((100 + percent, highs, lows), (100 + percent, -lows, -highs), (100, 0, 0)):
+            opening = np.where(held, weight * (shared - 1) - percent * (own_before + before), np.iinfo(np.int64).max)
+            best = np.minimum.accumulate(opening).take(latest_start, axis=0, mode="clip")
+            ends &= weight * shared - percent * (own_after + after) >= best
+            if not ends.any():
+                break
+        return ends.any(axis=0)
+
 
 def _possible_runs(held: np.ndarray, tokens: np.ndarray, uncovered: np.ndarray, repeats: Repeats) -> list[tuple]:
     """``row, start, stop`` of the runs in ``held`` that could have a passage with an ``uncovered`` token, best first.
@@ -314,15 +380,20 @@ def _possible_runs(held: np.ndarray, tokens: np.ndarray, uncovered: np.ndarray,
 
 
 def _possible_sources(
-    holders: _Holders, eligible: np.ndarray, numbers: np.ndarray, uncovered: np.ndarray, repeats: Repeats
+    holders: _Holders, eligible: np.ndarray, text: int, uncovered: np.ndarray, repeats: Repeats
 ) -> Iterator[int]:
     """The earlier texts that could cover more of a text. The caller keeps ``uncovered`` current.
 
-    ``eligible`` says of each earlier text whether it is to be considered.
+    ``eligible`` says of each earlier text whether it is to be considered, and is cleared for those ruled out.
     Such a text holds an uncovered token, or else bridges a short stretch of them from a token just before it.
     """
+    numbers = holders.numbers(text)
     seen = holders.earliest(numbers) < len(eligible)
-    for _, start, stop in _possible_runs(seen[None], numbers, uncovered, repeats):
+    runs, at_once = _possible_runs(seen[None], numbers, uncovered, repeats), 1
+    if not runs:
+        return
+    places = np.concatenate([np.arange(start, stop) for _, start, stop in sorted(runs)])
+    for _, start, stop in runs:
         run, left = numbers[start:stop], uncovered[start:stop]
         telling = left.copy()
         for low, high in pairwise(np.flatnonzero(run_starts(left))[1:]):
@@ -333,9 +404,17 @@ def _possible_sources(
         sources = sources[eligible[sources]]
         while len(sources) and left.any():
             some, sources = sources[:step], sources[step:]
-            for row, low, high in _possible_runs(holders.table(some, run), run, left, repeats):
-                if left[low:high].any():
-                    yield some[row]
+            ranked = _possible_runs(holders.table(some, run), run, left, repeats)
+            # The best often settles the run. Once it has not, ever more of the rest are screened together.
+            while ranked and left.any():
+                best, ranked = ranked[:at_once], ranked[at_once:]
+                if len(best) > 1:
+                    tried = sorted_set(some[[row for row, _, _ in best]])
+                    eligible[tried] &= holders.could_cover(tried, text, places, uncovered, repeats)
+                for row, low, high in best:
+                    if eligible[some[row]] and left[low:high].any():
+                        yield some[row]
+                at_once = max(1, min(_SCREEN_GROWTH * at_once, _LOOKUPS_AT_ONCE // len(places)))
 
 
 def _earlier_stars(members: pa.Table) -> list[list[np.ndarray]]:
@@ -352,13 +431,15 @@ def _further_passages(repeats: Repeats, schema: pa.Schema, members: pa.Table) ->
     """Compare each unsettled member with all the earlier ones. Returns the pairs that cover more of its words.
 
     Two documents can be in many stars together, and are compared only in the first of them.
+    Those of one block are in many cells together, and are compared only in the block's ``home``.
     """
     members = members.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     ids, tokens = members["doc_id"].to_numpy(), _Tokens(byte_strings(members["text"]), repeats)
     holders, covered, rows = _Holders(tokens), members["covered"].to_pylist(), []
     shingle, stars = np.ones(repeats.shingle_words), _earlier_stars(members)
+    blocks, home = members["block"].to_numpy(), members["home"].to_numpy()
     for text in np.flatnonzero(members["unsettled"].to_numpy()):
-        ours, eligible = tokens.of_text(text), np.ones(len(ids), bool)
+        ours, eligible = tokens.of_text(text), (blocks != blocks[text]) | home[text]
         for mates in stars[text]:
             eligible[mates] = False
         eligible = eligible[: np.searchsorted(ids, ids[text])]
@@ -368,9 +449,7 @@ def _further_passages(repeats: Repeats, schema: pa.Schema, members: pa.Table) ->
         for span in covered[text] or []:
             new_words[span["first"] : span["last"] + repeats.shingle_words] = False
         uncovered = np.convolve(new_words, shingle, "valid") > 0
-        for source in _possible_sources(holders, eligible, holders.numbers(text), uncovered, repeats):
-            if not eligible[source]:
-                continue
+        for source in _possible_sources(holders, eligible, text, uncovered, repeats):
             eligible[source] = False
             if any(_similar_spans(ours, tokens.of_text(source), repeats, uncovered)):
                 spans = list(_similar_spans(ours, tokens.of_text(source), repeats))
@@ -381,15 +460,49 @@ def _further_passages(repeats: Repeats, schema: pa.Schema, members: pa.Table) ->
     return pa.Table.from_batches([pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))])
 
 
-def _in_cells(compared: DataFrame) -> DataFrame:
-    """Deal the later holders around each earliest one into blocks, and repeat them for every pair of blocks.
+def _states(pairs: DataFrame, compared: DataFrame, bounds: DataFrame, repeats: Repeats) -> DataFrame:
+    """For each document in crowded ``stars``, what is ``covered`` and what the rest ``needs`` of a source.
+
+    That is null if no passage could cover another word, or if one covers the whole text.
+    """
+    by_source = compared.groupBy("doc_id", "source_doc_id").agg(
+        F.bool_and("whole").alias("whole"), F.flatten(F.collect_list("covered")).alias("covered")
+    )
+    covers = by_source.groupBy("doc_id").agg(
+        F.bool_or("whole").alias("whole"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("covered"),
+    )
+    stars = pairs.where("crowded").groupBy("doc_id").agg(F.collect_set("other_id").alias("stars"))
+
+    def advance(word: Column, span: Column) -> Column:
+        return F.greatest(word, F.when(span["first"] <= word, span["last"] + repeats.shingle_words))
+
+    def is_open(region: Column) -> Column:
+        reach = F.coalesce(F.aggregate("covered", region["first"], advance), region["first"])
+        # The regions of texts that share an id are merged, so no one text's passages close them.
+        return (F.col("texts") > 1) | (reach < region["last"] + repeats.shingle_words)
+
+    needs = F.when(~F.col("whole").eqNullSafe(True), F.array_min(F.filter("regions", is_open)["needs"]))
+    known = stars.join(bounds, "doc_id").join(covers, "doc_id", "left")
+    return known.select("doc_id", "size", "offers", needs.alias("needs"), "covered", "stars")
+
+
+def _members(states: DataFrame) -> DataFrame:
+    """The ``unsettled`` later holders around each earliest one, and those that could be a source of theirs."""
+    unsettled = F.col("needs").isNotNull()
+    holders = states.select(F.explode("stars").alias("other_id"), "doc_id", "size", "offers", "needs")
+    demands = holders.where(unsettled).groupBy("other_id")
+    demands = demands.agg(F.min("needs").alias("least"), F.max("doc_id").alias("latest"))
+    useful = (F.col("offers") >= F.col("least")) & (F.col("doc_id") < F.col("latest"))
+    kept = join_summary(holders, demands, "other_id").where(unsettled | useful)
+    return kept.select("other_id", "doc_id", "size", unsettled.alias("unsettled"))
 
-    The ``unsettled`` blocks come first, and then those of the wholly covered texts, which need not meet each other.
+
+def _in_cells(members: DataFrame) -> DataFrame:
+    """Deal the members of each star into blocks, and repeat them for every pair of blocks.
+
+    The ``unsettled`` blocks come first, and then those of the mere sources, which need not meet each other.
     """
-    by_text = compared.groupBy("doc_id", "source_doc_id").agg(F.bool_and("whole").alias("whole"))
-    states = by_text.groupBy("doc_id").agg((~F.bool_or("whole")).alias("unsettled"))
-    stars = compared.where("crowded").groupBy(F.col("source_doc_id").alias("other_id"), "doc_id")
-    members = stars.agg(F.sum("size").alias("size")).join(states, "doc_id")
     unsettled, bulk = F.col("unsettled"), F.greatest(F.col("size") / _BLOCK_TOKENS, F.lit(1 / _BLOCK_DOCUMENTS))
     layouts = members.groupBy("other_id").agg(
         F.ceil(F.sum(F.when(unsettled, bulk))).alias("outer"),
@@ -402,25 +515,35 @@ def _in_cells(compared: DataFrame) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(unsettled, F.greatest(outer + inner, F.lit(2))).otherwise(outer) - 1)
     repeated = join_summary(members, layouts.where("needed"), "other_id").withColumn("partner", F.explode(partners))
     cell = F.least(block, "partner").alias("first_block"), F.greatest(block, "partner").alias("second_block")
-    return repeated.where(F.col("partner") != block).select("other_id", *cell, "doc_id", "unsettled")
+    place = block.alias("block"), (F.col("partner") == F.when(block == 0, 1).otherwise(0)).alias("home")
+    return repeated.where(F.col("partner") != block).select("other_id", *cell, *place, "doc_id", "size", "unsettled")
 
 
-def _compare_in_cells(cells: DataFrame, compared: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """``doc_id, source_doc_id, passages`` for the pairs inside the cells that cover words which ``compared`` left."""
-    summaries = compared.groupBy("doc_id").agg(
-        F.array_distinct(F.flatten(F.collect_list("covered"))).alias("covered"),
-        F.collect_set(F.when(F.col("crowded"), F.col("source_doc_id"))).alias("stars"),
-    )
+def _compare_in_cells(cells: DataFrame, texts: DataFrame, states: DataFrame, repeats: Repeats) -> DataFrame:
+    """``doc_id, source_doc_id, passages`` for the pairs inside the cells that cover words not yet ``covered``."""
     earlier_stars = F.filter("stars", lambda centre: centre < F.col("other_id"))
-    known = cells.join(summaries, "doc_id").withColumn("stars", earlier_stars)
-    members = probably_in(texts, cells, "doc_id").withColumn("content", F.xxhash64("text"))
-    members = members.join(known.hint("shuffle_hash"), "doc_id")
+    known = cells.join(states.select("doc_id", "covered", "stars"), "doc_id").withColumn("stars", earlier_stars)
+    members = texts.withColumn("content", F.xxhash64("text")).join(known.hint("shuffle_hash"), "doc_id")
     members = members.withColumn("covered", F.filter("covered", lambda span: span["content"] == F.col("content")))
     schema = StructType.fromDDL(_FOUND)
     search = partial(_further_passages, repeats, to_arrow_schema(schema))
     return spread(members, *_CELL).groupBy(*_CELL).applyInArrow(lambda cell: search(cell), schema)
 
 
+def _in_passes(
+    work: DataFrame, keys: list[str], ids: list[str], texts: DataFrame, pass_tokens: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Split ``work`` by ``keys`` into shares of about ``pass_tokens`` in ``size``, with the texts of their ``ids``."""
+    passes = max(1, math.ceil((work.agg(F.sum("size")).first()[0] or 0) / pass_tokens))
+    for number in range(passes):
+        share = work.where(F.pmod(F.xxhash64(*keys), F.lit(passes)) == number)
+        yield share, probably_in(texts, share.select(F.explode(F.array(*ids)).alias("doc_id")), "doc_id")
+
+
+def _pass_tokens(bounds: DataFrame) -> int:
+    return max(_SMALLEST_PASS_TOKENS, bounds.agg(F.sum("size")).first()[0] or 0)
+
+
 def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """The passages that repeat one in a document with a smaller id, one row for each passage and source.
 
@@ -435,9 +558,21 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
     """
     texts = identified_texts(docs)
     with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession, "passage-pairs") as scratch:
-        pairs = scratch.store(_collisions(texts, repeats, scratch.store))
-        compared = scratch.store(_compare(pairs, texts, repeats))
-        further = _compare_in_cells(scratch.store(_in_cells(compared)), compared, texts, repeats)
+        buckets = _bucket_count(texts)
+        rule = repeats.shingle_words, repeats.min_tokens, repeats.percent, repeats.longest_gap
+        pairs = scratch.store(_collisions(texts, repeats, scratch.store, buckets))
+        bounds = scratch.store(passage_bounds(texts, *rule, buckets))
+        pass_tokens = _pass_tokens(bounds)
+
+        def run(compare: Callable, work: DataFrame, keys: list[str], ids: list[str]) -> DataFrame:
+            passes = _in_passes(scratch.store(work), keys, ids, texts, pass_tokens)
+            return reduce(DataFrame.union, (scratch.store(compare(*share, repeats=repeats)) for share in passes))
+
+        compare_pairs = partial(_compare, copy_later=F.col("later_is_shorter"))
+        compared = run(compare_pairs, _possible_pairs(pairs, bounds), ["doc_id"], ["doc_id", "other_id"])
+        states = scratch.store(_states(pairs, compared, bounds, repeats))
+        cells = _in_cells(scratch.store(_members(states)))
+        further = run(partial(_compare_in_cells, states=states), cells, _CELL, ["doc_id"])
         found = compared.select(further.columns).union(further)
         return stored(found.select("doc_id", "source_doc_id", F.inline("passages")).distinct(), "passages")
 

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gaugeline.llm import passages as search
 from gaugeline.llm.compact_windows import compact_windows
 from gaugeline.llm.pairs import identified_texts
 from gaugeline.llm.passages import (
@@ -159,6 +160,39 @@ def test_the_texts_are_shuffled_once(spark, sample_archive, no_broadcast):
     assert re.search(r"ReusedExchange \[own_id#\d+L, own_text", plan_of(found))
 
 
+def _record_work(monkeypatch, step: str) -> list[list]:
+    """The rows that each later call of a comparing step is given."""
+    calls, compare = [], getattr(search, step)
+
+    def recording(work, *arguments, **options):
+        calls.append(work.collect())
+        return compare(work, *arguments, **options)
+
+    monkeypatch.setattr(search, step, recording)
+    return calls
+
+
+def test_texts_that_share_only_a_stock_phrase_are_not_copied(spark, monkeypatch):
+    pairs, cells = _record_work(monkeypatch, "_compare"), _record_work(monkeypatch, "_compare_in_cells")
+    texts = [f"{prose(n, 60)} in{n} {prose(-1, 30)} out{n} {prose(1000 + n, 60)}" for n in range(2, 202)]
+    found = find_repeated_passages(documents(spark, [*texts, texts[7]]))
+    assert rows_of(found.select("doc_id", "source_doc_id", "n_words")) == [(200, 7, 152)]
+    assert [(row.doc_id, row.other_id) for rows in pairs for row in rows] == [(200, 7)]
+    assert cells == [[]]
+
+
+def test_passes_split_the_copies_and_change_no_row(spark, monkeypatch):
+    docs = documents(spark, [f"{prose(n, 60)} {end}" for n in range(1_000) for end in ("", "and so", "and yet")])
+    at_once = rows_of(find_repeated_passages(docs))
+    assert [row[:2] for row in at_once if row[6] == 61] == [(n, n - 1) for n in range(2, 3_000, 3)]
+    monkeypatch.setattr(search, "_pass_tokens", lambda bounds: 40_000)
+    steps = _record_work(monkeypatch, "_compare"), _record_work(monkeypatch, "_compare_in_cells")
+    assert rows_of(find_repeated_passages(docs)) == at_once
+    for passes in steps:
+        assert len(passes) > 1
+        assert max(sum(row["size"] for row in rows) for rows in passes) < 50_000
+
+
 def test_reordered_and_repetitive_passages(spark):
     first, second = prose(1, 60), prose(2, 70)
     texts = [f"{first} {prose(3, 500)} {second}", f"{second} {first}", "la " * 5_000, f"{prose(4, 9)} " + "la " * 80]
