@@ -40,7 +40,7 @@ from gaugeline.llm.pairs import identified_texts, pair_batches, with_both_texts
 from gaugeline.llm.recurrence import BUCKET_TEXT_BYTES, passage_bounds
 from gaugeline.llm.words import NON_SPACE, SHINGLE_WORDS, Words
 from gaugeline.plans.scratch import Scratch, releasing_shuffles, stored
-from gaugeline.plans.skew import join_summary, probably_in, shuffle_partitions, spread
+from gaugeline.plans.skew import join_summary, probably_in, shuffle_partitions, spread, surely_not_in
 
 _PASSAGE = "start bigint, stop bigint, source_start bigint, source_stop bigint, n_words bigint, similarity double"
 _FOUND = f"doc_id bigint, source_doc_id bigint, passages array<struct<{_PASSAGE}>>"
@@ -489,25 +489,27 @@ def _states(pairs: DataFrame, compared: DataFrame, bounds: DataFrame, repeats: R
 
 def _members(states: DataFrame) -> DataFrame:
     """The ``unsettled`` later holders around each earliest one, and those that could be a source of theirs."""
-    unsettled = F.col("needs").isNotNull()
-    holders = states.select(F.explode("stars").alias("other_id"), "doc_id", "size", "offers", "needs")
+    unsettled, states = F.col("needs").isNotNull(), states.withColumn("first_star", F.array_min("stars"))
+    holders = states.select(F.explode("stars").alias("other_id"), "doc_id", "size", "offers", "needs", "first_star")
     demands = holders.where(unsettled).groupBy("other_id")
     demands = demands.agg(F.min("needs").alias("least"), F.max("doc_id").alias("latest"))
     useful = (F.col("offers") >= F.col("least")) & (F.col("doc_id") < F.col("latest"))
     kept = join_summary(holders, demands, "other_id").where(unsettled | useful)
-    return kept.select("other_id", "doc_id", "size", unsettled.alias("unsettled"))
+    return kept.select("other_id", "doc_id", "size", "first_star", unsettled.alias("unsettled"))
 
 
 def _in_cells(members: DataFrame) -> DataFrame:
     """Deal the members of each star into blocks, and repeat them for every pair of blocks.
 
     The ``unsettled`` blocks come first, and then those of the mere sources, which need not meet each other.
+    A star is left out if all its members have the same earlier one as their ``first_star``, since they meet there.
     """
+    have_met = (F.min("first_star") == F.max("first_star")) & (F.min("first_star") < F.col("other_id"))
     unsettled, bulk = F.col("unsettled"), F.greatest(F.col("size") / _BLOCK_TOKENS, F.lit(1 / _BLOCK_DOCUMENTS))
     layouts = members.groupBy("other_id").agg(
         F.ceil(F.sum(F.when(unsettled, bulk))).alias("outer"),
         F.ceil(F.sum(F.when(unsettled, 0).otherwise(bulk))).alias("inner"),
-        (F.max(F.when(unsettled, F.col("doc_id"))) > F.min("doc_id")).alias("needed"),
+        ((F.max(F.when(unsettled, F.col("doc_id"))) > F.min("doc_id")) & ~have_met).alias("needed"),
     )
     outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
     block = F.when(unsettled, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
@@ -581,9 +583,13 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """Cut the ``start, stop`` spans of ``passages`` out of ``text``, which leaves each passage in its first document.
 
     Spans may overlap. Every row and every other column stays, and a null text stays null.
+    ``docs`` is read twice, so that the documents with nothing to cut need not be shuffled.
     """
     spans = passages.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
+    # Equal ids hash alike only if they have one type.
+    rows = docs.select(F.col("doc_id").try_cast(spans.schema[0].dataType).alias("doc_id"), F.struct("*").alias("row"))
+    # A sort-merge join would sort the texts, and spill them to disk a second time.
+    touched = probably_in(rows, passages, "doc_id").join(spans.hint("shuffle_hash"), "doc_id", "left")
 
     @F.udf("string", useArrow=True)
     def without(text: str | None, cuts: list | None) -> str | None:
@@ -597,4 +603,5 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     to_cut = F.when(F.col("spans").isNotNull(), F.col("row.text"))
     text = F.coalesce(without(to_cut, "spans"), "row.text")
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    cut = touched.select(F.col("row").withField("text", text).alias("row"))
+    return cut.select("row.*").union(surely_not_in(rows, passages, "doc_id").select("row.*"))

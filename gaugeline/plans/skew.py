@@ -77,19 +77,28 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")
 
 
-def probably_in(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Keep every fact whose ``key`` is in ``lookup``, and few others, without shuffling the facts.
-
-    The keys make a Bloom filter in which each sets three bits of one 64-bit word. The fixed number
-    of words bounds the broadcast; with 8 million keys, one stranger in 20 gets through.
-    """
+def _bloom_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 18), F.lit(_BLOOM_WORDS)).alias("_word")
     places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
     bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places))
     words = lookup.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
     all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return facts.join(F.broadcast(words), all_set, "left_semi")
+    return facts.join(F.broadcast(words), all_set, how)
+
+
+def probably_in(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Keep every fact whose ``key`` is in ``lookup``, and few others, without shuffling the facts.
+
+    The keys make a Bloom filter in which each sets three bits of one 64-bit word. The fixed number
+    of words bounds the broadcast; with 8 million keys, one stranger in 20 gets through.
+    """
+    return _bloom_join(facts, lookup, key, "left_semi")
+
+
+def surely_not_in(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Exactly the facts that :func:`probably_in` leaves out, also without shuffling them."""
+    return _bloom_join(facts, lookup, key, "left_anti")
 
 
 class Salt:

@@ -32,7 +32,7 @@ from tests.llm.support import (
     shingles,
     with_clashing_columns,
 )
-from tests.support.frames import frame, plan_of, rows_of
+from tests.support.frames import frame, plan_of, rows_of, shuffled_bytes
 
 
 @given(st.lists(st.integers(0, 9), min_size=1, max_size=30), st.integers(1, 6))
@@ -181,6 +181,16 @@ def test_texts_that_share_only_a_stock_phrase_are_not_copied(spark, monkeypatch)
     assert cells == [[]]
 
 
+def test_texts_that_have_all_met_in_one_star_are_not_copied_to_another(spark, monkeypatch):
+    cells = _record_work(monkeypatch, "_compare_in_cells")
+    quotes = [prose(number, 60) for number in range(5)]
+    texts = [*quotes, *(f" {prose(100 + number, 20)} ".join([*quotes, prose(5, 70)]) for number in range(2))]
+    found = find_repeated_passages(documents(spark, texts)).select("doc_id", "source_doc_id", "n_words")
+    quoted = [(doc_id, source, 60) for doc_id in (5, 6) for source in range(5)]
+    assert rows_of(found) == [*quoted, *[(6, 5, 60)] * 5, (6, 5, 70)]
+    assert sorted((row.other_id, row.doc_id) for rows in cells for row in rows) == [(0, 5), (0, 6)]
+
+
 def test_passes_split_the_copies_and_change_no_row(spark, monkeypatch):
     docs = documents(spark, [f"{prose(n, 60)} {end}" for n in range(1_000) for end in ("", "and so", "and yet")])
     at_once = rows_of(find_repeated_passages(docs))
@@ -205,6 +215,24 @@ def test_overlapping_spans_are_cut_once(spark):
     assert remove_passages(documents(spark, ["0123456789"]), spans).first().text == "0679"
 
 
+def test_only_the_documents_to_cut_are_shuffled(spark, no_broadcast):
+    texts = [prose(number, 500) for number in range(400)]
+    spans = frame(spark, [(number, 0, 5) for number in range(0, 400, 40)], "doc_id bigint, start bigint, stop bigint")
+    cleaned = remove_passages(documents(spark, texts), spans).select("doc_id", "text")
+    assert rows_of(cleaned) == [(number, text if number % 40 else text[5:]) for number, text in enumerate(texts)]
+    assert 0 < shuffled_bytes(cleaned) < sum(map(len, texts)) / 10
+
+
+@pytest.mark.parametrize("id_type", ["bigint", "int", "string"])
+def test_cutting_keeps_every_row_whatever_its_id(spark, id_type):
+    rows = [(None, "abc"), (1, "abc"), (1, "abc"), (2, None), (3, "abc"), (3, "abc")]
+    spans = frame(spark, [(None, 0, 1), (1, 0, 1), (2, 0, 1), (4, 0, 1)], "doc_id bigint, start bigint, stop bigint")
+    docs = frame(spark, rows, f"doc_id {id_type}, text string")
+    expected = frame(spark, [(1, "bc") if row[0] == 1 else row for row in rows], f"doc_id {id_type}, text string")
+    assert rows_of(remove_passages(docs, spans)) == rows_of(expected)
+    assert rows_of(remove_passages(docs, spans.limit(0))) == rows_of(docs)
+
+
 def test_no_rows_no_ids_and_impossible_settings(spark):
     assert find_repeated_passages(documents(spark, [])).collect() == []
     nameless = frame(spark, [(None, prose(1, 60)), (1, prose(1, 60))], "doc_id bigint, text string")

@@ -52,3 +52,15 @@ def plan_of(df: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         df.explain()
     return text.getvalue()
+
+
+def shuffled_bytes(df: DataFrame) -> int:
+    """The uncompressed size of all that was shuffled when ``df`` was collected."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
